@@ -1,0 +1,60 @@
+"""Folder listings through Hadoop's file system layer, so that any location Spark reads will do."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def literal(path: str) -> str:
+    """Escape a path so that neither `find` nor Spark's readers take any of it for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at the path. A failure to look is raised, not taken for absence."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to the folder, that match a wildcard pattern."""
+    file_system, located = _locate(spark, f"{literal(folder)}/{pattern}")
+    segments = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(located) or ())
+    return sorted("/".join(path.split("/")[-segments:]) for path in found)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toString()
+
+
+def depth(spark: SparkSession, folder: str) -> int:
+    """How many segments lie between the root of the file system and the folder's content."""
+    file_system, located = _locate(spark, folder)
+    return file_system.makeQualified(located).depth()
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files under a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents."""
+    file_system, located = _locate(spark, folder)
+    file_system.mkdirs(located)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
+    file_system, located = _locate(spark, source)
+    if not file_system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")

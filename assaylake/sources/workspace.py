@@ -1,0 +1,59 @@
+"""Intermediate results that outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from assaylake.sources.filesystem import literal
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The scratch folder that all machines see. Only a single-machine session may leave it unset."""
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="assaylake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and read them back.
+
+    This cuts the lineage, fixes anything that depends on partitioning and tells the planner the true
+    size, and none of it is lost with an executor.
+    """
+    folder = fresh_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for the actions inside the block. Lost blocks are recomputed from lineage."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
