@@ -17,6 +17,7 @@ SETTINGS = {
 }
 
 SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
     # A small write over many dates is bound by file creation, so keep it spread over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
