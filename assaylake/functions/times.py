@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.text import matches
 
 MICROS_PER_SECOND = 1_000_000
+_SECONDS_PER_DAY = 86_400
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
@@ -36,21 +37,16 @@ def parse_known_spelling(text: Column) -> Column:
     return parse_timestamp(standard)
 
 
-def utc_wall_clock(instant: Column | str) -> Column:
-    """What a clock in UTC shows at the instant, as a timestamp without a zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def utc_date(instant: Column | str) -> Column:
     """The instant's calendar date in UTC."""
-    return utc_wall_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def run_id_at(instant: Column | str) -> Column:
     """The id of a run that starts at the instant: `run_yyyyMMdd_HHmmss_<microseconds>`."""
-    # `date_format` would pass the wall clock through the session zone, which skips an hour in spring.
-    digits = F.rpad(F.regexp_replace(utc_wall_clock(instant).cast("string"), r"\D", ""), 20, "0")
+    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    # `date_format` would pass that clock through the session zone, which skips an hour in spring.
+    digits = F.rpad(F.regexp_replace(utc_clock.cast("string"), r"\D", ""), 20, "0")
     return F.regexp_replace(digits, r"(\d{8})(\d{6})(\d{6})", "run_$1_$2_$3")
 
 

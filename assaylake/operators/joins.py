@@ -24,6 +24,15 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return joined.drop("_key_hash")
 
 
+def known_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a batch that a much longer history has too, once each.
+
+    The batch filters the history and not the other way round, so as long as Spark finds the batch's
+    keys small enough to broadcast, the history's key columns are scanned but not shuffled.
+    """
+    return splittable_join(history.select(*keys), batch.select(*keys).distinct(), keys, "left_semi").distinct()
+
+
 def enrich_with_defaults(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], attributes: Sequence[str], default: str = UNKNOWN
 ) -> DataFrame:

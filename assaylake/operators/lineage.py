@@ -10,21 +10,25 @@ from assaylake.functions.paths import file_name_of, load_date_of
 LOAD_DATE_MODES = ("FROM_PATH", "STATIC", "CURRENT_DATE")
 
 
-def load_date_for(mode: str, static_date: date | None, today: date) -> Column:
-    """The load date under a mode: read from `object_key`, given by the caller, or the day of the run."""
+def check_load_date_mode(mode: str, static_date: date | None) -> None:
+    """Refuse an unknown mode, and `STATIC` without a date."""
     if mode not in LOAD_DATE_MODES:
         raise ValueError(f"unknown load-date mode {mode!r}; choose from {', '.join(LOAD_DATE_MODES)}")
+    if mode == "STATIC" and not static_date:
+        raise ValueError("the STATIC load-date mode needs a date")
+
+
+def load_date_for(mode: str, static_date: date | None, today: date) -> Column:
+    """The load date under a mode: read from `object_key`, given by the caller, or the day of the run."""
+    check_load_date_mode(mode, static_date)
     if mode == "FROM_PATH":
         return load_date_of(F.col("object_key"))
-    fixed = static_date if mode == "STATIC" else today
-    if not fixed:
-        raise ValueError("the STATIC load-date mode needs a date")
-    return F.lit(fixed)
+    return F.lit(static_date if mode == "STATIC" else today)
 
 
-def add_lineage(records: DataFrame, run_id: Column, ingested_at: Column, load_date: Column) -> DataFrame:
-    """Stamp records that carry their file's `object_key` with the four lineage columns."""
-    return records.withColumns(
+def add_lineage(files: DataFrame, run_id: Column, ingested_at: Column, load_date: Column) -> DataFrame:
+    """Stamp files, known by their `object_key`, with the four lineage columns that their records inherit."""
+    return files.withColumns(
         {
             "source_file_name": file_name_of(F.col("object_key")),
             "ingestion_timestamp": ingested_at,

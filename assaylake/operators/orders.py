@@ -10,12 +10,15 @@ from assaylake.functions.text import folded
 from assaylake.functions.times import parse_timestamp, utc_date
 from assaylake.operators.joins import enrich_with_defaults, splittable_join
 from assaylake.operators.ranking import mark_repeats
-from assaylake.operators.rules import ARRIVAL_ORDER, Rule, accepted, apply_rules, blank_to_null, quarantine
+from assaylake.operators.rules import ARRIVAL_ORDER, Rule, accepted, apply_rules, blank_to_null, quarantine, raw_record
 
 # The statuses that an order may have, after trimming and lower-casing.
 ORDER_STATUSES = ("completed", "pending", "cancelled")
 DUPLICATE_REASON = "DUPLICATE_ORDER_ID"
 
+# The two sections of Silver's order table.
+CURATED, REJECTED = "curated", "rejected"
+
 
 def field_rules() -> list[Rule]:
     """What a standardized order must satisfy on its own, in priority order. A null status passes."""
@@ -49,45 +52,27 @@ def check_order_fields(orders: DataFrame) -> DataFrame:
 
 
 def validate_orders(
-    orders: DataFrame, earlier_ids: DataFrame | None = None, extra_rules: Sequence[Rule] = ()
+    orders: DataFrame, known_ids: DataFrame | None = None, extra_rules: Sequence[Rule] = ()
 ) -> DataFrame:
     """Label every Bronze order with the first rule that it breaks.
 
     Only the first delivery of an id can be accepted, and deliveries are ranked before they are
-    checked: a faulty first copy still makes the later ones duplicates. `earlier_ids` holds, once
-    each, the `order_id`s that earlier runs have seen.
+    checked: a faulty first copy still makes the later ones duplicates. `known_ids` holds, once each,
+    `order_id`s that earlier runs have seen.
     """
     marked = mark_repeats(orders, "order_id", ARRIVAL_ORDER)
-    if earlier_ids is not None:
-        marked = _mark_known_ids(marked, orders, earlier_ids)
+    if known_ids is not None:
+        flagged = splittable_join(marked, known_ids.select("order_id", F.lit(True).alias("_known")), ["order_id"])
+        marked = flagged.withColumn("is_repeat", F.col("is_repeat") | F.isnotnull("_known")).drop("_known")
     return apply_rules(standardize_orders(marked), order_rules(extra_rules))
 
 
-def _mark_known_ids(marked: DataFrame, orders: DataFrame, earlier_ids: DataFrame) -> DataFrame:
-    # History is cut down to this batch's ids first: while those can be broadcast, it is not shuffled.
-    known = earlier_ids.join(orders.select("order_id").distinct(), "order_id", "left_semi")
-    flagged = splittable_join(marked, known.select("order_id", F.lit(True).alias("_known")), ["order_id"])
-    return flagged.withColumn("is_repeat", F.col("is_repeat") | F.isnotnull("_known")).drop("_known")
-
-
-def first_seen_ids(validated: DataFrame, run_id: str) -> DataFrame:
-    """The order ids that this run is the first to see, whether or not it accepts them."""
-    first_rows = validated.where(~F.col("is_repeat") & F.isnotnull("order_id"))
-    return first_rows.select("order_id", F.lit(run_id).alias("pipeline_run_id"))
-
-
 def order_amount() -> Column:
     """Quantity times price, unrounded."""
     return F.col("quantity") * F.col("unit_price")
 
 
-def curate_orders(validated: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
-    """The accepted orders with their product's attributes, `UNKNOWN` if the master lacks the product.
-
-    A quantity too large for 32 bits becomes null, which keeps the order out of Gold, but the order
-    keeps its amount.
-    """
-    enriched = enrich_with_defaults(accepted(validated), master, ["product_id"], schemas.PRODUCT_ATTRIBUTES)
+def _with_curated_columns(orders: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
     derived = {
         "order_date": utc_date("order_timestamp"),
         "quantity": F.col("quantity").try_cast("int"),
@@ -95,9 +80,29 @@ def curate_orders(validated: DataFrame, master: DataFrame, run_id: str) -> DataF
         "order_status": folded("order_status"),
         "pipeline_run_id": F.lit(run_id),
     }
-    return enriched.withColumns(derived).select(*schemas.CURATED_ORDERS)
+    return enrich_with_defaults(orders.withColumns(derived), master, ["product_id"], schemas.PRODUCT_ATTRIBUTES)
+
+
+def curate_orders(validated: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
+    """The accepted orders with their product's attributes, `UNKNOWN` if the master lacks the product.
+
+    A quantity too large for 32 bits becomes null, which keeps the order out of Gold, but the order
+    keeps its amount.
+    """
+    return _with_curated_columns(accepted(validated), master, run_id).select(*schemas.CURATED_ORDERS)
 
 
 def quarantine_orders(validated: DataFrame, run_id: str) -> DataFrame:
     """The rejected orders with their seven delivered fields as JSON."""
     return quarantine(validated, "order_id", schemas.ORDER_FIELDS, run_id)
+
+
+def silver_rows(validated: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
+    """The rows of both `curate_orders` and `quarantine_orders` from one pass, told apart by `section`."""
+    is_rejected = F.isnotnull("rejection_reason")
+    quarantined = {
+        "section": F.when(is_rejected, REJECTED).otherwise(CURATED),
+        "raw_record": F.when(is_rejected, raw_record(schemas.ORDER_FIELDS)),
+        "source_file_name": F.when(is_rejected, F.col("source_file_name")),
+    }
+    return _with_curated_columns(validated.withColumns(quarantined), master, run_id).select(*schemas.SILVER_ORDERS)

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
-_MAX_HOT_KEYS = 10_000
+# A key is hot if it alone would add more than a quarter to the rows of an average task.
+_HOT_KEYS_PER_TASK = 4
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -43,13 +44,22 @@ def mark_repeats(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
     hot decides the cost and never the result.
     """
     order = total_order(rows, [key], order_by)
-    follows_first = _follows_first([key], order)
-    hot_hashes = _hot_key_hashes(rows, key)
-    if not hot_hashes:
-        return rows.withColumn("is_repeat", follows_first)
-    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{value}L' for value in hot_hashes)})")
-    ordinary = rows.where(~is_hot).withColumn("is_repeat", follows_first)
-    return ordinary.unionByName(_mark_salted(rows.where(is_hot), key, order))
+    hot_keys = _probe_hot_keys(rows, key, order[0])
+    if not hot_keys:
+        return rows.withColumn("is_repeat", _follows_first([key], order))
+
+    # A hot key's first row is no later than one that the probe saw. Its later rows are repeats
+    # wherever they go, so the scan for the salted steps skips all but the earliest partitions.
+    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{hot.hash}L' for hot in hot_keys)})")
+    is_early = F.isnull(order[0])
+    if sightings := [hot.earliest for hot in hot_keys if hot.earliest is not None]:
+        is_early |= F.col(order[0]) <= max(sightings)
+    others = (
+        rows.where(~(is_hot & is_early))
+        .withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+        .withColumn("is_repeat", is_hot | _follows_first([key, "_salt"], order))
+    )
+    return others.drop("_salt").unionByName(_mark_salted(rows.where(is_hot & is_early), key, order))
 
 
 def _follows_first(group: Sequence[Column | str], order: Sequence[str]) -> Column:
@@ -70,8 +80,14 @@ def _mark_salted(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return locally_ranked.withColumn("is_repeat", is_repeat).drop("_salt", "_lost")
 
 
-def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the most frequent keys. Any other key has few rows or under 1/10,000 of them."""
-    hits = rows.select(F.xxhash64(key).alias("hash")).sample(_PROBE_FRACTION, seed=0).groupBy("hash").count()
-    hottest = hits.where(F.col("count") >= _MIN_PROBE_HITS).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row["hash"] for row in hottest.collect()]
+def _probe_hot_keys(rows: DataFrame, key: str, time: str) -> list[Row]:
+    """The `hash` of each key that is hot in a sample, and the `earliest` time at which it was seen there.
+
+    By the meaning of hot there are at most four such keys per shuffle task, however large the table.
+    """
+    most = _HOT_KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probe = rows.select(F.xxhash64(key).alias("hash"), time).sample(_PROBE_FRACTION, seed=0)
+    tallies = probe.rollup("hash").agg(F.count("*").alias("hits"), F.min(time).alias("earliest"))
+    frequent = tallies.where(F.col("hits") >= _MIN_PROBE_HITS).orderBy(F.desc("hits")).take(most + 1)
+    # The rollup's grand total has no hash and the most hits.
+    return [tally for tally in frequent if tally.hash is not None and tally.hits * most > frequent[0].hits]

@@ -2,7 +2,7 @@
 
 Files are first cut into *pieces*, the smallest parts that can be parsed alone: a line, or a whole
 JSON document. A frame of pieces has the columns `layout`, `header` (a CSV file's column names) and
-`piece`, besides whatever identifies the file. Files of every layout go through one plan.
+`piece`, besides whatever describes the file. Files of every layout go through one plan.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.csv_text import split_cells, typed_cell
 from assaylake.functions.json_text import object_type, parse_value, typed
+from assaylake.operators.joins import splittable_join
 from assaylake.schemas import Schema
 
 IGNORED = "IGNORED"
@@ -18,54 +19,107 @@ CSV = "CSV"
 JSON_DOCUMENT = "JSON_DOCUMENT"
 JSON_LINES = "JSON_LINES"
 
-PIECE_COLUMNS = ("layout", "header", "piece")
+_PIECE_COLUMNS = ("layout", "header", "piece")
+_LINE_COLUMNS = ("position", "line")
+_PIECES_PER_CHUNK = 2_000
+_LANES = 8
 
 
-def has_content(text: Column) -> Column:
-    """Whether there is anything but white space."""
+def _has_content(text: Column) -> Column:
     return text.rlike(r"\S")
 
 
-def layout_of(file_type: Column, text: Column) -> Column:
+def _layout_of(file_type: Column, text: Column) -> Column:
     """A file's layout, from its type and its text or just its first non-blank line.
 
     JSON is one object per line unless that line opens an array or is a lone brace.
     """
     return (
         F.when(file_type.isNull(), IGNORED)
-        .when(~has_content(text), EMPTY)
+        .when(~_has_content(text), EMPTY)
         .when(file_type == "csv", CSV)
-        .when(text.rlike(r"\A\s*+(?:\[|\{[^\S\n]*+(?:\n|\z))"), JSON_DOCUMENT)
+        .when(text.rlike(r"^\s*+(?:\[|\{[^\S\n]*+(?:\n|\z))"), JSON_DOCUMENT)
         .otherwise(JSON_LINES)
     )
 
 
-def with_piece_lists(files: DataFrame) -> DataFrame:
-    """Replace `content` by `layout`, `header` and the array `pieces`, going by each row's `file_type`."""
+def cut_into_chunks(files: DataFrame, gather_by: str = "object_key") -> DataFrame:
+    """Replace each file's `content` by `layout`, `header` and `pieces`, in one or more rows of bounded length.
+
+    Parsing costs far more than moving text, so the chunks are dealt out over the tasks first and a
+    long file is parsed by many. Short files with equal `gather_by` meet in a few tasks, which lets
+    this shuffle also be the one that a partitioned write needs.
+    """
     layout, content, lines = F.col("layout"), F.col("content"), F.col("_lines")
-    non_blank_lines = F.filter(F.split(content, r"\r?\n"), has_content)
-    pieces = (
-        F.when(layout == CSV, F.slice(lines, 2, F.size(lines)))
-        .when(layout == JSON_LINES, lines)
+    non_blank_lines = F.filter(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), _has_content)
+    parts = (
+        F.when(layout.isin(CSV, JSON_LINES), non_blank_lines)
         .when(layout == JSON_DOCUMENT, F.array(content))
         .otherwise(F.array())
     )
+    first_piece = F.when(layout == CSV, 2).otherwise(1)
+    starts = F.sequence(first_piece, F.greatest(first_piece, F.size(lines)), F.lit(_PIECES_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice(lines, start, _PIECES_PER_CHUNK))
+    return (
+        files.withColumn("layout", _layout_of(F.col("file_type"), content))
+        .withColumn("_lines", parts)
+        .withColumn("header", F.when(layout == CSV, split_cells(F.get(lines, 0))))
+        .select("*", F.posexplode(chunks).alias("_chunk", "pieces"))
+        .withColumn("_lane", F.pmod(F.hash("object_key"), F.lit(_LANES)) + F.col("_chunk"))
+        .drop("content", "_lines", "_chunk")
+        .hint("rebalance", gather_by, "_lane")
+        .drop("_lane")
+    )
+
+
+def file_heads(lines: DataFrame) -> DataFrame:
+    """The layout and CSV header of files given as lines, from the first of them that is not blank."""
+    first = F.col("first.line")
     return (
-        files.withColumn("layout", layout_of(F.col("file_type"), content))
-        .withColumn("_lines", F.when(layout.isin(CSV, JSON_LINES), non_blank_lines))
-        .withColumns({"header": F.when(layout == CSV, split_cells(F.get(lines, 0))), "pieces": pieces})
-        .drop("content", "_lines")
+        lines.where(_has_content(F.col("line")))
+        .groupBy("object_key", "file_type")
+        .agg(F.min(F.struct(*_LINE_COLUMNS)).alias("first"))
+        .select(
+            "object_key",
+            "file_type",
+            _layout_of(F.col("file_type"), first).alias("layout"),
+            F.when(F.col("file_type") == "csv", split_cells(first)).alias("header"),
+            F.col("first.position").alias("first_position"),
+        )
     )
 
 
-def cut_into_pieces(files: DataFrame) -> DataFrame:
-    """The pieces of files that are held as rows with `file_type` and `content`."""
-    return with_piece_lists(files).withColumn("piece", F.explode("pieces")).drop("pieces")
+def _pieces_of_lines(lines: DataFrame) -> DataFrame:
+    """Lines stay in the tasks that read them, except those of a document, which only parses as a whole."""
+    described = [name for name in lines.columns if name not in _LINE_COLUMNS]
+    layout, filled = F.col("layout"), lines.where(_has_content(F.col("line")))
+    laid_out = splittable_join(filled, file_heads(lines), ["object_key", "file_type"], "inner")
+    is_record = (layout == JSON_LINES) | ((layout == CSV) & (F.col("position") != F.col("first_position")))
+    single_lines = laid_out.where(is_record).withColumnRenamed("line", "piece").select(*described, *_PIECE_COLUMNS)
+    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_COLUMNS)))["line"]
+    documents = (
+        laid_out.where(layout == JSON_DOCUMENT)
+        .groupBy(*described, "layout")
+        .agg(F.array_join(in_order, "\n").alias("piece"))
+    )
+    return single_lines.unionByName(documents, allowMissingColumns=True)
+
+
+def cut_into_pieces(files: DataFrame, gather_by: str = "object_key") -> DataFrame:
+    """The pieces of files with an `object_key` and a `file_type`.
+
+    A file is one row with its whole `content`, or else many rows with a `position` and a `line`.
+    """
+    whole = files.where(F.isnotnull("content")).drop(*_LINE_COLUMNS)
+    pieces = cut_into_chunks(whole, gather_by).withColumn("piece", F.explode("pieces")).drop("pieces")
+    if "line" not in files.columns:
+        return pieces
+    return pieces.unionByName(_pieces_of_lines(files.where(F.isnotnull("line")).drop("content")))
 
 
 def json_objects(layout: Column, piece: Column, kind: str) -> Column:
     """The objects in a JSON piece as an array of the Spark type; null if the piece is malformed."""
-    is_array = (layout == JSON_DOCUMENT) & piece.rlike(r"\A\s*+\[")
+    is_array = (layout == JSON_DOCUMENT) & piece.rlike(r"^\s*+\[")
     as_array = F.when(is_array, piece).otherwise(F.concat(F.lit("["), piece, F.lit("]")))
 
     def well_formed(objects: Column) -> Column:
@@ -80,7 +134,7 @@ def parse_records(pieces: DataFrame, fields: Schema) -> DataFrame:
     No record is lost: a value of the wrong type is null while its neighbours survive, and a
     malformed JSON piece becomes one record of nulls, which validation will quarantine.
     """
-    carried = [name for name in pieces.columns if name not in PIECE_COLUMNS]
+    carried = [name for name in pieces.columns if name not in _PIECE_COLUMNS]
     layout, piece = F.col("layout"), F.col("piece")
     is_csv = layout == CSV
     # Numbers are read as variants, so that their spelling can be checked without failing the record.

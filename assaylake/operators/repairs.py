@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaylake import schemas
 from assaylake.functions.text import folded
 from assaylake.functions.times import parse_known_spelling
-from assaylake.operators.joins import UNKNOWN, splittable_join
+from assaylake.operators.joins import UNKNOWN, known_keys, splittable_join
 from assaylake.operators.orders import field_rules, order_amount
 from assaylake.operators.ranking import keep_first
 from assaylake.operators.rules import accepted, apply_rules
@@ -37,10 +37,10 @@ def backfill_unknown_products(curated: DataFrame, master: DataFrame, run_id: str
     return curated.where(~is_unknown).withColumn("is_backfilled", F.lit(False)).unionByName(looked_up)
 
 
-def recover_misdated_orders(quarantined: DataFrame, accepted_orders: DataFrame) -> DataFrame:
+def recover_misdated_orders(quarantined: DataFrame, curated: DataFrame) -> DataFrame:
     """Quarantined orders whose only fault is a time in another known spelling, one per order id.
 
-    Ids that occur in `accepted_orders` are in Silver already and are not recovered.
+    An id that is among the curated orders already is not recovered.
     """
     misdated = quarantined.where(F.col("rejection_reason") == "INVALID_ORDER_DATE").select(
         F.inline(F.array(F.from_json("raw_record", schemas.ddl(schemas.ORDER_FIELDS)))),
@@ -49,10 +49,8 @@ def recover_misdated_orders(quarantined: DataFrame, accepted_orders: DataFrame)
     )
     reread = misdated.withColumn("order_timestamp", parse_known_spelling(F.col("order_date")))
     first = keep_first(accepted(apply_rules(reread, field_rules())), ["order_id"], ["load_date", "source_file_name"])
-    # The few candidates filter the many accepted orders, so those need not be shuffled.
-    taken = splittable_join(accepted_orders.select("order_id"), first, ["order_id"], "left_semi").distinct()
     return (
-        first.join(taken, "order_id", "left_anti")
+        first.join(known_keys(curated, first, ["order_id"]), "order_id", "left_anti")
         .withColumns({"order_amount": order_amount(), "order_status": folded("order_status")})
         .select(*schemas.RECOVERED_ORDERS)
     )

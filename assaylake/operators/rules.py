@@ -46,12 +46,17 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("rejection_reason").isNotNull())
 
 
+def raw_record(columns: Iterable[str]) -> Column:
+    """The columns as a JSON object without nulls, from which a quarantined row can be replayed."""
+    options = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.to_json(F.struct(*columns), options)
+
+
 def quarantine(validated: DataFrame, key: str, record: Iterable[str], run_id: str) -> DataFrame:
     """The rejected rows, each with its `record` columns packed as JSON, its reason and its lineage."""
-    whole_instants = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     return rejected(validated).select(
         key,
-        F.to_json(F.struct(*record), whole_instants | {"ignoreNullFields": "true"}).alias("raw_record"),
+        raw_record(record).alias("raw_record"),
         "rejection_reason",
         "source_file_name",
         "load_date",

@@ -11,7 +11,7 @@ from assaylake.functions.paths import FILE_TYPES, entity_of, file_type_of
 from assaylake.operators.lineage import add_lineage, load_date_for
 from assaylake.operators.records import cut_into_pieces, parse_records
 from assaylake.plans.run import Run
-from assaylake.sources.raw_files import pieces_of_lines, read_lines
+from assaylake.sources.raw_files import read_files
 from assaylake.sources.tables import Table
 
 BY_ENDING = "auto"
@@ -43,14 +43,19 @@ def load_bronze(
     key = F.col("object_key")
     if isinstance(source, str):
         read_as = file_type_of(key) if file_type == BY_ENDING else F.lit(file_type)
-        pieces = pieces_of_lines(read_lines(target.spark, source).withColumn("file_type", read_as))
+        files = read_files(target.spark, source).withColumn("file_type", read_as)
         batch = f"{run.id}.{file_type}.{hashlib.sha256(source.encode()).hexdigest()[:16]}"
     else:
         wanted = FILE_TYPES if file_type == BY_ENDING else (file_type,)
-        files = source.select(key, file_type_of(key).alias("file_type"), "content")
-        pieces = cut_into_pieces(files.where((entity_of(key) == entity) & F.col("file_type").isin(*wanted)))
+        files = source.withColumn("file_type", file_type_of(key))
+        files = files.where((entity_of(key) == entity) & F.col("file_type").isin(*wanted))
         batch = f"{run.id}.{file_type}"
 
-    records = parse_records(pieces, schemas.ENTITY_FIELDS[entity])
-    target.append(add_lineage(records, F.lit(run.id), F.lit(run.started_at), load_date), batch)
+    land_files(add_lineage(files, F.lit(run.id), F.lit(run.started_at), load_date), entity, target, batch)
     return batch
+
+
+def land_files(files: DataFrame, entity: str, target: Table, batch: str) -> None:
+    """Read files that carry their `file_type` and lineage with the entity's schema, and append the records."""
+    records = parse_records(cut_into_pieces(files, gather_by="load_date"), schemas.ENTITY_FIELDS[entity])
+    target.append(records, batch, rebalance=False)

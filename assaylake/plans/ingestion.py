@@ -1,11 +1,12 @@
 """Event-driven ingestion: route arrivals, admit each execution once and load its file.
 
-Two ledgers make this exactly-once. Executions are first recorded as admitted, in batches. A batch is
-then loaded into Bronze under its own name and only afterwards recorded as finished, so after a stop
-the unfinished batches are known and loading them again replaces whatever they had written.
+Two ledgers make this exactly-once. Executions are first recorded as admitted. Those not yet finished
+are loaded into Bronze as one numbered batch, and only afterwards recorded as finished under that
+number. After a stop in between, the next load takes the same number and replaces what was written.
 """
 
-from functools import partial
+import dataclasses
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from assaylake.operators.arrivals import ignored_arrivals, ingest_requests, rout
 from assaylake.operators.executions import announced_executions, dead_letters, decode_messages, queued_executions
 from assaylake.operators.joins import splittable_join
 from assaylake.operators.lineage import add_lineage
-from assaylake.operators.records import cut_into_pieces, parse_records
+from assaylake.plans.bronze import land_files
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources.workspace import cached
+from assaylake.sources.workspace import materialize
 
 
 def route_notifications(lake: Lake, events: DataFrame, run: Run) -> DataFrame:
@@ -47,7 +48,8 @@ def keep_dead_letters(lake: Lake, messages: DataFrame) -> None:
 def admit_queued(lake: Lake, batches: DataFrame) -> None:
     """Admit the executions that queue batches ask for and the ledger has not seen."""
     messages = decode_messages(batches)
-    side_by_side(lake.spark, partial(_admit, lake, queued_executions(messages)), partial(keep_dead_letters, lake, messages))
+    executions = queued_executions(messages)
+    side_by_side(lake.spark, partial(_admit, lake, executions), partial(keep_dead_letters, lake, messages))
 
 
 def admit_announced(lake: Lake, events: DataFrame) -> None:
@@ -63,33 +65,33 @@ def _admit(lake: Lake, executions: DataFrame) -> None:
 
 def load_admitted(lake: Lake, landed: DataFrame) -> None:
     """Load the file of every unfinished execution from the landed objects into its Bronze table."""
-    files = landed.select(
-        object_path(F.col("bucket"), F.col("object_key")).alias("source_file_path"), "object_key", "content"
-    )
-    for batch in sorted(set(lake.admitted_executions.batches()) - set(lake.finished_executions.batches())):
-        executions = lake.admitted_executions.read_batch(batch).withColumn("file_type", F.lower("file_type"))
-        with cached(_records(executions, files, "orders")) as orders, cached(_records(executions, files, "products")) as products:
-            side_by_side(
-                lake.spark,
-                partial(lake.bronze_orders.append, orders, batch),
-                partial(lake.bronze_products.append, products, batch),
-            )
-            loaded = orders.select("execution_name").unionByName(products.select("execution_name"))
-            lake.finished_executions.append(_outcomes(executions, files, loaded), batch)
-
-
-def _records(executions: DataFrame, files: DataFrame, entity: str) -> DataFrame:
-    """The Bronze rows of the entity's executions, each with its `execution_name`."""
+    finished = lake.finished_executions.read()
+    unfinished = lake.admitted_executions.read().join(finished, "execution_name", "left_anti")
+    executions = materialize(unfinished.withColumn("file_type", F.lower("file_type")))
+    if executions.isEmpty():
+        return
+    load_number = (finished.agg(F.max("load_number")).first()[0] or 0) + 1
+    files = landed.withColumn("source_file_path", object_path(F.col("bucket"), F.col("object_key")))
+    loads = (partial(_load, lake, executions, files, entity, load_number) for entity in lake.bronze_tables)
+    loaded = reduce(DataFrame.union, side_by_side(lake.spark, *loads))
+    outcomes = _outcomes(executions, files, loaded).withColumn("load_number", F.lit(load_number))
+    lake.finished_executions.append_unseen(outcomes, ["execution_name"])
+
+
+def _load(lake: Lake, executions: DataFrame, files: DataFrame, entity: str, load_number: int) -> DataFrame:
+    """Load one entity's files; return the `execution_name` of each row written, read back from Bronze."""
     readable = executions.where((F.col("entity_type") == entity) & F.col("file_type").isin(*FILE_TYPES))
-    found = splittable_join(readable, files, ["source_file_path"], "inner")
+    found = splittable_join(files, readable, ["source_file_path"], "inner")
     stamped = add_lineage(found, F.col("pipeline_run_id"), F.col("received_at"), load_date_of(F.col("object_key")))
-    pieces = cut_into_pieces(stamped.select("execution_name", *schemas.LINEAGE, "file_type", "content"))
-    return parse_records(pieces.drop("file_type"), schemas.ENTITY_FIELDS[entity])
+    bronze, batch = lake.bronze_tables[entity], f"executions.{load_number:08d}"
+    traced = dataclasses.replace(bronze, schema=bronze.schema | schemas.strings("execution_name"))
+    land_files(stamped, entity, traced, batch)
+    return traced.read_batch(batch).select("execution_name")
 
 
 def _outcomes(executions: DataFrame, files: DataFrame, loaded: DataFrame) -> DataFrame:
     """What each execution did. Only a queued request can name an `UNSUPPORTED` entity or file type."""
-    present = files.select("source_file_path", F.lit(True).alias("is_present"))
+    present = files.select("source_file_path", F.lit(True).alias("is_present")).distinct()
     counts = loaded.groupBy("execution_name").agg(F.count("*").alias("rows_loaded"))
     is_supported = F.col("entity_type").isin(*schemas.ENTITY_FIELDS) & F.col("file_type").isin(*FILE_TYPES)
     status = F.when(F.isnull("is_present"), "MISSING_FILE").when(is_supported, "LOADED").otherwise("UNSUPPORTED")

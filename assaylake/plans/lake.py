@@ -1,18 +1,24 @@
 """Where each table of a lake is stored and how it is laid out."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake import schemas
 from assaylake.operators.analysis import best_outcomes
 from assaylake.operators.executions import tally_deliveries
 from assaylake.operators.order_states import latest_deliveries
+from assaylake.operators.orders import CURATED, REJECTED
 from assaylake.operators.products import latest_products
 from assaylake.operators.ranking import keep_last
 from assaylake.sources.documents import RunDocuments
-from assaylake.sources.tables import KeyedTable, Mart, Table
+from assaylake.sources.tables import KeyedTable, Mart, Section, Table, read_layer
+
+
+def _read_existing(spark: SparkSession, path: str, schema: schemas.Schema, constants: Mapping[str, str]) -> DataFrame:
+    return read_layer(spark, path, schema).withColumns({name: F.lit(value) for name, value in constants.items()})
 
 
 class Lake:
@@ -41,10 +47,17 @@ class Lake:
         self.gold = gold = gold or f"{self.root}/gold"
         unclaimed = dict(existing or {})
 
+        def adopted(name: str, schema: schemas.Schema, **constants: str) -> Callable[[], DataFrame] | None:
+            path = unclaimed.pop(name, None)
+            return partial(_read_existing, spark, path, schema, constants) if path else None
+
         def table(layer: str, name: str, schema: schemas.Schema, **layout) -> Table:
-            return Table(spark, f"{layer}/{name}", schema, starts_from=unclaimed.pop(name, None), **layout)
+            return Table(spark, f"{layer}/{name}", schema, starts_from=adopted(name, schema), **layout)
+
+        def keyed(layer: str, name: str, schema: schemas.Schema, merge: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+            return KeyedTable(Table(spark, f"{layer}/{name}", schema), merge)
 
-        by_load_date = partial(table, partition_by="load_date")
+        by_load_date = partial(table, partition_by=["load_date"])
 
         self.request_messages = table(control, "request_messages", schemas.INGEST_REQUEST, file_format="json")
         self.ingest_requests = table(control, "ingest_requests", schemas.NAMED_REQUESTS)
@@ -52,12 +65,12 @@ class Lake:
         self.dead_letters = table(control, "dead_letters", schemas.DEAD_LETTERS)
         self.admitted_executions = table(control, "admitted_executions", schemas.EXECUTIONS)
         self.finished_executions = table(control, "finished_executions", schemas.FINISHED_EXECUTIONS)
-        self.execution_deliveries = KeyedTable(
-            table(control, "execution_deliveries", schemas.EXECUTION_DELIVERIES), tally_deliveries
+        self.execution_deliveries = keyed(
+            control, "execution_deliveries", schemas.EXECUTION_DELIVERIES, tally_deliveries
         )
         self.stale_dates = table(control, "stale_dates", schemas.STALE_DATES)
         self.streamed_sales = table(
-            control, "streamed_sales", schemas.STREAMED_SALES, partition_by="order_month", sort_by=["order_date"]
+            control, "streamed_sales", schemas.STREAMED_SALES, partition_by=["order_month"], sort_by=["order_date"]
         )
         self.response_times = table(control, "response_times", schemas.RESPONSE_TIMES)
 
@@ -66,15 +79,20 @@ class Lake:
         self.bronze_tables = {"orders": self.bronze_orders, "products": self.bronze_products}
 
         # Sorting by order date lets a refresh of a few dates skip the row groups of all others.
-        self.curated_orders = by_load_date(silver, "curated_orders", schemas.CURATED_ORDERS, sort_by=["order_date"])
-        self.rejected_orders = by_load_date(silver, "rejected_orders", schemas.REJECTED_ORDERS)
+        self.silver_orders = Table(
+            spark,
+            f"{silver}/orders",
+            schemas.SILVER_ORDERS,
+            partition_by=["load_date", "section"],
+            sort_by=["order_date"],
+            starts_from=adopted("curated_orders", schemas.CURATED_ORDERS, section=CURATED),
+        )
+        self.curated_orders = Section(self.silver_orders, CURATED, schemas.CURATED_ORDERS)
+        self.rejected_orders = Section(self.silver_orders, REJECTED, schemas.REJECTED_ORDERS)
         self.rejected_products = by_load_date(silver, "rejected_products", schemas.REJECTED_PRODUCTS)
         self.recovered_orders = by_load_date(silver, "recovered_orders", schemas.RECOVERED_ORDERS)
-        self.seen_order_ids = table(silver, "seen_order_ids", schemas.SEEN_ORDER_IDS)
-        self.latest_orders = KeyedTable(
-            table(silver, "latest_orders", schemas.LATEST_ORDER_DELIVERIES), latest_deliveries
-        )
-        self.latest_products = KeyedTable(table(silver, "latest_products", schemas.LATEST_PRODUCTS), latest_products)
+        self.latest_orders = keyed(silver, "latest_orders", schemas.LATEST_ORDER_DELIVERIES, latest_deliveries)
+        self.latest_products = keyed(silver, "latest_products", schemas.LATEST_PRODUCTS, latest_products)
 
         self.daily_product_sales = Mart(spark, f"{gold}/daily_product_sales", schemas.DAILY_PRODUCT_SALES)
         self.category_sales = Mart(spark, f"{gold}/category_sales", schemas.CATEGORY_SALES)
@@ -91,11 +109,9 @@ class Lake:
         self.alerts = table(gold, "alerts", schemas.ALERTS)
         self.quality_reports = RunDocuments(spark, f"{gold}/quality_reports", schemas.QUALITY_REPORT)
         # A window only gains rows, so its figures with the most rows are its latest.
-        self.quality_windows = KeyedTable(
-            table(gold, "quality_windows", schemas.QUALITY_WINDOWS),
-            partial(keep_last, keys=["window_start"], order_by=["raw_rows"]),
-        )
-        self.request_outcomes = KeyedTable(table(gold, "request_outcomes", schemas.REQUEST_OUTCOMES), best_outcomes)
+        fullest = partial(keep_last, keys=["window_start"], order_by=["raw_rows"])
+        self.quality_windows = keyed(gold, "quality_windows", schemas.QUALITY_WINDOWS, fullest)
+        self.request_outcomes = keyed(gold, "request_outcomes", schemas.REQUEST_OUTCOMES, best_outcomes)
 
         if unclaimed:
             raise ValueError(f"no table can start from existing data under the name {', '.join(unclaimed)}")

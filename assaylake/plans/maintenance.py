@@ -32,14 +32,10 @@ def backfill_unknown_products(lake: Lake, run: Run) -> None:
     lake.curated_orders.replace(updated)
 
 
-def replay_quarantine(lake: Lake, accepted_orders: DataFrame | None = None) -> None:
-    """Store the orders that can be recovered from the quarantine, which itself is left as it is.
-
-    Ids among `accepted_orders`, by default the curated orders, are not recovered.
-    """
-    if accepted_orders is None:
-        accepted_orders = lake.curated_orders.read()
-    lake.recovered_orders.replace(repairs.recover_misdated_orders(lake.rejected_orders.read(), accepted_orders))
+def replay_quarantine(lake: Lake) -> None:
+    """Store the orders that can be recovered from the quarantine, which itself is left as it is."""
+    recovered = repairs.recover_misdated_orders(lake.rejected_orders.read(), lake.curated_orders.read())
+    lake.recovered_orders.replace(recovered)
 
 
 def upsert_order_states(lake: Lake, orders: DataFrame, run: Run) -> None:

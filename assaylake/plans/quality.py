@@ -29,7 +29,7 @@ def record_audit(lake: Lake, audit: DataFrame, run: Run, threshold: int = ALERT_
     side_by_side(
         lake.spark,
         lambda: lake.audit_runs.append(audit, run.id),
-        lambda: lake.audit_documents.write(audit, run.id),
+        lambda: lake.audit_documents.write(audit),
         lambda: raise_alerts(lake, audit, threshold),
     )
 
@@ -46,7 +46,7 @@ def ingest_run_audits(lake: Lake) -> DataFrame:
 
 def record_ingest_run_audits(lake: Lake, run: Run) -> None:
     """Store an audit document for each run that loaded orders into Bronze."""
-    lake.audit_documents.write(ingest_run_audits(lake).withColumn("load_date", F.lit(run.date)), run.id)
+    lake.audit_documents.write(ingest_run_audits(lake).withColumn("load_date", F.lit(run.date)))
 
 
 def import_audits(lake: Lake, objects: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def import_audits(lake: Lake, objects: DataFrame) -> DataFrame:
 
 
 def publish_quality_reports(
-    lake: Lake, run: Run, requests: DataFrame, responses: DataFrame, audit_objects: DataFrame | None = None
+    lake: Lake, requests: DataFrame, responses: DataFrame, audit_objects: DataFrame | None = None
 ) -> DataFrame:
     """Store a report for each requested run that has an audit and an analysis; return every run's status.
 
@@ -69,5 +69,5 @@ def publish_quality_reports(
     else:
         audits = parse_audit_documents(audit_objects)
     reports = materialize(quality_reports(requests, audits, responses))
-    lake.quality_reports.write(reports.where(F.col("status") == "OK"), run.id)
+    lake.quality_reports.write(reports.where(F.col("status") == "OK"))
     return reports

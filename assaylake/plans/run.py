@@ -4,12 +4,15 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from assaylake.sources.tables import check_batch_name
 
+Result = TypeVar("Result")
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.UTC)
@@ -27,12 +30,11 @@ class Run:
         check_batch_name(self.id)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent steps at once, so that one's last tasks don't leave the cluster idle.
 
-    Returns when all have ended, and raises the first failure.
+    Returns their results when all have ended, or raises the first failure.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in started:
-        step.result()
+    return [step.result() for step in started]

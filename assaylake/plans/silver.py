@@ -1,65 +1,57 @@
-"""Bronze to Silver: curated orders, both quarantines, the audit and the alert."""
+"""Bronze to Silver: curated orders, both quarantines, the audit and the alert.
 
-from collections.abc import Callable, Sequence
-from functools import partial
+The orders are ranked, checked and enriched in one pass that writes the curated orders and their
+quarantine together. The audit comes last and counts what was really written.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from assaylake.operators.audit import ALERT_THRESHOLD
-from assaylake.operators.orders import curate_orders, first_seen_ids, quarantine_orders, validate_orders
+from assaylake.operators.joins import known_keys
+from assaylake.operators.orders import silver_rows, validate_orders
 from assaylake.operators.products import product_master, quarantine_products
 from assaylake.operators.rules import Rule
 from assaylake.plans.lake import Lake
 from assaylake.plans.quality import audit_run, record_audit
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources.tables import Table
-from assaylake.sources.workspace import cached
+from assaylake.sources.workspace import materialize
 
 
 def rebuild_silver(lake: Lake, run: Run, extra_rules: Sequence[Rule] = (), threshold: int = ALERT_THRESHOLD) -> None:
     """Replace the Silver tables with what all of Bronze gives."""
-    validated = validate_orders(lake.bronze_orders.read(), extra_rules=extra_rules)
-    _publish(lake, run, validated, lake.bronze_products.read(), Table.replace, threshold)
+    products = lake.bronze_products.read()
 
+    def replace_orders() -> None:
+        validated = validate_orders(lake.bronze_orders.read(), extra_rules=extra_rules)
+        lake.silver_orders.replace(silver_rows(validated, product_master(products), run.id))
 
-def extend_silver(
-    lake: Lake,
-    run: Run,
-    new_orders: DataFrame,
-    new_products: DataFrame | None = None,
-    extra_rules: Sequence[Rule] = (),
-    threshold: int = ALERT_THRESHOLD,
-) -> None:
-    """Add new Bronze rows to Silver as a batch named after the run, leaving stored rows untouched.
+    def replace_rejected_products() -> None:
+        lake.rejected_products.replace(quarantine_products(products, run.id))
 
-    An order id that any other run has seen, even on a rejected row, is a duplicate. Each id is
-    recorded only by the run that saw it first, so a replay decides as the run did, whatever ran since.
-    """
-    earlier_ids = None
-    if lake.seen_order_ids.exists():
-        seen = lake.seen_order_ids.read(without_batch=run.id)
-        earlier_ids = seen.where(seen["pipeline_run_id"] != run.id)
-    validated = validate_orders(new_orders, earlier_ids, extra_rules)
-    _publish(lake, run, validated, new_products, partial(Table.append, batch=run.id), threshold)
+    side_by_side(lake.spark, replace_orders, replace_rejected_products)
+    record_audit(lake, audit_run(lake.silver_orders.read(), run), run, threshold)
 
 
-def _publish(
-    lake: Lake,
-    run: Run,
-    validated: DataFrame,
-    new_products: DataFrame | None,
-    store: Callable[[Table, DataFrame], object],
-    threshold: int,
+def extend_silver(
+    lake: Lake, run: Run, new_orders: DataFrame, extra_rules: Sequence[Rule] = (), threshold: int = ALERT_THRESHOLD
 ) -> None:
-    """Rank and check the orders once, write all outputs from that, and record the audit last."""
-    with cached(validated):
-        audit = audit_run(validated, run)
-        outputs = [
-            (lake.curated_orders, curate_orders(validated, product_master(lake.bronze_products.read()), run.id)),
-            (lake.rejected_orders, quarantine_orders(validated, run.id)),
-            (lake.seen_order_ids, first_seen_ids(validated, run.id)),
-        ]
-        if new_products is not None:
-            outputs.append((lake.rejected_products, quarantine_products(new_products, run.id)))
-        side_by_side(lake.spark, *(partial(store, table, rows) for table, rows in outputs))
-    record_audit(lake, audit, run, threshold)
+    """Add new Bronze orders to Silver as a batch named after the run, leaving stored rows untouched.
+
+    An order id that Silver has seen, even on a rejected row, is a duplicate. A replay that finds its
+    orders written goes straight to the audit, so it never judges them against runs that came later.
+    """
+    stored = lake.silver_orders
+    if not stored.has_taken(run.id):
+        # Storing the few known ids shows the planner their size, so the orders need no shuffle to meet them.
+        known_ids = materialize(known_keys(stored.read(), new_orders, ["order_id"])) if stored.exists() else None
+        validated = validate_orders(new_orders, known_ids, extra_rules)
+        stored.append(silver_rows(validated, product_master(lake.bronze_products.read()), run.id), run.id)
+    if run.id in stored.batches():
+        record_audit(lake, audit_run(stored.read_batch(run.id), run), run, threshold)
+
+
+def quarantine_new_products(lake: Lake, run: Run, new_products: DataFrame) -> None:
+    """Add the incomplete ones among new Bronze products to the quarantine, as a batch named after the run."""
+    lake.rejected_products.append(quarantine_products(new_products, run.id), run.id)

@@ -108,7 +108,6 @@ def audit_to_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested run's audit joined to its recorded analysis; complete reports are stored."""
     return quality.publish_quality_reports(
         empty_lake(spark),
-        daily_run(),
         read_input(spark, data_dir, "report_requests"),
         read_input(spark, data_dir, "analysis_responses"),
         read_input(spark, data_dir, "audit_documents"),

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from assaylake.operators import products
 from assaylake.operators.order_states import order_states
 from assaylake.operators.orders import quarantine_orders, validate_orders
-from assaylake.operators.rules import accepted
 from assaylake.plans import maintenance
 from assaylake.plans.run import Run
 from assaylake.plans.silver import extend_silver, rebuild_silver
 from assaylake.queries.inputs import daily_run, empty_lake, lake_with, read_input
-from assaylake.sources.workspace import cached
 
 # Queries that take Bronze in two loads give the second one the orders ingested from this time on.
 SECOND_LOAD_FROM = datetime(2026, 4, 10, tzinfo=UTC)
@@ -50,7 +48,7 @@ def silver_incremental_load(spark: SparkSession, data_dir: str, second_from: dat
     lake = lake_with(spark, data_dir, "bronze_orders", "bronze_products")
     for run, orders in _two_loads(lake.bronze_orders.read(), second_from):
         extend_silver(lake, run, orders)
-    stored = lake.curated_orders.read().unionByName(lake.rejected_orders.read(), allowMissingColumns=True)
+    stored = lake.silver_orders.read()
     outcome = F.coalesce("rejection_reason", F.lit("CURATED")).alias("outcome")
     return stored.groupBy("pipeline_run_id", "load_date", outcome).agg(F.count("*").alias("row_count"))
 
@@ -79,10 +77,9 @@ def order_latest_state_upsert(spark: SparkSession, data_dir: str, second_from: d
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders recovered from the stored quarantine because only their date's format was wrong."""
-    lake = empty_lake(spark)
-    with cached(validate_orders(read_input(spark, data_dir, "bronze_orders"))) as validated:
-        lake.rejected_orders.replace(quarantine_orders(validated, daily_run().id))
-        maintenance.replay_quarantine(lake, accepted(validated))
+    lake = lake_with(spark, data_dir, "bronze_orders")
+    rebuild_silver(lake, daily_run())
+    maintenance.replay_quarantine(lake)
     return lake.recovered_orders.read()
 
 

@@ -6,28 +6,31 @@ from pyspark.sql import functions as F
 from assaylake.functions.csv_text import cell_type, split_cells
 from assaylake.functions.json_text import json_type
 from assaylake.functions.paths import file_type_of
-from assaylake.operators.records import CSV, json_objects, with_piece_lists
+from assaylake.operators.records import CSV, cut_into_chunks, json_objects
 
 
-def _files(landed: DataFrame, *extra: Column) -> DataFrame:
+def _chunks(landed: DataFrame, *extra: Column) -> DataFrame:
     file_type = file_type_of(F.col("object_key")).alias("file_type")
-    return with_piece_lists(landed.select("object_key", file_type, "content", *extra))
+    return cut_into_chunks(landed.select("object_key", file_type, "content", *extra))
 
 
 def file_inventory(landed: DataFrame) -> DataFrame:
-    """Each landed object's layout and size, and how many records and malformed parts it has. No shuffle."""
-    layout, yields = F.col("layout"), F.col("yields")
-
-    def records_in(piece: Column) -> Column:
-        return F.when(layout == CSV, 1).otherwise(F.array_size(json_objects(layout, piece, "struct<>")))
-
-    files = _files(landed, F.octet_length("content").cast("bigint").alias("size_bytes"))
-    return files.withColumn("yields", F.transform("pieces", records_in)).select(
-        "object_key",
-        "layout",
-        "size_bytes",
-        F.aggregate(F.array_compact(yields), F.lit(0).cast("bigint"), lambda total, more: total + more).alias("record_count"),
-        F.size(F.filter(yields, F.isnull)).cast("bigint").alias("malformed_count"),
+    """Each landed object's layout and size, and how many records and malformed parts it has."""
+    layout, piece = F.col("layout"), F.col("piece")
+    records = (
+        F.when(piece.isNull(), 0)
+        .when(layout == CSV, 1)
+        .otherwise(F.array_size(json_objects(layout, piece, "struct<>")))
+    )
+    return (
+        _chunks(landed, F.octet_length("content").cast("bigint").alias("size_bytes"))
+        .withColumn("piece", F.explode_outer("pieces"))
+        .withColumn("records", F.explode(F.array(records)))
+        .groupBy("object_key", "layout", "size_bytes")
+        .agg(
+            F.coalesce(F.sum("records"), F.lit(0)).alias("record_count"),
+            F.count_if(F.isnull("records")).alias("malformed_count"),
+        )
     )
 
 
@@ -44,7 +47,7 @@ def inferred_schemas(landed: DataFrame) -> DataFrame:
     in_json = F.transform(members, lambda member: sighting(member["key"], json_type(member["value"])))
     # The outer explode keeps a CSV file that has only its header: its fields exist without values.
     sightings = (
-        _files(landed)
+        _chunks(landed)
         .withColumn("piece", F.explode_outer("pieces"))
         .select("object_key", F.inline(F.when(layout == CSV, in_csv).otherwise(in_json)))
         .where(F.isnotnull("field"))

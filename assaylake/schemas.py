@@ -45,7 +45,7 @@ EXECUTION_DELIVERIES = (
     | MESSAGE_POSITION
 )
 FINISHED_EXECUTIONS = (
-    EXECUTION | strings("entity_type", "status") | {"load_date": "date", "rows_loaded": "bigint"}
+    EXECUTION | strings("entity_type", "status") | {"load_date": "date", "rows_loaded": "bigint", "load_number": "int"}
 )
 
 # Bronze.
@@ -86,7 +86,7 @@ CURATED_ORDERS = (
 QUARANTINE = strings("raw_record", "rejection_reason", "source_file_name") | {"load_date": "date"} | RUN_ID
 REJECTED_ORDERS = strings("order_id") | QUARANTINE
 REJECTED_PRODUCTS = strings("product_id") | QUARANTINE
-SEEN_ORDER_IDS = strings("order_id") | RUN_ID
+SILVER_ORDERS = CURATED_ORDERS | REJECTED_ORDERS | strings("section")
 PARSED_ORDER = ORDER_KEYS | {"order_timestamp": "timestamp", "quantity": "bigint", "unit_price": "double"}
 ORDER_STATES = PARSED_ORDER | {
     "order_status": "string",

@@ -36,3 +36,12 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             .config("spark.sql.shuffle.partitions", local_cores)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like the given one apart from some SQL settings, which leaves the caller's untouched."""
+    twin = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if twin.conf.isModifiable(name):
+            twin.conf.set(name, str(value))
+    return twin

@@ -1,5 +1,6 @@
 """One JSON document per run, found by run id."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,17 +30,17 @@ class RunDocuments:
         self.schema = schema
         stored = schema | {"stored_at_micros": "bigint", "shard": "int"}
         self._documents = KeyedTable(
-            Table(spark, path, stored, partition_by="shard", file_format="json"),
+            Table(spark, path, stored, partition_by=["shard"], file_format="json"),
             lambda rows: keep_last(rows, ["shard", "pipeline_run_id"], ["stored_at_micros"]),
         )
 
-    def write(self, documents: DataFrame, batch: str) -> None:
+    def write(self, documents: DataFrame) -> None:
         """Store one document per row, each in place of any earlier one of its run."""
         stamps = {
             "stored_at_micros": F.unix_micros(F.current_timestamp()),
             "shard": _shard_of(F.col("pipeline_run_id")),
         }
-        self._documents.upsert(documents.select(*self.schema).withColumns(stamps), batch)
+        self._documents.upsert(documents.select(*self.schema).withColumns(stamps), uuid.uuid4().hex)
 
     def read(self, run_ids: Iterable[str] | None = None) -> DataFrame:
         """The documents of the given runs, or of all runs."""

@@ -1,93 +1,90 @@
-"""Raw JSON and CSV files in a folder."""
+"""Raw JSON and CSV files in a folder.
 
+`read_files` and `watch_files` give the text of files in the form that `operators.records` parses:
+a small file as one row, which takes a single read, and a large one as lines, so that many tasks
+share it. The other readers infer fields and types, for a look at a feed that has no schema yet.
+"""
+
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from assaylake.functions.csv_text import split_cells
 from assaylake.functions.paths import decode_uri
-from assaylake.operators.joins import splittable_join
-from assaylake.operators.records import CSV, JSON_DOCUMENT, JSON_LINES, PIECE_COLUMNS, has_content, layout_of
+from assaylake.operators.records import JSON_DOCUMENT, JSON_LINES, file_heads
 from assaylake.schemas import Schema, ddl
+from assaylake.session import session_with
 from assaylake.sources import filesystem
 
+WHOLE_FILE_BYTES = 16 * 2**20
+
+_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+_BYTE_ORDER_MARK = "﻿"
+
+_Reader = DataFrameReader | DataStreamReader
+
 
 def _key_below(depth: int) -> Column:
     """A file's path without scheme, authority and its first `depth` segments."""
     return decode_uri(F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", ""))
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, path: str, key: Column) -> DataFrame:
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+def _lines(text: DataFrame, key: Column) -> DataFrame:
+    return text.select(
         key.alias("object_key"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or wildcard, each with its file's whole path as `object_key`."""
-    return _lines(spark.read, path, _key_below(0))
+def _texts(reader: Callable[[], _Reader], path: str, key: Column, whole_file_bytes: int) -> DataFrame:
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    small = reader().load(path, "binaryFile", ddl(_BINARY_FILE), recursiveFileLookup=True).where(is_small)
+    large = reader().text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    content = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
+    whole = small.select(key.alias("object_key"), content.alias("content"))
+    return whole.unionByName(_lines(large, key), allowMissingColumns=True)
 
 
-def watch_lines(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the lines of files that appear in a folder, with `object_key` relative to it."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    # By default Spark skips a new file whose modification time is a week behind the newest one.
-    return _lines(reader.option("maxFileAge", "36500d"), folder, _key_below(filesystem.depth(spark, folder)))
+def number_lines(files: DataFrame) -> DataFrame:
+    """Give freshly read lines a `position`. A task reads a block from its start, so a retry numbers alike."""
+    return files.withColumn("position", F.struct("block_start", F.monotonically_increasing_id())).drop("block_start")
 
 
-def read_objects(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
-    """The files in a folder as the objects of a bucket: one row each, with the whole content."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        _key_below(filesystem.depth(spark, folder)).alias("object_key"),
-        F.lit(bucket).alias("bucket"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
+def read_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The text of a file, folder or wildcard, with each file's whole path as its `object_key`."""
+    return _read_numbered(spark, path, _key_below(0), whole_file_bytes)
 
 
-def _in_file_order(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with a `position`. A task reads a block from its start, so a retry numbers alike."""
-    numbered = lines.withColumn("position", F.struct("block_start", F.monotonically_increasing_id()))
-    return numbered.where(has_content(F.col("line")))
-
-
-def _file_heads(ordered: DataFrame) -> DataFrame:
-    """Each file's layout and CSV header, from its first non-blank line."""
-    first = F.col("first.line")
-    return (
-        ordered.groupBy("object_key", "file_type")
-        .agg(F.min(F.struct("position", "line")).alias("first"))
-        .select(
-            "object_key",
-            layout_of(F.col("file_type"), first).alias("layout"),
-            F.when(F.col("file_type") == "csv", split_cells(first)).alias("header"),
-            F.col("first.position").alias("first_position"),
-        )
-    )
+def read_bucket(spark: SparkSession, folder: str, bucket: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The text of the files in a folder, as the objects of a `bucket` whose root is that folder."""
+    key = _key_below(filesystem.depth(spark, folder))
+    return _read_numbered(spark, filesystem.literal(folder), key, whole_file_bytes).withColumn("bucket", F.lit(bucket))
+
+
+def _read_numbered(spark: SparkSession, path: str, key: Column, whole_file_bytes: int) -> DataFrame:
+    # Filters cannot pass the numbering, so only the lines go through it and each half is read on its own.
+    texts = _texts(lambda: spark.read, path, key, whole_file_bytes)
+    whole, lines = texts.where(F.isnotnull("content")), texts.where(F.isnotnull("line"))
+    return whole.drop("block_start").unionByName(number_lines(lines), allowMissingColumns=True)
 
 
-def pieces_of_lines(lines: DataFrame) -> DataFrame:
-    """The pieces (see `operators.records`) of files given as freshly read lines with a `file_type`.
+def watch_files(
+    spark: SparkSession, folder: str, max_files_per_batch: int = 10_000, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """A stream of the text of files that appear in a folder, with `object_key` relative to it.
 
-    However large a JSON-lines or CSV file is, its blocks stay in separate tasks. Only a multi-line
-    JSON document is put together again, because no part of it can be parsed without the rest.
+    A stream cannot number lines, so each micro-batch has to go through `number_lines`.
     """
-    ordered = _in_file_order(lines)
-    laid_out = splittable_join(ordered, _file_heads(ordered), ["object_key"], "inner")
-    layout = F.col("layout")
-    is_record = (layout == JSON_LINES) | ((layout == CSV) & (F.col("position") != F.col("first_position")))
-    single_lines = laid_out.where(is_record).withColumnRenamed("line", "piece").select("object_key", *PIECE_COLUMNS)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
-    documents = (
-        laid_out.where(layout == JSON_DOCUMENT)
-        .groupBy("object_key", "layout")
-        .agg(F.array_join(in_order, "\n").alias("piece"))
-    )
-    return single_lines.unionByName(documents, allowMissingColumns=True)
+    # Spark would otherwise start one task per file just to look up its size.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    watcher = session_with(spark, listing_tasks)
+    # By default Spark skips a new file whose modification time is a week behind the newest one.
+    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+    key = _key_below(filesystem.depth(spark, folder))
+    return _texts(lambda: watcher.readStream.options(**options), folder, key, whole_file_bytes)
 
 
 def _reader(spark: SparkSession, schema: Schema | None) -> DataFrameReader:
@@ -108,11 +105,11 @@ def read_json_document(spark: SparkSession, path: str | list[str], schema: Schem
 def read_json_auto(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """JSON files of mixed layouts, each read the way that its first line calls for.
 
-    This is for exploring a feed whose fields are not known yet. It hands Spark's reader a list of
-    paths per layout, which is no longer than the listing that Spark has made of them already.
+    This hands Spark's reader a list of paths per layout, which is no longer than the listing that
+    Spark has made of them already.
     """
-    lines = _lines(spark.read, path, decode_uri(F.col("_metadata.file_path")))
-    heads = _file_heads(_in_file_order(lines.withColumn("file_type", F.lit("json"))))
+    lines = _lines(spark.read.text(path, recursiveFileLookup=True), decode_uri(F.col("_metadata.file_path")))
+    heads = file_heads(number_lines(lines).withColumn("file_type", F.lit("json")))
     paths: dict[str, list[str]] = {}
     for file in heads.select("layout", "object_key").toLocalIterator():
         paths.setdefault(file.layout, []).append(filesystem.literal(file.object_key))

@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.operators.joins import known_keys
 from assaylake.schemas import Schema, ddl
 from assaylake.sources import filesystem
 
 _BASE = "base"
-_COMPACT_AT_SHARE = 0.2
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# Ledgers and keyed tables gain a folder with every micro-batch, and gather them after this many.
+COMPACT_AFTER_BATCHES = 64
+
 
 def check_batch_name(name: str) -> str:
     """Refuse a name that could not be a folder of its own inside a table."""
@@ -38,69 +41,79 @@ def read_layer(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(filesystem.literal(path)).selectExpr(*schema)
 
 
-def _writer(rows: DataFrame, schema: Schema, partition_by: str | None, sort_by: Sequence[str]) -> DataFrameWriter:
+def _writer(
+    rows: DataFrame, schema: Schema, partition_by: Sequence[str], sort_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrameWriter:
     rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
-    if partition_by is None:
+    if not partition_by:
         return rows.write
-    # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    arranged = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-    return arranged.write.partitionBy(partition_by)
+    if rebalance:
+        # This gathers a small partition into one file and splits a large one over many tasks.
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.sortWithinPartitions(*partition_by, *sort_by).write.partitionBy(*partition_by)
 
 
 @dataclass(frozen=True)
 class Table:
     """A table that grows by named batches and can be replaced as a whole.
 
-    Files lie under `<path>/v<number>/batch=<name>/[<partition_by>=<value>/]`. `append` adds a batch
+    Files lie under `<path>/v<number>/batch=<name>/[<partition>=<value>/...]`. `append` adds a batch
     to the current version and `replace` starts the next one. Superseded versions stay where they
     are, for readers that are still on them and for the storage's retention rules to expire.
 
-    `starts_from` adopts existing plain Parquet without copying it: those rows belong to the table
-    until it is first replaced, and are never written to.
+    `starts_from` adopts existing rows without copying them: they belong to the table until it is
+    first replaced, and are never written to.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
-    partition_by: str | None = None
+    partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
-    starts_from: str | None = None
+    starts_from: Callable[[], DataFrame] | None = None
 
     def exists(self) -> bool:
-        """Whether the table has adopted data or a finished write."""
+        """Whether the table has adopted rows or a finished write."""
         return self.starts_from is not None or bool(self._current()[1])
 
     def batches(self) -> list[str]:
         """The batches appended since the table was last replaced."""
         return [name for name in self._current()[1] if name != _BASE]
 
+    def has_taken(self, batch: str) -> bool:
+        """Whether a batch of this name was ever appended, even if the table was replaced since."""
+        return bool(filesystem.find(self.spark, self.path, f"v*/batch={check_batch_name(batch)}/_SUCCESS"))
+
     def read(self, without_batch: str | None = None) -> DataFrame:
         """The rows that the table holds now. Later writes don't add to the returned frame."""
         version, finished = self._current()
         stored = self._scan(version, [name for name in finished if name != without_batch])
         if self.starts_from is None or version > 0:
             return stored
-        return read_layer(self.spark, self.starts_from, self.schema).unionByName(stored)
+        return stored.unionByName(self.starts_from(), allowMissingColumns=True)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch; none if it is unfinished or the table was replaced since."""
         version, finished = self._current()
         return self._scan(version, [batch] if batch in finished else [])
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows under a name. Appending the same name again replaces them, so nothing doubles."""
-        version, _ = self._current()
-        taken = filesystem.find(self.spark, self.path, f"v*/batch={check_batch_name(batch)}/_SUCCESS")
-        carried_into_base = any(_version_of(marker) < version for marker in taken)
-        if not carried_into_base:
-            self._write(rows, self._folder(version, batch))
+    def append(self, rows: DataFrame, batch: str, rebalance: bool = True) -> None:
+        """Add rows under a name, so that nothing doubles when they are appended again.
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> str:
-        """Append, as a new batch, the rows (one per key) whose key the table lacks; return its name."""
-        batch = uuid.uuid4().hex
-        self.append(rows.join(self.read(), list(keys), "left_anti"), batch)
-        return batch
+        They then take the place of the first ones, or are left out if those have gone into a
+        replacement of the table. Rows that are gathered by partition already need no `rebalance`.
+        """
+        version, finished = self._current()
+        if batch in finished or not self.has_taken(batch):
+            self._write(rows, self._folder(version, check_batch_name(batch)), rebalance)
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Keep the table as a ledger: of the rows, one per key, append those whose key it lacks."""
+        unseen = rows.join(known_keys(self.read(), rows, keys), list(keys), "left_anti")
+        self.append(unseen, uuid.uuid4().hex)
+        if len(self.batches()) >= COMPACT_AFTER_BATCHES:
+            self.compact()
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, which may derive from the table, its whole content.
@@ -109,28 +122,20 @@ class Table:
         """
         self._write(rows, self._folder(self._current()[0] + 1, _BASE))
 
-    def base_folder(self) -> str:
-        """The folder of the rows that the table was last replaced with."""
-        return self._folder(self._current()[0], _BASE)
-
     def compact(self) -> None:
         """Rewrite the batches as one, which gathers the small files that frequent appends leave."""
         self.replace(self.read())
 
-    def appended_share(self) -> float:
-        """The part of the table's bytes that was appended since it was last replaced."""
-        version, finished = self._current()
-        if _BASE not in finished:
-            return 1.0
-        total = filesystem.size_in_bytes(self.spark, self._version_folder(version))
-        return 1 - filesystem.size_in_bytes(self.spark, self._folder(version, _BASE)) / max(total, 1)
+    def base_folder(self) -> str:
+        """The folder of the rows that the table was last replaced with."""
+        return self._folder(self._current()[0], _BASE)
 
     def _current(self) -> tuple[int, list[str]]:
         """The newest version with a finished write, and the names of those writes."""
         for version in reversed(filesystem.find(self.spark, self.path, "v[0-9]*")):
             markers = filesystem.find(self.spark, f"{self.path}/{version}", "batch=*/_SUCCESS")
             if markers:
-                return _version_of(version), [marker.split("/")[0].removeprefix("batch=") for marker in markers]
+                return int(version[1:]), [marker.split("/")[0].removeprefix("batch=") for marker in markers]
         return 0, []
 
     def _version_folder(self, version: int) -> str:
@@ -150,9 +155,9 @@ class Table:
             .selectExpr(*self.schema)
         )
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> None:
         (
-            _writer(rows, self.schema, self.partition_by, self.sort_by)
+            _writer(rows, self.schema, self.partition_by, self.sort_by, rebalance)
             .format(self.file_format)
             .mode("overwrite")
             .option("partitionOverwriteMode", "static")
@@ -161,8 +166,33 @@ class Table:
         )
 
 
-def _version_of(relative_path: str) -> int:
-    return int(relative_path.split("/")[0].removeprefix("v"))
+@dataclass(frozen=True)
+class Section:
+    """The rows in the folders `section=<name>` of a table, with just the columns that they use.
+
+    Datasets that are sections of one table are filled by one write. Their common input is computed
+    once without being cached, and a stop can never leave one of them without the other.
+    """
+
+    table: Table
+    name: str
+    schema: Schema
+
+    def read(self) -> DataFrame:
+        """The rows that the section holds now."""
+        return self._own(self.table.read())
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The section's rows in one batch of the table."""
+        return self._own(self.table.read_batch(batch))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the section's whole content, carrying the other sections over as they are."""
+        others = self.table.read().where(F.col("section") != self.name)
+        self.table.replace(others.unionByName(rows.withColumn("section", F.lit(self.name)), allowMissingColumns=True))
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("section") == self.name).selectExpr(*self.schema)
 
 
 @dataclass(frozen=True)
@@ -171,14 +201,11 @@ class KeyedTable:
 
     `merge` reduces any rows of the table's schema to one per key, and must give the same answer
     however its input was cut up or ordered. An upsert writes only the keys it was given and reads
-    merge them with the rest, so its cost follows the batch and not the table. Once the batches are
-    many and make up a fifth of the bytes, or are very many, they are merged in for good.
+    merge them with the rest, so its cost follows the batch and not the table.
     """
 
     table: Table
     merge: Callable[[DataFrame], DataFrame]
-    min_batches_to_compact: int = 8
-    max_batches: int = 256
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -188,19 +215,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert new keys and update known ones. Upserting a batch again changes nothing."""
         self.table.append(self.merge(rows), batch)
-        if self._is_compaction_due():
+        if len(self.table.batches()) >= COMPACT_AFTER_BATCHES:
             self.compact()
 
     def compact(self) -> None:
         """Store the merged rows in place of the batches."""
         self.table.replace(self.read())
 
-    def _is_compaction_due(self) -> bool:
-        pending = len(self.table.batches())
-        if pending < self.min_batches_to_compact:
-            return False
-        return pending >= self.max_batches or self.table.appended_share() >= _COMPACT_AT_SHARE
-
 
 @dataclass(frozen=True)
 class Mart:
@@ -226,5 +247,5 @@ class Mart:
         self._overwrite(rows, "static")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        writer = _writer(rows, self.schema, self.partition_by, ())
+        writer = _writer(rows, self.schema, [self.partition_by])
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)

@@ -11,12 +11,13 @@ from assaylake import schemas
 from assaylake.functions.paths import entity_of, file_type_of
 from assaylake.operators.arrivals import ingest_requests, route_arrivals
 from assaylake.operators.executions import dead_letters, decode_messages, single_deliveries, with_execution_name
-from assaylake.operators.lineage import add_lineage, load_date_for
-from assaylake.operators.records import parse_records
+from assaylake.operators.lineage import add_lineage, check_load_date_mode, load_date_for
+from assaylake.operators.rules import require_complete
+from assaylake.plans.bronze import land_files
 from assaylake.plans.ingestion import keep_ignored_arrivals
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources.raw_files import pieces_of_lines
+from assaylake.sources.raw_files import number_lines
 from assaylake.sources.workspace import cached
 from assaylake.streaming.batches import start_batches
 
@@ -56,23 +57,24 @@ def stream_ledger(lake: Lake, queue: DataFrame, every: str | None = None) -> Str
 
 def stream_to_bronze(
     lake: Lake,
-    lines: DataFrame,
+    files: DataFrame,
     load_date_mode: str = "CURRENT_DATE",
     static_load_date: date | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Land the order and product files that `watch_lines` discovers, each by its folder and ending."""
+    """Land the order and product files that `watch_files` discovers, each by its folder and ending."""
+    check_load_date_mode(load_date_mode, static_load_date)
     key = F.col("object_key")
 
-    def land_entity(pieces: DataFrame, entity: str, run: Run) -> None:
-        records = parse_records(pieces.where(entity_of(key) == entity), schemas.ENTITY_FIELDS[entity])
-        load_date = load_date_for(load_date_mode, static_load_date, run.date)
-        stamped = add_lineage(records, F.lit(run.id), F.lit(run.started_at), load_date)
-        lake.bronze_tables[entity].append(stamped, run.id)
-
     def land(batch: DataFrame, run: Run) -> None:
-        with cached(pieces_of_lines(batch)) as pieces:
-            side_by_side(lake.spark, *(partial(land_entity, pieces, entity, run) for entity in lake.bronze_tables))
+        load_date = load_date_for(load_date_mode, static_load_date, run.date)
+        with cached(number_lines(batch)) as texts:
+            stamped = add_lineage(texts, F.lit(run.id), F.lit(run.started_at), load_date)
+            loads = (
+                partial(land_files, stamped.where(F.col("entity") == entity), entity, table, run.id)
+                for entity, table in lake.bronze_tables.items()
+            )
+            side_by_side(lake.spark, *loads)
 
-    typed = lines.withColumn("file_type", file_type_of(key))
-    return start_batches(lake, "bronze", typed.where(F.isnotnull("file_type") & entity_of(key).isNotNull()), land, every)
+    routed = files.withColumns({"entity": entity_of(key), "file_type": file_type_of(key)})
+    return start_batches(lake, "bronze", require_complete(routed, ["entity", "file_type"]), land, every)

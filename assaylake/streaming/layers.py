@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from assaylake import schemas
 from assaylake.functions.times import month_start
 from assaylake.operators.marts import category_sales, publishable
-from assaylake.operators.products import product_deliveries, quarantine_products
+from assaylake.operators.products import product_deliveries
 from assaylake.plans.gold import on_dates, order_dates
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.plans.silver import extend_silver
+from assaylake.plans.silver import extend_silver, quarantine_new_products
 from assaylake.streaming.batches import start_batches
 
 
@@ -30,7 +30,7 @@ def stream_latest_products(lake: Lake, products: DataFrame, every: str | None =
         side_by_side(
             lake.spark,
             lambda: lake.latest_products.upsert(product_deliveries(batch), run.id),
-            lambda: lake.rejected_products.append(quarantine_products(batch, run.id), run.id),
+            lambda: quarantine_new_products(lake, run, batch),
         )
 
     return start_batches(lake, "products", products, upsert, every)

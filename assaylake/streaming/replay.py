@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions.paths import decode_uri
 from assaylake.sources import filesystem
-from assaylake.sources.raw_files import watch_lines
+from assaylake.sources.raw_files import watch_files
 from assaylake.sources.workspace import fresh_folder
 
 WAVES = 3
@@ -49,7 +49,7 @@ class RowFeed:
 
 
 class FileFeed:
-    """Archived objects, unpacked by the executors into a landing folder whose lines `stream` reads.
+    """Archived objects, unpacked by the executors into a landing folder that `stream` watches.
 
     An object key can hold what a file system refuses or Spark takes for a hidden file, so names are
     percent-encoded on the way out and decoded in the stream.
@@ -60,8 +60,8 @@ class FileFeed:
         self._objects = objects.withColumn("wave", wave_number(objects, "modified_at", waves))
         self._folder = fresh_folder(objects.sparkSession, "landing")
         filesystem.make_folder(objects.sparkSession, self._folder)
-        lines = watch_lines(objects.sparkSession, self._folder)
-        self.stream = lines.withColumn("object_key", decode_uri(F.col("object_key")))
+        files = watch_files(objects.sparkSession, self._folder)
+        self.stream = files.withColumn("object_key", decode_uri(F.col("object_key")))
 
     def deliver(self, wave: int) -> None:
         """Let the files of one wave appear."""
