@@ -60,7 +60,7 @@ def arrivals_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = empty_lake(spark)
     ingestion.admit_announced(lake, read_input(spark, data_dir, "arrival_events"))
     ingestion.load_admitted(lake, read_input(spark, data_dir, "landing_files"))
-    return lake.finished_executions.read().drop("execution_name")
+    return lake.finished_executions.read().drop("execution_name", "load_number")
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
