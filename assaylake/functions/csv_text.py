@@ -25,6 +25,16 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def named_cells(header: Column, cells: Column) -> Column:
+    """The non-empty cells as a map from column name to variant. Of equal names the first counts."""
+    entries = F.transform(header, lambda name, at: F.struct(name.alias("name"), F.get(cells, at).alias("cell")))
+
+    def counts(entry: Column, at: Column) -> Column:
+        return (entry["cell"] != "") & (F.array_position(header, entry["name"]) == at + 1)
+
+    return F.map_from_entries(F.filter(entries, counts)).cast("map<string,variant>")
+
+
 def typed_cell(cell: Column, kind: str) -> Column:
     """A cell as `string`, `bigint` or `double`; null if it is empty or spelled as something else."""
     if kind == "string":

@@ -18,6 +18,11 @@ def object_type(fields: Schema) -> str:
     return "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in fields.items()) + ">"
 
 
+def opens_document(text: Column) -> Column:
+    """Whether the first non-blank line opens an array or is a lone brace, unlike one object per line."""
+    return text.rlike(r"^\s*+(?:\[|\{[^\S\n]*+(?:\n|\z))")
+
+
 def parse_value(text: Column, kind: str) -> Column:
     """The text as a value of the Spark type, or null unless it is exactly one such JSON value."""
     # Inside an envelope, anything after the value is a syntax error or a second array element.

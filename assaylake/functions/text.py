@@ -1,4 +1,4 @@
-"""Text predicates and normal forms. A space is U+0020 only: a tab is content."""
+"""Text predicates and normal forms. In a field, a space is U+0020 only: a tab is not blank."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(F.trim(text), F.lit("")) == ""
 
 
+def has_content(text: Column) -> Column:
+    """Whether a line or file holds anything but white space, of which tabs and line breaks are part."""
+    return text.rlike(r"\S")
+
+
 def unless_blank(name: str) -> Column:
     """The column's value, untrimmed, or null where it is blank."""
     return F.when(F.trim(name) != "", F.col(name))

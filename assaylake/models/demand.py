@@ -25,7 +25,8 @@ def forecast_demand(sales: DataFrame, start: date, horizon_days: int = 14) -> Ev
     Each forecast stands beside the actual orders and a baseline: the same weekday of the last week.
     """
     day, orders = F.col("day"), F.col("total_orders")
-    demand = materialize(sales.groupBy("category", F.datediff("order_date", F.lit(start)).alias("day")).agg(total_orders()))
+    days_from_start = F.datediff("order_date", F.lit(start)).alias("day")
+    demand = materialize(sales.groupBy("category", days_from_start).agg(total_orders()))
     history = demand.where(day < 0)
     # One number per calendar day is all that the shop-wide fit needs.
     shop_orders = dict(history.groupBy(day).sum("total_orders").collect())

@@ -18,8 +18,8 @@ def predict_priorities(audits: DataFrame, responses: DataFrame, test_from: datet
 
     The model is a shallow decision tree, since triage goes by thresholds and the labels are noisy.
     """
-    rated = read_responses(responses).where(F.col("priority").isin(*PRIORITIES))
-    labels = keep_last(rated.select("pipeline_run_id", *RESPONSE_ORDER, "priority"), ["pipeline_run_id"], RESPONSE_ORDER)
+    rated = read_responses(responses).select("pipeline_run_id", *RESPONSE_ORDER, "priority")
+    labels = keep_last(rated.where(F.col("priority").isin(*PRIORITIES)), ["pipeline_run_id"], RESPONSE_ORDER)
     split = F.when(F.isnull("priority"), UNLABELLED).when(F.col("modified_at") < test_from, TRAIN).otherwise(TEST)
     examples = audits.join(labels, "pipeline_run_id", "left").select(
         "pipeline_run_id", split.alias("split"), "priority", *schemas.AUDIT_FIGURES

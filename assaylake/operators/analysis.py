@@ -94,7 +94,8 @@ def quality_reports(requests: DataFrame, audits: DataFrame, responses: DataFrame
         *(F.when(is_usable, F.col(name)).alias(name) for name in schemas.REPORTED_FIGURES),
     )
     analyses = read_responses(responses).where(_has_all_fields()).select(*run, *RESPONSE_ORDER, *schemas.ANALYSIS)
-    joined = splittable_join(wanted, figures, ["object_key"]).join(keep_last(analyses, run, RESPONSE_ORDER), run, "left")
+    latest_analyses = keep_last(analyses, run, RESPONSE_ORDER)
+    joined = splittable_join(wanted, figures, ["object_key"]).join(latest_analyses, run, "left")
     status = (
         F.when(F.isnull("is_usable"), "NO_AUDIT")
         .when(~F.col("is_usable"), "BAD_AUDIT")

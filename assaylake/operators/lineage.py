@@ -5,11 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.paths import file_name_of, load_date_of
+from assaylake.functions.paths import entity_of, file_name_of, file_type_of, load_date_of
 
 LOAD_DATE_MODES = ("FROM_PATH", "STATIC", "CURRENT_DATE")
 
 
+def loadable(landed: DataFrame) -> DataFrame:
+    """The landed objects that are order or product files, with the `entity_type` and `file_type` of their keys."""
+    key = F.col("object_key")
+    classified = landed.withColumns({"entity_type": entity_of(key), "file_type": file_type_of(key)})
+    return classified.where(F.isnotnull("entity_type") & F.isnotnull("file_type"))
+
+
 def check_load_date_mode(mode: str, static_date: date | None) -> None:
     """Refuse an unknown mode, and `STATIC` without a date."""
     if mode not in LOAD_DATE_MODES:

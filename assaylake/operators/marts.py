@@ -33,11 +33,15 @@ def fact_sales(sales: DataFrame) -> DataFrame:
     return sales.select(*schemas.FACT_SALES)
 
 
+def with_date_parts(dated: DataFrame) -> DataFrame:
+    """Add the `year`, `month` and `quarter` of `order_date`."""
+    day = F.col("order_date")
+    return dated.withColumns({"year": F.year(day), "month": F.month(day), "quarter": F.quarter(day)})
+
+
 def dim_date(dated: DataFrame) -> DataFrame:
     """Each `order_date` that occurs, with its year, month and quarter."""
-    parts = {"year": F.year, "month": F.month, "quarter": F.quarter}
-    days = dated.select("order_date").distinct()
-    return days.withColumns({name: part("order_date") for name, part in parts.items()})
+    return with_date_parts(dated.select("order_date").distinct())
 
 
 def ordered_products(sales: DataFrame) -> DataFrame:

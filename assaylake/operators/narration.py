@@ -1,12 +1,13 @@
 """Getting the narrative of each audited run written."""
 
 import logging
+import pkgutil
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
@@ -17,6 +18,7 @@ from assaylake.sources.workspace import materialize
 
 # Takes the JSON body of a request to a hosted model and returns that of its response.
 ModelClient = Callable[[str], str]
+CLIENT_SETTING = "spark.assaylake.modelClient"
 
 NARRATIVE_COLUMNS = ("pipeline_run_id", "author", "status", *schemas.ANALYSIS)
 
@@ -33,6 +35,12 @@ _PLAYBOOK = {
 _EMPTY_RUN_PLAY = ("No orders arrived.", "Check that the export ran and that its files were announced.")
 
 
+def configured_client(spark: SparkSession) -> ModelClient | None:
+    """The client that the session's `CLIENT_SETTING` names as `module:function`, if it names one."""
+    name = spark.conf.get(CLIENT_SETTING, None)
+    return pkgutil.resolve_name(name) if name else None
+
+
 def model_narratives(
     audits: DataFrame,
     client: ModelClient,
@@ -63,17 +71,22 @@ def model_narratives(
             for batch in batches:
                 yield batch[["pipeline_run_id"]].assign(body=list(pool.map(ask, batch["request_body"])))
 
-    requests = with_analysis_requests(audits).select("pipeline_run_id", "request_body")
-    responses = requests.repartition(tasks, "pipeline_run_id").mapInPandas(respond, "pipeline_run_id string, body string")
+    responses = (
+        with_analysis_requests(audits)
+        .select("pipeline_run_id", "request_body")
+        .repartition(tasks, "pipeline_run_id")
+        .mapInPandas(respond, "pipeline_run_id string, body string")
+    )
     return parse_analyses(materialize(responses)).withColumn("author", F.lit("model")).select(*NARRATIVE_COLUMNS)
 
 
 def playbook_narratives(audits: DataFrame) -> DataFrame:
     """Narrate each audit from fixed rules, for installations without access to a model."""
     raw, lost = F.col("raw_orders_count"), F.col("rejected_orders_count") - F.col("duplicate_orders_count")
+    reason = F.col("top_rejection_reason")
     play = F.coalesce(
         F.when(raw == 0, F.lit(list(_EMPTY_RUN_PLAY))),
-        *(F.when(F.col("top_rejection_reason").startswith(start), F.lit(list(play))) for start, play in _PLAYBOOK.items()),
+        *(F.when(reason.startswith(start), F.lit(list(play))) for start, play in _PLAYBOOK.items()),
     )
     narrative = {
         "author": F.lit("playbook"),

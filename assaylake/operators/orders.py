@@ -98,11 +98,15 @@ def quarantine_orders(validated: DataFrame, run_id: str) -> DataFrame:
 
 
 def silver_rows(validated: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
-    """The rows of both `curate_orders` and `quarantine_orders` from one pass, told apart by `section`."""
+    """The rows of both `curate_orders` and `quarantine_orders` from one pass, told apart by `section`.
+
+    Columns that only the other section has are null, which costs next to nothing to shuffle or store.
+    """
     is_rejected = F.isnotnull("rejection_reason")
-    quarantined = {
-        "section": F.when(is_rejected, REJECTED).otherwise(CURATED),
-        "raw_record": F.when(is_rejected, raw_record(schemas.ORDER_FIELDS)),
+    packed = validated.withColumn("raw_record", F.when(is_rejected, raw_record(schemas.ORDER_FIELDS)))
+    curated_only = (name for name in schemas.CURATED_ORDERS if name not in schemas.REJECTED_ORDERS)
+    sectioned = {name: F.when(~is_rejected, F.col(name)) for name in curated_only} | {
         "source_file_name": F.when(is_rejected, F.col("source_file_name")),
+        "section": F.when(is_rejected, REJECTED).otherwise(CURATED),
     }
-    return _with_curated_columns(validated.withColumns(quarantined), master, run_id).select(*schemas.SILVER_ORDERS)
+    return _with_curated_columns(packed, master, run_id).withColumns(sectioned).select(*schemas.SILVER_ORDERS)

@@ -11,6 +11,11 @@ _MIN_PROBE_HITS = 20
 _HOT_KEYS_PER_TASK = 4
 
 
+def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, with their `row_count`."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The least row per key by `order_by`, then by the other columns in frame order, nulls first.
 
@@ -56,7 +61,7 @@ def mark_repeats(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
         is_early |= F.col(order[0]) <= max(sightings)
     others = (
         rows.where(~(is_hot & is_early))
-        .withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+        .withColumn("_salt", F.when(is_hot, F.xxhash64(F.spark_partition_id(), *order)))
         .withColumn("is_repeat", is_hot | _follows_first([key, "_salt"], order))
     )
     return others.drop("_salt").unionByName(_mark_salted(rows.where(is_hot & is_early), key, order))

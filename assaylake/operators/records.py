@@ -8,9 +8,9 @@ JSON document. A frame of pieces has the columns `layout`, `header` (a CSV file'
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.csv_text import split_cells, typed_cell
-from assaylake.functions.json_text import object_type, parse_value, typed
-from assaylake.operators.joins import splittable_join
+from assaylake.functions.csv_text import named_cells, split_cells, typed_cell
+from assaylake.functions.json_text import object_type, opens_document, parse_value, typed
+from assaylake.functions.text import has_content
 from assaylake.schemas import Schema
 
 IGNORED = "IGNORED"
@@ -20,25 +20,18 @@ JSON_DOCUMENT = "JSON_DOCUMENT"
 JSON_LINES = "JSON_LINES"
 
 _PIECE_COLUMNS = ("layout", "header", "piece")
-_LINE_COLUMNS = ("position", "line")
 _PIECES_PER_CHUNK = 2_000
 _LANES = 8
 
 
-def _has_content(text: Column) -> Column:
-    return text.rlike(r"\S")
-
-
-def _layout_of(file_type: Column, text: Column) -> Column:
-    """A file's layout, from its type and its text or just its first non-blank line.
-
-    JSON is one object per line unless that line opens an array or is a lone brace.
-    """
+def _layout_of(text: Column) -> Column:
+    """A file's layout, from its `file_type` and its text or just its first non-blank line."""
+    file_type = F.col("file_type")
     return (
         F.when(file_type.isNull(), IGNORED)
-        .when(~_has_content(text), EMPTY)
+        .when(~has_content(text), EMPTY)
         .when(file_type == "csv", CSV)
-        .when(text.rlike(r"^\s*+(?:\[|\{[^\S\n]*+(?:\n|\z))"), JSON_DOCUMENT)
+        .when(opens_document(text), JSON_DOCUMENT)
         .otherwise(JSON_LINES)
     )
 
@@ -51,7 +44,7 @@ def cut_into_chunks(files: DataFrame, gather_by: str = "object_key") -> DataFram
     this shuffle also be the one that a partitioned write needs.
     """
     layout, content, lines = F.col("layout"), F.col("content"), F.col("_lines")
-    non_blank_lines = F.filter(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), _has_content)
+    non_blank_lines = F.filter(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), has_content)
     parts = (
         F.when(layout.isin(CSV, JSON_LINES), non_blank_lines)
         .when(layout == JSON_DOCUMENT, F.array(content))
@@ -61,7 +54,7 @@ def cut_into_chunks(files: DataFrame, gather_by: str = "object_key") -> DataFram
     starts = F.sequence(first_piece, F.greatest(first_piece, F.size(lines)), F.lit(_PIECES_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice(lines, start, _PIECES_PER_CHUNK))
     return (
-        files.withColumn("layout", _layout_of(F.col("file_type"), content))
+        files.withColumn("layout", _layout_of(content))
         .withColumn("_lines", parts)
         .withColumn("header", F.when(layout == CSV, split_cells(F.get(lines, 0))))
         .select("*", F.posexplode(chunks).alias("_chunk", "pieces"))
@@ -72,49 +65,20 @@ def cut_into_chunks(files: DataFrame, gather_by: str = "object_key") -> DataFram
     )
 
 
-def file_heads(lines: DataFrame) -> DataFrame:
-    """The layout and CSV header of files given as lines, from the first of them that is not blank."""
-    first = F.col("first.line")
-    return (
-        lines.where(_has_content(F.col("line")))
-        .groupBy("object_key", "file_type")
-        .agg(F.min(F.struct(*_LINE_COLUMNS)).alias("first"))
-        .select(
-            "object_key",
-            "file_type",
-            _layout_of(F.col("file_type"), first).alias("layout"),
-            F.when(F.col("file_type") == "csv", split_cells(first)).alias("header"),
-            F.col("first.position").alias("first_position"),
-        )
-    )
+def pieces_of_files(files: DataFrame, gather_by: str = "object_key") -> DataFrame:
+    """The pieces of files with an `object_key`, a `file_type` and their whole `content`."""
+    return cut_into_chunks(files, gather_by).withColumn("piece", F.explode("pieces")).drop("pieces")
 
 
-def _pieces_of_lines(lines: DataFrame) -> DataFrame:
-    """Lines stay in the tasks that read them, except those of a document, which only parses as a whole."""
-    described = [name for name in lines.columns if name not in _LINE_COLUMNS]
-    layout, filled = F.col("layout"), lines.where(_has_content(F.col("line")))
-    laid_out = splittable_join(filled, file_heads(lines), ["object_key", "file_type"], "inner")
-    is_record = (layout == JSON_LINES) | ((layout == CSV) & (F.col("position") != F.col("first_position")))
-    single_lines = laid_out.where(is_record).withColumnRenamed("line", "piece").select(*described, *_PIECE_COLUMNS)
-    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_COLUMNS)))["line"]
-    documents = (
-        laid_out.where(layout == JSON_DOCUMENT)
-        .groupBy(*described, "layout")
-        .agg(F.array_join(in_order, "\n").alias("piece"))
+def pieces_of_lines(lines: DataFrame) -> DataFrame:
+    """The pieces of files that were read line by line. They stay in the tasks that read them."""
+    first_line, is_csv = F.col("first_line"), F.col("file_type") == "csv"
+    return (
+        lines.where(~(is_csv & F.col("is_first")))
+        .withColumns({"layout": _layout_of(first_line), "header": F.when(is_csv, split_cells(first_line))})
+        .withColumnRenamed("line", "piece")
+        .drop("first_line", "is_first")
     )
-    return single_lines.unionByName(documents, allowMissingColumns=True)
-
-
-def cut_into_pieces(files: DataFrame, gather_by: str = "object_key") -> DataFrame:
-    """The pieces of files with an `object_key` and a `file_type`.
-
-    A file is one row with its whole `content`, or else many rows with a `position` and a `line`.
-    """
-    whole = files.where(F.isnotnull("content")).drop(*_LINE_COLUMNS)
-    pieces = cut_into_chunks(whole, gather_by).withColumn("piece", F.explode("pieces")).drop("pieces")
-    if "line" not in files.columns:
-        return pieces
-    return pieces.unionByName(_pieces_of_lines(files.where(F.isnotnull("line")).drop("content")))
 
 
 def json_objects(layout: Column, piece: Column, kind: str) -> Column:
@@ -128,25 +92,33 @@ def json_objects(layout: Column, piece: Column, kind: str) -> Column:
     return F.get(F.filter(F.array(parse_value(as_array, f"array<{kind}>")), well_formed), 0)
 
 
-def parse_records(pieces: DataFrame, fields: Schema) -> DataFrame:
+def parse_records(pieces: DataFrame, fields: Schema, keep_extra_fields: bool = False) -> DataFrame:
     """One row per record, with the fields matched by exact name and the file's columns carried along.
 
     No record is lost: a value of the wrong type is null while its neighbours survive, and a
-    malformed JSON piece becomes one record of nulls, which validation will quarantine.
+    malformed JSON piece becomes one record of nulls, which validation will quarantine. At the price
+    of a second parse, `extra_fields` keeps whatever else a record has, as a JSON object.
     """
     carried = [name for name in pieces.columns if name not in _PIECE_COLUMNS]
     layout, piece = F.col("layout"), F.col("piece")
     is_csv = layout == CSV
-    # Numbers are read as variants, so that their spelling can be checked without failing the record.
-    loose_type = object_type({name: kind if kind == "string" else "variant" for name, kind in fields.items()})
-    objects = F.when(~is_csv, json_objects(layout, piece, loose_type))
-    records = pieces.withColumn("_cells", F.when(is_csv, split_cells(piece))).withColumn(
-        "_object", F.explode(F.coalesce(objects, F.array(F.lit(None).cast(loose_type))))
-    )
+
+    def objects(kind: str) -> Column:
+        return F.coalesce(F.when(~is_csv, json_objects(layout, piece, kind)), F.array(F.lit(None).cast(kind)))
 
     def field(name: str, kind: str) -> Column:
         cell = F.get("_cells", (F.array_position("header", name) - 1).cast("int"))
         value = F.col("_object")[name]
         return F.when(is_csv, typed_cell(cell, kind)).otherwise(value if kind == "string" else typed(value, kind))
 
-    return records.select(*(field(name, kind).alias(name) for name, kind in fields.items()), *carried)
+    # Numbers are read as variants, so that their spelling can be checked without failing the record.
+    declared = objects(object_type({name: kind if kind == "string" else "variant" for name, kind in fields.items()}))
+    columns = [*(field(name, kind).alias(name) for name, kind in fields.items()), *carried]
+    split = pieces.withColumn("_cells", F.when(is_csv, split_cells(piece)))
+    if not keep_extra_fields:
+        return split.withColumn("_object", F.explode(declared)).select(*columns)
+
+    both_readings = F.inline(F.arrays_zip(declared, objects("map<string,variant>"))).alias("_object", "_members")
+    members = F.when(is_csv, named_cells(F.col("header"), F.col("_cells"))).otherwise(F.col("_members"))
+    extra = F.to_json(F.map_filter(members, lambda name, _: ~name.isin(*fields)))
+    return split.select("*", both_readings).select(*columns, F.nullif(extra, F.lit("{}")).alias("extra_fields"))

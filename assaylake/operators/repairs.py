@@ -8,10 +8,15 @@ from assaylake.functions.text import folded
 from assaylake.functions.times import parse_known_spelling
 from assaylake.operators.joins import UNKNOWN, known_keys, splittable_join
 from assaylake.operators.orders import field_rules, order_amount
-from assaylake.operators.ranking import keep_first
+from assaylake.operators.ranking import duplicate_keys, keep_first
 from assaylake.operators.rules import accepted, apply_rules
 
 
+def copies_of_repeated_orders(orders: DataFrame) -> DataFrame:
+    """All rows of the order ids that occur more than once."""
+    return splittable_join(orders, duplicate_keys(orders, ["order_id"]), ["order_id"], "left_semi")
+
+
 def drop_repeated_orders(curated: DataFrame) -> DataFrame:
     """Keep the earliest run's row of each order id. Rows without an id cannot be matched, so all stay."""
     has_id = F.isnotnull("order_id")

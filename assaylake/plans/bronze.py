@@ -2,17 +2,20 @@
 
 import hashlib
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake import schemas
-from assaylake.functions.paths import FILE_TYPES, entity_of, file_type_of
-from assaylake.operators.lineage import add_lineage, load_date_for
-from assaylake.operators.records import cut_into_pieces, parse_records
-from assaylake.plans.run import Run
-from assaylake.sources.raw_files import read_files
+from assaylake.functions.paths import FILE_TYPES, file_type_of
+from assaylake.operators.lineage import add_lineage, load_date_for, loadable
+from assaylake.operators.records import parse_records, pieces_of_files, pieces_of_lines
+from assaylake.plans.lake import Lake
+from assaylake.plans.run import Run, side_by_side
+from assaylake.sources.raw_files import open_files, read_files
 from assaylake.sources.tables import Table
+from assaylake.sources.workspace import cached
 
 BY_ENDING = "auto"
 
@@ -30,8 +33,8 @@ def load_bronze(
 
     `source` is a file, folder or wildcard, all of which is read as the entity, or a frame of landed
     objects (`object_key`, `content`), of which those in the entity's folders are. `file_type` is
-    `json`, `csv` or `auto`, which goes by each file's ending and skips other files. Loading the same
-    source again in the same run replaces its rows.
+    `json`, `csv` or `auto`, which goes by each file's ending and skips other files. A run loads each
+    path, or its one frame, once: repeating it finishes what was interrupted and changes nothing else.
     """
     file_type = file_type.lower()
     if file_type not in (*FILE_TYPES, BY_ENDING):
@@ -40,22 +43,45 @@ def load_bronze(
         raise ValueError(f"unknown entity {entity!r}; choose from {', '.join(schemas.ENTITY_FIELDS)}")
     load_date = load_date_for(load_date_mode, static_load_date, run.date)
 
-    key = F.col("object_key")
     if isinstance(source, str):
-        read_as = file_type_of(key) if file_type == BY_ENDING else F.lit(file_type)
-        files = read_files(target.spark, source).withColumn("file_type", read_as)
+        read_as = file_type_of(F.col("object_key")) if file_type == BY_ENDING else F.lit(file_type)
+        files = read_files(target.spark, source).withColumn("file_type", read_as).where(F.isnotnull("file_type"))
         batch = f"{run.id}.{file_type}.{hashlib.sha256(source.encode()).hexdigest()[:16]}"
     else:
         wanted = FILE_TYPES if file_type == BY_ENDING else (file_type,)
-        files = source.withColumn("file_type", file_type_of(key))
-        files = files.where((entity_of(key) == entity) & F.col("file_type").isin(*wanted))
+        files = loadable(source).where((F.col("entity_type") == entity) & F.col("file_type").isin(*wanted))
         batch = f"{run.id}.{file_type}"
 
     land_files(add_lineage(files, F.lit(run.id), F.lit(run.started_at), load_date), entity, target, batch)
     return batch
 
 
+def load_by_folder(
+    lake: Lake, files: DataFrame, run: Run, load_date_mode: str, static_load_date: date | None = None
+) -> None:
+    """Land `loadable` files of both entities, reading each once, as batches named after the run."""
+    load_date = load_date_for(load_date_mode, static_load_date, run.date)
+    with cached(files):
+        stamped = add_lineage(files, F.lit(run.id), F.lit(run.started_at), load_date)
+        loads = (
+            partial(land_files, stamped.where(F.col("entity_type") == entity), entity, table, run.id)
+            for entity, table in lake.bronze_tables.items()
+        )
+        side_by_side(lake.spark, *loads)
+
+
 def land_files(files: DataFrame, entity: str, target: Table, batch: str) -> None:
-    """Read files that carry their `file_type` and lineage with the entity's schema, and append the records."""
-    records = parse_records(cut_into_pieces(files, gather_by="load_date"), schemas.ENTITY_FIELDS[entity])
+    """Append the records of files that carry their `file_type` and lineage, unless the batch is there already.
+
+    Fields beyond the entity's schema are kept if the target has the column `extra_fields`.
+    """
+    if target.has_taken(batch):
+        return
+    whole = files.where(F.isnotnull("content"))
+    if opened := open_files(files):
+        pieces = pieces_of_files(whole.unionByName(opened.documents), gather_by="load_date")
+        pieces = pieces.unionByName(pieces_of_lines(opened.lines))
+    else:
+        pieces = pieces_of_files(whole, gather_by="load_date")
+    records = parse_records(pieces, schemas.ENTITY_FIELDS[entity], keep_extra_fields="extra_fields" in target.schema)
     target.append(records, batch, rebalance=False)

@@ -7,7 +7,7 @@ from assaylake.plans.gold import publish_gold, refresh_gold
 from assaylake.plans.ingestion import admit_announced, load_admitted
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
-from assaylake.plans.silver import extend_silver, rebuild_silver
+from assaylake.plans.silver import extend_silver, quarantine_new_products, rebuild_silver
 
 
 def rebuild_from_bronze(lake: Lake, run: Run) -> None:
@@ -25,6 +25,18 @@ def run_all_layers(lake: Lake, events: DataFrame, landed: DataFrame, run: Run) -
 
 def carry_new_orders(lake: Lake, source: str | DataFrame, run: Run) -> None:
     """Take a batch of order files through all layers without recomputing what it does not touch."""
-    batch = load_bronze(source, BY_ENDING, "orders", lake.bronze_orders, run)
-    extend_silver(lake, run, lake.bronze_orders.read_batch(batch))
+    carry_batch(lake, load_bronze(source, BY_ENDING, "orders", lake.bronze_orders, run), run)
+
+
+def carry_batch(lake: Lake, batch: str, run: Run) -> None:
+    """Take one batch of the Bronze tables on to Silver and Gold.
+
+    A batch of products alone is not audited, since a score over no orders would be a false alarm.
+    """
+    orders = lake.bronze_orders.read_batch(batch)
+    if batch in lake.bronze_products.batches():
+        quarantine_new_products(lake, run, lake.bronze_products.read_batch(batch))
+        if orders.isEmpty():
+            return
+    extend_silver(lake, run, orders)
     refresh_gold(lake, run, lake.curated_orders.read_batch(run.id))

@@ -1,11 +1,10 @@
 """Event-driven ingestion: route arrivals, admit each execution once and load its file.
 
 Two ledgers make this exactly-once. Executions are first recorded as admitted. Those not yet finished
-are loaded into Bronze as one numbered batch, and only afterwards recorded as finished under that
-number. After a stop in between, the next load takes the same number and replaces what was written.
+are set aside as the current load, go into Bronze as one batch, and only then are recorded as
+finished. After a stop in between, that same load is completed before another one begins.
 """
 
-import dataclasses
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,10 @@ from assaylake.operators.lineage import add_lineage
 from assaylake.plans.bronze import land_files
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources.workspace import materialize
+from assaylake.sources.tables import COMPACT_AFTER_BATCHES
+
+# A load of up to this many files names them to the scan, which then skips all other landed objects.
+_MAX_NAMED_FILES = 1_000
 
 
 def route_notifications(lake: Lake, events: DataFrame, run: Run) -> DataFrame:
@@ -65,28 +67,37 @@ def _admit(lake: Lake, executions: DataFrame) -> None:
 
 def load_admitted(lake: Lake, landed: DataFrame) -> None:
     """Load the file of every unfinished execution from the landed objects into its Bronze table."""
-    finished = lake.finished_executions.read()
-    unfinished = lake.admitted_executions.read().join(finished, "execution_name", "left_anti")
-    executions = materialize(unfinished.withColumn("file_type", F.lower("file_type")))
-    if executions.isEmpty():
+    if lake.current_load.exists():
+        _complete_current_load(lake, landed)
+    unfinished = lake.admitted_executions.read().join(lake.finished_executions.read(), "execution_name", "left_anti")
+    lake.current_load.replace(unfinished.withColumn("file_type", F.lower("file_type")))
+    _complete_current_load(lake, landed)
+
+
+def _complete_current_load(lake: Lake, landed: DataFrame) -> None:
+    executions, batch = lake.current_load.read(), f"executions.{lake.current_load.version():08d}"
+    if lake.finished_executions.has_taken(batch):
+        return
+    keys = [key for (key,) in executions.select(key_of(F.col("source_file_path"))).take(_MAX_NAMED_FILES + 1)]
+    if not keys:
         return
-    load_number = (finished.agg(F.max("load_number")).first()[0] or 0) + 1
+    if len(keys) <= _MAX_NAMED_FILES:
+        landed = landed.where(F.col("object_key").isin(keys))
     files = landed.withColumn("source_file_path", object_path(F.col("bucket"), F.col("object_key")))
-    loads = (partial(_load, lake, executions, files, entity, load_number) for entity in lake.bronze_tables)
+    loads = (partial(_load, lake, executions, files, entity, batch) for entity in lake.bronze_tables)
     loaded = reduce(DataFrame.union, side_by_side(lake.spark, *loads))
-    outcomes = _outcomes(executions, files, loaded).withColumn("load_number", F.lit(load_number))
-    lake.finished_executions.append_unseen(outcomes, ["execution_name"])
+    lake.finished_executions.append(_outcomes(executions, files, loaded), batch)
+    lake.finished_executions.compact(COMPACT_AFTER_BATCHES)
 
 
-def _load(lake: Lake, executions: DataFrame, files: DataFrame, entity: str, load_number: int) -> DataFrame:
+def _load(lake: Lake, executions: DataFrame, files: DataFrame, entity: str, batch: str) -> DataFrame:
     """Load one entity's files; return the `execution_name` of each row written, read back from Bronze."""
     readable = executions.where((F.col("entity_type") == entity) & F.col("file_type").isin(*FILE_TYPES))
     found = splittable_join(files, readable, ["source_file_path"], "inner")
     stamped = add_lineage(found, F.col("pipeline_run_id"), F.col("received_at"), load_date_of(F.col("object_key")))
-    bronze, batch = lake.bronze_tables[entity], f"executions.{load_number:08d}"
-    traced = dataclasses.replace(bronze, schema=bronze.schema | schemas.strings("execution_name"))
-    land_files(stamped, entity, traced, batch)
-    return traced.read_batch(batch).select("execution_name")
+    bronze = lake.bronze_tables[entity].with_columns(schemas.strings("execution_name"))
+    land_files(stamped, entity, bronze, batch)
+    return bronze.read_batch(batch).select("execution_name")
 
 
 def _outcomes(executions: DataFrame, files: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -64,6 +64,7 @@ class Lake:
         self.ignored_arrivals = table(control, "ignored_arrivals", schemas.ARRIVAL_OUTCOMES)
         self.dead_letters = table(control, "dead_letters", schemas.DEAD_LETTERS)
         self.admitted_executions = table(control, "admitted_executions", schemas.EXECUTIONS)
+        self.current_load = table(control, "current_load", schemas.EXECUTIONS)
         self.finished_executions = table(control, "finished_executions", schemas.FINISHED_EXECUTIONS)
         self.execution_deliveries = keyed(
             control, "execution_deliveries", schemas.EXECUTION_DELIVERIES, tally_deliveries
@@ -83,7 +84,7 @@ class Lake:
             spark,
             f"{silver}/orders",
             schemas.SILVER_ORDERS,
-            partition_by=["load_date", "section"],
+            partition_by=["section", "load_date"],
             sort_by=["order_date"],
             starts_from=adopted("curated_orders", schemas.CURATED_ORDERS, section=CURATED),
         )

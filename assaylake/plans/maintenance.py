@@ -3,35 +3,65 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from assaylake import schemas
 from assaylake.operators import repairs
 from assaylake.operators.marts import publishable
 from assaylake.operators.order_states import sound_deliveries
 from assaylake.operators.products import product_master
+from assaylake.plans.gold import on_dates, order_dates, publish_gold, refresh_gold
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
 from assaylake.reports.reconciliation import broken_equalities, control_totals
+from assaylake.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
 def remove_repeated_orders(lake: Lake) -> None:
-    """Rewrite the curated orders without the copies that reruns appended."""
-    lake.curated_orders.replace(repairs.drop_repeated_orders(lake.curated_orders.read()))
+    """Rewrite the curated orders without the copies that reruns appended, and note the dates now stale in Gold."""
+    curated = lake.curated_orders.read()
+    _note_stale_dates(lake, repairs.copies_of_repeated_orders(curated.select("order_id", "order_date")))
+    lake.curated_orders.replace(repairs.drop_repeated_orders(curated))
 
 
 def backfill_unknown_products(lake: Lake, run: Run) -> None:
-    """Fill in the products that have arrived since their orders, and note the dates now stale in Gold.
-
-    The dates are noted first, because once the orders are updated a restart could not find them again.
-    """
-    master = product_master(lake.bronze_products.read())
+    """Fill in the products that have arrived since their orders, and note the dates now stale in Gold."""
+    master = materialize(product_master(lake.bronze_products.read()).select(*schemas.PRODUCT_FIELDS))
     updated = repairs.backfill_unknown_products(lake.curated_orders.read(), master, run.id)
-    stale = publishable(updated.where("is_backfilled")).select("order_date").distinct()
-    lake.stale_dates.append_unseen(stale, ["order_date"])
+    _note_stale_dates(lake, publishable(updated.where("is_backfilled")))
     lake.curated_orders.replace(updated)
 
 
+def _note_stale_dates(lake: Lake, orders: DataFrame) -> None:
+    """This comes before a repair, because afterwards a restart could not find the dates again."""
+    dates = orders.where(F.isnotnull("order_date")).select("order_date").distinct()
+    lake.stale_dates.append_unseen(dates, ["order_date"])
+
+
+def refresh_stale_dates(lake: Lake, run: Run) -> None:
+    """Recompute the dates of Gold that repairs have made stale, then take them off the list."""
+    stale = lake.stale_dates.read()
+    dates = order_dates(stale)
+    if not dates:
+        return
+    sales = on_dates(publishable(lake.curated_orders.read()), dates)
+    if order_dates(sales) == dates:
+        refresh_gold(lake, run, sales)
+    else:
+        # A date has lost its last order, and replacing partitions cannot take one away.
+        publish_gold(lake, run, drop_other_dates=True)
+    lake.stale_dates.replace(stale.limit(0))
+
+
+def compact_layers(lake: Lake) -> None:
+    """Rewrite the batches of each Bronze and Silver table as one. Interrupted runs must be completed first."""
+    bronze = (table.with_columns(schemas.EXTRA_FIELDS) for table in lake.bronze_tables.values())
+    for table in (*bronze, lake.silver_orders, lake.rejected_products, lake.audit_runs):
+        table.compact()
+
+
 def replay_quarantine(lake: Lake) -> None:
     """Store the orders that can be recovered from the quarantine, which itself is left as it is."""
     recovered = repairs.recover_misdated_orders(lake.rejected_orders.read(), lake.curated_orders.read())

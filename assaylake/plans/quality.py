@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assaylake import schemas
 from assaylake.operators.analysis import default_audit_key, quality_reports
 from assaylake.operators.audit import ALERT_THRESHOLD, audit_summary, dq_alerts, latest_audits, parse_audit_documents
+from assaylake.operators.narration import ModelClient, model_narratives
 from assaylake.operators.orders import validate_orders
 from assaylake.operators.rules import rejected
 from assaylake.plans.lake import Lake
@@ -25,13 +26,12 @@ def audit_run(validated: DataFrame, run: Run) -> DataFrame:
 
 
 def record_audit(lake: Lake, audit: DataFrame, run: Run, threshold: int = ALERT_THRESHOLD) -> None:
-    """Store a run's audit row and document, in place of any earlier ones, and alert if it scored low."""
-    side_by_side(
-        lake.spark,
-        lambda: lake.audit_runs.append(audit, run.id),
-        lambda: lake.audit_documents.write(audit),
-        lambda: raise_alerts(lake, audit, threshold),
-    )
+    """Store a run's audit document and row, in place of any earlier ones, and alert if it scored low.
+
+    The row comes last, so a run that has one is known to be complete.
+    """
+    side_by_side(lake.spark, lambda: lake.audit_documents.write(audit), lambda: raise_alerts(lake, audit, threshold))
+    lake.audit_runs.append(audit, run.id, rebalance=False)
 
 
 def raise_alerts(lake: Lake, audits: DataFrame, threshold: int = ALERT_THRESHOLD) -> None:
@@ -71,3 +71,14 @@ def publish_quality_reports(
     reports = materialize(quality_reports(requests, audits, responses))
     lake.quality_reports.write(reports.where(F.col("status") == "OK"))
     return reports
+
+
+def report_new_runs(lake: Lake, client: ModelClient) -> None:
+    """Have a hosted model analyse each audited run that has no report, and store the reports.
+
+    A run whose response fails or breaks the format gets none, so the next call asks about it again.
+    """
+    reported = lake.quality_reports.read().select("pipeline_run_id")
+    audits = materialize(lake.audit_documents.read().join(reported, "pipeline_run_id", "left_anti"))
+    analyses = model_narratives(audits, client).where(F.isnotnull("summary"))
+    lake.quality_reports.write(audits.join(analyses, "pipeline_run_id"))

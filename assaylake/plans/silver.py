@@ -48,7 +48,7 @@ def extend_silver(
         known_ids = materialize(known_keys(stored.read(), new_orders, ["order_id"])) if stored.exists() else None
         validated = validate_orders(new_orders, known_ids, extra_rules)
         stored.append(silver_rows(validated, product_master(lake.bronze_products.read()), run.id), run.id)
-    if run.id in stored.batches():
+    if run.id in stored.batches() and not lake.audit_runs.has_taken(run.id):
         record_audit(lake, audit_run(stored.read_batch(run.id), run), run, threshold)
 
 

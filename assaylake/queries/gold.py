@@ -11,8 +11,7 @@ from assaylake.functions.measures import sales_measures
 from assaylake.operators import marts, scd
 from assaylake.operators.orders import curate_orders, validate_orders
 from assaylake.operators.products import daily_product_states, product_master
-from assaylake.plans import chain, gold
-from assaylake.plans.maintenance import reconcile_layers
+from assaylake.plans import chain, gold, maintenance
 from assaylake.queries.inputs import RUN_DATE, daily_run, empty_lake, lake_with, read_input, read_sales
 from assaylake.sources import catalog
 
@@ -89,6 +88,15 @@ def gold_late_order_refresh(spark: SparkSession, data_dir: str, late_from: date
     return lake.daily_product_sales.read()
 
 
+def gold_backfill_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category sales after Gold was published, unknown products were filled in and the stale dates redone."""
+    lake = lake_with(spark, data_dir, "silver_orders", "bronze_products")
+    gold.publish_gold(lake, daily_run(1))
+    maintenance.backfill_unknown_products(lake, daily_run(2))
+    maintenance.refresh_stale_dates(lake, daily_run(2))
+    return lake.category_sales.read()
+
+
 def catalog_fact_append(spark: SparkSession, data_dir: str, second_from: date = SECOND_DELIVERY_FROM) -> DataFrame:
     """Daily control totals of a catalog table that received the sales fact in two deliveries."""
     database = _unused_database()
@@ -138,5 +146,5 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of each layer after a full rebuild; broken equalities are logged as errors."""
     lake = lake_with(spark, data_dir, "bronze_orders", "bronze_products")
     chain.rebuild_from_bronze(lake, daily_run())
-    reconcile_layers(lake)
+    maintenance.reconcile_layers(lake)
     return lake.control_totals.read()

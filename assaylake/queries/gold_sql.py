@@ -68,6 +68,20 @@ SELECT order_date, product_id, product_name, category, {MEASURES},
 FROM sales GROUP BY 1, 2, 3, 4
 """
 
+GOLD_BACKFILL_REFRESH = f"""
+WITH {SALES}, {MASTER},
+backfilled AS (
+    SELECT s.* REPLACE (coalesce(m.category, s.category) AS category), m.product_id IS NOT NULL AS is_backfilled
+    FROM sales s LEFT JOIN master m
+        ON m.product_id = CASE WHEN (s.product_name, s.category, s.brand) = ('UNKNOWN', 'UNKNOWN', 'UNKNOWN')
+            THEN s.product_id END
+)
+SELECT order_date, category, {MEASURES},
+    CASE WHEN order_date IN (SELECT order_date FROM backfilled WHERE is_backfilled)
+        THEN 'run_20260514_02' ELSE 'run_20260514_01' END AS pipeline_run_id
+FROM backfilled GROUP BY 1, 2
+"""
+
 CATALOG_FACT_APPEND = f"WITH {SALES} SELECT order_date, count(*) AS row_count, {MEASURES} FROM sales GROUP BY 1"
 
 DIM_PRODUCT_REBUILD = f"""

@@ -55,12 +55,19 @@ def raw_to_bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def raw_to_bronze_with_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after landing all order files with their undeclared fields kept, nested ones too, as JSON."""
+    target = empty_lake(spark).bronze_orders.with_columns(schemas.EXTRA_FIELDS)
+    load_bronze(read_input(spark, data_dir, "landing_files"), BY_ENDING, "orders", target, daily_run(), "FROM_PATH")
+    return target.read()
+
+
 def arrivals_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each execution loaded, after every announced file has gone into its Bronze table."""
     lake = empty_lake(spark)
     ingestion.admit_announced(lake, read_input(spark, data_dir, "arrival_events"))
     ingestion.load_admitted(lake, read_input(spark, data_dir, "landing_files"))
-    return lake.finished_executions.read().drop("execution_name", "load_number")
+    return lake.finished_executions.read().drop("execution_name")
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +80,11 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.inferred_schemas(read_input(spark, data_dir, "landing_files"))
 
 
+def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra, missing and mistyped fields of each order and product file, to take up with its sender."""
+    return profiling.schema_drift(read_input(spark, data_dir, "landing_files"))
+
+
 def landing_arrival_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and announcements that do not match one to one."""
     return reconciliation.files_against_arrivals(
@@ -93,6 +105,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, blanks and distinct values of every column of both Bronze tables."""
 
     def profile(table: str) -> DataFrame:
-        return profiling.profile_columns(read_input(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
+        columns = profiling.profile_columns(read_input(spark, data_dir, table))
+        return columns.select(F.lit(table).alias("table_name"), "*")
 
     return profile("bronze_orders").unionByName(profile("bronze_products"))

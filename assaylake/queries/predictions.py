@@ -20,7 +20,9 @@ def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
     return predict_categories(read_input(spark, data_dir, "bronze_products")).logged("product categories")
 
 
-def report_priority_prediction(spark: SparkSession, data_dir: str, test_from: datetime = PRIORITY_TEST_FROM) -> DataFrame:
+def report_priority_prediction(
+    spark: SparkSession, data_dir: str, test_from: datetime = PRIORITY_TEST_FROM
+) -> DataFrame:
     """Each run's priority as predicted from its audit."""
     responses = read_input(spark, data_dir, "analysis_responses")
     return predict_priorities(read_audits(spark, data_dir), responses, test_from).logged("report priorities")

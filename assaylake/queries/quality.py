@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assaylake import schemas
 from assaylake.operators.analysis import parse_analyses, with_analysis_requests
 from assaylake.operators.audit import is_alerting, parse_audit_documents
-from assaylake.operators.narration import ModelClient, model_narratives, playbook_narratives
+from assaylake.operators.narration import configured_client, model_narratives, playbook_narratives
 from assaylake.operators.orders import order_rules, validate_orders
 from assaylake.operators.rules import accepted
 from assaylake.plans import quality
@@ -89,12 +89,13 @@ def audit_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable stored audit as a request to a language model."""
     audits = accepted(parse_audit_documents(read_input(spark, data_dir, "audit_documents")))
-    return with_analysis_requests(audits).select("object_key", "pipeline_run_id", "max_tokens", "prompt", "request_body")
+    requests = with_analysis_requests(audits)
+    return requests.select("object_key", "pipeline_run_id", "max_tokens", "prompt", "request_body")
 
 
-def analysis_narratives(spark: SparkSession, data_dir: str, client: ModelClient | None = None) -> DataFrame:
-    """A narrative of each audited run, by the hosted model behind `client` or, without one, by fixed rules."""
-    audits = read_audits(spark, data_dir)
+def analysis_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A narrative of each audited run, by the session's hosted model or, without one, by fixed rules."""
+    audits, client = read_audits(spark, data_dir), configured_client(spark)
     return model_narratives(audits, client) if client else playbook_narratives(audits)
 
 

@@ -67,7 +67,9 @@ def silver_unknown_product_backfill(spark: SparkSession, data_dir: str) -> DataF
     return lake.curated_orders.read()
 
 
-def order_latest_state_upsert(spark: SparkSession, data_dir: str, second_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
+def order_latest_state_upsert(
+    spark: SparkSession, data_dir: str, second_from: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
     """Each order's latest state after Bronze was upserted in two loads."""
     lake = empty_lake(spark)
     for run, orders in _two_loads(read_input(spark, data_dir, "bronze_orders"), second_from):

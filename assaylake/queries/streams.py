@@ -44,6 +44,17 @@ def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_per_file("orders", "order_id").unionByName(rows_per_file("products", "product_id"))
 
 
+def stream_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category sales after each wave of files arriving in a watched folder went through all layers.
+
+    Orders are enriched from the products known when they arrive, so the categories depend on the waves.
+    """
+    lake = empty_lake(spark)
+    files = FileFeed(read_input(spark, data_dir, "landing_files"))
+    replay(partial(ingestion.stream_through_lake, lake, load_date_mode="FROM_PATH"), files)
+    return lake.category_sales.read().drop("pipeline_run_id")
+
+
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated orders after Bronze was streamed into Silver in the order of its load dates."""
     lake = lake_with(spark, data_dir, "bronze_products")

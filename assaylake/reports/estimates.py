@@ -1,10 +1,9 @@
 """Estimates from summaries of bounded size, where the exact answer would shuffle every row."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.measures import is_finite
@@ -14,6 +13,7 @@ from assaylake.functions.times import month_start
 # 2^14 registers: a standard error of 0.8% from at most 16 kB per sketch.
 _SKETCH_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_MERGE_GROUPS = 512
 
 
 def daily_reach_sketches(sales: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def daily_reach_sketches(sales: DataFrame) -> DataFrame:
 def customer_reach(sketches: DataFrame) -> DataFrame:
     """Distinct customers per category by `DAY`, by `MONTH` and over `ALL` time, from the daily sketches."""
     starts = {"DAY": F.col("order_date"), "MONTH": month_start("order_date"), "ALL": F.lit(None).cast("date")}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
+    periods = (F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
     return (
-        sketches.select("*", F.inline(periods))
+        sketches.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start", "category")
         .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
     )
@@ -51,25 +51,23 @@ def amount_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002) -> DataFrame:
     """Non-blank text values that hold more than `share` of the rows; none that hold under half of that.
 
-    Every Arrow batch counts its own values and passes on only those above a quarter of the share, so
-    the long tail is never shuffled. Summed over all batches, a value is undercounted by at most a
-    quarter of the share of all rows, and never overcounted.
+    Each task summarises a column in a frequent-items sketch, so the long tail is never shuffled. The
+    sketches are sized for an error below a quarter of the share, and merged in two steps so that no
+    one task receives them all.
     """
-    tolerance = share / 4
+    tracked, candidates = math.ceil(16 / share), math.ceil(2 / share)
+    partly_merged = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("total_rows"),
+        *(F.call_function("approx_top_k_accumulate", name, F.lit(tracked)).alias(name) for name in columns),
+    )
 
-    def locally_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch.schema.names:
-                tally = pc.value_counts(batch[name])
-                values, counts = tally.filter(pc.greater(tally.field("counts"), int(tolerance * len(batch)))).flatten()
-                yield pa.record_batch([pa.repeat(name, len(values)), values, counts], ["column_name", "key_value", "rows"])
+    def most_frequent(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", name, F.lit(tracked))
+        return F.call_function("approx_top_k_estimate", merged, F.lit(candidates)).alias(name)
 
     return (
-        rows.select(*columns)
-        .mapInArrow(locally_frequent, "column_name string, key_value string, rows bigint")
-        .where(~is_blank("key_value"))
-        .groupBy("column_name", "key_value")
-        .agg(F.sum("rows").alias("estimated_rows"))
-        .withColumn("total_rows", rows.select(F.count("*")).scalar())
-        .where(F.col("estimated_rows") > (share - tolerance) * F.col("total_rows"))
+        partly_merged.agg(F.sum("total_rows").alias("total_rows"), *map(most_frequent, columns))
+        .unpivot("total_rows", list(columns), "column_name", "candidates")
+        .select("column_name", F.inline("candidates").alias("key_value", "estimated_rows"), "total_rows")
+        .where(~is_blank("key_value") & (F.col("estimated_rows") > 0.75 * share * F.col("total_rows")))
     )

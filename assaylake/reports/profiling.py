@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from assaylake.functions.csv_text import cell_type, split_cells
 from assaylake.functions.json_text import json_type
 from assaylake.functions.paths import file_type_of
+from assaylake.operators.lineage import loadable
 from assaylake.operators.records import CSV, cut_into_chunks, json_objects
+from assaylake.schemas import ENTITY_FIELDS, Schema
+from assaylake.sources.workspace import materialize
 
 
 def _chunks(landed: DataFrame, *extra: Column) -> DataFrame:
@@ -57,12 +60,44 @@ def inferred_schemas(landed: DataFrame) -> DataFrame:
     def all_are(*kinds: str) -> Column:
         return F.count_if(F.col("kind").isin(*kinds)) == values
 
-    inferred = F.when(values == 0, "none").when(all_are("integer"), "integer").when(all_are("integer", "number"), "number")
-    for kind in ("boolean", "object", "array"):
-        inferred = inferred.when(all_are(kind), kind)
-    return sightings.groupBy("object_key", "field").agg(
-        inferred.otherwise("text").alias("inferred_type"), values.alias("value_count")
+    inferred = (
+        F.when(values == 0, "none")
+        .when(all_are("integer"), "integer")
+        .when(all_are("integer", "number"), "number")
+        .when(all_are("boolean"), "boolean")
+        .when(all_are("object"), "object")
+        .when(all_are("array"), "array")
+        .otherwise("text")
     )
+    return sightings.groupBy("object_key", "field").agg(inferred.alias("inferred_type"), values.alias("value_count"))
+
+
+def schema_drift(landed: DataFrame) -> DataFrame:
+    """The fields in which order and product files depart from their entity's schema.
+
+    `drift` is `EXTRA` for an undeclared field, `MISTYPED` if not all values have the declared type,
+    and `MISSING` for a declared field that a file with any fields lacks. Every type can be read as text.
+    """
+    entity, declared, inferred = F.col("entity_type"), F.col("declared_type"), F.col("inferred_type")
+    found = materialize(loadable(inferred_schemas(loadable(landed))))
+    fields_of_entity = F.coalesce(*(F.when(entity == name, _as_map(fields)) for name, fields in ENTITY_FIELDS.items()))
+    files = found.select("object_key", "entity_type").distinct()
+    expected = files.select("*", F.explode(fields_of_entity).alias("field", "declared_type"))
+    drift = (
+        F.when(declared.isNull(), "EXTRA")
+        .when(inferred.isNull(), "MISSING")
+        .when((declared == "bigint") & ~inferred.isin("none", "integer"), "MISTYPED")
+        .when((declared == "double") & ~inferred.isin("none", "integer", "number"), "MISTYPED")
+    )
+    return (
+        found.join(expected, ["object_key", "entity_type", "field"], "full")
+        .where(drift.isNotNull())
+        .select("object_key", "entity_type", "field", drift.alias("drift"), declared, inferred)
+    )
+
+
+def _as_map(fields: Schema) -> Column:
+    return F.map_from_arrays(F.lit(list(fields)), F.lit(list(fields.values())))
 
 
 def _as_distinct_text(name: str, kind: str) -> Column:
@@ -78,7 +113,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     values = F.array(*(_as_distinct_text(name, kind) for name, kind in rows.dtypes))
     frequencies = rows.select(F.posexplode(values).alias("position", "value")).groupBy("position", "value").count()
     # One entry without rows per column keeps the columns of an empty table in the profile.
-    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(F.col("id").cast("int").alias("position"))
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr("int(id) AS position")
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))

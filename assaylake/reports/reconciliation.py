@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from assaylake import schemas
 from assaylake.functions.measures import money
-from assaylake.functions.paths import entity_of, file_type_of, object_path
+from assaylake.functions.paths import object_path
 from assaylake.functions.times import seconds_between
 from assaylake.operators.arrivals import ingest_requests, route_arrivals
 from assaylake.operators.executions import decode_messages
+from assaylake.operators.lineage import loadable
 from assaylake.operators.rules import accepted
 
 _HALF_A_CENT = 0.005
@@ -19,9 +20,8 @@ _HALF_A_CENT = 0.005
 
 def files_against_arrivals(landed: DataFrame, events: DataFrame) -> DataFrame:
     """Loadable files that were never announced or announced repeatedly, and announcements without a file."""
-    key = F.col("object_key")
-    files = landed.where(file_type_of(key).isNotNull() & entity_of(key).isNotNull()).select(
-        object_path(F.col("bucket"), key).alias("source_file_path"), F.lit(True).alias("has_landed")
+    files = loadable(landed).select(
+        object_path(F.col("bucket"), F.col("object_key")).alias("source_file_path"), F.lit(True).alias("has_landed")
     )
     announcements = ingest_requests(route_arrivals(events)).select("source_file_path", "event_id", "event_time")
     paths = (
@@ -38,7 +38,9 @@ def files_against_arrivals(landed: DataFrame, events: DataFrame) -> DataFrame:
         .when(F.isnull("has_landed"), "FILE_MISSING")
         .when(F.col("events") > 1, "ANNOUNCED_AGAIN")
     )
-    return paths.where(problem.isNotNull()).select("source_file_path", problem.alias("problem"), "events", "first_event_time")
+    return paths.where(problem.isNotNull()).select(
+        "source_file_path", problem.alias("problem"), "events", "first_event_time"
+    )
 
 
 def requests_against_loads(batches: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -60,7 +62,9 @@ def requests_against_loads(batches: DataFrame, orders: DataFrame, products: Data
             F.min(F.when(~is_request, F.col("at"))).alias("loaded_at"),
         )
     )
-    status = F.when(F.isnull("loaded_at"), "NOT_LOADED").when(F.isnull("requested_at"), "NOT_REQUESTED").otherwise("LOADED")
+    status = (
+        F.when(F.isnull("loaded_at"), "NOT_LOADED").when(F.isnull("requested_at"), "NOT_REQUESTED").otherwise("LOADED")
+    )
     delay = seconds_between("requested_at", "loaded_at")
     return runs.select("pipeline_run_id", status.alias("status"), *counts, delay.alias("delay_seconds"))
 

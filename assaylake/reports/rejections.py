@@ -11,6 +11,7 @@ from assaylake.operators.joins import splittable_join
 from assaylake.operators.orders import check_order_fields
 from assaylake.operators.products import valid_products, validate_products
 from assaylake.operators.ranking import total_order
+from assaylake.operators.repairs import copies_of_repeated_orders
 from assaylake.operators.rules import ARRIVAL_ORDER, Rule, rejected
 
 
@@ -39,17 +40,11 @@ def rule_failures(validated: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return flags.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
-def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their `row_count`."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
-
-
 def repeated_orders(orders: DataFrame) -> DataFrame:
     """Order ids delivered more than once; more than one of `variants` means that the copies conflict."""
-    identified = orders.where(~is_blank("order_id"))
     content = F.struct(*(name for name in schemas.ORDER_FIELDS if name != "order_id"))
     # Each distinct count adds a copy of its input to the shuffle, so single deliveries are left out first.
-    copies = splittable_join(identified, duplicate_keys(identified, ["order_id"]), ["order_id"], "left_semi")
+    copies = copies_of_repeated_orders(orders.where(~is_blank("order_id")))
     return copies.groupBy("order_id").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("source_file_name").alias("file_count"),

@@ -8,6 +8,7 @@ from assaylake.functions.measures import is_finite_positive, money, sales_measur
 from assaylake.functions.times import month_start, week_start
 from assaylake.operators import scd
 from assaylake.operators.joins import UNKNOWN, enrich_with_defaults, splittable_join
+from assaylake.operators.marts import fact_sales, with_date_parts
 from assaylake.operators.orders import ORDER_STATUSES
 from assaylake.operators.running import with_running
 
@@ -25,7 +26,7 @@ def daily_totals(sales: DataFrame) -> DataFrame:
 def star_summary(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Sales by year, quarter, current category and brand, with subtotals; `level` counts the columns in use."""
     current = scd.latest_current_versions(dim_product, "product_id", _TRACKED)
-    facts = sales.select(*schemas.FACT_SALES, F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"))
+    facts = with_date_parts(fact_sales(sales))
     hierarchy = ["year", "quarter", "category", "brand"]
     return (
         enrich_with_defaults(facts, current, ["product_id"], ["category", "brand"])
@@ -41,7 +42,7 @@ def star_summary(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def monthly_sales_as_classified_then(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Monthly sales under the category and brand that each product had on the day of the order."""
-    facts = sales.select(*schemas.FACT_SALES)
+    facts = fact_sales(sales)
     versions = scd.versions_on(dim_product, facts, "product_id", "order_date", _TRACKED)
     return (
         splittable_join(facts, versions, ["product_id", "order_date"])
@@ -74,7 +75,8 @@ def top_products(sales: DataFrame, places: int = 10) -> DataFrame:
     Spark applies a filter on `row_number` before the shuffle too, so each task sends only its own
     leaders to a category's window.
     """
-    totals = sales.groupBy(month_start("order_date").alias("order_month"), "category", "product_id").agg(*sales_measures())
+    month = month_start("order_date").alias("order_month")
+    totals = sales.groupBy(month, "category", "product_id").agg(*sales_measures())
     by_sales = Window.partitionBy("order_month", "category").orderBy(F.desc("total_sales"), "product_id")
     ranked = totals.withColumn("sales_rank", F.row_number().over(by_sales)).where(F.col("sales_rank") <= places)
     return ranked.select("order_month", "category", "sales_rank", "product_id", *schemas.SALES_MEASURES)

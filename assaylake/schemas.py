@@ -44,9 +44,7 @@ EXECUTION_DELIVERIES = (
     | {"deliveries": "bigint", "first_received_at": "timestamp", "last_received_at": "timestamp"}
     | MESSAGE_POSITION
 )
-FINISHED_EXECUTIONS = (
-    EXECUTION | strings("entity_type", "status") | {"load_date": "date", "rows_loaded": "bigint", "load_number": "int"}
-)
+FINISHED_EXECUTIONS = EXECUTION | strings("entity_type", "status") | {"load_date": "date", "rows_loaded": "bigint"}
 
 # Bronze.
 ORDER_KEYS = strings("order_id", "customer_id", "product_id")
@@ -67,6 +65,7 @@ LINEAGE = {
 }
 BRONZE_ORDERS = ORDER_FIELDS | LINEAGE
 BRONZE_PRODUCTS = PRODUCT_FIELDS | LINEAGE
+EXTRA_FIELDS = strings("extra_fields")
 
 # Silver.
 CURATED_ORDERS = (

@@ -18,6 +18,8 @@ SETTINGS = {
 
 SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
+    # Batch jobs gain more from the collector's throughput than from short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
     # A small write over many dates is bound by file creation, so keep it spread over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",

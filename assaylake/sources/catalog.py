@@ -26,7 +26,7 @@ def read_table_if_exists(spark: SparkSession, name: str) -> DataFrame | None:
 
 def create_or_append(rows: DataFrame, name: str, provider: str = "parquet") -> None:
     """Append to a catalog table, creating it with the provider if the catalog does not list it."""
-    mode = "append" if rows.sparkSession.catalog.tableExists(name) else "errorifexists"
+    mode = "errorifexists" if read_table_if_exists(rows.sparkSession, name) is None else "append"
     rows.write.format(provider).mode(mode).saveAsTable(name)
 
 

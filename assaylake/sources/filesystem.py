@@ -41,12 +41,6 @@ def depth(spark: SparkSession, folder: str) -> int:
     return file_system.makeQualified(located).depth()
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files under a folder."""
-    file_system, located = _locate(spark, folder)
-    return file_system.getContentSummary(located).getLength()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     file_system, located = _locate(spark, folder)

@@ -1,125 +1,129 @@
-"""Raw JSON and CSV files in a folder.
+"""The text of raw files in a folder.
 
-`read_files` and `watch_files` give the text of files in the form that `operators.records` parses:
-a small file as one row, which takes a single read, and a large one as lines, so that many tasks
-share it. The other readers infer fields and types, for a look at a feed that has no schema yet.
+Readers give one row per file, known by its `object_key`. A small file comes with its whole `content`,
+which takes a single read. A large or compressed one comes with only its `location`, so that it costs
+nothing until it is known to be wanted; `open_files` then reads it with many tasks.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from assaylake.functions.json_text import opens_document
 from assaylake.functions.paths import decode_uri
-from assaylake.operators.records import JSON_DOCUMENT, JSON_LINES, file_heads
-from assaylake.schemas import Schema, ddl
+from assaylake.functions.text import has_content
+from assaylake.operators.joins import splittable_join
+from assaylake.schemas import ddl
 from assaylake.session import session_with
 from assaylake.sources import filesystem
+from assaylake.sources.workspace import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 _BYTE_ORDER_MARK = "﻿"
 
-_Reader = DataFrameReader | DataStreamReader
 
-
-def _key_below(depth: int) -> Column:
-    """A file's path without scheme, authority and its first `depth` segments."""
-    return decode_uri(F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", ""))
+def read_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """A file, or the files under a folder or wildcard, each with its whole path as `object_key`."""
+    return _files(spark.read, path, 0, whole_file_bytes)
 
 
-def _lines(text: DataFrame, key: Column) -> DataFrame:
-    return text.select(
-        key.alias("object_key"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-
+def read_bucket(spark: SparkSession, folder: str, bucket: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The files in a folder, as the objects of a `bucket` whose root is that folder."""
+    files = _files(spark.read, filesystem.literal(folder), filesystem.depth(spark, folder), whole_file_bytes)
+    return files.withColumn("bucket", F.lit(bucket))
 
-def _texts(reader: Callable[[], _Reader], path: str, key: Column, whole_file_bytes: int) -> DataFrame:
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = reader().load(path, "binaryFile", ddl(_BINARY_FILE), recursiveFileLookup=True).where(is_small)
-    large = reader().text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    content = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
-    whole = small.select(key.alias("object_key"), content.alias("content"))
-    return whole.unionByName(_lines(large, key), allowMissingColumns=True)
 
+def watch_files(
+    spark: SparkSession, folder: str, max_files_per_batch: int = 10_000, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """A stream of the files that appear in a folder, with `object_key` relative to it."""
+    # Spark would otherwise start one task per file to look up its size, and one per 32 files to read them.
+    for_many_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    # By default Spark skips a new file whose modification time is a week behind the newest one.
+    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+    reader = session_with(spark, for_many_small_files).readStream.options(**options)
+    return _files(reader, folder, filesystem.depth(spark, folder), whole_file_bytes)
 
-def number_lines(files: DataFrame) -> DataFrame:
-    """Give freshly read lines a `position`. A task reads a block from its start, so a retry numbers alike."""
-    return files.withColumn("position", F.struct("block_start", F.monotonically_increasing_id())).drop("block_start")
 
+def _files(reader: DataFrameReader | DataStreamReader, path: str, root_depth: int, whole_file_bytes: int) -> DataFrame:
+    found = reader.load(path, "binaryFile", ddl(_BINARY_FILE), recursiveFileLookup=True)
+    scheme_and_root = rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{root_depth}}}"
+    key = decode_uri(F.regexp_replace("_metadata.file_path", scheme_and_root, "")).alias("object_key")
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    small = found.where(is_small).select(key, _content(F.col("content").cast("string")))
+    return small.unionByName(found.where(~is_small).select(key, _location()), allowMissingColumns=True)
 
-def read_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The text of a file, folder or wildcard, with each file's whole path as its `object_key`."""
-    return _read_numbered(spark, path, _key_below(0), whole_file_bytes)
 
+def _location() -> Column:
+    return F.col("_metadata.file_path").alias("location")
 
-def read_bucket(spark: SparkSession, folder: str, bucket: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The text of the files in a folder, as the objects of a `bucket` whose root is that folder."""
-    key = _key_below(filesystem.depth(spark, folder))
-    return _read_numbered(spark, filesystem.literal(folder), key, whole_file_bytes).withColumn("bucket", F.lit(bucket))
 
+def _content(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK)).alias("content")
 
-def _read_numbered(spark: SparkSession, path: str, key: Column, whole_file_bytes: int) -> DataFrame:
-    # Filters cannot pass the numbering, so only the lines go through it and each half is read on its own.
-    texts = _texts(lambda: spark.read, path, key, whole_file_bytes)
-    whole, lines = texts.where(F.isnotnull("content")), texts.where(F.isnotnull("line"))
-    return whole.drop("block_start").unionByName(number_lines(lines), allowMissingColumns=True)
 
+class OpenedFiles(NamedTuple):
+    """The text of files, beside the columns that described them.
 
-def watch_files(
-    spark: SparkSession, folder: str, max_files_per_batch: int = 10_000, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """A stream of the text of files that appear in a folder, with `object_key` relative to it.
-
-    A stream cannot number lines, so each micro-batch has to go through `number_lines`.
+    `lines` has a row per non-blank `line`, with the file's `first_line` and whether it `is_first`.
+    `documents` has the whole `content` of the JSON documents, which cannot be cut between lines.
     """
-    # Spark would otherwise start one task per file just to look up its size.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    watcher = session_with(spark, listing_tasks)
-    # By default Spark skips a new file whose modification time is a week behind the newest one.
-    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-    key = _key_below(filesystem.depth(spark, folder))
-    return _texts(lambda: watcher.readStream.options(**options), folder, key, whole_file_bytes)
 
+    lines: DataFrame
+    documents: DataFrame
+
+
+def open_files(files: DataFrame) -> OpenedFiles | None:
+    """Read the files that came with a `location` in place of their content; None if there are none."""
+    if "location" not in files.columns:
+        return None
+    spark, unread = files.sparkSession, files.where(F.isnotnull("location")).drop("content")
+    paths = paths_of(unread)
+    if not paths:
+        return None
+    lines = read_lines(spark, paths)
+    # Once stored, the one row per file has a known size, and the lines need no shuffle to meet it.
+    described = materialize(unread.join(first_lines(lines), "location"))
+    documents = described.where(opens_document(F.col("first_line")))
+    texts = spark.read.text(paths_of(documents), wholetext=True).select(_location(), _content(F.col("value")))
+    line_by_line = splittable_join(lines, described.where(~opens_document(F.col("first_line"))), ["location"], "inner")
+    return OpenedFiles(
+        line_by_line.select(*unread.columns, "line", "first_line", F.expr("position = first_position AS is_first")),
+        texts.join(documents, "location").select(*files.columns),
+    )
 
-def _reader(spark: SparkSession, schema: Schema | None) -> DataFrameReader:
-    reader = spark.read.option("recursiveFileLookup", True)
-    return reader.schema(ddl(schema)) if schema else reader
 
+def paths_of(files: DataFrame) -> list[str]:
+    """The distinct locations in the form that Spark's readers take.
 
-def read_json_lines(spark: SparkSession, path: str | list[str], schema: Schema | None = None) -> DataFrame:
-    """JSON with one object per line. Without a schema, fields and types are inferred."""
-    return _reader(spark, schema).json(path)
+    They are part of a listing that Spark holds in memory already, as it does for every file scan.
+    """
+    return [filesystem.literal(unquote(file.location)) for file in files.select("location").distinct().collect()]
 
 
-def read_json_document(spark: SparkSession, path: str | list[str], schema: Schema | None = None) -> DataFrame:
-    """JSON files that each hold one array of objects or one object, over any number of lines."""
-    return _reader(spark, schema).json(path, multiLine=True)
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Each non-blank `line` with its file's `location` and a `position` that orders it there.
 
+    A task reads a block from its start, so a retry numbers the lines alike.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return text.where(has_content(F.col("value"))).select(
+        _location(),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
 
-def read_json_auto(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """JSON files of mixed layouts, each read the way that its first line calls for.
 
-    This hands Spark's reader a list of paths per layout, which is no longer than the listing that
-    Spark has made of them already.
-    """
-    lines = _lines(spark.read.text(path, recursiveFileLookup=True), decode_uri(F.col("_metadata.file_path")))
-    heads = file_heads(number_lines(lines).withColumn("file_type", F.lit("json")))
-    paths: dict[str, list[str]] = {}
-    for file in heads.select("layout", "object_key").toLocalIterator():
-        paths.setdefault(file.layout, []).append(filesystem.literal(file.object_key))
-    readers = {JSON_LINES: read_json_lines, JSON_DOCUMENT: read_json_document}
-    parts = [readers[layout](spark, files, schema) for layout, files in paths.items()]
-    if not parts:
-        return read_json_lines(spark, path, schema)
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """CSV files that share one header. Without a schema, types are inferred."""
-    return _reader(spark, schema).csv(path, header=True, escape='"', inferSchema=schema is None, enforceSchema=False)
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The `first_line` and `first_position` at each location of `read_lines`."""
+    first = F.min(F.struct(F.col("position").alias("first_position"), F.col("line").alias("first_line")))
+    return lines.groupBy("location").agg(first.alias("first")).select("location", "first.*")

@@ -5,10 +5,12 @@ its own and reading only the finished ones is all it takes to make jobs restarta
 format. A table has one writer at a time.
 """
 
+import dataclasses
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +75,14 @@ class Table:
     file_format: str = "parquet"
     starts_from: Callable[[], DataFrame] | None = None
 
+    def with_columns(self, schema: Schema) -> Self:
+        """The same table with further columns. Batches that were written without them read as null."""
+        return dataclasses.replace(self, schema=self.schema | schema)
+
+    def version(self) -> int:
+        """How often the table has been replaced."""
+        return self._current()[0]
+
     def exists(self) -> bool:
         """Whether the table has adopted rows or a finished write."""
         return self.starts_from is not None or bool(self._current()[1])
@@ -110,25 +120,26 @@ class Table:
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Keep the table as a ledger: of the rows, one per key, append those whose key it lacks."""
-        unseen = rows.join(known_keys(self.read(), rows, keys), list(keys), "left_anti")
-        self.append(unseen, uuid.uuid4().hex)
-        if len(self.batches()) >= COMPACT_AFTER_BATCHES:
-            self.compact()
+        if self.exists():
+            rows = rows.join(known_keys(self.read(), rows, keys), list(keys), "left_anti")
+        self.append(rows, uuid.uuid4().hex)
+        self.compact(COMPACT_AFTER_BATCHES)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, which may derive from the table, its whole content.
 
         Readers see the old content until the new one is complete.
         """
-        self._write(rows, self._folder(self._current()[0] + 1, _BASE))
+        self._write(rows, self._folder(self.version() + 1, _BASE))
 
-    def compact(self) -> None:
-        """Rewrite the batches as one, which gathers the small files that frequent appends leave."""
-        self.replace(self.read())
+    def compact(self, min_batches: int = 1) -> None:
+        """Gather the small files that frequent appends leave, once there are that many batches."""
+        if len(self.batches()) >= min_batches:
+            self.replace(self.read())
 
     def base_folder(self) -> str:
         """The folder of the rows that the table was last replaced with."""
-        return self._folder(self._current()[0], _BASE)
+        return self._folder(self.version(), _BASE)
 
     def _current(self) -> tuple[int, list[str]]:
         """The newest version with a finished write, and the names of those writes."""
@@ -215,12 +226,12 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert new keys and update known ones. Upserting a batch again changes nothing."""
         self.table.append(self.merge(rows), batch)
-        if len(self.table.batches()) >= COMPACT_AFTER_BATCHES:
-            self.compact()
+        self.compact(COMPACT_AFTER_BATCHES)
 
-    def compact(self) -> None:
-        """Store the merged rows in place of the batches."""
-        self.table.replace(self.read())
+    def compact(self, min_batches: int = 1) -> None:
+        """Store the merged rows in place of the batches, once there are that many."""
+        if len(self.table.batches()) >= min_batches:
+            self.table.replace(self.read())
 
 
 @dataclass(frozen=True)

@@ -1,23 +1,19 @@
 """Continuous ingestion: notifications to requests, the queue to its ledger, and files to Bronze."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake import schemas
-from assaylake.functions.paths import entity_of, file_type_of
 from assaylake.operators.arrivals import ingest_requests, route_arrivals
 from assaylake.operators.executions import dead_letters, decode_messages, single_deliveries, with_execution_name
-from assaylake.operators.lineage import add_lineage, check_load_date_mode, load_date_for
-from assaylake.operators.rules import require_complete
-from assaylake.plans.bronze import land_files
+from assaylake.operators.lineage import check_load_date_mode, loadable
+from assaylake.plans.bronze import load_by_folder
+from assaylake.plans.chain import carry_batch
 from assaylake.plans.ingestion import keep_ignored_arrivals
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources.raw_files import number_lines
 from assaylake.sources.workspace import cached
 from assaylake.streaming.batches import start_batches
 
@@ -64,17 +60,28 @@ def stream_to_bronze(
 ) -> StreamingQuery:
     """Land the order and product files that `watch_files` discovers, each by its folder and ending."""
     check_load_date_mode(load_date_mode, static_load_date)
-    key = F.col("object_key")
 
     def land(batch: DataFrame, run: Run) -> None:
-        load_date = load_date_for(load_date_mode, static_load_date, run.date)
-        with cached(number_lines(batch)) as texts:
-            stamped = add_lineage(texts, F.lit(run.id), F.lit(run.started_at), load_date)
-            loads = (
-                partial(land_files, stamped.where(F.col("entity") == entity), entity, table, run.id)
-                for entity, table in lake.bronze_tables.items()
-            )
-            side_by_side(lake.spark, *loads)
+        load_by_folder(lake, batch, run, load_date_mode, static_load_date)
+
+    return start_batches(lake, "bronze", loadable(files), land, every)
+
+
+def stream_through_lake(
+    lake: Lake,
+    files: DataFrame,
+    load_date_mode: str = "CURRENT_DATE",
+    static_load_date: date | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Like `stream_to_bronze`, and carry each batch on through Silver to the dates of Gold that it touches.
+
+    Both keep their progress in one checkpoint, so a lake can change between them without landing a file twice.
+    """
+    check_load_date_mode(load_date_mode, static_load_date)
+
+    def carry(batch: DataFrame, run: Run) -> None:
+        load_by_folder(lake, batch, run, load_date_mode, static_load_date)
+        carry_batch(lake, run.id, run)
 
-    routed = files.withColumns({"entity": entity_of(key), "file_type": file_type_of(key)})
-    return start_batches(lake, "bronze", require_complete(routed, ["entity", "file_type"]), land, every)
+    return start_batches(lake, "bronze", loadable(files), carry, every)

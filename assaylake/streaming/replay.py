@@ -36,16 +36,17 @@ class RowFeed:
     def __init__(self, rows: DataFrame, time: str, waves: int = WAVES) -> None:
         self.waves = waves
         self._spark = rows.sparkSession
-        self._folder = fresh_folder(self._spark, "feed")
-        rows.withColumn("wave", wave_number(rows, time, waves)).write.partitionBy("wave").parquet(f"{self._folder}/held")
-        filesystem.make_folder(self._spark, f"{self._folder}/inbox")
-        self.stream = self._spark.readStream.schema(rows.schema).parquet(f"{self._folder}/inbox", recursiveFileLookup=True)
+        folder = fresh_folder(self._spark, "feed")
+        self._held, self._inbox = f"{folder}/held", f"{folder}/inbox"
+        rows.withColumn("wave", wave_number(rows, time, waves)).write.partitionBy("wave").parquet(self._held)
+        filesystem.make_folder(self._spark, self._inbox)
+        self.stream = self._spark.readStream.schema(rows.schema).parquet(self._inbox, recursiveFileLookup=True)
 
     def deliver(self, wave: int) -> None:
         """Let the rows of one wave appear."""
-        held = f"{self._folder}/held/wave={wave}"
+        held = f"{self._held}/wave={wave}"
         if filesystem.exists(self._spark, held):
-            filesystem.move(self._spark, held, f"{self._folder}/inbox/{wave}")
+            filesystem.move(self._spark, held, f"{self._inbox}/{wave}")
 
 
 class FileFeed:

@@ -65,11 +65,26 @@ def raw_records(key: str, content: str) -> list[dict | None]:
 
 def type_of(value: object, file_type: str) -> str:
     if file_type == "json":
-        return {int: "integer", float: "number", bool: "boolean", dict: "object", list: "array", str: "text"}[type(value)]
+        kinds = {int: "integer", float: "number", bool: "boolean", dict: "object", list: "array", str: "text"}
+        return kinds[type(value)]
     spellings = {"integer": r"-?\d+", "number": r"-?\d+\.\d+", "boolean": "(?i)true|false"}
     return next((kind for kind, spelling in spellings.items() if re.fullmatch(spelling, value)), "text")
 
 
+def inferred_fields(key: str, content: str) -> dict[str, tuple[str, int]]:
+    """Each field of a file with the type that fits all its values, and their number."""
+    types = {name: [] for name in next(csv.reader(lines_of(content)))} if layout_of(key, content) == "CSV" else {}
+    for record in filter(None, raw_records(key, content)):
+        for name, value in record.items():
+            types.setdefault(name, []).extend([] if value is None else [type_of(value, file_type_of(key))])
+
+    def fitting(seen: set[str]) -> str:
+        mixed = "number" if seen == {"integer", "number"} else "text"
+        return mixed if len(seen) > 1 else next(iter(seen), "none")
+
+    return {name: (fitting(set(seen)), len(seen)) for name, seen in types.items()}
+
+
 def _typed(value: object, kind: str, file_type: str) -> object:
     if value is None or kind == "string":
         return value

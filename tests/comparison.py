@@ -17,6 +17,12 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def values_of(frame: DataFrame, *columns: str) -> list:
+    """The values of one column, or the tuples of several, in ascending order."""
+    rows = rows_of(frame.select(*columns).orderBy(*columns))
+    return [tuple(row.values()) if len(columns) > 1 else row[columns[0]] for row in rows]
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each input table in the folder."""
     connection = duckdb.connect()

@@ -19,6 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving and a half-hour offset, on which no result may depend."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # On tables this small, optimising compilation costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session(CORES, settings)

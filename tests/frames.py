@@ -1,5 +1,6 @@
 """Building small frames and tables from dicts."""
 
+import json
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.queries.inputs import INPUT_TABLES
-from assaylake.schemas import QUEUE_BATCHES, Schema
+from assaylake.schemas import CURATED_ORDERS, QUEUE_BATCHES, Schema
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -79,4 +80,25 @@ def order(order_id: str | None, **changes) -> dict:
 
 def product(product_id: str | None, **changes) -> dict:
     """A complete Bronze product, apart from the changes."""
-    return {"product_id": product_id, "product_name": "Kettle", "category": "Kitchen", "brand": "Ash"} | _LINEAGE | changes
+    fields = {"product_id": product_id, "product_name": "Kettle", "category": "Kitchen", "brand": "Ash"}
+    return fields | _LINEAGE | changes
+
+
+def curated(order_id: str | None, **changes) -> dict:
+    """A curated order, apart from the changes."""
+    derived = {"order_timestamp": instant(), "order_date": day(1), "order_amount": 5.0}
+    whole = product("P1") | order(order_id) | derived | changes
+    return {name: whole[name] for name in CURATED_ORDERS}
+
+
+def json_lines(fields: Schema, *rows: Mapping) -> str:
+    """The text of a raw file with the given fields of the rows."""
+    return "".join(json.dumps({name: row[name] for name in fields}) + "\n" for row in rows)
+
+
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
+    """Store raw files under their keys, and return the folder."""
+    for key, content in files.items():
+        (folder / key).parent.mkdir(parents=True, exist_ok=True)
+        (folder / key).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)

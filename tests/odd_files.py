@@ -47,7 +47,9 @@ ODD_FILES = {
         "{}",
         _order('F"20\\', customer_id="", order_status="a b"),
     ),
-    f"{_ORDERS}/indented (1).json": json.dumps([_order("F21"), _order("F22", order_date="2026-02-20 23:59:59")], indent=2),
+    f"{_ORDERS}/indented (1).json": json.dumps(
+        [_order("F21"), _order("F22", order_date="2026-02-20 23:59:59")], indent=2
+    ),
     f"{_ORDERS}/one+line.json": "\n  " + json.dumps([_order("F23"), {}]),
     f"{_ORDERS}/100%.json": json.dumps(_order("F24", gift=True), indent=4).replace("\n", "\r\n"),
     f"{_ORDERS}/cut_süd.json": json.dumps([_order("F25"), _order("F26")], indent=2)[:-30],

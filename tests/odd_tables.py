@@ -54,12 +54,14 @@ class _Draw(Random):
         name = self.choice(list(fields))
         without = {other: value for other, value in fields.items() if other != name}
         text = json.dumps(self.mostly(fields, without, fields | {name: None}, fields | {name: 1.5}), **layout)
-        return self.mostly(text, text[:-2], f"[{text}]", f"{text} more", f"```json\n{text}\n```", f"\n {text}\t", "", "7")
+        fenced = f"```json\n{text}\n```"
+        return self.mostly(text, text[:-2], f"[{text}]", f"{text} more", fenced, f"\n {text}\t", "", "7")
 
     def lineage(self) -> dict:
         return {
             "source_file_name": self.choice(["a.json", "B.csv", "é.json"]),
-            "ingestion_timestamp": self.instant(date(2026, 4, 9), 6, 8 * 3600) + timedelta(microseconds=self.mostly(0, -1)),
+            "ingestion_timestamp": self.instant(date(2026, 4, 9), 6, 8 * 3600)
+            + timedelta(microseconds=self.mostly(0, -1)),
             "pipeline_run_id": self.key("run_", 20),
             "load_date": self.mostly(self.day(date(2026, 4, 8), 4), None),
         }
@@ -123,7 +125,8 @@ def _product_version(draw: _Draw) -> dict:
 
 def _arrival_event(draw: _Draw, event_id: int) -> dict:
     def record() -> object:
-        key = draw.mostly(quote_plus(draw.choice(list(ODD_FILES)), "/="), "raw/orders/5%+x%zz%2.json", "raw/orders/a.csv%0A")
+        encoded = quote_plus(draw.choice(list(ODD_FILES)), "/=")
+        key = draw.mostly(encoded, "raw/orders/5%+x%zz%2.json", "raw/orders/a.csv%0A")
         whole = {"bucket": {"name": draw.mostly(BUCKET, "other.example")}, "object": {"key": key}}
         return draw.mostly({"s3": whole}, {"s3": whole | {"object": {}}}, {"s3": whole | {"bucket": None}}, {}, None, 3)
 

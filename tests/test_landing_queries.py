@@ -1,17 +1,19 @@
 """The queries that read raw files agree with reading each file in plain Python."""
 
-import csv
-from collections import Counter, defaultdict
+import json
+from collections import Counter
 from datetime import UTC, date, datetime
 
+import duckdb
 import pytest
 
 from assaylake import schemas
 from assaylake.queries import gold, gold_sql, ingestion, streams
-from assaylake.queries.shared_sql import ARRIVALS, CURATED, JUDGED_IN_RUNS, MASTER, MEASURES
+from assaylake.queries.shared_sql import ARRIVALS, CURATED, JUDGED, JUDGED_IN_RUNS, MASTER, MEASURES
 from tests import brute_force
 from tests.comparison import assert_same_rows, duckdb_over, rows_of, sql_rows
-from tests.frames import arrow_table, instant, stored_rows
+from tests.frames import arrow_table, instant, stored_rows, write_tables
+from tests.odd_files import ODD_FILES
 
 FIRST_RUN = "run_20260514_01"
 
@@ -64,20 +66,49 @@ def test_inventory_counts_records_and_malformed_parts(spark, data_dir, files):
 
 
 def test_inferred_types_fit_all_values(spark, data_dir, files):
+    expected = [
+        {"object_key": file["object_key"], "field": name, "inferred_type": kind, "value_count": count}
+        for file in files
+        for name, (kind, count) in brute_force.inferred_fields(file["object_key"], file["content"]).items()
+    ]
+    assert_same_rows(ingestion.landing_schema_inference(spark, data_dir), expected)
+
+
+def test_drift_lists_extra_missing_and_mistyped_fields(spark, data_dir, files):
+    fitting = {"bigint": ("none", "integer"), "double": ("none", "integer", "number")}
+
+    def drift(declared: str | None, inferred: str | None) -> str | None:
+        if not (declared and inferred):
+            return "MISSING" if declared else "EXTRA"
+        return None if declared == "string" or inferred in fitting[declared] else "MISTYPED"
+
     expected = []
     for file in files:
-        key, content = file["object_key"], file["content"]
-        types = defaultdict(list)
-        if brute_force.layout_of(key, content) == "CSV":
-            types.update({name: [] for name in next(csv.reader(brute_force.lines_of(content)))})
-        for record in filter(None, brute_force.raw_records(key, content)):
-            for name, value in record.items():
-                types[name] += [] if value is None else [brute_force.type_of(value, brute_force.file_type_of(key))]
-        for name, seen in types.items():
-            mixed = "number" if set(seen) == {"integer", "number"} else "text"
-            inferred = mixed if len(set(seen)) > 1 else next(iter(seen), "none")
-            expected.append({"object_key": key, "field": name, "inferred_type": inferred, "value_count": len(seen)})
-    assert_same_rows(ingestion.landing_schema_inference(spark, data_dir), expected)
+        key, entity = file["object_key"], brute_force.entity_of(file["object_key"])
+        found = {name: kind for name, (kind, _) in brute_force.inferred_fields(key, file["content"]).items()}
+        for name in found | schemas.ENTITY_FIELDS[entity] if entity and found else ():
+            types = {"declared_type": schemas.ENTITY_FIELDS[entity].get(name), "inferred_type": found.get(name)}
+            if kind := drift(*types.values()):
+                expected.append({"object_key": key, "entity_type": entity, "field": name, "drift": kind} | types)
+    assert {row["drift"] for row in expected} == {"EXTRA", "MISSING", "MISTYPED"}
+    assert_same_rows(ingestion.landing_schema_drift(spark, data_dir), expected)
+
+
+def test_undeclared_fields_are_kept_beside_their_record(spark, data_dir, files):
+    def spelled(fields: dict) -> str:
+        return json.dumps({name: fields[name] for name in fields.keys() - schemas.ORDER_FIELDS}, sort_keys=True)
+
+    expected = [
+        typed | {"extra_fields": spelled(raw or {})}
+        for key, content in ((file["object_key"], file["content"]) for file in files)
+        if brute_force.entity_of(key) == "orders"
+        for typed, raw in zip(brute_force.records_of(key, content), brute_force.raw_records(key, content))
+    ]
+    rows = rows_of(ingestion.raw_to_bronze_with_extra_fields(spark, data_dir).drop(*schemas.LINEAGE))
+    assert any(row["extra_fields"] for row in rows)
+    for row in rows:
+        row["extra_fields"] = json.dumps(json.loads(row["extra_fields"] or "{}"), sort_keys=True)
+    assert_same_rows(rows, expected)
 
 
 def test_each_execution_loads_its_file(spark, data_dir, loads):
@@ -134,15 +165,39 @@ def test_watched_files_land_once(spark, data_dir, files):
     assert_same_rows(streams.stream_files_to_bronze(spark, data_dir), expected)
 
 
+def test_watched_files_reach_gold_wave_by_wave(spark, tmp_path):
+    # Products come first and orders in the order in which they rank, so a full rebuild gives the same.
+    def wave(key: str) -> int:
+        return 0 if brute_force.entity_of(key) == "products" else 2 if brute_force.load_date_of(key) else 1
+
+    files = [
+        {"object_key": f"{copy}/{key}", "bucket": "b", "modified_at": instant(wave(key)), "content": content}
+        for key, content in ODD_FILES.items()
+        for copy in range({0: 8, 1: 4, 2: 1}[wave(key)])
+    ]
+    connection = duckdb.connect()
+    for entity, fields in schemas.ENTITY_FIELDS.items():
+        loaded = brute_force.bronze_rows(files, entity, ingestion_timestamp=instant(), pipeline_run_id="any")
+        connection.from_arrow(arrow_table(fields | schemas.LINEAGE, loaded)).create_view(f"bronze_{entity}")
+    expected = f"""
+        WITH {JUDGED}, {MASTER}, {CURATED}
+        SELECT order_date, category, {MEASURES} FROM curated WHERE quantity IS NOT NULL GROUP BY 1, 2
+    """
+    published = streams.stream_files_to_gold(spark, write_tables(tmp_path, {"landing_files": files}))
+    assert_same_rows(published, sql_rows(connection, expected))
+
+
 @pytest.mark.parametrize(
     "query",
     [
         ingestion.raw_to_bronze_orders,
         ingestion.landing_file_inventory,
         ingestion.landing_schema_inference,
+        ingestion.landing_schema_drift,
         gold.arrivals_to_gold,
         gold.incremental_lake_refresh,
         streams.stream_files_to_bronze,
+        streams.stream_files_to_gold,
     ],
 )
 def test_no_files_give_no_rows(spark, empty_dir, query):

@@ -20,10 +20,10 @@ STATED = {name: query for name, query in all_queries().items() if _statement_of(
 
 def _with_plain_records(rows: list[dict]) -> list[dict]:
     """Respell `raw_record`, since the engines write the same JSON with other escapes and number forms."""
-    return [
-        row | {"raw_record": json.dumps(json.loads(row["raw_record"], parse_constant=str))} if "raw_record" in row else row
-        for row in rows
-    ]
+    for row in rows:
+        if "raw_record" in row:
+            row["raw_record"] = json.dumps(json.loads(row["raw_record"], parse_constant=str))
+    return rows
 
 
 def _assert_as_stated(spark, name: str, folder: str) -> int:
