@@ -66,6 +66,11 @@ def _publish(spark: SparkSession, options: Options) -> None:
         gold.register_gold(lake, options.database)
 
 
+def _register(spark: SparkSession, options: Options) -> None:
+    """Bring the catalog's view of the five Gold tables up to date."""
+    gold.register_gold(_lake(spark, options), options.database)
+
+
 def _rebuild(spark: SparkSession, options: Options) -> None:
     """Rebuild Silver and Gold from all of Bronze, and fail unless their control totals agree."""
     lake = _lake(spark, options)
@@ -172,6 +177,9 @@ def build_parser() -> argparse.ArgumentParser:
     publish = add("gold", _publish, lake, run)
     publish.add_argument("--database", help="also show the tables in this catalog database")
 
+    register = add("register", _register, lake)
+    register.add_argument("--database", required=True)
+
     add("rebuild", _rebuild, lake, run)
 
     refresh = add("refresh", _refresh, lake, run)

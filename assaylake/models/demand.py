@@ -31,13 +31,14 @@ def forecast_demand(sales: DataFrame, start: date, horizon_days: int = 14) -> Ev
     # One number per calendar day is all that the shop-wide fit needs.
     shop_orders = dict(history.groupBy(day).sum("total_orders").collect())
     outlook = F.lit(_shop_outlook(shop_orders, horizon_days))
+    weight = F.pow(F.lit(2.0), (day - max(shop_orders, default=0)) / _HALF_LIFE_DAYS)
 
     def demand_on(target_day: Column, name: str) -> DataFrame:
         return demand.select("category", target_day, orders.alias(name))
 
     rows = (
         history.groupBy("category")
-        .agg(F.sum(orders * F.pow(F.lit(2.0), day / _HALF_LIFE_DAYS)).alias("weighted_orders"))
+        .agg(F.sum(orders * weight).alias("weighted_orders"))
         .select("*", F.posexplode(outlook).alias("day", "per_weighted_order"))
         .withColumn("weekday", day % 7)
         .join(demand_on(day, "actual_orders"), ["category", "day"], "left")
@@ -57,11 +58,11 @@ def forecast_demand(sales: DataFrame, start: date, horizon_days: int = 14) -> Ev
 
 def _shop_outlook(shop_orders: Mapping[int, int], horizon_days: int) -> list[float]:
     """For each day ahead, the orders expected per recency-weighted order of the history."""
+    if not shop_orders:
+        return [0.0] * horizon_days
     days = np.array(sorted(shop_orders), dtype=int)
     orders = np.array([shop_orders[day] for day in days], dtype=float)
-    weights = 2.0 ** (days / _HALF_LIFE_DAYS)
-    if not weights.any():
-        return [0.0] * horizon_days
+    weights = 2.0 ** ((days - days.max()) / _HALF_LIFE_DAYS)
     index = _fit_index(days, orders, weights)
     return (np.maximum(index(np.arange(horizon_days)), 0) / (weights @ orders)).tolist()
 

@@ -1,8 +1,8 @@
 """Grouping customers by recency, frequency and spend."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +17,21 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     Orders and sales enter as logarithms and all three are standardised, so that neither the big
     spenders nor the unit of a measure decides the distances.
     """
-    totals = sales.where(is_finite_positive(F.col("order_amount")))
+    paid = sales.where(is_finite_positive(F.col("order_amount")))
     customers = materialize(
-        totals.groupBy("customer_id")
+        paid.groupBy("customer_id")
         .agg(F.max("order_date").alias("last_order_date"), total_orders(), total_sales())
-        .withColumn("recency_days", days_before_last_sale(totals, "last_order_date"))
+        .withColumn("recency_days", days_before_last_sale(paid, "last_order_date"))
         .select("customer_id", "recency_days", "total_orders", "total_sales")
     )
+    point = F.array("recency_days", F.log1p("total_orders"), F.log1p("total_sales"))
+    points = customers.withColumn("point", array_to_vector(point))
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    points = customers.withColumns({"frequency": F.log1p("total_orders"), "spend": F.log1p("total_sales")})
-    stages = [
-        VectorAssembler(inputCols=["recency_days", "frequency", "spend"], outputCol="point"),
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, predictionCol="segment"),
-    ]
-    return Pipeline(stages=stages).fit(points).transform(points).select(*customers.columns, "segment")
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
+    if not any(scaler.std):
+        # K-means needs at least two different points.
+        return customers.withColumn("segment", F.lit(0))
+    scaled = scaler.transform(points)
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, predictionCol="segment").fit(scaled)
+    return model.transform(scaled).select(*customers.columns, "segment")

@@ -65,8 +65,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
         merged = F.call_function("approx_top_k_combine", name, F.lit(tracked))
         return F.call_function("approx_top_k_estimate", merged, F.lit(candidates)).alias(name)
 
+    # Grouping by a constant spares Spark a merge of no sketches, which it cannot do.
     return (
-        partly_merged.agg(F.sum("total_rows").alias("total_rows"), *map(most_frequent, columns))
+        partly_merged.groupBy(F.lit(True))
+        .agg(F.sum("total_rows").alias("total_rows"), *map(most_frequent, columns))
         .unpivot("total_rows", list(columns), "column_name", "candidates")
         .select("column_name", F.inline("candidates").alias("key_value", "estimated_rows"), "total_rows")
         .where(~is_blank("key_value") & (F.col("estimated_rows") > 0.75 * share * F.col("total_rows")))
