@@ -1,11 +1,13 @@
-"""Forecasting each category's daily orders.
+"""Forecasting each category's daily orders, as a level times a linear trend times a weekday factor.
 
-A single category's days are too noisy to show their own trend and weekly rhythm. Both are learned
-from the whole shop, as an index per day, and each category contributes only its level against it.
+One category's days are too noisy to show a weekly rhythm, so that is learned from the whole shop. Its
+trend is pulled towards the shop's, and the more so the fewer orders it has. Recent days weigh most.
+The fit needs just two weighted sums per category, so it is a single aggregate however many there are.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,20 @@ from assaylake.functions.measures import total_orders
 from assaylake.models.evaluation import Evaluated
 from assaylake.sources.workspace import materialize
 
-_HALF_LIFE_DAYS = 56
-_MIN_DAYS_FOR_SHAPE = 14
+_HALF_LIFE_DAYS = 28
+# How firmly a trend is held to its prior: growth rates are expected to differ by half a percent a day.
+_TREND_PRIOR = 1 / 0.005**2
+
+
+class _Shop(NamedTuple):
+    """What all categories share. Days count from the start of the forecast, and weekdays are days modulo 7."""
+
+    weekday_factors: list[float]
+    last_day: int
+    weighted_days: float
+    middle_day: float
+    day_variance: float
+    growth: float
 
 
 def forecast_demand(sales: DataFrame, start: date, horizon_days: int = 14) -> Evaluated:
@@ -24,57 +38,56 @@ def forecast_demand(sales: DataFrame, start: date, horizon_days: int = 14) -> Ev
 
     Each forecast stands beside the actual orders and a baseline: the same weekday of the last week.
     """
-    day, orders = F.col("day"), F.col("total_orders")
+    day = F.col("day")
     days_from_start = F.datediff("order_date", F.lit(start)).alias("day")
     demand = materialize(sales.groupBy("category", days_from_start).agg(total_orders()))
-    history = demand.where(day < 0)
-    # One number per calendar day is all that the shop-wide fit needs.
-    shop_orders = dict(history.groupBy(day).sum("total_orders").collect())
-    outlook = F.lit(_shop_outlook(shop_orders, horizon_days))
-    weight = F.pow(F.lit(2.0), (day - max(shop_orders, default=0)) / _HALF_LIFE_DAYS)
 
     def demand_on(target_day: Column, name: str) -> DataFrame:
-        return demand.select("category", target_day, orders.alias(name))
+        return demand.select("category", target_day, F.col("total_orders").alias(name))
 
     rows = (
-        history.groupBy("category")
-        .agg(F.sum(orders * weight).alias("weighted_orders"))
-        .select("*", F.posexplode(outlook).alias("day", "per_weighted_order"))
+        _forecasts(demand.where(day < 0), horizon_days)
         .withColumn("weekday", day % 7)
         .join(demand_on(day, "actual_orders"), ["category", "day"], "left")
         .join(demand_on((day + 7).alias("weekday"), "baseline_orders"), ["category", "weekday"], "left")
         .fillna(0, ["actual_orders", "baseline_orders"])
-        .select(
-            "category",
-            F.date_add(F.lit(start), day).alias("forecast_date"),
-            "actual_orders",
-            "baseline_orders",
-            (F.col("weighted_orders") * F.col("per_weighted_order")).alias("forecast_orders"),
-        )
+        .withColumn("forecast_date", F.date_add(F.lit(start), day))
+        .select("category", "forecast_date", "actual_orders", "baseline_orders", "forecast_orders")
     )
     errors = (F.sum(F.abs(F.col(guess) - F.col("actual_orders"))) for guess in ("forecast_orders", "baseline_orders"))
     return Evaluated(rows, "summed absolute error", *rows.agg(*errors).first())
 
 
-def _shop_outlook(shop_orders: Mapping[int, int], horizon_days: int) -> list[float]:
-    """For each day ahead, the orders expected per recency-weighted order of the history."""
-    if not shop_orders:
-        return [0.0] * horizon_days
-    days = np.array(sorted(shop_orders), dtype=int)
-    orders = np.array([shop_orders[day] for day in days], dtype=float)
-    weights = 2.0 ** ((days - days.max()) / _HALF_LIFE_DAYS)
-    index = _fit_index(days, orders, weights)
-    return (np.maximum(index(np.arange(horizon_days)), 0) / (weights @ orders)).tolist()
+def _forecasts(history: DataFrame, horizon_days: int) -> DataFrame:
+    """The `forecast_orders` of each category and `day` ahead."""
+    # One number per calendar day is all that the shop-wide fit needs.
+    shop = _fit_shop(dict(history.groupBy("day").sum("total_orders").collect()))
+    day, mass = F.col("day"), F.col("mass")
+    weighted_orders = F.col("total_orders") * F.pow(F.lit(2.0), (day - shop.last_day) / _HALF_LIFE_DAYS)
+    offset = day - shop.middle_day
+    growth = (F.col("moment") + shop.growth * _TREND_PRIOR) / (mass * shop.day_variance + _TREND_PRIOR)
+    trend = F.greatest(1 + growth * offset, F.lit(0.0))
+    forecast = mass / shop.weighted_days * trend * F.lit(shop.weekday_factors)[day % 7]
+    return (
+        history.groupBy("category")
+        .agg(F.sum(weighted_orders).alias("mass"), F.sum(weighted_orders * offset).alias("moment"))
+        .withColumn("day", F.explode(F.lit(list(range(horizon_days)))))
+        .select("category", day, forecast.alias("forecast_orders"))
+    )
 
 
-def _fit_index(days: np.ndarray, orders: np.ndarray, weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """The shop's daily orders as a linear trend times a weekday factor; flat while history is short."""
-    if np.count_nonzero(weights > 1e-6 * weights.max()) < _MIN_DAYS_FOR_SHAPE:
-        return lambda ahead: np.full(len(ahead), np.average(orders, weights=weights))
-    weekday = days % 7
+def _fit_shop(orders_by_day: Mapping[int, int]) -> _Shop:
+    if not orders_by_day:
+        return _Shop([1.0] * 7, last_day=-1, weighted_days=1.0, middle_day=-1.0, day_variance=0.0, growth=0.0)
+    days, orders = np.array(sorted(orders_by_day.items())).T
+    weekdays = days % 7
     factors = np.ones(7)
-    for _ in range(3):
-        trend = np.polyfit(days, orders / factors[weekday], 1, w=np.sqrt(weights / weights.max()))
-        expected = np.bincount(weekday, weights * np.polyval(trend, days), 7)
-        factors = np.divide(np.bincount(weekday, weights * orders, 7), expected, out=np.ones(7), where=expected > 0)
-    return lambda ahead: np.polyval(trend, ahead) * factors[ahead % 7]
+    for weekday in np.unique(weekdays):
+        factors[weekday] = orders[weekdays == weekday].mean() / orders.mean()
+
+    weights = 2.0 ** ((days - days.max()) / _HALF_LIFE_DAYS)
+    exposure = weights * factors[weekdays]
+    middle = np.average(days, weights=exposure)
+    variance = np.average((days - middle) ** 2, weights=exposure)
+    growth = (weights * orders) @ (days - middle) / (weights @ orders * variance + _TREND_PRIOR)
+    return _Shop(factors.tolist(), int(days.max()), *map(float, (exposure.sum(), middle, variance, growth)))

@@ -104,6 +104,19 @@ def test_the_forecast_stands_beside_the_facts_and_does_not_depend_on_them(spark,
     assert_same_rows(blind.drop("actual_orders"), forecast.drop("actual_orders"))
 
 
+def test_a_shrinking_category_is_forecast_to_shrink_while_the_shop_grows(spark):
+    def selling(category: str, orders: str):
+        return spark.range(-70, 14).selectExpr(
+            f"'{category}' AS category",
+            f"date_add('{day(1)}', int(id)) AS order_date",
+            f"explode(sequence(1, ({orders}) * if(pmod(id, 7) = 5, 2, 1))) AS order_id",
+        )
+
+    sales = selling("rising", "900 + 6 * id").union(selling("falling", "200 - 3 * id"))
+    for row in rows_of(forecast_demand(sales, day(1)).rows):
+        assert row["forecast_orders"] == pytest.approx(row["actual_orders"], rel=0.04)
+
+
 @pytest.mark.parametrize("seen_on", [day(1), date(1865, 1, 1), date(1, 1, 1)])
 def test_a_category_seen_once_gets_a_finite_forecast(spark, seen_on):
     sales = frame(spark, schemas.CURATED_ORDERS, [curated("O1", order_date=seen_on)])
