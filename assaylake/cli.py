@@ -18,12 +18,25 @@ from assaylake.plans.run import Run
 from assaylake.queries.directory import all_queries
 from assaylake.session import build_session
 from assaylake.sources.raw_files import read_bucket, watch_files
-from assaylake.sources.tables import read_layer
-from assaylake.streaming.ingestion import stream_through_lake, stream_to_bronze
+from assaylake.sources.tables import read_layer, stream_layer
+from assaylake.streaming.ingestion import stream_ledger, stream_requests, stream_through_lake, stream_to_bronze
+from assaylake.streaming.layers import stream_category_mart, stream_latest_products, stream_to_silver
+from assaylake.streaming.monitoring import stream_hourly_quality, stream_request_outcomes
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
+# For each table that a stream can keep: the job, and the schemas of its sources.
+_STREAMS = {
+    "ingest_requests": (stream_requests, schemas.ARRIVAL_EVENTS),
+    "execution_deliveries": (stream_ledger, schemas.QUEUE_BATCHES),
+    "curated_orders": (stream_to_silver, schemas.BRONZE_ORDERS),
+    "latest_products": (stream_latest_products, schemas.BRONZE_PRODUCTS),
+    "category_sales": (stream_category_mart, schemas.CURATED_ORDERS),
+    "quality_windows": (stream_hourly_quality, schemas.BRONZE_ORDERS),
+    "request_outcomes": (stream_request_outcomes, schemas.REPORT_REQUESTS, schemas.RESPONSE_TIMES),
+}
+
 
 def _lake(spark: SparkSession, options: Options) -> Lake:
     layers = {layer: getattr(options, layer) for layer in ("bronze", "silver", "gold")}
@@ -91,6 +104,15 @@ def _watch(spark: SparkSession, options: Options) -> None:
     start(_lake(spark, options), files, options.load_date_mode, options.load_date, options.every).awaitTermination()
 
 
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Keep one of the lake's tables current from folders in which Parquet files appear."""
+    start, *inputs = _STREAMS[options.table]
+    if len(options.source) != len(inputs):
+        raise SystemExit(f"{options.table} needs {len(inputs)} source folder(s)")
+    streams = (stream_layer(spark, path, schema) for path, schema in zip(options.source, inputs))
+    start(_lake(spark, options), *streams, every=options.every).awaitTermination()
+
+
 def _report(spark: SparkSession, options: Options) -> None:
     """Have a language model analyse each audited run that has no quality report yet."""
     quality.report_new_runs(_lake(spark, options), pkgutil.resolve_name(options.client))
@@ -140,6 +162,12 @@ def _run_options() -> argparse.ArgumentParser:
     return shared
 
 
+def _pace_options() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"; else stop when caught up')
+    return shared
+
+
 def _load_date_options(default_mode: str) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--load-date-mode", choices=LOAD_DATE_MODES, default=default_mode)
@@ -152,7 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assaylake", description="Run a job of the order and product lake.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    lake, run = _lake_options(), _run_options()
+    lake, run, pace = _lake_options(), _run_options(), _pace_options()
 
     def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
@@ -185,11 +213,14 @@ def build_parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh, lake, run)
     refresh.add_argument("--source", required=True, help="a file, folder or wildcard of orders")
 
-    watch = add("watch", _watch, lake, _load_date_options("CURRENT_DATE"))
+    watch = add("watch", _watch, lake, pace, _load_date_options("CURRENT_DATE"))
     watch.add_argument("--landing", required=True, help="the root folder of the landing bucket")
-    watch.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"; else stop when caught up')
     watch.add_argument("--bronze-only", action="store_true", help="leave Silver and Gold to other jobs")
 
+    stream = add("stream", _stream, lake, pace)
+    stream.add_argument("table", choices=list(_STREAMS))
+    stream.add_argument("--source", required=True, nargs="+", help="for request_outcomes: requests, then responses")
+
     report = add("report", _report, lake)
     report.add_argument("--client", required=True, metavar="MODULE:FUNCTION", help="maps request to response JSON")
 

@@ -1,6 +1,5 @@
 """Judging a model on held-out rows, beside a baseline that needs no model."""
 
-import logging
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 
 from assaylake.sources.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 
@@ -23,11 +20,6 @@ class Evaluated(NamedTuple):
     score: float | None
     baseline_score: float | None
 
-    def logged(self, subject: str) -> DataFrame:
-        """Report both scores in the log and return the rows."""
-        logger.info("%s: %s %s, baseline %s", subject, self.metric, self.score, self.baseline_score)
-        return self.rows
-
 
 def classify(examples: DataFrame, label: str, stages: list) -> Evaluated:
     """Fit Spark ML stages on the rows whose `split` is train, and add `predicted_<label>` to all rows.

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +25,7 @@ def predict_priorities(audits: DataFrame, responses: DataFrame, test_from: datet
         "pipeline_run_id", split.alias("split"), "priority", *schemas.AUDIT_FIGURES
     )
     stages = [
-        StringIndexer(inputCol="top_rejection_reason", outputCol="reason_number", handleInvalid="keep"),
-        OneHotEncoder(inputCol="reason_number", outputCol="reason"),
+        FeatureHasher(inputCols=["top_rejection_reason"], outputCol="reason", numFeatures=64),
         VectorAssembler(inputCols=["dq_score", *schemas.AUDIT_COUNTS, "reason"], outputCol="features"),
         DecisionTreeClassifier(maxDepth=3, minInstancesPerNode=5, maxBins=128, seed=0),
     ]

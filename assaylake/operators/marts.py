@@ -44,10 +44,10 @@ def dim_date(dated: DataFrame) -> DataFrame:
     return with_date_parts(dated.select("order_date").distinct())
 
 
-def ordered_products(sales: DataFrame) -> DataFrame:
-    """Each ordered product with the attributes on its most recently loaded order."""
+def last_product_orders(sales: DataFrame) -> DataFrame:
+    """Each product's most recently loaded order, with the attributes that it gave the product."""
     recency = ["load_date", "order_timestamp", "order_id"]
-    return keep_last(sales.select(*schemas.PRODUCT_FIELDS, *recency), ["product_id"], recency).drop(*recency)
+    return keep_last(sales.select(*schemas.LAST_PRODUCT_ORDERS), ["product_id"], recency)
 
 
 def product_variants(rows: DataFrame) -> DataFrame:

@@ -13,39 +13,41 @@ from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
 from assaylake.sources import catalog
 from assaylake.sources.tables import Mart
-from assaylake.sources.workspace import materialize
+
+_TRACKED = list(schemas.PRODUCT_ATTRIBUTES)
 
 
 def publish_gold(lake: Lake, run: Run, drop_other_dates: bool = False) -> None:
     """Publish all of Silver. Dates that Silver lacks are left as they are unless `drop_other_dates`."""
-    sales = marts.publishable(lake.curated_orders.read())
-    side_by_side(
-        lake.spark,
-        *_mart_writes(lake, run, sales, Mart.replace if drop_other_dates else Mart.replace_partitions),
-        lambda: update_product_dimension(lake, marts.ordered_products(sales), run.date),
-        lambda: lake.dim_date.replace(marts.dim_date(sales)),
-    )
+    sales = _stored_sales(lake)
+    store = Mart.replace if drop_other_dates else Mart.replace_partitions
+    _publish(lake, run, sales, product_orders=sales, store=store)
 
 
-def refresh_gold(lake: Lake, run: Run, changed_orders: DataFrame) -> None:
-    """Bring Gold up to date with curated orders just stored, recomputing only the dates that they touch."""
-    changed = marts.publishable(changed_orders)
-    dates = order_dates(changed)
+def refresh_gold(lake: Lake, run: Run, new_orders: DataFrame) -> None:
+    """Bring Gold up to date with curated orders just appended, reading only the dates that they touch."""
+    sales, new_sales = _stored_sales(lake), marts.publishable(new_orders)
+    dates = order_dates(new_sales)
     if not dates:
         return
-    sales = marts.publishable(lake.curated_orders.read())
-    days = lake.dim_date.read().select("order_date").unionByName(changed.select("order_date"))
-    side_by_side(
-        lake.spark,
-        *_mart_writes(lake, run, on_dates(sales, dates), Mart.replace_partitions),
-        lambda: update_product_dimension(lake, marts.ordered_products(_loaded_since(sales, changed)), run.date),
-        lambda: lake.dim_date.replace(marts.dim_date(days)),
-    )
+    earlier = lake.last_product_orders
+    product_orders = earlier.read().unionByName(new_sales.select(*earlier.schema)) if earlier.exists() else sales
+    _publish(lake, run, on_dates(sales, dates), product_orders)
+
+
+def republish_dates(lake: Lake, run: Run, dates: Sequence[date]) -> None:
+    """Bring Gold up to date after curated orders of the given dates were changed or removed."""
+    sales = _stored_sales(lake)
+    if order_dates(on_dates(sales, dates)) == sorted(dates):
+        _publish(lake, run, on_dates(sales, dates), product_orders=sales)
+    else:
+        # A date has lost its last order, and replacing partitions cannot take one away.
+        publish_gold(lake, run, drop_other_dates=True)
 
 
-def refresh_product_sales(lake: Lake, run: Run, changed_orders: DataFrame) -> None:
+def refresh_product_sales(lake: Lake, run: Run, new_orders: DataFrame) -> None:
     """Like `refresh_gold`, for the daily product sales alone."""
-    touched = on_dates(marts.publishable(lake.curated_orders.read()), order_dates(marts.publishable(changed_orders)))
+    touched = on_dates(_stored_sales(lake), order_dates(marts.publishable(new_orders)))
     lake.daily_product_sales.replace_partitions(marts.daily_product_sales(touched, run.id))
 
 
@@ -59,29 +61,46 @@ def on_dates(sales: DataFrame, dates: Sequence[date]) -> DataFrame:
     return sales.where(F.col("order_date").isin(list(dates)))
 
 
-def _loaded_since(sales: DataFrame, changed: DataFrame) -> DataFrame:
-    """The sales that could be more recent than a changed one, which spares reading older load dates."""
-    earliest = changed.agg(F.min(F.struct("load_date"))["load_date"]).first()[0]
-    return sales if earliest is None else sales.where(F.col("load_date") >= earliest)
+def _stored_sales(lake: Lake) -> DataFrame:
+    return marts.publishable(lake.curated_orders.read())
 
 
-def _mart_writes(
-    lake: Lake, run: Run, sales: DataFrame, store: Callable[[Mart, DataFrame], None]
-) -> list[Callable[[], None]]:
+def _publish(
+    lake: Lake,
+    run: Run,
+    sales: DataFrame,
+    product_orders: DataFrame,
+    store: Callable[[Mart, DataFrame], None] = Mart.replace_partitions,
+) -> None:
     """Each write scans just its own columns of Silver, which is cheaper than caching all of them."""
-    return [
+
+    def publish_categories_and_dates() -> None:
+        store(lake.category_sales, marts.category_sales(sales, run.id))
+        # The smallest mart has the same dates as the fact.
+        lake.dim_date.replace(marts.dim_date(lake.category_sales.read()))
+
+    side_by_side(
+        lake.spark,
         partial(store, lake.daily_product_sales, marts.daily_product_sales(sales, run.id)),
-        partial(store, lake.category_sales, marts.category_sales(sales, run.id)),
         partial(store, lake.fact_sales, marts.fact_sales(sales)),
-    ]
+        publish_categories_and_dates,
+        partial(merge_ordered_products, lake, product_orders, run.date),
+    )
+
+
+def merge_ordered_products(lake: Lake, sales: DataFrame, as_of: date) -> None:
+    """Update the product dimension from each product's last order.
+
+    Those orders are kept, so that the next refresh can weigh its batch against them and not all of Silver.
+    """
+    lake.last_product_orders.replace(marts.last_product_orders(sales))
+    update_product_dimension(lake, lake.last_product_orders.read().select(*schemas.PRODUCT_FIELDS), as_of)
 
 
 def update_product_dimension(lake: Lake, incoming: DataFrame, as_of: date) -> None:
     """Merge one row per product into the history, or start it, and replace the current snapshot."""
     if lake.dim_product.exists():
-        # The merge reads the incoming rows twice, and deriving them is a pass over the orders.
-        tracked = list(schemas.PRODUCT_ATTRIBUTES)
-        history = scd.merge_versions(lake.dim_product.read(), materialize(incoming), "product_id", tracked, as_of)
+        history = scd.merge_versions(lake.dim_product.read(), incoming, "product_id", _TRACKED, as_of)
     else:
         history = scd.open_versions(incoming, as_of)
     lake.dim_product.replace(history)
@@ -90,7 +109,7 @@ def update_product_dimension(lake: Lake, incoming: DataFrame, as_of: date) -> No
 
 def rebuild_product_dimension(lake: Lake, daily_states: DataFrame) -> None:
     """Replace the history, and the current snapshot, by the one that daily product states imply."""
-    lake.dim_product.replace(scd.versions_from_states(daily_states, "product_id", list(schemas.PRODUCT_ATTRIBUTES)))
+    lake.dim_product.replace(scd.versions_from_states(daily_states, "product_id", _TRACKED))
     _snapshot_current_products(lake)
 
 

@@ -70,6 +70,7 @@ class Lake:
             control, "execution_deliveries", schemas.EXECUTION_DELIVERIES, tally_deliveries
         )
         self.stale_dates = table(control, "stale_dates", schemas.STALE_DATES)
+        self.last_product_orders = table(control, "last_product_orders", schemas.LAST_PRODUCT_ORDERS)
         self.streamed_sales = table(
             control, "streamed_sales", schemas.STREAMED_SALES, partition_by=["order_month"], sort_by=["order_date"]
         )
@@ -103,6 +104,7 @@ class Lake:
         self.dim_date = table(gold, "dim_date", schemas.DIM_DATE)
         self.reach_sketches = table(gold, "reach_sketches", schemas.REACH_SKETCHES)
         self.control_totals = table(gold, "control_totals", schemas.CONTROL_TOTALS)
+        self.model_scores = table(gold, "model_scores", schemas.MODEL_SCORES)
 
         self.audit_runs = by_load_date(gold, "audit_runs", schemas.AUDIT_RUNS)
         self.audit_documents = RunDocuments(spark, f"{gold}/audit_documents", schemas.AUDIT_DOCUMENT)

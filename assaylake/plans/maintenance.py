@@ -10,7 +10,7 @@ from assaylake.operators import repairs
 from assaylake.operators.marts import publishable
 from assaylake.operators.order_states import sound_deliveries
 from assaylake.operators.products import product_master
-from assaylake.plans.gold import on_dates, order_dates, publish_gold, refresh_gold
+from assaylake.plans.gold import order_dates, republish_dates
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
 from assaylake.reports.reconciliation import broken_equalities, control_totals
@@ -43,16 +43,9 @@ def _note_stale_dates(lake: Lake, orders: DataFrame) -> None:
 def refresh_stale_dates(lake: Lake, run: Run) -> None:
     """Recompute the dates of Gold that repairs have made stale, then take them off the list."""
     stale = lake.stale_dates.read()
-    dates = order_dates(stale)
-    if not dates:
-        return
-    sales = on_dates(publishable(lake.curated_orders.read()), dates)
-    if order_dates(sales) == dates:
-        refresh_gold(lake, run, sales)
-    else:
-        # A date has lost its last order, and replacing partitions cannot take one away.
-        publish_gold(lake, run, drop_other_dates=True)
-    lake.stale_dates.replace(stale.limit(0))
+    if dates := order_dates(stale):
+        republish_dates(lake, run, dates)
+        lake.stale_dates.replace(stale.limit(0))
 
 
 def compact_layers(lake: Lake) -> None:

@@ -11,18 +11,15 @@ from assaylake.operators.orders import validate_orders
 from assaylake.operators.rules import rejected
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
+from assaylake.sources.tables import one_row
 from assaylake.sources.workspace import materialize
 
 
 def audit_run(validated: DataFrame, run: Run) -> DataFrame:
     """Compute the audit of one run now, as a single row that no longer depends on the orders."""
-    figures = audit_summary(validated).first()
-    return validated.sparkSession.range(1, numPartitions=1).select(
-        F.lit(run.id).alias("pipeline_run_id"),
-        *(F.lit(figures[name]).cast(kind).alias(name) for name, kind in schemas.AUDIT_FIGURES.items()),
-        F.lit(run.started_at).alias("audit_timestamp"),
-        F.lit(run.date).alias("load_date"),
-    )
+    stamps = {"pipeline_run_id": run.id, "audit_timestamp": run.started_at, "load_date": run.date}
+    figures = audit_summary(validated).first().asDict()
+    return one_row(validated.sparkSession, schemas.AUDIT_DOCUMENT | schemas.AUDIT_RUNS, figures | stamps)
 
 
 def record_audit(lake: Lake, audit: DataFrame, run: Run, threshold: int = ALERT_THRESHOLD) -> None:

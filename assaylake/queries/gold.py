@@ -68,14 +68,14 @@ def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_dim_product_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history as created in a lake that has none."""
     lake = empty_lake(spark)
-    gold.update_product_dimension(lake, marts.ordered_products(read_sales(spark, data_dir)), RUN_DATE)
+    gold.merge_ordered_products(lake, read_sales(spark, data_dir), RUN_DATE)
     return lake.dim_product.read()
 
 
 def gold_dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product history after merging the ordered products into it."""
     lake = lake_with(spark, data_dir, "dim_product")
-    gold.update_product_dimension(lake, marts.ordered_products(read_sales(spark, data_dir)), RUN_DATE)
+    gold.merge_ordered_products(lake, read_sales(spark, data_dir), RUN_DATE)
     return lake.dim_product.read()
 
 

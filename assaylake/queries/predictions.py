@@ -1,4 +1,4 @@
-"""Predictions and segments. Held-out scores are logged beside their baselines."""
+"""Predictions and segments. Held-out scores are logged and stored beside their baselines."""
 
 from datetime import UTC, date, datetime
 
@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.models.categories import predict_categories
 from assaylake.models.demand import forecast_demand
+from assaylake.models.evaluation import Evaluated
 from assaylake.models.priorities import predict_priorities
 from assaylake.models.segments import segment_customers
-from assaylake.queries.inputs import read_audits, read_input, read_sales
+from assaylake.plans.scores import record_score
+from assaylake.queries.inputs import daily_run, empty_lake, read_audits, read_input, read_sales
 
 # Audits stored from this time on, and sales from this day on, are held out from training.
 PRIORITY_TEST_FROM = datetime(2026, 2, 1, tzinfo=UTC)
 FORECAST_FROM = date(2026, 2, 15)
 
 
+def _scored_rows(model: str, evaluated: Evaluated) -> DataFrame:
+    record_score(empty_lake(evaluated.rows.sparkSession), daily_run(), model, evaluated)
+    return evaluated.rows
+
+
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's category as predicted from its name and brand."""
-    return predict_categories(read_input(spark, data_dir, "bronze_products")).logged("product categories")
+    return _scored_rows("product_category", predict_categories(read_input(spark, data_dir, "bronze_products")))
 
 
 def report_priority_prediction(
@@ -25,12 +32,12 @@ def report_priority_prediction(
 ) -> DataFrame:
     """Each run's priority as predicted from its audit."""
     responses = read_input(spark, data_dir, "analysis_responses")
-    return predict_priorities(read_audits(spark, data_dir), responses, test_from).logged("report priorities")
+    return _scored_rows("report_priority", predict_priorities(read_audits(spark, data_dir), responses, test_from))
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:
     """Each category's daily orders two weeks ahead, beside what was really ordered."""
-    return forecast_demand(read_sales(spark, data_dir), start).logged("category demand")
+    return _scored_rows("category_demand", forecast_demand(read_sales(spark, data_dir), start))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     sketches are sized for an error below a quarter of the share, and merged in two steps so that no
     one task receives them all.
     """
+    # At most 2 / share values can each hold half of the share, so none that matters is left out.
     tracked, candidates = math.ceil(16 / share), math.ceil(2 / share)
     partly_merged = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("total_rows"),

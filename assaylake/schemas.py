@@ -109,12 +109,14 @@ DAILY_PRODUCT_SALES = (
 CATEGORY_SALES = pick(CURATED_ORDERS, "order_date", "category") | SALES_MEASURES | RUN_ID
 FACT_SALES = ORDER_KEYS | pick(CURATED_ORDERS, "order_date", "quantity", "unit_price", "order_amount")
 DIM_PRODUCT = PRODUCT_FIELDS | {"effective_date": "date", "end_date": "date", "is_current": "boolean"}
+LAST_PRODUCT_ORDERS = PRODUCT_FIELDS | pick(CURATED_ORDERS, "load_date", "order_timestamp", "order_id")
 DIM_DATE = {"order_date": "date", "year": "int", "month": "int", "quarter": "int"}
 STREAMED_SALES = pick(CURATED_ORDERS, "order_date", "category", "order_id", "quantity", "order_amount") | {
     "order_month": "date"
 }
 REACH_SKETCHES = {"order_date": "date", "category": "string", "row_count": "bigint", "sketch": "binary"}
 CONTROL_TOTALS = {"dataset": "string", "row_count": "bigint", "total_quantity": "bigint", "total_sales": "double"}
+MODEL_SCORES = strings("model", "metric") | {"score": "double", "baseline_score": "double"} | RUN_ID
 
 # Data quality.
 AUDIT_COUNTS = dict.fromkeys(

@@ -1,6 +1,7 @@
 """The Spark session that the command line runs on. The library works with any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +48,14 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
         if twin.conf.isModifiable(name):
             twin.conf.set(name, str(value))
     return twin
+
+
+@contextmanager
+def temporarily_set(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a SQL setting inside the block. A stream that starts there keeps the value for good."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

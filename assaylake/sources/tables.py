@@ -8,7 +8,7 @@ format. A table has one writer at a time.
 import dataclasses
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -38,11 +38,23 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())).limit(0)
 
 
+def one_row(spark: SparkSession, schema: Schema, values: Mapping[str, object]) -> DataFrame:
+    """A frame of one row of literals, which unlike `createDataFrame` needs no Python worker."""
+    literals = (F.lit(values[name]).cast(kind).alias(name) for name, kind in schema.items())
+    return spark.range(1, numPartitions=1).select(*literals)
+
+
 def read_layer(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read plain Parquet, partitioned or not, with a declared schema."""
     return spark.read.schema(ddl(schema)).parquet(filesystem.literal(path)).selectExpr(*schema)
 
 
+def stream_layer(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A stream of the rows in the plain Parquet files that appear under a folder."""
+    # By default Spark skips a new file whose modification time is a week behind the newest one.
+    return spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d").parquet(path).selectExpr(*schema)
+
+
 def _writer(
     rows: DataFrame, schema: Schema, partition_by: Sequence[str], sort_by: Sequence[str] = (), rebalance: bool = True
 ) -> DataFrameWriter:

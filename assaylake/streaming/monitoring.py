@@ -11,9 +11,11 @@ from assaylake.operators.audit import ALERT_THRESHOLD, hourly_quality
 from assaylake.operators.joins import splittable_join
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
+from assaylake.session import temporarily_set
 from assaylake.streaming.batches import start_batches
 
 _REQUEST = ("request_id", "pipeline_run_id", "requested_at")
+_STATE_PARTITIONS = 4
 
 
 def stream_hourly_quality(
@@ -21,16 +23,15 @@ def stream_hourly_quality(
 ) -> StreamingQuery:
     """Keep the quality score of each hour's Bronze orders current.
 
-    There is no watermark, so no row is ever too late. The state is two counters per hour.
+    There is no watermark, so no row is ever too late. The state is two counters per hour, and rows
+    are counted before the shuffle, so a few state stores do however many partitions the session has.
     """
-    return start_batches(
-        lake,
-        "quality_windows",
-        hourly_quality(orders, threshold),
-        lambda changed_hours, run: lake.quality_windows.upsert(changed_hours, run.id),
-        every,
-        output_mode="update",
-    )
+
+    def store(changed_hours: DataFrame, run: Run) -> None:
+        lake.quality_windows.upsert(changed_hours, run.id)
+
+    with temporarily_set(orders.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return start_batches(lake, "quality_windows", hourly_quality(orders, threshold), store, every, "update")
 
 
 def stream_request_outcomes(

@@ -4,10 +4,9 @@ The rows are delivered unchanged, in waves. The job is started once per wave and
 caught up, so every wave after the first resumes it from its checkpoint.
 """
 
-import os
+import posixpath
 import re
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.paths import decode_uri
 from assaylake.sources import filesystem
 from assaylake.sources.raw_files import watch_files
+from assaylake.sources.tables import stream_layer
 from assaylake.sources.workspace import fresh_folder
 
 WAVES = 3
@@ -40,7 +39,7 @@ class RowFeed:
         self._held, self._inbox = f"{folder}/held", f"{folder}/inbox"
         rows.withColumn("wave", wave_number(rows, time, waves)).write.partitionBy("wave").parquet(self._held)
         filesystem.make_folder(self._spark, self._inbox)
-        self.stream = self._spark.readStream.schema(rows.schema).parquet(self._inbox, recursiveFileLookup=True)
+        self.stream = stream_layer(self._spark, f"{self._inbox}/*", dict(rows.dtypes))
 
     def deliver(self, wave: int) -> None:
         """Let the rows of one wave appear."""
@@ -49,11 +48,26 @@ class RowFeed:
             filesystem.move(self._spark, held, f"{self._inbox}/{wave}")
 
 
+def _as_file_path(key: Column) -> Column:
+    """An object key as a path that any file system takes and Spark does not hide.
+
+    Odd characters are percent-encoded. A name that is too long goes on in a subfolder after a comma.
+    Tildes mark the file, whose key may also be a folder of others, and each hidden or empty folder.
+    """
+    encoded = F.replace(F.url_encode(key), F.lit("%2F"), F.lit("/"))
+    for pattern, replacement in (("[^/]{200}", "$0,/"), (r"(?<![^/])(?=[^/]*\z)", "~~"), ("(?<![^/])(?=[._/])", "~")):
+        encoded = F.regexp_replace(encoded, pattern, replacement)
+    return encoded
+
+
+def _as_object_key(path: Column) -> Column:
+    return F.url_decode(F.regexp_replace(path, ",/|~", ""))
+
+
 class FileFeed:
     """Archived objects, unpacked by the executors into a landing folder that `stream` watches.
 
-    An object key can hold what a file system refuses or Spark takes for a hidden file, so names are
-    percent-encoded on the way out and decoded in the stream.
+    Spark's writers cannot name their files, so Arrow writes them and has to know the folder's scheme.
     """
 
     def __init__(self, objects: DataFrame, waves: int = WAVES) -> None:
@@ -62,7 +76,7 @@ class FileFeed:
         self._folder = fresh_folder(objects.sparkSession, "landing")
         filesystem.make_folder(objects.sparkSession, self._folder)
         files = watch_files(objects.sparkSession, self._folder)
-        self.stream = files.withColumn("object_key", decode_uri(F.col("object_key")))
+        self.stream = files.withColumn("object_key", _as_object_key(F.col("object_key")))
 
     def deliver(self, wave: int) -> None:
         """Let the files of one wave appear."""
@@ -71,15 +85,17 @@ class FileFeed:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, root = fs.FileSystem.from_uri(address)
             for batch in batches:
-                for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
-                    name = re.sub(r"(?<![^/])[._/]|/\Z", lambda odd: f"%{ord(odd[0]):X}", quote(key, safe="/="))
-                    storage.create_dir(os.path.dirname(f"{root}/{name}"))
-                    with storage.open_output_stream(f"{root}/{name}", compression=None) as file:
+                paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+                for folder in set(map(posixpath.dirname, paths)):
+                    storage.create_dir(folder)
+                for path, content in zip(paths, batch["content"]):
+                    with storage.open_output_stream(path, compression=None) as file:
                         file.write(content.as_buffer())
-                yield batch.select(["object_key"])
+                yield batch.select(["path"])
 
-        due = self._objects.where((F.col("wave") == wave) & (F.col("object_key") != "")).select("object_key", "content")
-        due.mapInArrow(unpack, "object_key string").write.format("noop").mode("append").save()
+        due = self._objects.where(F.col("wave") == wave)
+        files = due.select(_as_file_path(F.col("object_key")).alias("path"), "content")
+        files.mapInArrow(unpack, "path string").write.format("noop").mode("append").save()
 
 
 def replay(start: Callable[..., StreamingQuery], *feeds: RowFeed | FileFeed) -> None:

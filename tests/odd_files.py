@@ -80,6 +80,8 @@ ODD_FILES = {
     "raw/orders/load_date=2026-02-30/load_date=2026-05-03/lines.json": _lines(_order("F2", quantity=5)),
     "raw/orders/manual/.json": _lines(_order("F40", product_id="P9")),
     "raw/products/orders/both.json": _lines(_order("F41")),
+    "raw/orders/manual/.json/inside a file.json": _lines(_order("F44")),
+    "/_tmp/../orders//" + "ü" * 150 + ".json": _lines(_order("F45")),
     "raw/Orders/upper.json": _lines(_order("F42")),
     "orders/top.json": _lines(_order("F43")),
     f"{_PRODUCTS}/lines.json": _lines(_product("P1"), _product("P2", brand=""), _product("P1", brand="Birch"), "{"),

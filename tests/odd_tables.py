@@ -159,7 +159,7 @@ def _audit_document(draw: _Draw, key: str, run_id: str) -> dict:
         "rejected_orders_count": raw - valid,
         "duplicate_orders_count": 0,
         "dq_score": draw.mostly(valid / 2, 0, 0, "99"),
-        "top_rejection_reason": draw.choice(["NONE", "NULL_QUANTITY", "DUPLICATE_ORDER_ID"]),
+        "top_rejection_reason": draw.choice(["NONE", "NULL_QUANTITY", "DUPLICATE_ORDER_ID", ""]),
         "load_date": draw.mostly("2026-01-31", "2026-02-30", "2026-1-3", "2026-01-31T00:00:00"),
     }
     content = draw.damaged_json(audit, indent=4)

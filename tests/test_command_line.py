@@ -9,7 +9,7 @@ import pytest
 from assaylake import Lake, cli, schemas
 from assaylake.operators.scd import OPEN_END
 from tests.comparison import rows_of, values_of
-from tests.frames import day, instant, json_lines, order, product, write_files, write_tables
+from tests.frames import day, frame, instant, json_lines, order, product, write_files, write_tables
 
 ORDERS = [
     order("O1", quantity=2, unit_price=19.99),
@@ -114,3 +114,10 @@ def test_a_query_writes_its_whole_result(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda cores: spark)
     cli.main(["query", "order_rule_failures", "--data", odd_dir, "--output", f"{tmp_path}/result"])
     assert values_of(spark.read.parquet(f"{tmp_path}/result"), "rule_number") == list(range(1, 11))
+
+
+def test_a_stream_takes_up_what_was_added_to_a_partitioned_layer(spark, lake, run, tmp_path):
+    for orders in (ORDERS[:3], ORDERS[3:]):
+        frame(spark, schemas.BRONZE_ORDERS, orders).write.parquet(f"{tmp_path}/feed", "append", "load_date")
+        run(f"stream quality_windows --source {tmp_path}/feed")
+    assert values_of(lake.quality_windows.read(), *schemas.QUALITY_WINDOWS) == [(instant(), 8, 5, 62.5, True)]

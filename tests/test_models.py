@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assaylake import schemas
+from assaylake import Run, schemas
 from assaylake.models.categories import predict_categories
 from assaylake.models.demand import forecast_demand
 from assaylake.models.segments import segment_customers
+from assaylake.plans.scores import record_score
 from assaylake.queries import predictions
 from assaylake.queries.inputs import read_sales
 from assaylake.queries.shared_sql import AUDITS, SALES
@@ -80,11 +81,12 @@ def test_every_audited_run_gets_a_priority(spark, odd_dir):
         assert row["predicted_priority"] in ("Low", "Medium", "High")
 
 
-def test_the_forecast_beats_last_weeks_figures(spark, sample_dir):
+def test_the_forecast_beats_last_weeks_figures_and_both_scores_are_stored(spark, lake, sample_dir):
     evaluated = forecast_demand(read_sales(spark, sample_dir), predictions.FORECAST_FROM)
     error = sum(abs(row["forecast_orders"] - row["actual_orders"]) for row in rows_of(evaluated.rows))
-    assert error == pytest.approx(evaluated.score)
-    assert evaluated.score < evaluated.baseline_score
+    record_score(lake, Run("weekly"), "demand", evaluated)
+    ((score, baseline_score),) = values_of(lake.model_scores.read(), "score", "baseline_score")
+    assert score == pytest.approx(error) and score < baseline_score
 
 
 def test_the_forecast_stands_beside_the_facts_and_does_not_depend_on_them(spark, data_dir):

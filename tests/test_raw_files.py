@@ -23,8 +23,7 @@ ONE_ORDER = json_lines(schemas.ORDER_FIELDS, order("O1"))
 
 
 def _can_be_a_visible_file(key: str) -> bool:
-    name = key.rsplit("/", 1)[-1]
-    return name[:1] not in ("", ".", "_") and ":" not in name
+    return ":" not in key and all(name[:1] not in ("", ".", "_") for name in key.split("/"))
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 400, 2**20], ids=["all large", "mixed", "all small"])
