@@ -17,6 +17,7 @@ from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
 from assaylake.queries.directory import all_queries
 from assaylake.session import build_session
+from assaylake.sources.inferring import read_csv, read_json_auto
 from assaylake.sources.raw_files import read_bucket, watch_files
 from assaylake.sources.tables import read_layer, stream_layer
 from assaylake.streaming.ingestion import stream_ledger, stream_requests, stream_through_lake, stream_to_bronze
@@ -47,6 +48,13 @@ def _run(options: Options) -> Run:
     return Run(options.run_id, options.run_date) if options.run_date else Run(options.run_id)
 
 
+def _inspect(spark: SparkSession, options: Options) -> None:
+    """Show the fields, types and first records of a feed before loading it."""
+    records = (read_csv if options.file_type == "csv" else read_json_auto)(spark, options.source)
+    records.printSchema()
+    records.show(truncate=False)
+
+
 def _land(spark: SparkSession, options: Options) -> None:
     """Land raw files of one entity in Bronze."""
     target = _lake(spark, options).bronze_tables[options.entity]
@@ -92,6 +100,13 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
         raise SystemExit("\n".join(broken))
 
 
+def _all_layers(spark: SparkSession, options: Options) -> None:
+    """Load every announced file that is not loaded yet, then rebuild Silver and Gold."""
+    events = read_layer(spark, options.events, schemas.ARRIVAL_EVENTS)
+    landed = read_bucket(spark, options.landing, options.bucket)
+    chain.run_all_layers(_lake(spark, options), events, landed, _run(options))
+
+
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Carry new order files through all layers, recomputing only the dates that they touch."""
     chain.carry_new_orders(_lake(spark, options), options.source, _run(options))
@@ -162,6 +177,13 @@ def _run_options() -> argparse.ArgumentParser:
     return shared
 
 
+def _bucket_options() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--landing", required=True, help="the root folder of the landing bucket")
+    shared.add_argument("--bucket", required=True, help="the bucket's name in notifications and requests")
+    return shared
+
+
 def _pace_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"; else stop when caught up')
@@ -187,17 +209,19 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(command=command)
         return subcommand
 
+    inspect = add("inspect", _inspect)
+    inspect.add_argument("--source", required=True, help="a file, folder or wildcard")
+    inspect.add_argument("--file-type", type=str.lower, choices=FILE_TYPES, required=True)
+
     land = add("bronze", _land, lake, run, _load_date_options("FROM_PATH"))
     land.add_argument("--source", required=True, help="a file, folder or wildcard")
     land.add_argument("--entity", required=True, choices=list(schemas.ENTITY_FIELDS))
     land.add_argument("--file-type", type=str.lower, choices=[*FILE_TYPES, bronze.BY_ENDING], default=bronze.BY_ENDING)
     land.add_argument("--keep-extra-fields", action="store_true", help="keep undeclared fields as a JSON column")
 
-    ingest = add("ingest", _ingest, lake)
+    ingest = add("ingest", _ingest, lake, _bucket_options())
     ingest.add_argument("--events", help="Parquet with arrival notifications")
     ingest.add_argument("--queue", help="Parquet with batches of ingest requests")
-    ingest.add_argument("--landing", required=True, help="the root folder of the landing bucket")
-    ingest.add_argument("--bucket", required=True, help="the bucket's name in the notifications")
 
     curate = add("silver", _curate, lake, run)
     curate.add_argument("--threshold", type=int, default=ALERT_THRESHOLD, help="alert below this quality score")
@@ -210,6 +234,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("rebuild", _rebuild, lake, run)
 
+    all_layers = add("all", _all_layers, lake, run, _bucket_options())
+    all_layers.add_argument("--events", required=True, help="Parquet with arrival notifications")
+
     refresh = add("refresh", _refresh, lake, run)
     refresh.add_argument("--source", required=True, help="a file, folder or wildcard of orders")
 

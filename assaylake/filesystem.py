@@ -10,6 +10,11 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _qualified(spark: SparkSession, path: str):
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located)
+
+
 def literal(path: str) -> str:
     """Escape a path so that neither `find` nor Spark's readers take any of it for a wildcard."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -29,16 +34,19 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-segments:]) for path in found)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI."""
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toUri().toString()
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and all folders from the root."""
+    return _qualified(spark, path).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The `absolute` path, percent-encoded."""
+    return _qualified(spark, path).toUri().toASCIIString()
 
 
 def depth(spark: SparkSession, folder: str) -> int:
     """How many segments lie between the root of the file system and the folder's content."""
-    file_system, located = _locate(spark, folder)
-    return file_system.makeQualified(located).depth()
+    return _qualified(spark, folder).depth()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

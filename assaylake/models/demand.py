@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.measures import total_orders
 from assaylake.models.evaluation import Evaluated
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 _HALF_LIFE_DAYS = 28
 # How firmly a trend is held to its prior: growth rates are expected to differ by half a percent a day.

@@ -7,7 +7,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.measures import is_finite_positive, total_orders, total_sales
 from assaylake.reports.customers import days_before_last_sale
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 
 def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:

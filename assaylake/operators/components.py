@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.joins import splittable_join
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from assaylake import schemas
 from assaylake.operators.analysis import parse_analyses, with_analysis_requests
 from assaylake.operators.audit import NO_REASON, is_alerting
 from assaylake.operators.orders import DUPLICATE_REASON
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 # Takes the JSON body of a request to a hosted model and returns that of its response.
 ModelClient = Callable[[str], str]

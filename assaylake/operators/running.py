@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 
 class Fold(NamedTuple):

@@ -15,7 +15,7 @@ from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
 from assaylake.sources.raw_files import open_files, read_files
 from assaylake.sources.tables import Table
-from assaylake.sources.workspace import cached
+from assaylake.workspace import cached
 
 BY_ENDING = "auto"
 

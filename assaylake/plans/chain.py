@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from assaylake import schemas
 from assaylake.plans.bronze import BY_ENDING, load_bronze
 from assaylake.plans.gold import publish_gold, refresh_gold
 from assaylake.plans.ingestion import admit_announced, load_admitted
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
 from assaylake.plans.silver import extend_silver, quarantine_new_products, rebuild_silver
+from assaylake.sources.tables import one_row
 
 
 def rebuild_from_bronze(lake: Lake, run: Run) -> None:
@@ -29,13 +31,22 @@ def carry_new_orders(lake: Lake, source: str | DataFrame, run: Run) -> None:
 
 
 def carry_batch(lake: Lake, batch: str, run: Run) -> None:
-    """Take one batch of the Bronze tables on to Silver and Gold.
-
-    A batch of products alone is not audited, since a score over no orders would be a false alarm.
-    """
+    """Take one batch of the Bronze tables on to Silver and Gold, unless the run has done so already."""
+    if lake.carried_runs.has_taken(run.id):
+        return
+    if lake.bronze_orders.has_absorbed(batch) or lake.silver_orders.has_absorbed(run.id):
+        # A table was rewritten while this run lay interrupted, so its rows can no longer be told apart.
+        rebuild_from_bronze(lake, run)
+    else:
+        _extend_layers(lake, batch, run)
+    lake.carried_runs.append(one_row(lake.spark, schemas.RUN_ID, {"pipeline_run_id": run.id}), run.id)
+
+
+def _extend_layers(lake: Lake, batch: str, run: Run) -> None:
     orders = lake.bronze_orders.read_batch(batch)
     if batch in lake.bronze_products.batches():
         quarantine_new_products(lake, run, lake.bronze_products.read_batch(batch))
+        # Products alone are not audited, since a score over no orders would be a false alarm.
         if orders.isEmpty():
             return
     extend_silver(lake, run, orders)

@@ -20,6 +20,7 @@ from assaylake.plans.bronze import land_files
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
 from assaylake.sources.tables import COMPACT_AFTER_BATCHES
+from assaylake.workspace import cached, materialize
 
 # A load of up to this many files names them to the scan, which then skips all other landed objects.
 _MAX_NAMED_FILES = 1_000
@@ -27,7 +28,7 @@ _MAX_NAMED_FILES = 1_000
 
 def route_notifications(lake: Lake, events: DataFrame, run: Run) -> DataFrame:
     """Write a JSON message for each announced order or product file; return the requests."""
-    arrivals = route_arrivals(events)
+    arrivals = materialize(route_arrivals(events))
     requests = ingest_requests(arrivals)
     side_by_side(
         lake.spark,
@@ -49,16 +50,16 @@ def keep_dead_letters(lake: Lake, messages: DataFrame) -> None:
 
 def admit_queued(lake: Lake, batches: DataFrame) -> None:
     """Admit the executions that queue batches ask for and the ledger has not seen."""
-    messages = decode_messages(batches)
-    executions = queued_executions(messages)
-    side_by_side(lake.spark, partial(_admit, lake, executions), partial(keep_dead_letters, lake, messages))
+    with cached(decode_messages(batches)) as messages:
+        executions = queued_executions(messages)
+        side_by_side(lake.spark, partial(_admit, lake, executions), partial(keep_dead_letters, lake, messages))
 
 
 def admit_announced(lake: Lake, events: DataFrame) -> None:
     """Admit the executions that arrival notifications call for and the ledger has not seen."""
-    arrivals = route_arrivals(events)
-    executions = announced_executions(ingest_requests(arrivals))
-    side_by_side(lake.spark, partial(_admit, lake, executions), partial(keep_ignored_arrivals, lake, arrivals))
+    with cached(route_arrivals(events)) as arrivals:
+        executions = announced_executions(ingest_requests(arrivals))
+        side_by_side(lake.spark, partial(_admit, lake, executions), partial(keep_ignored_arrivals, lake, arrivals))
 
 
 def _admit(lake: Lake, executions: DataFrame) -> None:
@@ -95,9 +96,10 @@ def _load(lake: Lake, executions: DataFrame, files: DataFrame, entity: str, batc
     readable = executions.where((F.col("entity_type") == entity) & F.col("file_type").isin(*FILE_TYPES))
     found = splittable_join(files, readable, ["source_file_path"], "inner")
     stamped = add_lineage(found, F.col("pipeline_run_id"), F.col("received_at"), load_date_of(F.col("object_key")))
-    bronze = lake.bronze_tables[entity].with_columns(schemas.strings("execution_name"))
+    bronze = lake.bronze_tables[entity].with_columns(schemas.LOADED_BY)
     land_files(stamped, entity, bronze, batch)
-    return bronze.read_batch(batch).select("execution_name")
+    written = bronze.read() if bronze.has_absorbed(batch) else bronze.read_batch(batch)
+    return written.select("execution_name")
 
 
 def _outcomes(executions: DataFrame, files: DataFrame, loaded: DataFrame) -> DataFrame:

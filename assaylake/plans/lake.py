@@ -69,6 +69,7 @@ class Lake:
         self.execution_deliveries = keyed(
             control, "execution_deliveries", schemas.EXECUTION_DELIVERIES, tally_deliveries
         )
+        self.carried_runs = table(control, "carried_runs", schemas.RUN_ID)
         self.stale_dates = table(control, "stale_dates", schemas.STALE_DATES)
         self.last_product_orders = table(control, "last_product_orders", schemas.LAST_PRODUCT_ORDERS)
         self.streamed_sales = table(

@@ -14,7 +14,7 @@ from assaylake.plans.gold import order_dates, republish_dates
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
 from assaylake.reports.reconciliation import broken_equalities, control_totals
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +49,8 @@ def refresh_stale_dates(lake: Lake, run: Run) -> None:
 
 
 def compact_layers(lake: Lake) -> None:
-    """Rewrite the batches of each Bronze and Silver table as one. Interrupted runs must be completed first."""
-    bronze = (table.with_columns(schemas.EXTRA_FIELDS) for table in lake.bronze_tables.values())
+    """Rewrite the batches of each Bronze and Silver table as one."""
+    bronze = (table.with_columns(schemas.EXTRA_FIELDS | schemas.LOADED_BY) for table in lake.bronze_tables.values())
     for table in (*bronze, lake.silver_orders, lake.rejected_products, lake.audit_runs):
         table.compact()
 

@@ -12,7 +12,7 @@ from assaylake.operators.rules import rejected
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
 from assaylake.sources.tables import one_row
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 
 def audit_run(validated: DataFrame, run: Run) -> DataFrame:

@@ -16,7 +16,7 @@ from assaylake.operators.rules import Rule
 from assaylake.plans.lake import Lake
 from assaylake.plans.quality import audit_run, record_audit
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 
 def rebuild_silver(lake: Lake, run: Run, extra_rules: Sequence[Rule] = (), threshold: int = ALERT_THRESHOLD) -> None:

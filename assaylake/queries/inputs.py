@@ -10,7 +10,7 @@ from assaylake.operators.marts import publishable
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
 from assaylake.sources.tables import read_layer
-from assaylake.sources.workspace import fresh_folder
+from assaylake.workspace import fresh_folder
 
 INPUT_TABLES = {
     "landing_files": schemas.LANDING_FILES,

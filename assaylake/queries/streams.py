@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
+from assaylake.functions.paths import entity_of, load_date_of
 from assaylake.queries.inputs import RUN_DATE, empty_lake, lake_with, read_input
 from assaylake.streaming import ingestion, layers, monitoring
 from assaylake.streaming.replay import FileFeed, RowFeed, replay
@@ -30,7 +31,7 @@ def stream_execution_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's rows per entity and file name, after the files arrived in a watched folder."""
     lake = empty_lake(spark)
-    files = FileFeed(read_input(spark, data_dir, "landing_files"))
+    files = FileFeed(read_input(spark, data_dir, "landing_files"), "modified_at")
     replay(partial(ingestion.stream_to_bronze, lake, load_date_mode="STATIC", static_load_date=RUN_DATE), files)
 
     def rows_per_file(entity: str, key: str) -> DataFrame:
@@ -47,10 +48,11 @@ def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category sales after each wave of files arriving in a watched folder went through all layers.
 
-    Orders are enriched from the products known when they arrive, so the categories depend on the waves.
+    Product files come first and order files by load date, so the result is that of a full rebuild.
     """
-    lake = empty_lake(spark)
-    files = FileFeed(read_input(spark, data_dir, "landing_files"))
+    lake, key = empty_lake(spark), F.col("object_key")
+    due = F.when(entity_of(key) == "orders", load_date_of(key))
+    files = FileFeed(read_input(spark, data_dir, "landing_files").withColumn("due", due), "due")
     replay(partial(ingestion.stream_through_lake, lake, load_date_mode="FROM_PATH"), files)
     return lake.category_sales.read().drop("pipeline_run_id")
 

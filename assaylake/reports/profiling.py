@@ -9,7 +9,7 @@ from assaylake.functions.paths import file_type_of
 from assaylake.operators.lineage import loadable
 from assaylake.operators.records import CSV, cut_into_chunks, json_objects
 from assaylake.schemas import ENTITY_FIELDS, Schema
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 
 def _chunks(landed: DataFrame, *extra: Column) -> DataFrame:

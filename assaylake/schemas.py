@@ -65,7 +65,9 @@ LINEAGE = {
 }
 BRONZE_ORDERS = ORDER_FIELDS | LINEAGE
 BRONZE_PRODUCTS = PRODUCT_FIELDS | LINEAGE
+# Columns that only some loads add to Bronze.
 EXTRA_FIELDS = strings("extra_fields")
+LOADED_BY = strings("execution_name")
 
 # Silver.
 CURATED_ORDERS = (

@@ -5,16 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or `spark-submit` sets.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution picks broadcasts from measured sizes and splits skewed joins and writes.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A lookup that turns out to be this small is broadcast. If just its partitions are, it is joined
+    # by hash, which spares sorting the orders.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, microsecond timestamps carry statistics that scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 SINGLE_MACHINE_SETTINGS = {
@@ -31,14 +36,17 @@ SINGLE_MACHINE_SETTINGS = {
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session: on `local_cores` cores of this machine, or wherever `spark-submit` points."""
-    builder = SparkSession.builder.appName("assaylake").config(map=SETTINGS)
+    builder = SparkSession.builder.appName("assaylake").config(map=STARTUP_SETTINGS)
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config(map=SINGLE_MACHINE_SETTINGS)
             .config("spark.sql.shuffle.partitions", local_cores)
         )
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for name in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, SQL_DEFAULTS[name])
+    return spark
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:

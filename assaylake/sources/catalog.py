@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake import filesystem
 from assaylake.schemas import ddl
 from assaylake.sources.tables import Mart, Table
 
@@ -10,13 +11,14 @@ def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    """A path as a SQL string. The catalog would resolve a relative one against its own warehouse."""
+    return "'" + filesystem.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose managed tables live under the location, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_location(spark, location)}")
 
 
 def read_table_if_exists(spark: SparkSession, name: str) -> DataFrame | None:
@@ -35,13 +37,13 @@ def register_mart(mart: Mart, name: str) -> None:
     table = _identifier(name)
     mart.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl(mart.schema)}) USING parquet"
-        f" PARTITIONED BY ({mart.partition_by}) LOCATION {_text(mart.path)}"
+        f" PARTITIONED BY ({mart.partition_by}) LOCATION {_location(mart.spark, mart.path)}"
     )
     mart.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
 
 def register_snapshot(snapshot: Table, name: str) -> None:
     """Point a catalog table at what a table was last replaced with, so its readers switch in one step."""
-    table, folder = _identifier(name), _text(snapshot.base_folder())
+    table, folder = _identifier(name), _location(snapshot.spark, snapshot.base_folder())
     snapshot.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(snapshot.schema)}) USING parquet LOCATION {folder}")
     snapshot.spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")

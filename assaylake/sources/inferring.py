@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.json_text import opens_document
 from assaylake.schemas import Schema, ddl
 from assaylake.sources.raw_files import first_lines, paths_of, read_lines
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 
 def _reader(spark: SparkSession, schema: Schema | None) -> DataFrameReader:

@@ -12,20 +12,20 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from assaylake import filesystem
 from assaylake.functions.json_text import opens_document
 from assaylake.functions.paths import decode_uri
 from assaylake.functions.text import has_content
 from assaylake.operators.joins import splittable_join
 from assaylake.schemas import ddl
 from assaylake.session import session_with
-from assaylake.sources import filesystem
-from assaylake.sources.workspace import materialize
+from assaylake.workspace import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:

@@ -15,9 +15,9 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake import filesystem
 from assaylake.operators.joins import known_keys
 from assaylake.schemas import Schema, ddl
-from assaylake.sources import filesystem
 
 _BASE = "base"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -107,6 +107,10 @@ class Table:
         """Whether a batch of this name was ever appended, even if the table was replaced since."""
         return bool(filesystem.find(self.spark, self.path, f"v*/batch={check_batch_name(batch)}/_SUCCESS"))
 
+    def has_absorbed(self, batch: str) -> bool:
+        """Whether the table was replaced after taking the batch, which can thus no longer be read alone."""
+        return self.has_taken(batch) and batch not in self.batches()
+
     def read(self, without_batch: str | None = None) -> DataFrame:
         """The rows that the table holds now. Later writes don't add to the returned frame."""
         version, finished = self._current()
@@ -126,9 +130,8 @@ class Table:
         They then take the place of the first ones, or are left out if those have gone into a
         replacement of the table. Rows that are gathered by partition already need no `rebalance`.
         """
-        version, finished = self._current()
-        if batch in finished or not self.has_taken(batch):
-            self._write(rows, self._folder(version, check_batch_name(batch)), rebalance)
+        if not self.has_absorbed(batch):
+            self._write(rows, self._folder(self.version(), batch), rebalance)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Keep the table as a ledger: of the rows, one per key, append those whose key it lacks."""

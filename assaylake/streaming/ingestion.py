@@ -14,8 +14,8 @@ from assaylake.plans.chain import carry_batch
 from assaylake.plans.ingestion import keep_ignored_arrivals
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources.workspace import cached
 from assaylake.streaming.batches import start_batches
+from assaylake.workspace import cached
 
 
 def stream_requests(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:

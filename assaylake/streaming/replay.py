@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.sources import filesystem
+from assaylake import filesystem
 from assaylake.sources.raw_files import watch_files
 from assaylake.sources.tables import stream_layer
-from assaylake.sources.workspace import fresh_folder
+from assaylake.workspace import fresh_folder
 
 WAVES = 3
 
@@ -70,9 +70,9 @@ class FileFeed:
     Spark's writers cannot name their files, so Arrow writes them and has to know the folder's scheme.
     """
 
-    def __init__(self, objects: DataFrame, waves: int = WAVES) -> None:
+    def __init__(self, objects: DataFrame, time: str, waves: int = WAVES) -> None:
         self.waves = waves
-        self._objects = objects.withColumn("wave", wave_number(objects, "modified_at", waves))
+        self._objects = objects.withColumn("wave", wave_number(objects, time, waves))
         self._folder = fresh_folder(objects.sparkSession, "landing")
         filesystem.make_folder(objects.sparkSession, self._folder)
         files = watch_files(objects.sparkSession, self._folder)
@@ -80,7 +80,7 @@ class FileFeed:
 
     def deliver(self, wave: int) -> None:
         """Let the files of one wave appear."""
-        address = re.sub("^s3a:", "s3:", filesystem.qualified(self._objects.sparkSession, self._folder))
+        address = re.sub("^s3a:", "s3:", filesystem.uri(self._objects.sparkSession, self._folder))
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, root = fs.FileSystem.from_uri(address)

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.sources.filesystem import literal
+from assaylake.filesystem import literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -45,7 +45,7 @@ ODD_FILES = {
         "17",
         "null",
         "{}",
-        _order('F"20\\', customer_id="", order_status="a b"),
+        _order('F"20\\', customer_id="", order_status="a\N{LINE SEPARATOR}b"),
     ),
     f"{_ORDERS}/indented (1).json": json.dumps(
         [_order("F21"), _order("F22", order_date="2026-02-20 23:59:59")], indent=2

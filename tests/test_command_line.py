@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from urllib.parse import quote_plus
 
 import pytest
 
@@ -29,10 +30,14 @@ FILES = {
 FIRST_DAY_SALES = [(day(1), "Kitchen", 2, 3, 59.97), (day(1), "UNKNOWN", 1, 3, 15.0), (day(2), "Kitchen", 1, 1, 20.0)]
 
 
-@pytest.fixture
-def run(spark, lake, monkeypatch):
-    """Runs a command line on the lake, in the tests' session."""
+@pytest.fixture(autouse=True)
+def in_the_shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+
+
+@pytest.fixture
+def run(lake):
+    """Runs a command line on the lake."""
     return lambda line: cli.main([*line.split(), "--lake", lake.root])
 
 
@@ -104,14 +109,26 @@ def test_queued_requests_are_loaded_once_and_a_rebuild_reconciles(lake, run, lan
     assert category_sales(lake) == FIRST_DAY_SALES
 
 
+def test_announced_files_reach_gold_in_one_call(lake, run, landing, tmp_path):
+    records = [{"s3": {"bucket": {"name": "inbox"}, "object": {"key": quote_plus(key)}}} for key in FILES]
+    event = {"event_id": 1, "event_time": instant(), "payload": json.dumps({"Records": records})}
+    write_tables(tmp_path, {"arrival_events": [event, event]})
+    run(f"all --run-id one --events {tmp_path}/arrival_events.parquet --landing {landing} --bucket inbox")
+    assert category_sales(lake) == FIRST_DAY_SALES
+
+
+def test_a_feed_can_be_inspected_without_a_lake(landing, capsys):
+    cli.main(["inspect", "--source", f"{landing}/raw/orders", "--file-type", "json"])
+    assert "unit_price: double" in capsys.readouterr().out
+
+
 def test_a_watched_folder_fills_layers_that_lie_elsewhere(spark, lake, run, landing, tmp_path):
     run(f"watch --landing {landing} --gold {tmp_path}/published")
     assert category_sales(Lake(spark, lake.root, gold=f"{tmp_path}/published")) == FIRST_DAY_SALES
     assert category_sales(lake) == []
 
 
-def test_a_query_writes_its_whole_result(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+def test_a_query_writes_its_whole_result(spark, odd_dir, tmp_path):
     cli.main(["query", "order_rule_failures", "--data", odd_dir, "--output", f"{tmp_path}/result"])
     assert values_of(spark.read.parquet(f"{tmp_path}/result"), "rule_number") == list(range(1, 11))
 

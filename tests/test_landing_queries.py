@@ -12,8 +12,7 @@ from assaylake.queries import gold, gold_sql, ingestion, streams
 from assaylake.queries.shared_sql import ARRIVALS, CURATED, JUDGED, JUDGED_IN_RUNS, MASTER, MEASURES
 from tests import brute_force
 from tests.comparison import assert_same_rows, duckdb_over, rows_of, sql_rows
-from tests.frames import arrow_table, instant, stored_rows, write_tables
-from tests.odd_files import ODD_FILES
+from tests.frames import arrow_table, instant, stored_rows
 
 FIRST_RUN = "run_20260514_01"
 
@@ -165,16 +164,7 @@ def test_watched_files_land_once(spark, data_dir, files):
     assert_same_rows(streams.stream_files_to_bronze(spark, data_dir), expected)
 
 
-def test_watched_files_reach_gold_wave_by_wave(spark, tmp_path):
-    # Products come first and orders in the order in which they rank, so a full rebuild gives the same.
-    def wave(key: str) -> int:
-        return 0 if brute_force.entity_of(key) == "products" else 2 if brute_force.load_date_of(key) else 1
-
-    files = [
-        {"object_key": f"{copy}/{key}", "bucket": "b", "modified_at": instant(wave(key)), "content": content}
-        for key, content in ODD_FILES.items()
-        for copy in range({0: 8, 1: 4, 2: 1}[wave(key)])
-    ]
+def test_watched_files_reach_gold_wave_by_wave(spark, data_dir, files):
     connection = duckdb.connect()
     for entity, fields in schemas.ENTITY_FIELDS.items():
         loaded = brute_force.bronze_rows(files, entity, ingestion_timestamp=instant(), pipeline_run_id="any")
@@ -183,8 +173,7 @@ def test_watched_files_reach_gold_wave_by_wave(spark, tmp_path):
         WITH {JUDGED}, {MASTER}, {CURATED}
         SELECT order_date, category, {MEASURES} FROM curated WHERE quantity IS NOT NULL GROUP BY 1, 2
     """
-    published = streams.stream_files_to_gold(spark, write_tables(tmp_path, {"landing_files": files}))
-    assert_same_rows(published, sql_rows(connection, expected))
+    assert_same_rows(streams.stream_files_to_gold(spark, data_dir), sql_rows(connection, expected))
 
 
 @pytest.mark.parametrize(

@@ -51,7 +51,7 @@ def test_a_named_file_type_covers_any_ending_compression_and_byte_order_marks(la
     files = {
         "lines.json.gz": gzip.compress(ONE_ORDER.encode()),
         "array.gz": gzip.compress(json.dumps([{"order_id": "O2"}], indent=2).encode()),
-        "marked.txt": '﻿{"order_id": "O3"}',
+        "marked.txt": '\N{BYTE ORDER MARK}{"order_id": "O3"}',
     }
     load_bronze(write_files(tmp_path / "in", files), "JSON", "orders", lake.bronze_orders, RUN)
     assert values_of(lake.bronze_orders.read(), "order_id", "source_file_name") == list(zip(["O1", "O2", "O3"], files))

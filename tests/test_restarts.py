@@ -107,6 +107,7 @@ def test_an_interrupted_load_is_completed_before_newer_executions_are_loaded(spa
     with stopped_at("finished_executions"):
         ingestion.load_admitted(lake, files)
     ingestion.admit_announced(lake, announcing(spark, "a", "b"))
+    maintenance.compact_layers(lake)
     ingestion.load_admitted(lake, files)
     assert values_of(lake.bronze_orders.read(), "order_id") == ["O1", "O2", "O3"]
     assert values_of(lake.finished_executions.read(), "status", "rows_loaded") == [("LOADED", 1), ("LOADED", 2)]
@@ -135,6 +136,15 @@ def test_a_new_batch_survives_stops_and_its_replay_changes_no_table(spark, lake)
     assert_same_contents(lake, before)
 
 
+def test_a_batch_reaches_gold_even_if_the_lake_was_compacted_while_it_lay_interrupted(spark, lake):
+    files = landed(spark, a=[order("O1"), order("O1")])
+    with stopped_at("orders"):
+        chain.carry_new_orders(lake, files, FIRST)
+    maintenance.compact_layers(lake)
+    chain.carry_new_orders(lake, files, FIRST)
+    assert values_of(lake.fact_sales.read(), "order_id") == values_of(lake.rejected_orders.read(), "order_id") == ["O1"]
+
+
 def test_replaying_an_old_silver_run_does_not_judge_it_against_later_ones(spark, lake):
     orders = frame(spark, schemas.BRONZE_ORDERS, [order("O1")])
     for run in (FIRST, SECOND, FIRST):

@@ -29,6 +29,7 @@ def cluster(spark) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": 16,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from assaylake import Lake, Run
+from assaylake import Lake, Run, workspace
 from assaylake.operators.ranking import keep_last
-from assaylake.sources import catalog, tables, workspace
+from assaylake.sources import catalog, tables
 from assaylake.sources.documents import RunDocuments
 from assaylake.sources.tables import KeyedTable, Mart, Table
 from tests.comparison import values_of
