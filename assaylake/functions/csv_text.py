@@ -26,13 +26,15 @@ def _unquoted(cell: Column) -> Column:
 
 
 def named_cells(header: Column, cells: Column) -> Column:
-    """The non-empty cells as a map from column name to variant. Of equal names the first counts."""
-    entries = F.transform(header, lambda name, at: F.struct(name.alias("name"), F.get(cells, at).alias("cell")))
+    """A line's cells as a map from column name to variant, null if empty. Of equal names the first counts."""
 
-    def counts(entry: Column, at: Column) -> Column:
-        return (entry["cell"] != "") & (F.array_position(header, entry["name"]) == at + 1)
+    def entry(name: Column, at: Column) -> Column:
+        return F.struct(name.alias("name"), typed_cell(F.get(cells, at), "string").alias("cell"))
 
-    return F.map_from_entries(F.filter(entries, counts)).cast("map<string,variant>")
+    def counts(named: Column, at: Column) -> Column:
+        return (at < F.size(cells)) & (F.array_position(header, named["name"]) == at + 1)
+
+    return F.map_from_entries(F.filter(F.transform(header, entry), counts)).cast("map<string,variant>")
 
 
 def typed_cell(cell: Column, kind: str) -> Column:
