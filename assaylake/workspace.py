@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.filesystem import literal
+from assaylake.session import temporarily_set
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, and free the write's shuffle files at once instead of at some later garbage collection."""
+    with temporarily_set(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        return materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions inside the block. Lost blocks are recomputed from lineage."""
