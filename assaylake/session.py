@@ -1,7 +1,9 @@
 """The Spark session that the command line runs on. The library works with any other session too."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,14 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return spark
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers import this package from where it lies, unless `--py-files` has brought it to them."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session like the given one apart from some SQL settings, which leaves the caller's untouched."""
     twin = spark.newSession()
