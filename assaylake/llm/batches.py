@@ -1,9 +1,7 @@
 """Running Python on Arrow batches of bounded size."""
 
-import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 from typing import Tuple
 
 import numpy as np
@@ -12,15 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 * 2**20
-
+from assaylake.session import expose_library
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import this package from where it lies, unless `--py-files` has brought it to them."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    if root not in folders:
-        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+SLICE_BYTES = 2 * 2**20
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:

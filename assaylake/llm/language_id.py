@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.llm.batches import expose_library, flat_bytes, map_texts
+from assaylake.llm.batches import flat_bytes, map_texts
 from assaylake.llm.documents import with_fields
+from assaylake.session import expose_library
 
 UNDETERMINED = "und"
 SAMPLE_BYTES = 8 * 2**20

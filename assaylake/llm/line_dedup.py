@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from assaylake.llm.batches import expose_library, map_texts
+from assaylake.llm.batches import map_texts
 from assaylake.llm.documents import BLANKS, KEY, attach, key_columns, spare_name, with_fields
 from assaylake.llm.expressions import let
 from assaylake.operators.joins import splittable_join
+from assaylake.session import expose_library
 from assaylake.workspace import materialize_and_release
 
 _PLACE = (*KEY, "line_number")

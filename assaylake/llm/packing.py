@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Tokenizer
 
-from assaylake.llm.batches import expose_library, map_texts
+from assaylake.llm.batches import map_texts
 from assaylake.llm.chunks import ID_TYPE, ChunkEncoder
 from assaylake.llm.documents import spare_name
 from assaylake.operators.running import with_running
+from assaylake.session import expose_library
 from assaylake.workspace import materialize
 
 POOL_PIECES = 8192

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.llm.batches import expose_library
+from assaylake.session import expose_library
 from assaylake.workspace import materialize
 
 SHARD_ROWS = 8192

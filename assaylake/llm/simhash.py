@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from assaylake.llm.batches import expose_library, map_texts
+from assaylake.llm.batches import map_texts
 from assaylake.llm.documents import KEY, key_columns, text_or_empty
 from assaylake.operators.components import component_roots
 from assaylake.operators.joins import splittable_join
+from assaylake.session import expose_library
 from assaylake.workspace import materialize
 
 SHINGLE_WORDS = 4
