@@ -151,17 +151,29 @@ def _shares(counts: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{BLANKS}]"), "")
+    # Splitting at one plain character needs no pattern matching per word.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
-def _class_counts(text: Column, patterns: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
-    """The characters in each class and in none. Classes are peeled off, so only the first reads the whole text."""
-    if not patterns:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"[{patterns[0]}]+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, patterns[1:])),
-    )
+def _class_counts(text: Column) -> Column:
+    """The characters in each class and in none.
+
+    Classes are peeled off in turn, so only the first reads the whole text. Spaces go beforehand and
+    without a pattern, which joins the words into long runs.
+    """
+
+    def peeled(left: Column, classes: list[str], spaces: Column) -> Column:
+        if not classes:
+            return F.array(F.length(left))
+
+        def counts(rest: Column) -> Column:
+            count = F.length(left) - F.length(rest)
+            return F.concat(F.array(count + spaces if classes[0] == "blank" else count), peeled(rest, classes[1:], spaces))
+
+        return let(F.regexp_replace(left, f"[{CHARACTER_CLASSES[classes[0]]}]+", ""), counts)
+
+    unspaced = F.replace(text, F.lit(" "))
+    return let(unspaced, lambda left: peeled(left, list(CHARACTER_CLASSES), F.octet_length(text) - F.octet_length(left)))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -170,15 +182,14 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key another item has too. Items must sort by their key."""
+    """The items whose key another item has too, some of them twice. Items must sort by their key."""
 
-    def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
-        )
+    def equal_neighbours(ordered: Column) -> Column:
+        seconds = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda at: key(ordered[at - 1]) == key(ordered[at]))
+        pairs = F.flatten(F.transform(seconds, lambda at: F.array(ordered[at - 1], ordered[at])))
+        return F.when(F.size(ordered) > 1, pairs).otherwise(F.array())
 
-    return let(F.sort_array(items), beside_an_equal)
+    return let(F.sort_array(items), equal_neighbours)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -201,7 +212,8 @@ def _repeated_words(words: Column) -> Column:
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(3))))
 
-    suspects = _recurring(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed), lambda item: F.shiftright(item, 32))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = F.array_distinct(_recurring(windows, lambda packed: F.shiftright(packed, 32)))
     repeated = _recurring(F.transform(suspects, spelled), lambda item: item["window"])
     return F.when(F.size(words) > 3, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
