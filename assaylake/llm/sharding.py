@@ -82,8 +82,8 @@ def number_slots(placed: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     large shard nor a frequent key ends up in one task.
     """
     order = {f"order_{index}": column for index, column in enumerate([*order_by, F.monotonically_increasing_id()])}
-    others = F.struct(*(placed[index] for index, name in enumerate(placed.columns) if name.lower() != "slot"))
-    wrapped = placed.select(others.alias("row"), "shard", *(column.alias(name) for name, column in order.items()))
+    sort_keys = (column.alias(name) for name, column in order.items())
+    wrapped = placed.drop("slot").select(F.struct("*").alias("row"), "shard", *sort_keys)
     numbered = with_running(wrapped, {"slot": F.lit(1)}, list(order), by=["shard"])
     return numbered.select("row.*", (F.col("slot") - 1).alias("slot"))
 

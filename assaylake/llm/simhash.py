@@ -218,8 +218,8 @@ def drop_near_duplicates(
     """
     _, rooted = _grouped(docs, shingle_words, max_distance)
     leaders = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    others = F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name.lower() != "text"))
-    keyed = docs.select(F.struct("*").alias("row"), *key_columns(), F.xxhash64(others.cast("string")).alias("tie"))
+    keyed = docs.select(F.struct("*").alias("row"), *key_columns())
+    keyed = keyed.withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
     # Spark keeps one row per key within each task before this window's shuffle, which the join reuses.
     once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy(*KEY).orderBy("tie"))).where("copy = 1")
     return once.join(leaders, list(KEY), "left_semi").select("row.*")
