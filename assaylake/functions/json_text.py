@@ -5,12 +5,16 @@ object and turns numbers into strings. Deciding whether a record or message is w
 more: these functions take a text whole or not at all, and report a value only in its own JSON type.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assaylake.schemas import Schema
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# The last key of the envelope around a text. No text can know it, so none can close the envelope itself.
+_SEAL = secrets.token_hex(8)
 
 
 def object_type(fields: Schema) -> str:
@@ -25,13 +29,14 @@ def opens_document(text: Column) -> Column:
 
 def parse_value(text: Column, kind: str) -> Column:
     """The text as a value of the Spark type, or null unless it is exactly one such JSON value."""
-    # Inside an envelope, anything after the value is a syntax error or a second array element.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{kind}>, closed boolean, fault string", _STRICT)
+    # Inside an envelope, anything after the value is a syntax error, a second element or a third key.
+    envelope = F.concat(F.lit('{"members":{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+    parsed = F.from_json(envelope, f"members map<string, array<{kind}>>, fault string", _STRICT)
 
     def only_value(result: Column) -> Column:
-        whole = result["fault"].isNull() & result["closed"] & (F.size(result["values"]) == 1)
-        return F.when(whole, F.get(result["values"], 0))
+        is_sealed = result["fault"].isNull() & (F.map_keys(result["members"]) == F.lit(["values", _SEAL]))
+        values = result["members"]["values"]
+        return F.when(is_sealed & (F.size(values) == 1), F.get(values, 0))
 
     return F.get(F.transform(F.array(parsed), only_value), 0)
 
