@@ -1,7 +1,7 @@
 """Proposing a category for products that were delivered without one."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +11,18 @@ from assaylake.models.evaluation import TEST, TRAIN, UNLABELLED, Evaluated, clas
 from assaylake.operators.ranking import keep_first
 from assaylake.operators.rules import ARRIVAL_ORDER
 
-# The model holds one weight per category and word, so this bounds its size.
-_VOCABULARY_SIZE = 1 << 16
+# The model holds one weight per category and hash slot, so this bounds its size.
+MAX_HASH_WIDTH = 2**20
 
+_SLOTS_PER_WORD = 8
+_SMOOTHING_PER_WORD = 1.0
 
-def predict_categories(products: DataFrame) -> Evaluated:
+
+def predict_categories(products: DataFrame, max_hash_width: int = MAX_HASH_WIDTH) -> Evaluated:
     """Learn categories from the words of names and from brands, by naive Bayes, and predict every product's.
 
     Three sixteenths of the labelled products, chosen by a hash of the id, are held out for the test.
+    No word is discarded. All are hashed into ample slots, or into `max_hash_width` if that is fewer.
     """
     named = products.where(~(is_blank("product_id") | is_blank("product_name") | is_blank("brand")))
     first = keep_first(named.select(*schemas.LATEST_PRODUCTS), ["product_id"], ARRIVAL_ORDER)
@@ -31,9 +35,12 @@ def predict_categories(products: DataFrame) -> Evaluated:
         unless_blank("category").alias("category"),
         F.array_append(words, F.concat(F.lit("brand:"), folded("brand"))).alias("words"),
     )
+    distinct_words = max(examples.select(F.explode("words")).agg(F.count_distinct("col")).first()[0], 1)
+    width = min(1 << (_SLOTS_PER_WORD * distinct_words).bit_length(), max_hash_width)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
-        NaiveBayes(smoothing=0.3),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=width, binary=True),
+        # Empty slots are smoothed too, so the allowance per word is spread over all of them.
+        NaiveBayes(smoothing=_SMOOTHING_PER_WORD * min(distinct_words / width, 1)),
     ]
     evaluated = classify(examples, "category", stages)
     return evaluated._replace(rows=evaluated.rows.drop("words"))

@@ -36,6 +36,13 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, sample
     assert accuracy(rows, "category") >= accuracy(rows, "category", commonest) + 0.25
 
 
+def test_no_telling_word_is_discarded_however_many_there_are(spark):
+    word = F.translate(F.expr("CAST(id % 100000 AS string)"), "0123456789", "abcdefghij")
+    made_up = {"product_id": F.col("id").cast("string"), "product_name": word, "category": F.expr("string(id % 4)")}
+    products = spark.range(300_000).withColumns({name: F.lit(value) for name, value in product("").items()} | made_up)
+    assert predict_categories(products).score > 0.92
+
+
 def test_every_named_product_gets_one_of_the_training_categories(spark, odd_dir):
     statement = """
         SELECT product_id,
