@@ -111,13 +111,18 @@ def status_mix(sales: DataFrame) -> DataFrame:
 
 
 def abc_classes(sales: DataFrame) -> DataFrame:
-    """All products ranked by sales, with their cumulative share and their class: A, B or the tail, C."""
+    """All products ranked by sales, with their cumulative share and their class: A, B or the tail, C.
+
+    Classes are decided in exact cents. Total sales too large for that, 1e33 or more, raise an error.
+    """
     totals = sales.where(is_finite_positive(F.col("order_amount"))).groupBy("product_id").agg(total_sales())
-    exact_sales = F.col("total_sales").try_cast("decimal(28,2)")
+    exact_sales = F.col("total_sales").try_cast("decimal(36,2)")
     ranked = with_running(
         totals, {"sales_rank": F.lit(1), "cumulative": exact_sales}, order_by=[F.desc("total_sales"), "product_id"]
     )
-    ahead, overall = F.col("cumulative") - exact_sales, F.col("cumulative_overall")
+    overall = F.when(F.isnotnull(exact_sales) & (F.col("cumulative_overall") < 1e33), F.col("cumulative_overall"))
+    overall = overall.otherwise(F.raise_error("total sales are too large to be classed in exact cents"))
+    ahead = F.col("cumulative") - exact_sales
     classes = (F.when(ahead * 100 < overall * limit, name) for name, limit in ABC_LIMITS.items())
     return ranked.select(
         "product_id",

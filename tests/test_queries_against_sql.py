@@ -6,8 +6,11 @@ from importlib.util import find_spec
 
 import pytest
 
+from assaylake import schemas
 from assaylake.queries.directory import all_queries
-from tests.comparison import assert_same_rows, duckdb_over, rows_of, sql_rows
+from assaylake.reports.sales import abc_classes
+from tests.comparison import assert_same_rows, duckdb_over, rows_of, sql_rows, values_of
+from tests.frames import curated, frame
 
 
 def _statement_of(query) -> str | None:
@@ -41,3 +44,13 @@ def test_query_gives_the_stated_rows(spark, data_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_query_gives_the_stated_rows_of_empty_tables(spark, empty_dir, name):
     _assert_as_stated(spark, name, empty_dir)
+
+
+def test_huge_sales_are_classed_or_refused_but_never_dropped(spark):
+    def classes(amount: float) -> list[tuple]:
+        orders = [curated("O1", order_amount=amount), curated("O2", product_id="P2")]
+        return values_of(abc_classes(frame(spark, schemas.CURATED_ORDERS, orders)), "abc_class", "cumulative_share")
+
+    assert classes(1e30) == [("A", 1.0), ("C", 1.0)]
+    with pytest.raises(Exception, match="too large"):
+        classes(1e300)
