@@ -12,13 +12,14 @@ from assaylake import schemas
 from assaylake.functions.paths import FILE_TYPES
 from assaylake.operators.audit import ALERT_THRESHOLD
 from assaylake.operators.lineage import LOAD_DATE_MODES
-from assaylake.plans import bronze, chain, gold, ingestion, maintenance, quality, silver
+from assaylake.plans import bronze, chain, gold, ingestion, maintenance, quality, rollback, silver
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
 from assaylake.queries.directory import all_queries
 from assaylake.session import build_session
+from assaylake.sources.compaction import TARGET_FILE_BYTES
 from assaylake.sources.inferring import read_csv, read_json_auto
-from assaylake.sources.raw_files import read_bucket, watch_files
+from assaylake.sources.raw_files import watch_files
 from assaylake.sources.tables import read_layer, stream_layer
 from assaylake.streaming.ingestion import stream_ledger, stream_requests, stream_through_lake, stream_to_bronze
 from assaylake.streaming.layers import stream_category_mart, stream_latest_products, stream_to_silver
@@ -40,8 +41,8 @@ _STREAMS = {
 
 
 def _lake(spark: SparkSession, options: Options) -> Lake:
-    layers = {layer: getattr(options, layer) for layer in ("bronze", "silver", "gold")}
-    return Lake(spark, options.lake, existing=dict(options.existing), **layers)
+    named = {name: getattr(options, name) for name in ("bronze", "silver", "gold", "database")}
+    return Lake(spark, options.lake, locations=dict(options.location), existing=dict(options.existing), **named)
 
 
 def _run(options: Options) -> Run:
@@ -71,7 +72,7 @@ def _ingest(spark: SparkSession, options: Options) -> None:
         ingestion.admit_announced(lake, read_layer(spark, options.events, schemas.ARRIVAL_EVENTS))
     if options.queue:
         ingestion.admit_queued(lake, read_layer(spark, options.queue, schemas.QUEUE_BATCHES))
-    ingestion.load_admitted(lake, read_bucket(spark, options.landing, options.bucket))
+    ingestion.load_admitted(lake, options.buckets)
 
 
 def _curate(spark: SparkSession, options: Options) -> None:
@@ -81,15 +82,12 @@ def _curate(spark: SparkSession, options: Options) -> None:
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish the marts, the fact and the dimensions from all of Silver."""
-    lake = _lake(spark, options)
-    gold.publish_gold(lake, _run(options))
-    if options.database:
-        gold.register_gold(lake, options.database)
+    gold.publish_gold(_lake(spark, options), _run(options))
 
 
 def _register(spark: SparkSession, options: Options) -> None:
-    """Bring the catalog's view of the five Gold tables up to date."""
-    gold.register_gold(_lake(spark, options), options.database)
+    """Show all tables of a lake that is already filled in a catalog database. Jobs keep them current from then on."""
+    _lake(spark, options).register_all()
 
 
 def _rebuild(spark: SparkSession, options: Options) -> None:
@@ -103,8 +101,7 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
 def _all_layers(spark: SparkSession, options: Options) -> None:
     """Load every announced file that is not loaded yet, then rebuild Silver and Gold."""
     events = read_layer(spark, options.events, schemas.ARRIVAL_EVENTS)
-    landed = read_bucket(spark, options.landing, options.bucket)
-    chain.run_all_layers(_lake(spark, options), events, landed, _run(options))
+    chain.run_all_layers(_lake(spark, options), events, options.buckets, _run(options))
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
@@ -145,9 +142,15 @@ def _repair(spark: SparkSession, options: Options) -> None:
     maintenance.refresh_stale_dates(lake, run)
 
 
+def _rollback(spark: SparkSession, options: Options) -> None:
+    """Withdraw the orders of bad ingest runs from every layer, and admit the copies that they had blocked."""
+    ingest_runs = spark.createDataFrame([(run_id,) for run_id in options.ingest_runs], schemas.ddl(schemas.RUN_ID))
+    rollback.withdraw_runs(_lake(spark, options), ingest_runs, _run(options))
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Gather the small files that frequent loads leave in Bronze and Silver."""
-    maintenance.compact_layers(_lake(spark, options))
+    maintenance.compact_layers(_lake(spark, options), options.target_bytes)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -167,6 +170,10 @@ def _lake_options() -> argparse.ArgumentParser:
     shared.add_argument(
         "--existing", nargs=2, action="append", default=[], metavar=("TABLE", "PATH"), help="Parquet to start from"
     )
+    shared.add_argument(
+        "--location", nargs=2, action="append", default=[], metavar=("TABLE", "FOLDER"), help="where one table lies"
+    )
+    shared.add_argument("--database", help="show the tables in this catalog database; the lake remembers it")
     return shared
 
 
@@ -179,8 +186,7 @@ def _run_options() -> argparse.ArgumentParser:
 
 def _bucket_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--landing", required=True, help="the root folder of the landing bucket")
-    shared.add_argument("--bucket", required=True, help="the bucket's name in notifications and requests")
+    shared.add_argument("--buckets", default="s3://", metavar="FOLDER", help="holds a folder per bucket, if not on S3")
     return shared
 
 
@@ -226,12 +232,8 @@ def build_parser() -> argparse.ArgumentParser:
     curate = add("silver", _curate, lake, run)
     curate.add_argument("--threshold", type=int, default=ALERT_THRESHOLD, help="alert below this quality score")
 
-    publish = add("gold", _publish, lake, run)
-    publish.add_argument("--database", help="also show the tables in this catalog database")
-
-    register = add("register", _register, lake)
-    register.add_argument("--database", required=True)
-
+    add("gold", _publish, lake, run)
+    add("register", _register, lake)
     add("rebuild", _rebuild, lake, run)
 
     all_layers = add("all", _all_layers, lake, run, _bucket_options())
@@ -254,7 +256,11 @@ def build_parser() -> argparse.ArgumentParser:
     repair = add("repair", _repair, lake, run)
     repair.add_argument("faults", nargs="+", choices=["repeats", "unknown-products", "misdated"])
 
-    add("compact", _compact, lake)
+    withdraw = add("rollback", _rollback, lake, run)
+    withdraw.add_argument("ingest_runs", nargs="+", metavar="INGEST_RUN", help="a pipeline_run_id of Bronze")
+
+    compact = add("compact", _compact, lake)
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size that files should have")
 
     query = add("query", _query)
     query.add_argument("name", choices=list(all_queries()), metavar="NAME", help="one of %(choices)s")

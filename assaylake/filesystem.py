@@ -1,13 +1,36 @@
-"""Folder listings through Hadoop's file system layer, so that any location Spark reads will do."""
+"""Files and folders: through Hadoop's file system layer in the application, and through Arrow's inside tasks."""
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
 
+from pyarrow import fs
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_WILDCARD = re.compile(r"([\\*?\[\]{}])")
+
+
+@cache
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
+def _path_class(spark: SparkSession):
+    return _java_class(spark.sparkContext, "org.apache.hadoop.fs.Path")
+
+
+@cache
+def _file_system(context: SparkContext, root: str):
+    return _java_class(context, "org.apache.hadoop.fs.Path")(root).getFileSystem(context._jsc.hadoopConfiguration())
+
 
 def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    scheme_and_host = re.match(r"([\w+.-]+:(//[^/]*)?)?", path)[0]
+    return _file_system(spark.sparkContext, f"{scheme_and_host}/"), _path_class(spark)(path)
 
 
 def _qualified(spark: SparkSession, path: str):
@@ -17,7 +40,7 @@ def _qualified(spark: SparkSession, path: str):
 
 def literal(path: str) -> str:
     """Escape a path so that neither `find` nor Spark's readers take any of it for a wildcard."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return _WILDCARD.sub(r"\\\1", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,12 +49,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> tuple[list[str], Sequence]:
+    """The relative paths that match, which cross from the JVM as one string, and their statuses."""
+    file_system, located = _locate(spark, f"{literal(folder)}/{pattern}")
+    if not (statuses := file_system.globStatus(located)):
+        return [], []
+    paths = _java_class(spark.sparkContext, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java_class(spark.sparkContext, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in joined.split("\0")], statuses
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to the folder, that match a wildcard pattern."""
-    file_system, located = _locate(spark, f"{literal(folder)}/{pattern}")
-    segments = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(located) or ())
-    return sorted("/".join(path.split("/")[-segments:]) for path in found)
+    return sorted(_matches(spark, folder, pattern)[0])
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes in each file that `find` gives."""
+    return {path: status.getLen() for path, status in zip(*_matches(spark, folder, pattern))}
+
+
+def expand(spark: SparkSession, path: str) -> list[str]:
+    """The `portable` form of a path that exists, or else of all that match it as a wildcard."""
+    file_system, located = _locate(spark, path)
+    if file_system.exists(located):
+        return [portable(spark, path)]
+    return [_for_arrow(status.getPath().toString()) for status in file_system.globStatus(located) or ()]
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -39,14 +82,26 @@ def absolute(spark: SparkSession, path: str) -> str:
     return _qualified(spark, path).toString()
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """The `absolute` path, percent-encoded."""
-    return _qualified(spark, path).toUri().toASCIIString()
+def portable(spark: SparkSession, path: str) -> str:
+    """The `absolute` path in the form that a task can give to `storage_of`."""
+    return _for_arrow(absolute(spark, path))
+
+
+def _for_arrow(path: str) -> str:
+    return re.sub("^s3a:", "s3:", path.removeprefix("file:"))
+
 
+def storage_of(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a `portable` path, and the path within it. No character is decoded."""
+    if remote := re.match(r"\w+://[^/]*", location):
+        storage, root = _connect(remote[0])
+        return storage, root.rstrip("/") + location[remote.end() :]
+    return fs.LocalFileSystem(), location
 
-def depth(spark: SparkSession, folder: str) -> int:
-    """How many segments lie between the root of the file system and the folder's content."""
-    return _qualified(spark, folder).depth()
+
+@cache
+def _connect(authority: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{authority}/")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -55,8 +110,54 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(located)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A random name for a folder that the block makes under the parent. It is removed if the block succeeds."""
+    name = uuid.uuid4().hex
+    yield name
+    file_system, located = _locate(spark, f"{parent}/{name}")
+    file_system.delete(located, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, draft)
+    stream = file_system.create(located, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, located = _locate(spark, source)
     if not file_system.rename(located, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def move_all(spark: SparkSession, folder: str, renames: Iterable[Sequence[str]]) -> None:
+    """Rename paths relative to a folder, in order. A target that exists is left alone, so this can be repeated."""
+    file_system, _ = _locate(spark, folder)
+    path_of, parents = _path_class(spark), set()
+    for source, target in renames:
+        located = path_of(f"{folder}/{target}")
+        if file_system.exists(located):
+            continue
+        if posixpath.dirname(target) not in parents:
+            parents.add(posixpath.dirname(target))
+            file_system.mkdirs(located.getParent())
+        if not (file_system.rename(path_of(f"{folder}/{source}"), located) or file_system.exists(located)):
+            raise OSError(f"could not move {source} to {target} in {folder}")

@@ -14,11 +14,6 @@ def decode_key(encoded: Column) -> Column:
     return F.url_decode(F.regexp_replace(encoded, r"%(?![0-9A-Fa-f]{2})", "%25"))
 
 
-def decode_uri(encoded: Column) -> Column:
-    """Undo the percent encoding of a URI, in which `+` stands for itself."""
-    return decode_key(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
 def object_path(bucket: Column, key: Column) -> Column:
     """The `s3://` address of an object."""
     return F.concat(F.lit("s3://"), bucket, F.lit("/"), key)

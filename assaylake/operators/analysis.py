@@ -13,7 +13,7 @@ from assaylake.operators.running import MIN, with_running
 # The cap on a response's length, the priorities it may give, and where a run's audit is stored by default.
 MAX_TOKENS = 700
 PRIORITIES = ("Low", "Medium", "High")
-AUDIT_KEY_FORMAT = "gold/audit_json/%s.json"
+AUDIT_KEY_FORMAT = f"gold/{schemas.AUDIT_FOLDER}/%s.json"
 
 RESPONSE_ORDER = ("responded_at", "response_id")
 RESPONSE_DEADLINE_SECONDS = 300
@@ -135,7 +135,7 @@ def request_outcomes(
         "request_id",
         "pipeline_run_id",
         F.col("at").alias("requested_at"),
-        F.when(in_time, "ANSWERED").otherwise("TIMED_OUT").alias("status"),
+        F.when(in_time, "ANSWERED").otherwise("WAITING").alias("status"),
         F.when(in_time, F.col("next.response_id")).alias("response_id"),
         F.when(in_time, latency).alias("latency_seconds"),
     )
@@ -145,3 +145,9 @@ def best_outcomes(outcomes: DataFrame) -> DataFrame:
     """Of the outcomes found for a request at different times, the one with the earliest answer."""
     ranked = outcomes.withColumn("_unanswered", F.isnull("response_id"))
     return keep_first(ranked, ["request_id"], ["_unanswered", "latency_seconds", "response_id"]).drop("_unanswered")
+
+
+def time_out(outcomes: DataFrame, now: Column, deadline_seconds: int = RESPONSE_DEADLINE_SECONDS) -> DataFrame:
+    """Turn `WAITING` into `TIMED_OUT` where the deadline lies before the given time."""
+    is_overdue = (F.col("status") == "WAITING") & (seconds_between("requested_at", now) > deadline_seconds)
+    return outcomes.withColumn("status", F.when(is_overdue, "TIMED_OUT").otherwise(F.col("status")))

@@ -1,6 +1,9 @@
 """The Gold tables, derived from curated orders."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
@@ -44,6 +47,12 @@ def dim_date(dated: DataFrame) -> DataFrame:
     return with_date_parts(dated.select("order_date").distinct())
 
 
+def calendar(spark: SparkSession, dates: Iterable[date]) -> DataFrame:
+    """The `dim_date` of dates that are known without a scan."""
+    listed = F.expr(f"array({', '.join(repr(str(day)) for day in dates)})").cast("array<date>")
+    return with_date_parts(spark.range(1, numPartitions=1).select(F.explode(listed).alias("order_date")))
+
+
 def last_product_orders(sales: DataFrame) -> DataFrame:
     """Each product's most recently loaded order, with the attributes that it gave the product."""
     recency = ["load_date", "order_timestamp", "order_id"]

@@ -1,13 +1,12 @@
 """Getting the narrative of each audited run written."""
 
 import logging
-import pkgutil
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake import schemas
@@ -18,9 +17,6 @@ from assaylake.workspace import materialize
 
 # Takes the JSON body of a request to a hosted model and returns that of its response.
 ModelClient = Callable[[str], str]
-CLIENT_SETTING = "spark.assaylake.modelClient"
-
-NARRATIVE_COLUMNS = ("pipeline_run_id", "author", "status", *schemas.ANALYSIS)
 
 _HIGH_PRIORITY_BELOW = 80
 
@@ -35,12 +31,6 @@ _PLAYBOOK = {
 _EMPTY_RUN_PLAY = ("No orders arrived.", "Check that the export ran and that its files were announced.")
 
 
-def configured_client(spark: SparkSession) -> ModelClient | None:
-    """The client that the session's `CLIENT_SETTING` names as `module:function`, if it names one."""
-    name = spark.conf.get(CLIENT_SETTING, None)
-    return pkgutil.resolve_name(name) if name else None
-
-
 def model_narratives(
     audits: DataFrame,
     client: ModelClient,
@@ -77,7 +67,7 @@ def model_narratives(
         .repartition(tasks, "pipeline_run_id")
         .mapInPandas(respond, "pipeline_run_id string, body string")
     )
-    return parse_analyses(materialize(responses)).withColumn("author", F.lit("model")).select(*NARRATIVE_COLUMNS)
+    return parse_analyses(materialize(responses)).select("pipeline_run_id", "status", *schemas.ANALYSIS)
 
 
 def playbook_narratives(audits: DataFrame) -> DataFrame:
@@ -89,12 +79,10 @@ def playbook_narratives(audits: DataFrame) -> DataFrame:
         *(F.when(reason.startswith(start), F.lit(list(play))) for start, play in _PLAYBOOK.items()),
     )
     narrative = {
-        "author": F.lit("playbook"),
-        "status": F.lit("OK"),
         "summary": F.format_string("%s of %s orders were valid, a score of %s.", "valid_orders_count", raw, "dq_score"),
         "root_cause": play[0],
         "business_impact": F.format_string("Up to %s orders are missing from the sales figures.", lost),
         "recommendation": play[1],
         "priority": F.when(is_alerting(_HIGH_PRIORITY_BELOW), "High").when(is_alerting(), "Medium").otherwise("Low"),
     }
-    return audits.withColumns(narrative).select(*NARRATIVE_COLUMNS)
+    return audits.withColumns(narrative).select("pipeline_run_id", *schemas.ANALYSIS)

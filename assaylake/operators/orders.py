@@ -10,15 +10,12 @@ from assaylake.functions.text import folded
 from assaylake.functions.times import parse_timestamp, utc_date
 from assaylake.operators.joins import enrich_with_defaults, splittable_join
 from assaylake.operators.ranking import mark_repeats
-from assaylake.operators.rules import ARRIVAL_ORDER, Rule, accepted, apply_rules, blank_to_null, quarantine, raw_record
+from assaylake.operators.rules import ARRIVAL_ORDER, Rule, accepted, apply_rules, blank_to_null, quarantine
 
 # The statuses that an order may have, after trimming and lower-casing.
 ORDER_STATUSES = ("completed", "pending", "cancelled")
 DUPLICATE_REASON = "DUPLICATE_ORDER_ID"
 
-# The two sections of Silver's order table.
-CURATED, REJECTED = "curated", "rejected"
-
 
 def field_rules() -> list[Rule]:
     """What a standardized order must satisfy on its own, in priority order. A null status passes."""
@@ -72,7 +69,12 @@ def order_amount() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
-def _with_curated_columns(orders: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
+def curate_orders(validated: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
+    """The accepted orders with their product's attributes, `UNKNOWN` if the master lacks the product.
+
+    A quantity too large for 32 bits becomes null, which keeps the order out of Gold, but the order
+    keeps its amount.
+    """
     derived = {
         "order_date": utc_date("order_timestamp"),
         "quantity": F.col("quantity").try_cast("int"),
@@ -80,33 +82,11 @@ def _with_curated_columns(orders: DataFrame, master: DataFrame, run_id: str) ->
         "order_status": folded("order_status"),
         "pipeline_run_id": F.lit(run_id),
     }
-    return enrich_with_defaults(orders.withColumns(derived), master, ["product_id"], schemas.PRODUCT_ATTRIBUTES)
-
-
-def curate_orders(validated: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
-    """The accepted orders with their product's attributes, `UNKNOWN` if the master lacks the product.
-
-    A quantity too large for 32 bits becomes null, which keeps the order out of Gold, but the order
-    keeps its amount.
-    """
-    return _with_curated_columns(accepted(validated), master, run_id).select(*schemas.CURATED_ORDERS)
+    orders = accepted(validated).withColumns(derived)
+    enriched = enrich_with_defaults(orders, master, ["product_id"], schemas.PRODUCT_ATTRIBUTES)
+    return enriched.select(*schemas.CURATED_ORDERS)
 
 
 def quarantine_orders(validated: DataFrame, run_id: str) -> DataFrame:
     """The rejected orders with their seven delivered fields as JSON."""
     return quarantine(validated, "order_id", schemas.ORDER_FIELDS, run_id)
-
-
-def silver_rows(validated: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
-    """The rows of both `curate_orders` and `quarantine_orders` from one pass, told apart by `section`.
-
-    Columns that only the other section has are null, which costs next to nothing to shuffle or store.
-    """
-    is_rejected = F.isnotnull("rejection_reason")
-    packed = validated.withColumn("raw_record", F.when(is_rejected, raw_record(schemas.ORDER_FIELDS)))
-    curated_only = (name for name in schemas.CURATED_ORDERS if name not in schemas.REJECTED_ORDERS)
-    sectioned = {name: F.when(~is_rejected, F.col(name)) for name in curated_only} | {
-        "source_file_name": F.when(is_rejected, F.col("source_file_name")),
-        "section": F.when(is_rejected, REJECTED).otherwise(CURATED),
-    }
-    return _with_curated_columns(packed, master, run_id).withColumns(sectioned).select(*schemas.SILVER_ORDERS)

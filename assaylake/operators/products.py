@@ -44,7 +44,12 @@ def product_deliveries(products: DataFrame) -> DataFrame:
 
 def product_master(products: DataFrame) -> DataFrame:
     """The first valid delivery of each product, which is what orders are enriched from."""
-    return keep_first(product_deliveries(products), ["product_id"], ARRIVAL_ORDER)
+    return first_products(product_deliveries(products))
+
+
+def first_products(deliveries: DataFrame) -> DataFrame:
+    """The first delivery of each product."""
+    return keep_first(deliveries, ["product_id"], ARRIVAL_ORDER)
 
 
 def latest_products(deliveries: DataFrame) -> DataFrame:

@@ -24,14 +24,14 @@ _PIECES_PER_CHUNK = 2_000
 _LANES = 8
 
 
-def _layout_of(text: Column) -> Column:
-    """A file's layout, from its `file_type` and its text or just its first non-blank line."""
+def _layout_of(text: Column, continues: Column) -> Column:
+    """A file's layout, from its `file_type` and its text. A block that continues a file is made of lines."""
     file_type = F.col("file_type")
     return (
         F.when(file_type.isNull(), IGNORED)
         .when(~has_content(text), EMPTY)
         .when(file_type == "csv", CSV)
-        .when(opens_document(text), JSON_DOCUMENT)
+        .when(opens_document(text) & ~continues, JSON_DOCUMENT)
         .otherwise(JSON_LINES)
     )
 
@@ -50,11 +50,12 @@ def cut_into_chunks(files: DataFrame, gather_by: str = "object_key") -> DataFram
         .when(layout == JSON_DOCUMENT, F.array(content))
         .otherwise(F.array())
     )
+    continues = F.col("continues") if "continues" in files.columns else F.lit(False)
     first_piece = F.when(layout == CSV, 2).otherwise(1)
     starts = F.sequence(first_piece, F.greatest(first_piece, F.size(lines)), F.lit(_PIECES_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice(lines, start, _PIECES_PER_CHUNK))
     return (
-        files.withColumn("layout", _layout_of(content))
+        files.withColumn("layout", _layout_of(content, continues))
         .withColumn("_lines", parts)
         .withColumn("header", F.when(layout == CSV, split_cells(F.get(lines, 0))))
         .select("*", F.posexplode(chunks).alias("_chunk", "pieces"))
@@ -66,21 +67,10 @@ def cut_into_chunks(files: DataFrame, gather_by: str = "object_key") -> DataFram
 
 
 def pieces_of_files(files: DataFrame, gather_by: str = "object_key") -> DataFrame:
-    """The pieces of files with an `object_key`, a `file_type` and their whole `content`."""
+    """The pieces of files with an `object_key`, a `file_type` and their `content`, whole or in blocks."""
     return cut_into_chunks(files, gather_by).withColumn("piece", F.explode("pieces")).drop("pieces")
 
 
-def pieces_of_lines(lines: DataFrame) -> DataFrame:
-    """The pieces of files that were read line by line. They stay in the tasks that read them."""
-    first_line, is_csv = F.col("first_line"), F.col("file_type") == "csv"
-    return (
-        lines.where(~(is_csv & F.col("is_first")))
-        .withColumns({"layout": _layout_of(first_line), "header": F.when(is_csv, split_cells(first_line))})
-        .withColumnRenamed("line", "piece")
-        .drop("first_line", "is_first")
-    )
-
-
 def json_objects(layout: Column, piece: Column, kind: str) -> Column:
     """The objects in a JSON piece as an array of the Spark type; null if the piece is malformed."""
     is_array = (layout == JSON_DOCUMENT) & piece.rlike(r"^\s*+\[")

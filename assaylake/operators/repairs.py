@@ -17,10 +17,14 @@ def copies_of_repeated_orders(orders: DataFrame) -> DataFrame:
     return splittable_join(orders, duplicate_keys(orders, ["order_id"]), ["order_id"], "left_semi")
 
 
-def drop_repeated_orders(curated: DataFrame) -> DataFrame:
-    """Keep the earliest run's row of each order id. Rows without an id cannot be matched, so all stay."""
-    has_id = F.isnotnull("order_id")
-    return keep_first(curated.where(has_id), ["order_id"], ["pipeline_run_id"]).unionByName(curated.where(~has_id))
+def first_copies(copies: DataFrame) -> DataFrame:
+    """The earliest run's row of each order id."""
+    return keep_first(copies, ["order_id"], ["pipeline_run_id"])
+
+
+def other_orders(orders: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose order id is not listed. Rows without an id cannot be matched, so all stay."""
+    return splittable_join(orders, listed.select("order_id"), ["order_id"], "left_anti")
 
 
 def backfill_unknown_products(curated: DataFrame, master: DataFrame, run_id: str) -> DataFrame:

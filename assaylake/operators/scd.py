@@ -40,6 +40,14 @@ def close_versions(history: DataFrame, changed: DataFrame, key: str, as_of: date
     return flagged.withColumns(closed).select(*history.columns)
 
 
+def changed_rows(history: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Of one row per key, those that lack a current row or differ from any."""
+    values = F.struct(*tracked)
+    stored = current_versions(history).groupBy(key).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
+    unchanged = values.eqNullSafe(F.col("_least")) & values.eqNullSafe(F.col("_most"))
+    return incoming.where(F.isnotnull(key)).join(stored, key, "left").where(~unchanged).select(key, *tracked)
+
+
 def merge_versions(
     history: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str], as_of: date
 ) -> DataFrame:
@@ -49,10 +57,7 @@ def merge_versions(
     Otherwise its current rows are closed and one version is opened. Keys that don't come stay as
     they are, and merging the same rows again changes nothing.
     """
-    values = F.struct(*tracked)
-    stored = current_versions(history).groupBy(key).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
-    unchanged = values.eqNullSafe(F.col("_least")) & values.eqNullSafe(F.col("_most"))
-    changed = incoming.where(F.isnotnull(key)).join(stored, key, "left").where(~unchanged).select(key, *tracked)
+    changed = changed_rows(history, incoming, key, tracked)
     return close_versions(history, changed, key, as_of).unionByName(open_versions(changed, as_of))
 
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from assaylake import schemas
 from assaylake.functions.paths import FILE_TYPES, file_type_of
 from assaylake.operators.lineage import add_lineage, load_date_for, loadable
-from assaylake.operators.records import parse_records, pieces_of_files, pieces_of_lines
+from assaylake.operators.records import parse_records, pieces_of_files
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources.raw_files import open_files, read_files
+from assaylake.sources.raw_files import inspect_files, list_files, read_blocks
 from assaylake.sources.tables import Table
-from assaylake.workspace import cached
 
 BY_ENDING = "auto"
 
@@ -32,7 +31,7 @@ def load_bronze(
     """Append the records of raw files to a Bronze table, with lineage; return the name of the batch.
 
     `source` is a file, folder or wildcard, all of which is read as the entity, or a frame of landed
-    objects (`object_key`, `content`), of which those in the entity's folders are. `file_type` is
+    objects (`object_key`, and `content` or `location`), of which those in its folders are. `file_type` is
     `json`, `csv` or `auto`, which goes by each file's ending and skips other files. A run loads each
     path, or its one frame, once: repeating it finishes what was interrupted and changes nothing else.
     """
@@ -45,12 +44,12 @@ def load_bronze(
 
     if isinstance(source, str):
         read_as = file_type_of(F.col("object_key")) if file_type == BY_ENDING else F.lit(file_type)
-        files = read_files(target.spark, source).withColumn("file_type", read_as).where(F.isnotnull("file_type"))
-        batch = f"{run.id}.{file_type}.{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+        files = list_files(target.spark, source).withColumn("file_type", read_as).where(F.isnotnull("file_type"))
+        batch = run.batch(f"{file_type}.{hashlib.sha256(source.encode()).hexdigest()[:16]}")
     else:
         wanted = FILE_TYPES if file_type == BY_ENDING else (file_type,)
         files = loadable(source).where((F.col("entity_type") == entity) & F.col("file_type").isin(*wanted))
-        batch = f"{run.id}.{file_type}"
+        batch = run.batch(file_type)
 
     land_files(add_lineage(files, F.lit(run.id), F.lit(run.started_at), load_date), entity, target, batch)
     return batch
@@ -59,29 +58,34 @@ def load_bronze(
 def load_by_folder(
     lake: Lake, files: DataFrame, run: Run, load_date_mode: str, static_load_date: date | None = None
 ) -> None:
-    """Land `loadable` files of both entities, reading each once, as batches named after the run."""
+    """Land listed `loadable` files of both entities, as batches named after the run."""
     load_date = load_date_for(load_date_mode, static_load_date, run.date)
-    with cached(files):
-        stamped = add_lineage(files, F.lit(run.id), F.lit(run.started_at), load_date)
-        loads = (
-            partial(land_files, stamped.where(F.col("entity_type") == entity), entity, table, run.id)
-            for entity, table in lake.bronze_tables.items()
-        )
-        side_by_side(lake.spark, *loads)
+    stamped = inspect_files(add_lineage(files, F.lit(run.id), F.lit(run.started_at), load_date))
+    loads = (
+        partial(land_files, stamped.where(F.col("entity_type") == entity), entity, table, run.id)
+        for entity, table in lake.bronze_tables.items()
+    )
+    side_by_side(lake.spark, *loads)
 
 
 def land_files(files: DataFrame, entity: str, target: Table, batch: str) -> None:
     """Append the records of files that carry their `file_type` and lineage, unless the batch is there already.
 
-    Fields beyond the entity's schema are kept if the target has the column `extra_fields`.
+    A file that cannot be read is added to `unreadable_files` and does not stop the others. Fields
+    beyond the entity's schema are kept if the target has the column `extra_fields`.
     """
     if target.has_taken(batch):
         return
-    whole = files.where(F.isnotnull("content"))
-    if opened := open_files(files):
-        pieces = pieces_of_files(whole.unionByName(opened.documents), gather_by="load_date")
-        pieces = pieces.unionByName(pieces_of_lines(opened.lines))
-    else:
-        pieces = pieces_of_files(whole, gather_by="load_date")
+    if "location" in files.columns:
+        inspected = files if "fault" in files.columns else inspect_files(files)
+        if not (faulty := inspected.where(F.isnotnull("fault"))).isEmpty():
+            unreadable_files(target).replace_batch(faulty, batch)
+        files = read_blocks(inspected)
+    pieces = pieces_of_files(files, gather_by="load_date")
     records = parse_records(pieces, schemas.ENTITY_FIELDS[entity], keep_extra_fields="extra_fields" in target.schema)
     target.append(records, batch, rebalance=False)
+
+
+def unreadable_files(target: Table) -> Table:
+    """The files that loads into a Bronze table could not read, with the reason."""
+    return Table(target.spark, f"{target.path}/_unreadable/files", schemas.UNREADABLE_FILES, file_format="json")

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from assaylake import schemas
 from assaylake.plans.bronze import BY_ENDING, load_bronze
 from assaylake.plans.gold import publish_gold, refresh_gold
 from assaylake.plans.ingestion import admit_announced, load_admitted
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
-from assaylake.plans.silver import extend_silver, quarantine_new_products, rebuild_silver
-from assaylake.sources.tables import one_row
+from assaylake.plans.silver import extend_silver, rebuild_silver, take_in_products
 
 
 def rebuild_from_bronze(lake: Lake, run: Run) -> None:
@@ -18,7 +16,7 @@ def rebuild_from_bronze(lake: Lake, run: Run) -> None:
     publish_gold(lake, run, drop_other_dates=True)
 
 
-def run_all_layers(lake: Lake, events: DataFrame, landed: DataFrame, run: Run) -> None:
+def run_all_layers(lake: Lake, events: DataFrame, landed: str | DataFrame, run: Run) -> None:
     """Load every announced file that is not loaded yet, then rebuild Silver and Gold."""
     admit_announced(lake, events)
     load_admitted(lake, landed)
@@ -27,27 +25,22 @@ def run_all_layers(lake: Lake, events: DataFrame, landed: DataFrame, run: Run) -
 
 def carry_new_orders(lake: Lake, source: str | DataFrame, run: Run) -> None:
     """Take a batch of order files through all layers without recomputing what it does not touch."""
-    carry_batch(lake, load_bronze(source, BY_ENDING, "orders", lake.bronze_orders, run), run)
-
-
-def carry_batch(lake: Lake, batch: str, run: Run) -> None:
-    """Take one batch of the Bronze tables on to Silver and Gold, unless the run has done so already."""
-    if lake.carried_runs.has_taken(run.id):
-        return
-    if lake.bronze_orders.has_absorbed(batch) or lake.silver_orders.has_absorbed(run.id):
-        # A table was rewritten while this run lay interrupted, so its rows can no longer be told apart.
-        rebuild_from_bronze(lake, run)
-    else:
-        _extend_layers(lake, batch, run)
-    lake.carried_runs.append(one_row(lake.spark, schemas.RUN_ID, {"pipeline_run_id": run.id}), run.id)
-
-
-def _extend_layers(lake: Lake, batch: str, run: Run) -> None:
-    orders = lake.bronze_orders.read_batch(batch)
-    if batch in lake.bronze_products.batches():
-        quarantine_new_products(lake, run, lake.bronze_products.read_batch(batch))
-        # Products alone are not audited, since a score over no orders would be a false alarm.
-        if orders.isEmpty():
+    load_bronze(source, BY_ENDING, "orders", lake.bronze_orders, run)
+    carry_new_batches(lake, run)
+
+
+def carry_new_batches(lake: Lake, run: Run) -> None:
+    """Take every Bronze batch that has not reached Gold there, oldest first, under the run that loaded it."""
+    take_in_products(lake, run)
+    bronze = lake.bronze_orders
+    for batch in bronze.new_batches():
+        if bronze.has_absorbed(batch) or lake.curated_orders.has_absorbed(batch):
+            # A table was rewritten while this batch lay waiting, so its rows can no longer be told apart.
+            rebuild_from_bronze(lake, run)
             return
-    extend_silver(lake, run, orders)
-    refresh_gold(lake, run, lake.curated_orders.read_batch(run.id))
+        # Products alone are not audited, since a score over no orders would be a false alarm.
+        if bronze.files_of(batch) or not lake.bronze_products.has_taken(batch):
+            loader = run.that_loaded(batch)
+            extend_silver(lake, loader, bronze.read_batch(batch), batch=batch)
+            refresh_gold(lake, loader, lake.curated_orders.read_batch(batch))
+        bronze.acknowledge(batch)

@@ -5,14 +5,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from assaylake import schemas
 from assaylake.operators import marts, scd
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources import catalog
-from assaylake.sources.tables import Mart
+from assaylake.sources.tables import Table, is_on
 
 _TRACKED = list(schemas.PRODUCT_ATTRIBUTES)
 
@@ -20,34 +18,35 @@ _TRACKED = list(schemas.PRODUCT_ATTRIBUTES)
 def publish_gold(lake: Lake, run: Run, drop_other_dates: bool = False) -> None:
     """Publish all of Silver. Dates that Silver lacks are left as they are unless `drop_other_dates`."""
     sales = _stored_sales(lake)
-    store = Mart.replace if drop_other_dates else Mart.replace_partitions
-    _publish(lake, run, sales, product_orders=sales, store=store)
+    store = Table.replace if drop_other_dates else Table.replace_partitions
+    _publish(lake, run, sales, store, partial(merge_ordered_products, lake, sales, run.date))
 
 
 def refresh_gold(lake: Lake, run: Run, new_orders: DataFrame) -> None:
-    """Bring Gold up to date with curated orders just appended, reading only the dates that they touch."""
-    sales, new_sales = _stored_sales(lake), marts.publishable(new_orders)
-    dates = order_dates(new_sales)
-    if not dates:
-        return
-    earlier = lake.last_product_orders
-    product_orders = earlier.read().unionByName(new_sales.select(*earlier.schema)) if earlier.exists() else sales
-    _publish(lake, run, on_dates(sales, dates), product_orders)
+    """Bring Gold up to date with curated orders just appended, reading only the dates and products that they touch."""
+    new_sales = marts.publishable(new_orders)
+
+    def merge_products() -> None:
+        if not lake.last_product_orders.table.exists():
+            merge_ordered_products(lake, _stored_sales(lake), run.date)
+            return
+        lake.last_product_orders.upsert(new_sales)
+        update_product_dimension(lake, lake.last_product_orders.lookup(new_sales), run.date)
+
+    if dates := order_dates(new_sales):
+        _publish(lake, run, sales_on(lake, dates), Table.replace_partitions, merge_products)
 
 
 def republish_dates(lake: Lake, run: Run, dates: Sequence[date]) -> None:
-    """Bring Gold up to date after curated orders of the given dates were changed or removed."""
-    sales = _stored_sales(lake)
-    if order_dates(on_dates(sales, dates)) == sorted(dates):
-        _publish(lake, run, on_dates(sales, dates), product_orders=sales)
-    else:
-        # A date has lost its last order, and replacing partitions cannot take one away.
-        publish_gold(lake, run, drop_other_dates=True)
+    """Bring Gold up to date after curated orders of the given dates were changed. A date left without any goes."""
+    store = partial(Table.replace_partitions, dates=dates)
+    merge_products = partial(merge_ordered_products, lake, _stored_sales(lake), run.date)
+    _publish(lake, run, sales_on(lake, dates), store, merge_products)
 
 
 def refresh_product_sales(lake: Lake, run: Run, new_orders: DataFrame) -> None:
     """Like `refresh_gold`, for the daily product sales alone."""
-    touched = on_dates(_stored_sales(lake), order_dates(marts.publishable(new_orders)))
+    touched = sales_on(lake, order_dates(marts.publishable(new_orders)))
     lake.daily_product_sales.replace_partitions(marts.daily_product_sales(touched, run.id))
 
 
@@ -56,9 +55,21 @@ def order_dates(sales: DataFrame) -> list[date]:
     return sorted(row.order_date for row in sales.select("order_date").distinct().collect())
 
 
+def load_dates(rows: DataFrame) -> set[date | None]:
+    """The load dates that occur, null included. The calendar bounds their number."""
+    return {row.load_date for row in rows.select("load_date").distinct().collect()}
+
+
 def on_dates(sales: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The sales of the given order dates."""
-    return sales.where(F.col("order_date").isin(list(dates)))
+    return sales.where(is_on("order_date", dates))
+
+
+def sales_on(lake: Lake, dates: Sequence[date]) -> DataFrame:
+    """Silver's sales of the given order dates, from just the partitions that are recorded to hold any."""
+    index = lake.order_load_dates
+    partitions = load_dates(on_dates(index.table.read(), dates)) if index.table.exists() else None
+    return on_dates(marts.publishable(lake.curated_orders.read(partitions)), dates)
 
 
 def _stored_sales(lake: Lake) -> DataFrame:
@@ -69,22 +80,24 @@ def _publish(
     lake: Lake,
     run: Run,
     sales: DataFrame,
-    product_orders: DataFrame,
-    store: Callable[[Mart, DataFrame], None] = Mart.replace_partitions,
+    store: Callable[[Table, DataFrame], None],
+    merge_products: Callable[[], None],
 ) -> None:
     """Each write scans just its own columns of Silver, which is cheaper than caching all of them."""
 
     def publish_categories_and_dates() -> None:
         store(lake.category_sales, marts.category_sales(sales, run.id))
-        # The smallest mart has the same dates as the fact.
-        lake.dim_date.replace(marts.dim_date(lake.category_sales.read()))
+        # The smallest mart has the same dates as the fact, and its folders name them.
+        dates = sorted(lake.category_sales.dates())
+        if not lake.dim_date.exists() or order_dates(lake.dim_date.read()) != dates:
+            lake.dim_date.replace(marts.calendar(lake.spark, dates))
 
     side_by_side(
         lake.spark,
         partial(store, lake.daily_product_sales, marts.daily_product_sales(sales, run.id)),
         partial(store, lake.fact_sales, marts.fact_sales(sales)),
         publish_categories_and_dates,
-        partial(merge_ordered_products, lake, product_orders, run.date),
+        merge_products,
     )
 
 
@@ -93,12 +106,18 @@ def merge_ordered_products(lake: Lake, sales: DataFrame, as_of: date) -> None:
 
     Those orders are kept, so that the next refresh can weigh its batch against them and not all of Silver.
     """
-    lake.last_product_orders.replace(marts.last_product_orders(sales))
-    update_product_dimension(lake, lake.last_product_orders.read().select(*schemas.PRODUCT_FIELDS), as_of)
+    lake.last_product_orders.replace(sales)
+    update_product_dimension(lake, lake.last_product_orders.table.read(), as_of)
 
 
 def update_product_dimension(lake: Lake, incoming: DataFrame, as_of: date) -> None:
-    """Merge one row per product into the history, or start it, and replace the current snapshot."""
+    """Merge one row per product into the history, or start it, and replace the current snapshot.
+
+    Nothing is written if the snapshot, which is the last to be, agrees with the rows already.
+    """
+    incoming, snapshot = incoming.select(*schemas.PRODUCT_FIELDS), lake.current_products
+    if snapshot.exists() and scd.changed_rows(snapshot.read(), incoming, "product_id", _TRACKED).isEmpty():
+        return
     if lake.dim_product.exists():
         history = scd.merge_versions(lake.dim_product.read(), incoming, "product_id", _TRACKED, as_of)
     else:
@@ -115,16 +134,3 @@ def rebuild_product_dimension(lake: Lake, daily_states: DataFrame) -> None:
 
 def _snapshot_current_products(lake: Lake) -> None:
     lake.current_products.replace(scd.current_versions(lake.dim_product.read()))
-
-
-def register_gold(lake: Lake, database: str) -> None:
-    """Show the five published Gold tables in a catalog database. Call this after each publication."""
-    catalog.create_database(lake.spark, database, f"{lake.gold}/{database}.db")
-    side_by_side(
-        lake.spark,
-        partial(catalog.register_mart, lake.daily_product_sales, f"{database}.daily_product_sales"),
-        partial(catalog.register_mart, lake.category_sales, f"{database}.category_sales"),
-        partial(catalog.register_mart, lake.fact_sales, f"{database}.fact_sales"),
-        partial(catalog.register_snapshot, lake.dim_product, f"{database}.dim_product"),
-        partial(catalog.register_snapshot, lake.dim_date, f"{database}.dim_date"),
-    )

@@ -1,10 +1,11 @@
 """Event-driven ingestion: route arrivals, admit each execution once and load its file.
 
-Two ledgers make this exactly-once. Executions are first recorded as admitted. Those not yet finished
-are set aside as the current load, go into Bronze as one batch, and only then are recorded as
-finished. After a stop in between, that same load is completed before another one begins.
+Two ledgers make this exactly-once. New executions are first recorded as a batch of admitted ones.
+They go into Bronze under that batch's name, and only then are recorded as finished. After a stop in
+between, the same batch is completed before a later one begins.
 """
 
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,11 @@ from assaylake.operators.lineage import add_lineage
 from assaylake.plans.bronze import land_files
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.sources.tables import COMPACT_AFTER_BATCHES
+from assaylake.sources.compaction import tidy
+from assaylake.sources.ledgers import append_unseen
+from assaylake.sources.raw_files import MISSING, inspect_files, location_of
 from assaylake.workspace import cached, materialize
 
-# A load of up to this many files names them to the scan, which then skips all other landed objects.
-_MAX_NAMED_FILES = 1_000
-
 
 def route_notifications(lake: Lake, events: DataFrame, run: Run) -> DataFrame:
     """Write a JSON message for each announced order or product file; return the requests."""
@@ -40,12 +40,12 @@ def route_notifications(lake: Lake, events: DataFrame, run: Run) -> DataFrame:
 
 def keep_ignored_arrivals(lake: Lake, arrivals: DataFrame) -> None:
     """Store each arrival that gives no request once, with the reason."""
-    lake.ignored_arrivals.append_unseen(ignored_arrivals(arrivals).distinct(), ["event_id", "record_index"])
+    append_unseen(lake.ignored_arrivals, ignored_arrivals(arrivals).distinct(), ["event_id", "record_index"])
 
 
 def keep_dead_letters(lake: Lake, messages: DataFrame) -> None:
     """Store each delivery of an unusable queue message once, with the reason."""
-    lake.dead_letters.append_unseen(dead_letters(messages), list(schemas.MESSAGE_POSITION))
+    append_unseen(lake.dead_letters, dead_letters(messages), list(schemas.MESSAGE_POSITION))
 
 
 def admit_queued(lake: Lake, batches: DataFrame) -> None:
@@ -63,54 +63,66 @@ def admit_announced(lake: Lake, events: DataFrame) -> None:
 
 
 def _admit(lake: Lake, executions: DataFrame) -> None:
-    lake.admitted_executions.append_unseen(executions, ["execution_name"])
-
-
-def load_admitted(lake: Lake, landed: DataFrame) -> None:
-    """Load the file of every unfinished execution from the landed objects into its Bronze table."""
-    if lake.current_load.exists():
-        _complete_current_load(lake, landed)
-    unfinished = lake.admitted_executions.read().join(lake.finished_executions.read(), "execution_name", "left_anti")
-    lake.current_load.replace(unfinished.withColumn("file_type", F.lower("file_type")))
-    _complete_current_load(lake, landed)
-
-
-def _complete_current_load(lake: Lake, landed: DataFrame) -> None:
-    executions, batch = lake.current_load.read(), f"executions.{lake.current_load.version():08d}"
-    if lake.finished_executions.has_taken(batch):
-        return
-    keys = [key for (key,) in executions.select(key_of(F.col("source_file_path"))).take(_MAX_NAMED_FILES + 1)]
-    if not keys:
-        return
-    if len(keys) <= _MAX_NAMED_FILES:
-        landed = landed.where(F.col("object_key").isin(keys))
-    files = landed.withColumn("source_file_path", object_path(F.col("bucket"), F.col("object_key")))
-    loads = (partial(_load, lake, executions, files, entity, batch) for entity in lake.bronze_tables)
-    loaded = reduce(DataFrame.union, side_by_side(lake.spark, *loads))
-    lake.finished_executions.append(_outcomes(executions, files, loaded), batch)
-    lake.finished_executions.compact(COMPACT_AFTER_BATCHES)
-
-
-def _load(lake: Lake, executions: DataFrame, files: DataFrame, entity: str, batch: str) -> DataFrame:
-    """Load one entity's files; return the `execution_name` of each row written, read back from Bronze."""
-    readable = executions.where((F.col("entity_type") == entity) & F.col("file_type").isin(*FILE_TYPES))
-    found = splittable_join(files, readable, ["source_file_path"], "inner")
-    stamped = add_lineage(found, F.col("pipeline_run_id"), F.col("received_at"), load_date_of(F.col("object_key")))
+    append_unseen(lake.admitted_executions, executions, ["execution_name"], f"executions.{uuid.uuid4().hex}")
+
+
+def load_admitted(lake: Lake, landed: str | DataFrame) -> None:
+    """Load the file of every unfinished execution into its Bronze table, and record how each one ended.
+
+    `landed` is a table of objects, or where the buckets lie: `s3://`, or a folder with one subfolder
+    per bucket. Nothing is listed there, and only the requested paths are opened.
+    """
+    admitted = lake.admitted_executions
+    for batch in admitted.new_batches():
+        executions = admitted.read_batch(batch)
+        if not (lake.finished_executions.has_taken(batch) or executions.isEmpty()):
+            files = _requested_files(executions, landed)
+            loads = (partial(_load, lake, files, entity, batch) for entity in lake.bronze_tables)
+            loaded = reduce(DataFrame.union, side_by_side(lake.spark, *loads))
+            lake.finished_executions.append(_outcomes(executions, files, loaded), batch)
+        admitted.acknowledge(batch)
+    tidy(admitted)
+    tidy(lake.finished_executions)
+
+
+def _requested_files(executions: DataFrame, landed: str | DataFrame) -> DataFrame:
+    """The executions with a known file type whose file exists, with the file and any `fault` that it has."""
+    address = F.col("source_file_path")
+    readable = executions.withColumn("file_type", F.lower("file_type")).where(F.col("file_type").isin(*FILE_TYPES))
+    if isinstance(landed, str):
+        located = {"object_key": key_of(address), "location": location_of(executions.sparkSession, address, landed)}
+        return inspect_files(readable.withColumns(located)).where(~F.col("fault").eqNullSafe(MISSING))
+    objects = landed.withColumn("source_file_path", object_path(F.col("bucket"), F.col("object_key")))
+    found = splittable_join(objects, readable, ["source_file_path"], "inner")
+    return found.withColumn("fault", F.lit(None).cast("string"))
+
+
+def _load(lake: Lake, files: DataFrame, entity: str, batch: str) -> DataFrame:
+    """Load one entity's files; return the `execution_name` and `id` of each row written, read back from Bronze."""
+    own = files.where(F.col("entity_type") == entity)
+    stamped = add_lineage(own, F.col("pipeline_run_id"), F.col("received_at"), load_date_of(F.col("object_key")))
     bronze = lake.bronze_tables[entity].with_columns(schemas.LOADED_BY)
     land_files(stamped, entity, bronze, batch)
     written = bronze.read() if bronze.has_absorbed(batch) else bronze.read_batch(batch)
-    return written.select("execution_name")
+    return written.select("execution_name", F.col(next(iter(schemas.ENTITY_FIELDS[entity]))).alias("id"))
 
 
 def _outcomes(executions: DataFrame, files: DataFrame, loaded: DataFrame) -> DataFrame:
-    """What each execution did. Only a queued request can name an `UNSUPPORTED` entity or file type."""
-    present = files.select("source_file_path", F.lit(True).alias("is_present")).distinct()
-    counts = loaded.groupBy("execution_name").agg(F.count("*").alias("rows_loaded"))
-    is_supported = F.col("entity_type").isin(*schemas.ENTITY_FIELDS) & F.col("file_type").isin(*FILE_TYPES)
-    status = F.when(F.isnull("is_present"), "MISSING_FILE").when(is_supported, "LOADED").otherwise("UNSUPPORTED")
+    """What each execution did. Only a queued request can name an unsupported entity or file type."""
+    present = files.select("execution_name", "fault", F.lit(True).alias("is_present")).distinct()
+    counts = loaded.groupBy("execution_name").agg(
+        F.count("*").alias("rows_loaded"), F.count_if(F.isnull("id")).alias("rows_without_id")
+    )
+    status = (
+        F.when(~F.lower("file_type").isin(*FILE_TYPES).eqNullSafe(True), "UNSUPPORTED_FILE_TYPE")
+        .when(F.isnull("is_present"), "MISSING_FILE")
+        .when(~F.col("entity_type").isin(*schemas.ENTITY_FIELDS).eqNullSafe(True), "UNSUPPORTED_ENTITY")
+        .when(F.isnotnull("fault"), "UNREADABLE_FILE")
+        .otherwise("LOADED")
+    )
     return (
-        splittable_join(executions, present, ["source_file_path"])
+        executions.join(present, "execution_name", "left")
         .join(counts, "execution_name", "left")
-        .fillna(0, ["rows_loaded"])
+        .fillna(0, ["rows_loaded", "rows_without_id"])
         .withColumns({"status": status, "load_date": load_date_of(key_of(F.col("source_file_path")))})
     )

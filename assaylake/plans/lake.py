@@ -4,29 +4,30 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from assaylake import schemas
+from assaylake import filesystem, schemas
 from assaylake.operators.analysis import best_outcomes
 from assaylake.operators.executions import tally_deliveries
+from assaylake.operators.marts import last_product_orders
 from assaylake.operators.order_states import latest_deliveries
-from assaylake.operators.orders import CURATED, REJECTED
-from assaylake.operators.products import latest_products
+from assaylake.operators.products import first_products, latest_products
 from assaylake.operators.ranking import keep_last
+from assaylake.sources import catalog
 from assaylake.sources.documents import RunDocuments
-from assaylake.sources.tables import KeyedTable, Mart, Section, Table, read_layer
-
-
-def _read_existing(spark: SparkSession, path: str, schema: schemas.Schema, constants: Mapping[str, str]) -> DataFrame:
-    return read_layer(spark, path, schema).withColumns({name: F.lit(value) for name, value in constants.items()})
+from assaylake.sources.ledgers import KeyedTable
+from assaylake.sources.tables import Table
 
 
 class Lake:
     """The tables that the jobs read and write. Creating one touches no storage.
 
-    The layers lie in `bronze/`, `silver/` and `gold/` under the root unless given locations of their
-    own; ledgers and stream checkpoints lie in `control/`. `existing` maps table names, such as
-    `bronze_orders` or `dim_product`, to plain Parquet that the table starts from.
+    The layers lie in `bronze/`, `silver/` and `gold/` under the root unless given folders of their
+    own, and `locations` can place single tables by name; ledgers and stream checkpoints lie in
+    `control/`. `existing` maps table names, such as `bronze_orders` or `dim_product`, to plain Parquet
+    that the table starts from.
+
+    With a `database`, every write to one of the `published` tables also updates it in the catalog.
+    The lake remembers the name, so later jobs need not be given it.
     """
 
     def __init__(
@@ -37,7 +38,9 @@ class Lake:
         bronze: str | None = None,
         silver: str | None = None,
         gold: str | None = None,
+        locations: Mapping[str, str] | None = None,
         existing: Mapping[str, str] | None = None,
+        database: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -45,81 +48,106 @@ class Lake:
         self.bronze = bronze = bronze or f"{self.root}/bronze"
         self.silver = silver = silver or f"{self.root}/silver"
         self.gold = gold = gold or f"{self.root}/gold"
-        unclaimed = dict(existing or {})
-
-        def adopted(name: str, schema: schemas.Schema, **constants: str) -> Callable[[], DataFrame] | None:
-            path = unclaimed.pop(name, None)
-            return partial(_read_existing, spark, path, schema, constants) if path else None
+        self.published: dict[str, Table] = {}
+        self._catalog = catalog.Database(spark, f"{control}/catalog", database)
+        unplaced, unclaimed = dict(locations or {}), dict(existing or {})
 
         def table(layer: str, name: str, schema: schemas.Schema, **layout) -> Table:
-            return Table(spark, f"{layer}/{name}", schema, starts_from=adopted(name, schema), **layout)
+            path = unplaced.pop(name, f"{layer}/{name}").rstrip("/")
+            return Table(spark, path, schema, starts_from=unclaimed.pop(name, None), **layout)
 
-        def keyed(layer: str, name: str, schema: schemas.Schema, merge: Callable[[DataFrame], DataFrame]) -> KeyedTable:
-            return KeyedTable(Table(spark, f"{layer}/{name}", schema), merge)
+        def published(layer: str, name: str, schema: schemas.Schema, **layout) -> Table:
+            self.published[name] = table(layer, name, schema, on_change=partial(self._register, name), **layout)
+            return self.published[name]
 
-        by_load_date = partial(table, partition_by=["load_date"])
+        def ledger(name: str, schema: schemas.Schema, *keys: str, **layout) -> Table:
+            return table(control, name, schema, bucket_by=keys, **layout)
 
+        def keyed(
+            layer: str, name: str, schema: schemas.Schema, merge: Callable[[DataFrame], DataFrame], *bucket_by: str
+        ) -> KeyedTable:
+            return KeyedTable(table(layer, name, schema, bucket_by=bucket_by), merge)
+
+        execution = "execution_name"
         self.request_messages = table(control, "request_messages", schemas.INGEST_REQUEST, file_format="json")
-        self.ingest_requests = table(control, "ingest_requests", schemas.NAMED_REQUESTS)
-        self.ignored_arrivals = table(control, "ignored_arrivals", schemas.ARRIVAL_OUTCOMES)
-        self.dead_letters = table(control, "dead_letters", schemas.DEAD_LETTERS)
-        self.admitted_executions = table(control, "admitted_executions", schemas.EXECUTIONS)
-        self.current_load = table(control, "current_load", schemas.EXECUTIONS)
+        self.ingest_requests = ledger("ingest_requests", schemas.NAMED_REQUESTS, execution)
+        self.ignored_arrivals = ledger("ignored_arrivals", schemas.ARRIVAL_OUTCOMES, "event_id", "record_index")
+        self.dead_letters = ledger("dead_letters", schemas.DEAD_LETTERS, *schemas.MESSAGE_POSITION)
+        self.admitted_executions = ledger("admitted_executions", schemas.EXECUTIONS, execution, feeds_job=True)
         self.finished_executions = table(control, "finished_executions", schemas.FINISHED_EXECUTIONS)
         self.execution_deliveries = keyed(
             control, "execution_deliveries", schemas.EXECUTION_DELIVERIES, tally_deliveries
         )
-        self.carried_runs = table(control, "carried_runs", schemas.RUN_ID)
+        self.watched_files = ledger("watched_files", schemas.LISTED_FILES, "location")
+        self.seen_orders = ledger("seen_orders", schemas.SEEN_ORDERS, "order_id")
+        self.order_load_dates = keyed(control, "order_load_dates", schemas.ORDER_LOAD_DATES, DataFrame.distinct)
         self.stale_dates = table(control, "stale_dates", schemas.STALE_DATES)
-        self.last_product_orders = table(control, "last_product_orders", schemas.LAST_PRODUCT_ORDERS)
+        self.last_product_orders = keyed(
+            control, "last_product_orders", schemas.LAST_PRODUCT_ORDERS, last_product_orders, "product_id"
+        )
         self.streamed_sales = table(
-            control, "streamed_sales", schemas.STREAMED_SALES, partition_by=["order_month"], sort_by=["order_date"]
+            control, "streamed_sales", schemas.STREAMED_SALES, partition_by="order_month", sort_by=["order_date"]
         )
         self.response_times = table(control, "response_times", schemas.RESPONSE_TIMES)
+        self.compactions = table(control, "compactions", schemas.COMPACTIONS)
 
-        self.bronze_orders = by_load_date(bronze, "bronze_orders", schemas.BRONZE_ORDERS)
-        self.bronze_products = by_load_date(bronze, "bronze_products", schemas.BRONZE_PRODUCTS)
+        by_load_date = partial(published, partition_by="load_date")
+        optional = schemas.EXTRA_FIELDS | schemas.LOADED_BY
+        landed = partial(by_load_date, bronze, optional_columns=optional, feeds_job=True)
+        self.bronze_orders = landed("bronze_orders", schemas.BRONZE_ORDERS)
+        self.bronze_products = landed("bronze_products", schemas.BRONZE_PRODUCTS)
         self.bronze_tables = {"orders": self.bronze_orders, "products": self.bronze_products}
 
         # Sorting by order date lets a refresh of a few dates skip the row groups of all others.
-        self.silver_orders = Table(
-            spark,
-            f"{silver}/orders",
-            schemas.SILVER_ORDERS,
-            partition_by=["section", "load_date"],
-            sort_by=["order_date"],
-            starts_from=adopted("curated_orders", schemas.CURATED_ORDERS, section=CURATED),
-        )
-        self.curated_orders = Section(self.silver_orders, CURATED, schemas.CURATED_ORDERS)
-        self.rejected_orders = Section(self.silver_orders, REJECTED, schemas.REJECTED_ORDERS)
+        self.curated_orders = by_load_date(silver, "curated_orders", schemas.CURATED_ORDERS, sort_by=["order_date"])
+        self.rejected_orders = by_load_date(silver, "rejected_orders", schemas.REJECTED_ORDERS)
         self.rejected_products = by_load_date(silver, "rejected_products", schemas.REJECTED_PRODUCTS)
-        self.recovered_orders = by_load_date(silver, "recovered_orders", schemas.RECOVERED_ORDERS)
+        self.recovered_orders = table(silver, "recovered_orders", schemas.RECOVERED_ORDERS, partition_by="load_date")
+        self.product_master = keyed(silver, "product_master", schemas.LATEST_PRODUCTS, first_products, "product_id")
         self.latest_orders = keyed(silver, "latest_orders", schemas.LATEST_ORDER_DELIVERIES, latest_deliveries)
         self.latest_products = keyed(silver, "latest_products", schemas.LATEST_PRODUCTS, latest_products)
 
-        self.daily_product_sales = Mart(spark, f"{gold}/daily_product_sales", schemas.DAILY_PRODUCT_SALES)
-        self.category_sales = Mart(spark, f"{gold}/category_sales", schemas.CATEGORY_SALES)
-        self.fact_sales = Mart(spark, f"{gold}/fact_sales", schemas.FACT_SALES)
-        self.dim_product = table(gold, "dim_product", schemas.DIM_PRODUCT)
-        self.current_products = table(gold, "current_products", schemas.DIM_PRODUCT)
-        self.dim_date = table(gold, "dim_date", schemas.DIM_DATE)
+        by_order_date = partial(published, gold, partition_by="order_date")
+        self.daily_product_sales = by_order_date("daily_product_sales", schemas.DAILY_PRODUCT_SALES)
+        self.category_sales = by_order_date("category_sales", schemas.CATEGORY_SALES)
+        self.fact_sales = by_order_date("fact_sales", schemas.FACT_SALES)
+        self.dim_date = published(gold, "dim_date", schemas.DIM_DATE)
+        self.dim_product = published(gold, "dim_product", schemas.DIM_PRODUCT)
+        self.current_products = published(gold, "dim_product_current", schemas.DIM_PRODUCT, bucket_by=["product_id"])
         self.reach_sketches = table(gold, "reach_sketches", schemas.REACH_SKETCHES)
         self.control_totals = table(gold, "control_totals", schemas.CONTROL_TOTALS)
         self.model_scores = table(gold, "model_scores", schemas.MODEL_SCORES)
 
-        self.audit_runs = by_load_date(gold, "audit_runs", schemas.AUDIT_RUNS)
-        self.audit_documents = RunDocuments(spark, f"{gold}/audit_documents", schemas.AUDIT_DOCUMENT)
+        self.audit_runs = table(gold, "audit_runs", schemas.AUDIT_RUNS, partition_by="load_date")
+        self.audit_documents = RunDocuments(spark, f"{gold}/{schemas.AUDIT_FOLDER}", schemas.AUDIT_DOCUMENT)
         self.unusable_audits = table(gold, "unusable_audits", schemas.UNUSABLE_AUDITS)
         self.alerts = table(gold, "alerts", schemas.ALERTS)
-        self.quality_reports = RunDocuments(spark, f"{gold}/quality_reports", schemas.QUALITY_REPORT)
+        self.quality_reports = RunDocuments(spark, f"{gold}/{schemas.REPORT_FOLDER}", schemas.QUALITY_REPORT)
         # A window only gains rows, so its figures with the most rows are its latest.
         fullest = partial(keep_last, keys=["window_start"], order_by=["raw_rows"])
         self.quality_windows = keyed(gold, "quality_windows", schemas.QUALITY_WINDOWS, fullest)
         self.request_outcomes = keyed(gold, "request_outcomes", schemas.REQUEST_OUTCOMES, best_outcomes)
 
-        if unclaimed:
-            raise ValueError(f"no table can start from existing data under the name {', '.join(unclaimed)}")
+        if unplaced or unclaimed:
+            raise ValueError(f"the lake has no table named {', '.join(unplaced | unclaimed)}")
 
     def checkpoint(self, stream_name: str) -> str:
         """Where the named stream records its progress."""
         return f"{self.control}/checkpoints/{stream_name}"
+
+    def register_all(self) -> None:
+        """Show all published tables in the database, for a lake that was filled before it had one."""
+        for name in self.published:
+            self._register(name)
+
+    def _register(self, name: str) -> None:
+        table = self.published[name]
+        if not (database := self._catalog.open()):
+            return
+        if table.has_adopted_rows():
+            # Outside readers see only the table's own folder. The rewrite registers it in turn.
+            whole = table.with_optional_columns()
+            whole.replace(whole.read())
+        else:
+            filesystem.make_folder(self.spark, table.path)
+            catalog.register(self.spark, f"{database}.{name}", table.path, table.schema, table.partition_by)

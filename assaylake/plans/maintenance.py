@@ -10,34 +10,43 @@ from assaylake.operators import repairs
 from assaylake.operators.marts import publishable
 from assaylake.operators.order_states import sound_deliveries
 from assaylake.operators.products import product_master
-from assaylake.plans.gold import order_dates, republish_dates
+from assaylake.plans.gold import load_dates, order_dates, republish_dates
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run
 from assaylake.reports.reconciliation import broken_equalities, control_totals
+from assaylake.sources.compaction import TARGET_FILE_BYTES, compact
+from assaylake.sources.ledgers import append_unseen
+from assaylake.sources.tables import Table, is_on
 from assaylake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
 def remove_repeated_orders(lake: Lake) -> None:
-    """Rewrite the curated orders without the copies that reruns appended, and note the dates now stale in Gold."""
-    curated = lake.curated_orders.read()
-    _note_stale_dates(lake, repairs.copies_of_repeated_orders(curated.select("order_id", "order_date")))
-    lake.curated_orders.replace(repairs.drop_repeated_orders(curated))
+    """Remove the copies that reruns appended from their load dates, and note the order dates now stale in Gold."""
+    curated = lake.curated_orders
+    copies = materialize(repairs.copies_of_repeated_orders(curated.read()))
+    note_stale_dates(lake, copies)
+    firsts = materialize(repairs.first_copies(copies))
+    dates = load_dates(copies.select("load_date").exceptAll(firsts.select("load_date")))
+    single = repairs.other_orders(curated.read(dates), firsts)
+    curated.replace_partitions(single.unionByName(firsts.where(is_on("load_date", dates))), dates)
 
 
 def backfill_unknown_products(lake: Lake, run: Run) -> None:
-    """Fill in the products that have arrived since their orders, and note the dates now stale in Gold."""
+    """Fill in products that came after their orders, in just those load dates, and note the dates now stale in Gold."""
+    curated = lake.curated_orders
     master = materialize(product_master(lake.bronze_products.read()).select(*schemas.PRODUCT_FIELDS))
-    updated = repairs.backfill_unknown_products(lake.curated_orders.read(), master, run.id)
-    _note_stale_dates(lake, publishable(updated.where("is_backfilled")))
-    lake.curated_orders.replace(updated)
+    changed = repairs.backfill_unknown_products(curated.read(), master, run.id).where("is_backfilled")
+    note_stale_dates(lake, publishable(changed))
+    if dates := load_dates(changed):
+        curated.replace_partitions(repairs.backfill_unknown_products(curated.read(dates), master, run.id), dates)
 
 
-def _note_stale_dates(lake: Lake, orders: DataFrame) -> None:
-    """This comes before a repair, because afterwards a restart could not find the dates again."""
+def note_stale_dates(lake: Lake, orders: DataFrame) -> None:
+    """List the orders' dates as stale. This comes before a repair, since afterwards a restart could not find them."""
     dates = orders.where(F.isnotnull("order_date")).select("order_date").distinct()
-    lake.stale_dates.append_unseen(dates, ["order_date"])
+    append_unseen(lake.stale_dates, dates, ["order_date"])
 
 
 def refresh_stale_dates(lake: Lake, run: Run) -> None:
@@ -48,11 +57,25 @@ def refresh_stale_dates(lake: Lake, run: Run) -> None:
         lake.stale_dates.replace(stale.limit(0))
 
 
-def compact_layers(lake: Lake) -> None:
-    """Rewrite the batches of each Bronze and Silver table as one."""
-    bronze = (table.with_columns(schemas.EXTRA_FIELDS | schemas.LOADED_BY) for table in lake.bronze_tables.values())
-    for table in (*bronze, lake.silver_orders, lake.rejected_products, lake.audit_runs):
-        table.compact()
+def compact_layer(lake: Lake, layer: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files of a table that is partitioned by load date, recording each partition before and after."""
+
+    def census(when: str) -> DataFrame:
+        files = layer.read_files(layer.files()).select("load_date", F.input_file_name().alias("file"))
+        counts = F.count_distinct("file").alias(f"files_{when}"), F.count("*").alias(f"rows_{when}")
+        return files.groupBy(F.struct("load_date").alias("partition")).agg(*counts)
+
+    before = materialize(census("before"))
+    compact(layer, target_bytes)
+    labels = {"table_path": F.lit(layer.path), "load_date": F.col("partition.load_date"), "compacted_at": F.now()}
+    lake.compactions.append(before.join(census("after"), "partition", "full").withColumns(labels))
+
+
+def compact_layers(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files of each Bronze and Silver table, and of the audits."""
+    silver = (lake.curated_orders, lake.rejected_orders, lake.rejected_products)
+    for layer in filter(Table.files, (*lake.bronze_tables.values(), *silver, lake.audit_runs)):
+        compact_layer(lake, layer, target_bytes)
 
 
 def replay_quarantine(lake: Lake) -> None:

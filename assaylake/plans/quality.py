@@ -11,6 +11,7 @@ from assaylake.operators.orders import validate_orders
 from assaylake.operators.rules import rejected
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
+from assaylake.sources.ledgers import append_unseen
 from assaylake.sources.tables import one_row
 from assaylake.workspace import materialize
 
@@ -28,12 +29,12 @@ def record_audit(lake: Lake, audit: DataFrame, run: Run, threshold: int = ALERT_
     The row comes last, so a run that has one is known to be complete.
     """
     side_by_side(lake.spark, lambda: lake.audit_documents.write(audit), lambda: raise_alerts(lake, audit, threshold))
-    lake.audit_runs.append(audit, run.id, rebalance=False)
+    lake.audit_runs.replace_batch(audit, run.id)
 
 
 def raise_alerts(lake: Lake, audits: DataFrame, threshold: int = ALERT_THRESHOLD) -> None:
     """Add an alert for each low-scoring run that has none yet. Sending them is up to the table's reader."""
-    lake.alerts.append_unseen(dq_alerts(audits, threshold), ["pipeline_run_id"])
+    append_unseen(lake.alerts, dq_alerts(audits, threshold), ["pipeline_run_id"])
 
 
 def ingest_run_audits(lake: Lake) -> DataFrame:

@@ -3,8 +3,8 @@
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from typing import TypeVar
+from dataclasses import dataclass, field, replace
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,6 +13,8 @@ from assaylake.sources.tables import check_batch_name
 
 Result = TypeVar("Result")
 
+_SOURCE_SEPARATOR = "+"
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.UTC)
@@ -27,7 +29,16 @@ class Run:
     started_at: dt.datetime = field(default_factory=_now)
 
     def __post_init__(self) -> None:
-        check_batch_name(self.id)
+        if _SOURCE_SEPARATOR in check_batch_name(self.id):
+            raise ValueError(f"a run id cannot contain {_SOURCE_SEPARATOR!r}")
+
+    def batch(self, source: str) -> str:
+        """The name of the batch that the run loads from one of its sources."""
+        return f"{self.id}{_SOURCE_SEPARATOR}{source}"
+
+    def that_loaded(self, batch: str) -> Self:
+        """The run that a batch is named after, on this run's clock."""
+        return replace(self, id=batch.partition(_SOURCE_SEPARATOR)[0])
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -15,4 +15,4 @@ def record_score(lake: Lake, run: Run, model: str, evaluated: Evaluated) -> None
     """Log and store a model's held-out score beside its baseline's."""
     logger.info("%s: %s %s, baseline %s", model, evaluated.metric, evaluated.score, evaluated.baseline_score)
     scores = evaluated._asdict() | {"model": model, "pipeline_run_id": run.id}
-    lake.model_scores.append(one_row(lake.spark, schemas.MODEL_SCORES, scores), f"{run.id}.{model}")
+    lake.model_scores.replace_batch(one_row(lake.spark, schemas.MODEL_SCORES, scores), f"{run.id}.{model}")

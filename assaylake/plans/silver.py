@@ -1,57 +1,145 @@
 """Bronze to Silver: curated orders, both quarantines, the audit and the alert.
 
-The orders are ranked, checked and enriched in one pass that writes the curated orders and their
-quarantine together. The audit comes last and counts what was really written.
+The orders are ranked and checked once for both tables. The audit comes last and counts what was
+really written. Three narrow tables spare later batches a pass over the history: the order ids seen,
+the product master, and the load dates under which each order date occurs.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from assaylake import schemas
 from assaylake.operators.audit import ALERT_THRESHOLD
-from assaylake.operators.joins import known_keys
-from assaylake.operators.orders import silver_rows, validate_orders
-from assaylake.operators.products import product_master, quarantine_products
+from assaylake.operators.orders import curate_orders, quarantine_orders, validate_orders
+from assaylake.operators.products import product_deliveries, quarantine_products
 from assaylake.operators.rules import Rule
 from assaylake.plans.lake import Lake
 from assaylake.plans.quality import audit_run, record_audit
 from assaylake.plans.run import Run, side_by_side
-from assaylake.workspace import materialize
+from assaylake.sources.compaction import tidy
+from assaylake.workspace import cached, materialize
 
 
 def rebuild_silver(lake: Lake, run: Run, extra_rules: Sequence[Rule] = (), threshold: int = ALERT_THRESHOLD) -> None:
     """Replace the Silver tables with what all of Bronze gives."""
+    covered = [(table, batch) for table in lake.bronze_tables.values() for batch in table.new_batches()]
     products = lake.bronze_products.read()
 
-    def replace_orders() -> None:
-        validated = validate_orders(lake.bronze_orders.read(), extra_rules=extra_rules)
-        lake.silver_orders.replace(silver_rows(validated, product_master(products), run.id))
+    def replace_curated(validated: DataFrame) -> None:
+        lake.product_master.replace(product_deliveries(products))
+        lake.curated_orders.replace(curate_orders(validated, lake.product_master.table.read(), run.id))
+        lake.order_load_dates.replace(lake.curated_orders.read().select(*schemas.ORDER_LOAD_DATES))
 
-    def replace_rejected_products() -> None:
-        lake.rejected_products.replace(quarantine_products(products, run.id))
-
-    side_by_side(lake.spark, replace_orders, replace_rejected_products)
-    record_audit(lake, audit_run(lake.silver_orders.read(), run), run, threshold)
+    with cached(validate_orders(lake.bronze_orders.read(), extra_rules=extra_rules)) as validated:
+        side_by_side(
+            lake.spark,
+            lambda: replace_curated(validated),
+            lambda: lake.rejected_orders.replace(quarantine_orders(validated, run.id)),
+            lambda: lake.seen_orders.replace(_first_seen(validated, None)),
+            lambda: lake.rejected_products.replace(quarantine_products(products, run.id)),
+        )
+    for table, batch in covered:
+        table.acknowledge(batch)
+    written = _outcomes(lake.curated_orders.read(), lake.rejected_orders.read())
+    record_audit(lake, audit_run(written, run), run, threshold)
 
 
 def extend_silver(
-    lake: Lake, run: Run, new_orders: DataFrame, extra_rules: Sequence[Rule] = (), threshold: int = ALERT_THRESHOLD
+    lake: Lake,
+    run: Run,
+    new_orders: DataFrame,
+    extra_rules: Sequence[Rule] = (),
+    threshold: int = ALERT_THRESHOLD,
+    batch: str | None = None,
 ) -> None:
-    """Add new Bronze orders to Silver as a batch named after the run, leaving stored rows untouched.
+    """Add new Bronze orders to Silver as a batch, by default named after the run, leaving stored rows untouched.
 
-    An order id that Silver has seen, even on a rejected row, is a duplicate. A replay that finds its
-    orders written goes straight to the audit, so it never judges them against runs that came later.
+    An order id that the lake has seen, even on a rejected row, is a duplicate. Ids are recorded first,
+    with the batch that brought them, so a replay judges as the first attempt did whatever came since.
+    The audit covers all batches of the run.
     """
-    stored = lake.silver_orders
-    if not stored.has_taken(run.id):
-        # Storing the few known ids shows the planner their size, so the orders need no shuffle to meet them.
-        known_ids = materialize(known_keys(stored.read(), new_orders, ["order_id"])) if stored.exists() else None
-        validated = validate_orders(new_orders, known_ids, extra_rules)
-        stored.append(silver_rows(validated, product_master(lake.bronze_products.read()), run.id), run.id)
-    if run.id in stored.batches() and not lake.audit_runs.has_taken(run.id):
-        record_audit(lake, audit_run(stored.read_batch(run.id), run), run, threshold)
-
-
-def quarantine_new_products(lake: Lake, run: Run, new_products: DataFrame) -> None:
-    """Add the incomplete ones among new Bronze products to the quarantine, as a batch named after the run."""
-    lake.rejected_products.append(quarantine_products(new_products, run.id), run.id)
+    batch, stored = batch or run.id, (lake.curated_orders, lake.rejected_orders)
+    take_in_products(lake, run)
+    if not all(table.has_taken(batch) for table in stored):
+        # Storing the lookups shows the planner their size, so the orders need no shuffle to meet them.
+        known_ids, master = side_by_side(
+            lake.spark,
+            lambda: materialize(_seen_before(lake, new_orders, batch)),
+            lambda: materialize(lake.product_master.lookup(new_orders)),
+        )
+        with cached(validate_orders(new_orders, known_ids, extra_rules)) as validated:
+            curated = curate_orders(validated, master, run.id)
+            side_by_side(
+                lake.spark,
+                lambda: lake.seen_orders.append(_first_seen(validated, batch), batch),
+                lambda: note_load_dates(lake, curated),
+            )
+            side_by_side(
+                lake.spark,
+                lambda: lake.curated_orders.append(curated, batch),
+                lambda: lake.rejected_orders.append(quarantine_orders(validated, run.id), batch),
+                lambda: tidy(lake.seen_orders),
+            )
+    if batch == run.id and lake.audit_runs.has_taken(run.id):
+        return
+    batches = [batch] if batch == run.id else lake.curated_orders.batches(run.batch("*"))
+    if not any(table.has_absorbed(name) for table in stored for name in batches):
+        written = _outcomes(*(table.read_files(table.files_of(name)) for table in stored for name in batches))
+        record_audit(lake, audit_run(written, run), run, threshold)
+
+
+def take_in_products(lake: Lake, run: Run) -> None:
+    """Bring the product master and the product quarantine up to date with the batches that Bronze has gained."""
+    bronze = lake.bronze_products
+    if not lake.product_master.table.exists():
+        lake.product_master.replace(product_deliveries(bronze.read()))
+    batches = bronze.new_batches()
+    if any(map(bronze.has_absorbed, batches)):
+        lake.product_master.replace(product_deliveries(bronze.read()))
+        lake.rejected_products.replace(quarantine_products(bronze.read(), run.id))
+    else:
+        for batch in filter(bronze.files_of, batches):
+            _add_products(lake, run, batch)
+    for batch in batches:
+        bronze.acknowledge(batch)
+
+
+def _add_products(lake: Lake, run: Run, batch: str) -> None:
+    products = lake.bronze_products.read_batch(batch)
+    side_by_side(
+        lake.spark,
+        lambda: lake.product_master.upsert(product_deliveries(products)),
+        lambda: lake.rejected_products.append(quarantine_products(products, run.id), batch),
+    )
+
+
+def note_load_dates(lake: Lake, curated: DataFrame) -> None:
+    """Record under which load dates the order dates of new curated orders lie, before those are stored."""
+    pairs = curated.select(*schemas.ORDER_LOAD_DATES)
+    if not lake.order_load_dates.table.exists():
+        pairs = pairs.union(lake.curated_orders.read().select(*pairs.columns))
+    lake.order_load_dates.upsert(pairs)
+
+
+def _first_seen(validated: DataFrame, batch: str | None) -> DataFrame:
+    return validated.where("order_id IS NOT NULL AND NOT is_repeat").select("order_id", F.lit(batch).alias("batch"))
+
+
+def _seen_before(lake: Lake, orders: DataFrame, batch: str) -> DataFrame:
+    """The orders' ids that came with another batch. A lake that starts from existing tables has seen all of theirs."""
+    if not lake.seen_orders.exists():
+        bronze = lake.bronze_orders
+        waiting = {file for name in bronze.new_batches() for file in bronze.files_of(name)}
+        earlier = [bronze.read_files(bronze.files().keys() - waiting), bronze.read_adopted()]
+        earlier += [lake.curated_orders.read(), lake.rejected_orders.read()]
+        ids = reduce(DataFrame.union, (rows.select("order_id") for rows in earlier))
+        lake.seen_orders.replace(ids.dropna().distinct().withColumn("batch", F.lit(None)))
+    return lake.seen_orders.matching(orders, ["order_id"]).where(~F.col("batch").eqNullSafe(batch)).select("order_id")
+
+
+def _outcomes(*written: DataFrame) -> DataFrame:
+    """Curated and rejected rows together; the curated ones have no `rejection_reason`."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), written)

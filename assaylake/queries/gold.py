@@ -1,7 +1,9 @@
 """Publishing and refreshing Gold, alone or at the end of the whole chain."""
 
+import dataclasses
 import uuid
-from datetime import date
+from datetime import UTC, date, datetime, time
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,15 @@ from pyspark.sql import functions as F
 from assaylake import schemas
 from assaylake.functions.measures import sales_measures
 from assaylake.operators import marts, scd
+from assaylake.operators.audit import dq_alerts
 from assaylake.operators.orders import curate_orders, validate_orders
 from assaylake.operators.products import daily_product_states, product_master
-from assaylake.plans import chain, gold, maintenance
+from assaylake.plans import chain, gold, maintenance, quality, rollback
+from assaylake.plans.run import side_by_side
 from assaylake.queries.inputs import RUN_DATE, daily_run, empty_lake, lake_with, read_input, read_sales
+from assaylake.reports.reconciliation import catalog_against_files
 from assaylake.sources import catalog
+from assaylake.workspace import materialize
 
 # The first load dates of the late batch of orders, and of the fact's second delivery.
 LATE_BATCH_FROM = date(2026, 2, 26)
@@ -38,9 +44,8 @@ def clean_daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily product sales after publishing all five Gold tables as files and in the catalog."""
-    lake = lake_with(spark, data_dir, "silver_orders", "dim_product")
+    lake = lake_with(spark, data_dir, "silver_orders", "dim_product", database=_unused_database())
     gold.publish_gold(lake, daily_run())
-    gold.register_gold(lake, _unused_database())
     return lake.daily_product_sales.read()
 
 
@@ -142,6 +147,33 @@ def incremental_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.category_sales.read()
 
 
+def lake_catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside reader finds in each published table after a load, after a refresh and after a rebuild."""
+    database = _unused_database()
+    lake = lake_with(spark, data_dir, database=database)
+    starting_tables = ("bronze_orders", "bronze_products", "dim_product")
+    side_by_side(
+        spark, *(partial(lake.published[name].replace, read_input(spark, data_dir, name)) for name in starting_tables)
+    )
+    rebuild = partial(chain.rebuild_from_bronze, lake)
+    refresh = partial(chain.carry_new_orders, lake, read_input(spark, data_dir, "landing_files"))
+    states = []
+    for number, job in enumerate((rebuild, refresh, rebuild), 1):
+        run = dataclasses.replace(daily_run(number), started_at=datetime.combine(RUN_DATE, time(), UTC))
+        job(run)
+        counts = catalog_against_files(spark, database, lake.published)
+        states.append(materialize(counts.select(F.lit(run.id).alias("pipeline_run_id"), "*")))
+    return reduce(DataFrame.union, states)
+
+
+def ingest_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category sales after a lake was built and the ingest runs that raised a quality alert were withdrawn."""
+    lake = lake_with(spark, data_dir, "bronze_orders", "bronze_products")
+    chain.rebuild_from_bronze(lake, daily_run(1))
+    rollback.withdraw_runs(lake, dq_alerts(quality.ingest_run_audits(lake)), daily_run(2))
+    return lake.category_sales.read()
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of each layer after a full rebuild; broken equalities are logged as errors."""
     lake = lake_with(spark, data_dir, "bronze_orders", "bronze_products")

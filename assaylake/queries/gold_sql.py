@@ -1,6 +1,7 @@
 """The results of the Gold queries, stated in DuckDB SQL."""
 
-from assaylake.queries.shared_sql import CURATED, JUDGED, MASTER, MEASURES, SALES
+from assaylake.queries.quality_sql import INGEST_RUN_QUALITY
+from assaylake.queries.shared_sql import CURATED, JUDGED, JUDGED_IN_RUNS, MASTER, MEASURES, SALES
 
 _INCOMING = """
 incoming AS (
@@ -152,3 +153,21 @@ UNION ALL SELECT 'bronze_orders', count(*), NULL, NULL FROM bronze_orders
 UNION ALL SELECT 'rejected_orders', count(reason), NULL, NULL FROM judged
 UNION ALL SELECT 'curated_orders', count(*), NULL, NULL FROM curated
 """
+
+INGEST_RUN_ROLLBACK = f"""
+WITH withdrawn AS (SELECT pipeline_run_id FROM ({INGEST_RUN_QUALITY}) WHERE dq_score < 95),
+facts_before AS (
+    WITH {JUDGED}
+    SELECT order_id, pipeline_run_id, ordered_at::DATE AS order_date FROM judged
+    WHERE reason IS NULL AND quantity < 2 ** 31
+),
+numbered_orders AS (SELECT *, 1 AS run_number FROM bronze_orders ANTI JOIN withdrawn USING (pipeline_run_id)),
+{JUDGED_IN_RUNS}, {MASTER}, {CURATED},
+facts_after AS (
+    SELECT order_id, pipeline_run_id, ordered_at::DATE FROM judged WHERE reason IS NULL AND quantity < 2 ** 31
+),
+changed AS ((FROM facts_before EXCEPT FROM facts_after) UNION (FROM facts_after EXCEPT FROM facts_before))
+SELECT order_date, category, {MEASURES},
+    if(order_date IN (SELECT order_date FROM changed), 'run_20260514_02', 'run_20260514_01') AS pipeline_run_id
+FROM curated WHERE quantity IS NOT NULL GROUP BY 1, 2
+"""

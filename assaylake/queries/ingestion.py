@@ -1,18 +1,22 @@
 """Notifications, the request queue, landed files and Bronze."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
+from assaylake.functions.times import utc_date
 from assaylake.operators.arrivals import route_arrivals
 from assaylake.operators.executions import decode_messages
-from assaylake.plans import ingestion
+from assaylake.plans import ingestion, maintenance
 from assaylake.plans.bronze import BY_ENDING, load_bronze
 from assaylake.queries.inputs import RUN_DATE, daily_run, empty_lake, read_input
 from assaylake.reports import profiling, reconciliation
 
+# `bronze_compaction` starts its second and third load with the orders ingested from these times on.
+LATER_LOADS_FROM = (datetime(2026, 3, 21, tzinfo=UTC), datetime(2026, 4, 10, tzinfo=UTC))
+
 
 def arrivals_to_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ingest request for each announced order or product file; other arrivals are set aside."""
@@ -67,7 +71,35 @@ def arrivals_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = empty_lake(spark)
     ingestion.admit_announced(lake, read_input(spark, data_dir, "arrival_events"))
     ingestion.load_admitted(lake, read_input(spark, data_dir, "landing_files"))
-    return lake.finished_executions.read().drop("execution_name")
+    return lake.finished_executions.read().drop("execution_name", "file_type", "rows_without_id", "fault")
+
+
+def queue_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each queued execution loaded into Bronze, or why it loaded nothing."""
+    lake = empty_lake(spark)
+    ingestion.admit_queued(lake, read_input(spark, data_dir, "landing_queue_batches"))
+    ingestion.load_admitted(lake, read_input(spark, data_dir, "landing_files"))
+    return lake.finished_executions.read().drop("fault")
+
+
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after three loads of one file per day, two compactions, and a second delivery of the first load."""
+    lake, orders = empty_lake(spark), read_input(spark, data_dir, "bronze_orders")
+    load_number = sum((F.col("ingestion_timestamp") >= start).cast("int") for start in LATER_LOADS_FROM)
+    ingestion_day = F.unix_date(utc_date("ingestion_timestamp"))
+
+    def deliver(number: int) -> None:
+        rows = orders.where(load_number == number)
+        if days := sorted(day for (day,) in rows.select(ingestion_day).distinct().collect()):
+            rows = rows.repartitionById(len(days), F.array_position(F.lit(days), ingestion_day).cast("int"))
+        lake.bronze_orders.append(rows, f"load_{number}", rebalance=False)
+
+    deliver(0)
+    for number in (1, 2):
+        deliver(number)
+        maintenance.compact_layer(lake, lake.bronze_orders)
+    deliver(0)
+    return lake.bronze_orders.read()
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,5 @@ BRONZE_COLUMN_PROFILE = "UNION ALL".join(
     for table, schema in (("bronze_orders", schemas.BRONZE_ORDERS), ("bronze_products", schemas.BRONZE_PRODUCTS))
     for column in schema
 )
+
+BRONZE_COMPACTION = "SELECT * FROM bronze_orders"

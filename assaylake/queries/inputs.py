@@ -16,6 +16,7 @@ INPUT_TABLES = {
     "landing_files": schemas.LANDING_FILES,
     "arrival_events": schemas.ARRIVAL_EVENTS,
     "queue_batches": schemas.QUEUE_BATCHES,
+    "landing_queue_batches": schemas.QUEUE_BATCHES,
     "bronze_orders": schemas.BRONZE_ORDERS,
     "bronze_products": schemas.BRONZE_PRODUCTS,
     "silver_orders": schemas.CURATED_ORDERS,
@@ -60,7 +61,7 @@ def empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, fresh_folder(spark, "lake"))
 
 
-def lake_with(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+def lake_with(spark: SparkSession, data_dir: str, *names: str, database: str | None = None) -> Lake:
     """A new lake in the shared scratch folder that starts from the named input tables."""
     existing = {_NAMES_IN_LAKE.get(name, name): _input_path(data_dir, name) for name in names}
-    return Lake(spark, fresh_folder(spark, "lake"), existing=existing)
+    return Lake(spark, fresh_folder(spark, "lake"), existing=existing, database=database)

@@ -1,11 +1,12 @@
 """Audits, alerts, the causes of rejections, and narrative reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake import schemas
 from assaylake.operators.analysis import parse_analyses, with_analysis_requests
 from assaylake.operators.audit import is_alerting, parse_audit_documents
-from assaylake.operators.narration import configured_client, model_narratives, playbook_narratives
+from assaylake.operators.narration import playbook_narratives
 from assaylake.operators.orders import order_rules, validate_orders
 from assaylake.operators.rules import accepted
 from assaylake.plans import quality
@@ -13,6 +14,7 @@ from assaylake.queries.inputs import daily_run, empty_lake, lake_with, read_audi
 from assaylake.reports import rejections
 from assaylake.reports.quality import incidents, score_trend
 from assaylake.reports.reconciliation import audits_against_silver
+from assaylake.sources.documents import RunDocuments
 
 
 def silver_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +95,9 @@ def analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("object_key", "pipeline_run_id", "max_tokens", "prompt", "request_body")
 
 
-def analysis_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A narrative of each audited run, by the session's hosted model or, without one, by fixed rules."""
-    audits, client = read_audits(spark, data_dir), configured_client(spark)
-    return model_narratives(audits, client) if client else playbook_narratives(audits)
+def audit_playbook_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely cause, next step and priority of each audited run, by fixed rules and without a model."""
+    return playbook_narratives(read_audits(spark, data_dir))
 
 
 def analysis_response_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +114,18 @@ def audit_to_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "analysis_responses"),
         read_input(spark, data_dir, "audit_documents"),
     )
+
+
+def run_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every audit and report document, read back after each was published under the key of its run."""
+    lake, stored_audits = empty_lake(spark), read_input(spark, data_dir, "audit_documents")
+    lake.audit_documents.write(quality.import_audits(lake, stored_audits))
+    requests, responses = (read_input(spark, data_dir, name) for name in ("report_requests", "analysis_responses"))
+    quality.publish_quality_reports(lake, requests, responses, stored_audits)
+
+    def labelled(documents: RunDocuments, kind: str) -> DataFrame:
+        key = F.concat(F.lit(documents.path.removeprefix(f"{lake.root}/") + "/"), "pipeline_run_id", F.lit(".json"))
+        return documents.read().select(key.alias("object_key"), F.lit(kind).alias("kind"), "*")
+
+    audits, reports = labelled(lake.audit_documents, "AUDIT"), labelled(lake.quality_reports, "REPORT")
+    return audits.unionByName(reports, allowMissingColumns=True)

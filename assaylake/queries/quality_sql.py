@@ -167,3 +167,11 @@ SELECT run_id AS pipeline_run_id, status, dq_score, raw_orders_count, valid_orde
     duplicate_orders_count, top_rejection_reason, {_ANALYSIS_FIELDS}
 FROM joined
 """
+
+RUN_DOCUMENT_STORE = f"""
+SELECT 'gold/audit_json/' || pipeline_run_id || '.json' AS object_key, 'AUDIT' AS kind, * EXCLUDE (object_key)
+FROM ({AUDIT_HISTORY})
+UNION ALL BY NAME
+SELECT 'gold/ai_pipeline_analysis/' || pipeline_run_id || '.json' AS object_key, 'REPORT' AS kind, * EXCLUDE (status)
+FROM ({AUDIT_TO_QUALITY_REPORT}) WHERE status = 'OK'
+"""

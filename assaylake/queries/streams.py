@@ -1,5 +1,6 @@
 """The streaming jobs, each fed its whole input in waves and restarted between them."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,4 +96,5 @@ def stream_report_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = RowFeed(read_input(spark, data_dir, "report_requests"), "requested_at")
     responses = RowFeed(read_input(spark, data_dir, "analysis_responses"), "responded_at")
     replay(partial(monitoring.stream_request_outcomes, lake), requests, responses)
-    return lake.request_outcomes.read().drop("requested_at")
+    # Both streams have ended, so no request has anything left to wait for.
+    return monitoring.current_outcomes(lake, now=datetime.max.replace(tzinfo=UTC)).drop("requested_at")

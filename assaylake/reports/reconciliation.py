@@ -1,9 +1,10 @@
 """Checks that neighbouring stages of the lake agree. Each side is aggregated before the two are joined."""
 
 import math
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
@@ -14,6 +15,7 @@ from assaylake.operators.arrivals import ingest_requests, route_arrivals
 from assaylake.operators.executions import decode_messages
 from assaylake.operators.lineage import loadable
 from assaylake.operators.rules import accepted
+from assaylake.sources.tables import Table, one_row, read_layer
 
 _HALF_A_CENT = 0.005
 
@@ -135,3 +137,19 @@ def broken_equalities(totals: DataFrame) -> list[str]:
         if not (both_nan or math.isclose(mart.total_sales, fact.total_sales, abs_tol=rounding)):
             broken.append(f"{mart.dataset} has sales of {mart.total_sales}, but fact_sales has {fact.total_sales}")
     return broken
+
+
+def catalog_against_files(spark: SparkSession, database: str, tables: Mapping[str, Table]) -> DataFrame:
+    """Each table's rows by catalog name and by location, and the units sold, as plain Spark sees them."""
+
+    def counts(name: str, table: Table) -> DataFrame:
+        is_sales = table.partition_by == "order_date"
+        units = F.col("quantity" if "quantity" in table.schema else "total_quantity") if is_sales else F.lit(None)
+        by_name = spark.table(f"{database}.{name}").select(F.lit(1), F.lit(0), units)
+        by_location = read_layer(spark, table.path, table.schema).select(F.lit(0), F.lit(1), F.lit(None))
+        nothing = {"catalog_rows": 0, "file_rows": 0, "total_quantity": 0 if is_sales else None}
+        rows = one_row(spark, dict.fromkeys(nothing, "bigint"), nothing).union(by_name).union(by_location)
+        return rows.withColumn("table_name", F.lit(name))
+
+    sums = (F.sum(name).alias(name) for name in ("catalog_rows", "file_rows", "total_quantity"))
+    return reduce(DataFrame.union, (counts(*table) for table in tables.items())).groupBy("table_name").agg(*sums)

@@ -44,7 +44,13 @@ EXECUTION_DELIVERIES = (
     | {"deliveries": "bigint", "first_received_at": "timestamp", "last_received_at": "timestamp"}
     | MESSAGE_POSITION
 )
-FINISHED_EXECUTIONS = EXECUTION | strings("entity_type", "status") | {"load_date": "date", "rows_loaded": "bigint"}
+FINISHED_EXECUTIONS = (
+    EXECUTION
+    | strings("entity_type", "file_type", "status")
+    | {"load_date": "date", "rows_loaded": "bigint", "rows_without_id": "bigint", "fault": "string"}
+)
+LISTED_FILES = strings("object_key", "location")
+UNREADABLE_FILES = LISTED_FILES | strings("fault") | RUN_ID
 
 # Bronze.
 ORDER_KEYS = strings("order_id", "customer_id", "product_id")
@@ -68,6 +74,11 @@ BRONZE_PRODUCTS = PRODUCT_FIELDS | LINEAGE
 # Columns that only some loads add to Bronze.
 EXTRA_FIELDS = strings("extra_fields")
 LOADED_BY = strings("execution_name")
+COMPACTIONS = (
+    {"table_path": "string", "load_date": "date"}
+    | dict.fromkeys(("files_before", "rows_before", "files_after", "rows_after"), "bigint")
+    | {"compacted_at": "timestamp"}
+)
 
 # Silver.
 CURATED_ORDERS = (
@@ -87,7 +98,8 @@ CURATED_ORDERS = (
 QUARANTINE = strings("raw_record", "rejection_reason", "source_file_name") | {"load_date": "date"} | RUN_ID
 REJECTED_ORDERS = strings("order_id") | QUARANTINE
 REJECTED_PRODUCTS = strings("product_id") | QUARANTINE
-SILVER_ORDERS = CURATED_ORDERS | REJECTED_ORDERS | strings("section")
+SEEN_ORDERS = strings("order_id", "batch")
+ORDER_LOAD_DATES = pick(CURATED_ORDERS, "order_date", "load_date")
 PARSED_ORDER = ORDER_KEYS | {"order_timestamp": "timestamp", "quantity": "bigint", "unit_price": "double"}
 ORDER_STATES = PARSED_ORDER | {
     "order_status": "string",
@@ -120,7 +132,8 @@ REACH_SKETCHES = {"order_date": "date", "category": "string", "row_count": "bigi
 CONTROL_TOTALS = {"dataset": "string", "row_count": "bigint", "total_quantity": "bigint", "total_sales": "double"}
 MODEL_SCORES = strings("model", "metric") | {"score": "double", "baseline_score": "double"} | RUN_ID
 
-# Data quality.
+# Data quality. A run's audit and report are `<run id>.json` in these folders of Gold.
+AUDIT_FOLDER, REPORT_FOLDER = "audit_json", "ai_pipeline_analysis"
 AUDIT_COUNTS = dict.fromkeys(
     ("raw_orders_count", "valid_orders_count", "rejected_orders_count", "duplicate_orders_count"), "bigint"
 )

@@ -1,10 +1,14 @@
-"""Catalog tables, for readers that go by name."""
+"""Catalog tables, for readers that go by name and for bucketed files."""
+
+import threading
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake import filesystem
-from assaylake.schemas import ddl
-from assaylake.sources.tables import Mart, Table
+from assaylake.schemas import Schema, ddl
 
 
 def _identifier(name: str) -> str:
@@ -32,18 +36,64 @@ def create_or_append(rows: DataFrame, name: str, provider: str = "parquet") -> N
     rows.write.format(provider).mode(mode).saveAsTable(name)
 
 
-def register_mart(mart: Mart, name: str) -> None:
-    """Show a mart's files as a partitioned catalog table, without storing them a second time."""
-    table = _identifier(name)
-    mart.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({ddl(mart.schema)}) USING parquet"
-        f" PARTITIONED BY ({mart.partition_by}) LOCATION {_location(mart.spark, mart.path)}"
+class Database:
+    """The database in which a lake shows its tables. The first name that it is given is remembered in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str | None) -> None:
+        self._spark, self._folder, self._name = spark, folder, name
+        self._is_open, self._opening = False, threading.Lock()
+
+    def open(self) -> str | None:
+        """The database's name, once it is sure to exist; None if the lake has none."""
+        with self._opening:
+            if not self._is_open:
+                note = f"{self._folder}/name"
+                if filesystem.exists(self._spark, note):
+                    self._name = self._name or filesystem.read_text(self._spark, note)
+                elif self._name:
+                    filesystem.write_text(self._spark, note, self._name)
+                if self._name:
+                    create_database(self._spark, self._name, f"{self._folder}/{self._name}.db")
+                    self._is_open = True
+            return self._name
+
+
+def register(spark: SparkSession, name: str, path: str, schema: Schema, partition_by: str | None) -> None:
+    """Show a folder of Parquet as it is now under a table name, without storing it a second time."""
+    table, partitioning = _identifier(name), f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet"
+        f" {partitioning} LOCATION {_location(spark, path)}"
     )
-    mart.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
-
-
-def register_snapshot(snapshot: Table, name: str) -> None:
-    """Point a catalog table at what a table was last replaced with, so its readers switch in one step."""
-    table, folder = _identifier(name), _location(snapshot.spark, snapshot.base_folder())
-    snapshot.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(snapshot.schema)}) USING parquet LOCATION {folder}")
-    snapshot.spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")
+    spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS" if partition_by else f"REFRESH TABLE {table}")
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A table name for the length of the block. Spark knows of buckets only through the catalog.
+
+    The table is external, so dropping it leaves its files alone.
+    """
+    name = f"assaylake_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
+    """Write rows with distinct keys to a new folder, as one sorted Parquet file per bucket."""
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    taken_literally = {"path": filesystem.absolute(rows.sparkSession, folder), "__globPaths__": False}
+    with _passing_name(rows.sparkSession) as name:
+        writer.saveAsTable(name, "parquet", **taken_literally)
+
+
+def read_bucketed(spark: SparkSession, folder: str, schema: Schema, keys: Sequence[str], buckets: int) -> DataFrame:
+    """The files of `write_bucketed`, which Spark can join and group by their keys without a shuffle."""
+    with _passing_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({ddl(schema)}) USING parquet CLUSTERED BY ({', '.join(keys)})"
+            f" INTO {buckets} BUCKETS LOCATION {_location(spark, filesystem.literal(folder))}"
+        )
+        return spark.table(name).selectExpr(*schema)

@@ -1,52 +1,67 @@
-"""One JSON document per run, found by run id."""
+"""One JSON file per run, at a path that follows from the run's id."""
 
+import hashlib
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.operators.ranking import keep_last
-from assaylake.schemas import Schema
-from assaylake.sources.tables import KeyedTable, Table
+from assaylake import filesystem
+from assaylake.schemas import Schema, ddl
+from assaylake.session import expose_library
+from assaylake.sources.tables import no_rows
 
-SHARDS = 32
+# What would leave the folder, hide the file or trip a file system.
+_UNSAFE = re.compile(r"[\x00-\x1f\x7f%/:\\~]|\A[._]")
+_LONGEST_NAME_BYTES = 200
 
 
-def _shard_of(run_id: Column) -> Column:
-    return F.pmod(F.hash(run_id), F.lit(SHARDS))
+def file_name(run_id: str) -> str:
+    """`<run id>.json`, with unsafe characters percent-encoded. An empty or overlong id gives `~<its SHA-256>.json`."""
+    name = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", run_id)
+    if not 0 < len(name.encode()) <= _LONGEST_NAME_BYTES:
+        name = "~" + hashlib.sha256(run_id.encode()).hexdigest()
+    return f"{name}.json"
 
 
+@dataclass(frozen=True)
 class RunDocuments:
-    """JSON documents keyed by `pipeline_run_id`.
-
-    Every loaded file is a run, so a file per document would flood the storage with tiny objects.
-    Documents are JSON lines in folders chosen by a hash of the run id, and a lookup reads only the
-    folders of the runs that it asks for.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
-        self.path = path
-        self.schema = schema
-        stored = schema | {"stored_at_micros": "bigint", "shard": "int"}
-        self._documents = KeyedTable(
-            Table(spark, path, stored, partition_by=["shard"], file_format="json"),
-            lambda rows: keep_last(rows, ["shard", "pipeline_run_id"], ["stored_at_micros"]),
-        )
+    """JSON documents keyed by `pipeline_run_id`, which other tools can fetch without a search."""
+
+    spark: SparkSession
+    path: str
+    schema: Schema
 
     def write(self, documents: DataFrame) -> None:
-        """Store one document per row, each in place of any earlier one of its run."""
-        stamps = {
-            "stored_at_micros": F.unix_micros(F.current_timestamp()),
-            "shard": _shard_of(F.col("pipeline_run_id")),
-        }
-        self._documents.upsert(documents.select(*self.schema).withColumns(stamps), uuid.uuid4().hex)
+        """Store one document per row, each in place of any earlier one of its run, and touch no others.
+
+        Spark's writers cannot name their files, so the tasks write through Arrow. A file appears whole
+        or not at all, and a retried task writes the same ones again.
+        """
+        folder = filesystem.portable(self.spark, self.path)
+
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = filesystem.storage_of(folder)
+            storage.create_dir(root)
+            for batch in batches:
+                for run_id, content in zip(batch["pipeline_run_id"].to_pylist(), batch["content"]):
+                    draft = f"{root}/.{uuid.uuid4().hex}"
+                    with storage.open_output_stream(draft) as file:
+                        file.write(content.as_buffer())
+                    storage.move(draft, f"{root}/{file_name(run_id)}")
+                yield batch.select(["pipeline_run_id"])
+
+        expose_library(self.spark)
+        content = F.to_json(F.struct(*self.schema), {"ignoreNullFields": "false"}).alias("content")
+        stored = documents.select("pipeline_run_id", content).mapInArrow(store, "pipeline_run_id string")
+        stored.write.format("noop").mode("append").save()
 
     def read(self, run_ids: Iterable[str] | None = None) -> DataFrame:
-        """The documents of the given runs, or of all runs."""
-        documents = self._documents.read()
-        if run_ids is not None:
-            wanted = list(run_ids)
-            shards = [_shard_of(F.lit(run_id)) for run_id in wanted]
-            documents = documents.where(F.col("shard").isin(shards) & F.col("pipeline_run_id").isin(wanted))
-        return documents.select(*self.schema)
+        """The documents of the given runs, for which only their own files are opened, or of all runs."""
+        paths = [self.path] if run_ids is None else {f"{self.path}/{file_name(run_id)}" for run_id in run_ids}
+        stored = [filesystem.literal(path) for path in paths if filesystem.exists(self.spark, path)]
+        return self.spark.read.json(stored, ddl(self.schema)) if stored else no_rows(self.spark, self.schema)

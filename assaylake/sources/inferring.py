@@ -1,12 +1,14 @@
 """Readers that can infer fields and types, for a look at a feed that has no declared schema yet."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake import filesystem
 from assaylake.functions.json_text import opens_document
+from assaylake.functions.text import has_content
 from assaylake.schemas import Schema, ddl
-from assaylake.sources.raw_files import first_lines, paths_of, read_lines
-from assaylake.workspace import materialize
 
 
 def _reader(spark: SparkSession, schema: Schema | None) -> DataFrameReader:
@@ -25,10 +27,18 @@ def read_json_document(spark: SparkSession, path: str | list[str], schema: Schem
 
 
 def read_json_auto(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """JSON files of mixed layouts, each read the way that its first line calls for."""
-    files = materialize(first_lines(read_lines(spark, path)))
-    is_document = opens_document(F.col("first_line"))
-    documents, others = paths_of(files.where(is_document)), paths_of(files.where(~is_document))
+    """JSON files of mixed layouts, each read the way that its first line calls for.
+
+    Only the files' names are collected, and Spark holds those already, as it does for every file scan.
+    """
+    lines = _reader(spark, None).text(path).where(has_content(F.col("value")))
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
+    placed = lines.select("_metadata.file_path", "value", position)
+    files = placed.groupBy("file_path").agg(opens_document(F.min_by("value", "position"))).collect()
+    documents, others = (
+        [filesystem.literal(unquote(file)) for file, is_document in files if is_document == wanted]
+        for wanted in (True, False)
+    )
     if not documents:
         return read_json_lines(spark, path, schema)
     rows = read_json_document(spark, documents, schema)

@@ -1,129 +1,207 @@
-"""The text of raw files in a folder.
+"""Listing and reading raw files.
 
-Readers give one row per file, known by its `object_key`. A small file comes with its whole `content`,
-which takes a single read. A large or compressed one comes with only its `location`, so that it costs
-nothing until it is known to be wanted; `open_files` then reads it with many tasks.
+A listing has one row per file, with its `object_key` and `location` and without content, so a file
+costs nothing until it is known to be wanted. `inspect_files` then finds those that cannot be read,
+and `read_blocks` reads the others, all sizes alike.
+
+Spark's own readers hide empty files and names that start with `_` or `.`, and fail on others. Here the
+executors list and open objects through Arrow, which therefore has to know the storage's scheme.
 """
 
-from typing import NamedTuple
-from urllib.parse import unquote
+import io
+import re
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from assaylake import filesystem
-from assaylake.functions.json_text import opens_document
-from assaylake.functions.paths import decode_uri
-from assaylake.functions.text import has_content
-from assaylake.operators.joins import splittable_join
-from assaylake.schemas import ddl
-from assaylake.session import session_with
+from assaylake.session import expose_library
 from assaylake.workspace import materialize
 
-WHOLE_FILE_BYTES = 16 * 2**20
+BLOCK_SETTING = "spark.assaylake.blockBytes"
+BLOCK_BYTES = 16 * 2**20
+MISSING = "no such file"
+
+_ENTRY = pa.schema({"location": pa.string(), "size": pa.int64()})
+_INSPECTED = pa.struct({"size": pa.int64(), "is_document": pa.bool_(), "fault": pa.string()})
+# Folders are dealt out over the tasks anew at each of so many levels, and listed in one go below them.
+_LEVELS_DEALT = 3
+_OPEN_ATTEMPTS = 3
 
-_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# What Hadoop's tools leave beside their output, or write while it is not finished.
+_WORKING_FILE = r"/_temporary/|/\.[^/]*\.crc\z|\._COPYING_\z"
+_COMPRESSED = (".gz", ".bz2", ".lz4", ".zst")
+_HADOOP_ONLY_COMPRESSED = (".deflate", ".snappy")
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
 
 
-def read_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> DataFrame:
     """A file, or the files under a folder or wildcard, each with its whole path as `object_key`."""
-    return _files(spark.read, path, 0, whole_file_bytes)
+    roots = filesystem.expand(spark, path)
+    if not roots:
+        raise FileNotFoundError(path)
+    files = _walk(spark.createDataFrame(pa.table([roots, [None] * len(roots)], schema=_ENTRY)))
+    return files.select(F.regexp_replace("location", r"\A(\w+://[^/]*)?/", "").alias("object_key"), "location")
 
 
-def read_bucket(spark: SparkSession, folder: str, bucket: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The files in a folder, as the objects of a `bucket` whose root is that folder."""
-    files = _files(spark.read, filesystem.literal(folder), filesystem.depth(spark, folder), whole_file_bytes)
-    return files.withColumn("bucket", F.lit(bucket))
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that lists, at each trigger, the files in a folder that have content, with `object_key` relative to it.
 
+    Its reader tells new files from known ones by a stored ledger, which unlike the memory of Spark's
+    file source can hold any number of them.
+    """
+    root = filesystem.portable(spark, folder).rstrip("/")
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    files = _walk(triggers.select(F.lit(root).alias("location"), F.lit(None).cast("bigint").alias("size")))
+    return files.where("size > 0").select(F.substr("location", F.lit(len(root) + 2)).alias("object_key"), "location")
 
-def watch_files(
-    spark: SparkSession, folder: str, max_files_per_batch: int = 10_000, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """A stream of the files that appear in a folder, with `object_key` relative to it."""
-    # Spark would otherwise start one task per file to look up its size, and one per 32 files to read them.
-    for_many_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": "128k",
-    }
-    # By default Spark skips a new file whose modification time is a week behind the newest one.
-    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-    reader = session_with(spark, for_many_small_files).readStream.options(**options)
-    return _files(reader, folder, filesystem.depth(spark, folder), whole_file_bytes)
 
+def location_of(spark: SparkSession, address: Column, buckets: str) -> Column:
+    """Where an `s3://<bucket>/<key>` address lies if `buckets` is a folder with one subfolder per bucket, or `s3://`.
 
-def _files(reader: DataFrameReader | DataStreamReader, path: str, root_depth: int, whole_file_bytes: int) -> DataFrame:
-    found = reader.load(path, "binaryFile", ddl(_BINARY_FILE), recursiveFileLookup=True)
-    scheme_and_root = rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{root_depth}}}"
-    key = decode_uri(F.regexp_replace("_metadata.file_path", scheme_and_root, "")).alias("object_key")
-    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    small = found.where(is_small).select(key, _content(F.col("content").cast("string")))
-    return small.unionByName(found.where(~is_small).select(key, _location()), allowMissingColumns=True)
+    Addresses come from messages. One of another form, or one that would leave its bucket's folder, gives null.
+    """
+    if buckets == "s3://":
+        return F.when(address.startswith(buckets), address)
+    is_plain = address.rlike(r"\As3:/(?:/(?!\.{1,2}(?:/|\z))[^/\x00]++){2,}+\z")
+    return F.when(is_plain, F.overlay(address, F.lit(filesystem.portable(spark, buckets).rstrip("/")), 1, len("s3:/")))
 
 
-def _location() -> Column:
-    return F.col("_metadata.file_path").alias("location")
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows that stand for work are tiny, so adaptive execution must not gather them in one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _content(text: Column) -> Column:
-    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK)).alias("content")
+def _walk(roots: DataFrame) -> DataFrame:
+    """The files at and under the given locations. An entry without a size is yet to be listed."""
+    expose_library(roots.sparkSession)
+    entries = roots
+    for level in range(_LEVELS_DEALT + 1):
+        entries = _dealt(entries, "location") if level else entries
+        list_level = partial(_list_folders, recursive=level == _LEVELS_DEALT)
+        entries = entries.mapInArrow(list_level, "location string, size bigint")
+    return entries.where(F.isnotnull("size") & ~F.col("location").rlike(_WORKING_FILE))
 
 
-class OpenedFiles(NamedTuple):
-    """The text of files, beside the columns that described them.
+def _list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid()).cast(_ENTRY)
+        for location in batch["location"].filter(batch["size"].is_null()).to_pylist():
+            storage, path = filesystem.storage_of(location)
+            found = [storage.get_file_info(path)]
+            if not found[0].is_file:
+                found = storage.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+            locations = [location + entry.path.removeprefix(path) for entry in found]
+            yield pa.record_batch([locations, [entry.size if entry.is_file else None for entry in found]], _ENTRY)
 
-    `lines` has a row per non-blank `line`, with the file's `first_line` and whether it `is_first`.
-    `documents` has the whole `content` of the JSON documents, which cannot be cut between lines.
-    """
 
-    lines: DataFrame
-    documents: DataFrame
-
-
-def open_files(files: DataFrame) -> OpenedFiles | None:
-    """Read the files that came with a `location` in place of their content; None if there are none."""
-    if "location" not in files.columns:
-        return None
-    spark, unread = files.sparkSession, files.where(F.isnotnull("location")).drop("content")
-    paths = paths_of(unread)
-    if not paths:
-        return None
-    lines = read_lines(spark, paths)
-    # Once stored, the one row per file has a known size, and the lines need no shuffle to meet it.
-    described = materialize(unread.join(first_lines(lines), "location"))
-    documents = described.where(opens_document(F.col("first_line")))
-    texts = spark.read.text(paths_of(documents), wholetext=True).select(_location(), _content(F.col("value")))
-    line_by_line = splittable_join(lines, described.where(~opens_document(F.col("first_line"))), ["location"], "inner")
-    return OpenedFiles(
-        line_by_line.select(*unread.columns, "line", "first_line", F.expr("position = first_position AS is_first")),
-        texts.join(documents, "location").select(*files.columns),
-    )
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Store the listed files, which carry their `file_type`, with their `size` and any `fault` that bars reading them.
 
-
-def paths_of(files: DataFrame) -> list[str]:
-    """The distinct locations in the form that Spark's readers take.
-
-    They are part of a listing that Spark holds in memory already, as it does for every file scan.
+    A compressed file is unpacked once to check it, so that a damaged one gives no records instead of some.
     """
-    return [filesystem.literal(unquote(file.location)) for file in files.select("location").distinct().collect()]
-
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Each non-blank `line` with its file's `location` and a `position` that orders it there.
-
-    A task reads a block from its start, so a retry numbers the lines alike.
+    @F.arrow_udf("struct<size: bigint, is_document: boolean, fault: string>")
+    def inspect(locations: pa.Array, file_types: pa.Array) -> pa.Array:
+        return pa.array(list(map(_inspect, locations.to_pylist(), file_types.to_pylist())), _INSPECTED)
+
+    expose_library(files.sparkSession)
+    return materialize(_dealt(files, "location").select("*", F.inline(F.array(inspect("location", "file_type")))))
+
+
+def _inspect(location: str | None, file_type: str | None) -> tuple[int | None, bool | None, str | None]:
+    if location is None:
+        return None, None, MISSING
+    fault = None
+    for _ in range(_OPEN_ATTEMPTS):
+        try:
+            storage, path = filesystem.storage_of(location)
+            if not (found := storage.get_file_info(path)).is_file:
+                return None, None, MISSING
+            if location.endswith(_HADOOP_ONLY_COMPRESSED):
+                return found.size, None, "unsupported compression"
+            with _open(location) as stream:
+                first_line, _ = _head(stream)
+                while location.endswith(_COMPRESSED) and stream.read(BLOCK_BYTES):
+                    pass
+            return found.size, file_type == "json" and bool(re.match(rb"\s*(\[|\{\s*\Z)", first_line)), None
+        except (OSError, pa.ArrowInvalid) as error:
+            fault = str(error)
+    return None, None, fault
+
+
+def read_blocks(inspected: DataFrame) -> DataFrame:
+    """The `content` of the readable files in blocks of whole lines, each of which can be parsed like a short file.
+
+    A CSV block repeats the header. A JSON document is one block, and the blocks of a compressed file
+    are read by one task. Every block but a file's first `continues` it.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return text.where(has_content(F.col("value"))).select(
-        _location(),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    block_bytes = int(inspected.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BYTES)))
+    in_one_task = F.col("is_document") | F.greatest(*(F.col("location").endswith(ending) for ending in _COMPRESSED))
+    last_start = F.when(in_one_task, 0).otherwise(F.col("size") - 1)
+    ranges = inspected.where("fault IS NULL AND size > 0").withColumn(
+        "start", F.explode(F.sequence(F.lit(0), last_start, F.lit(block_bytes)))
     )
 
-
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The `first_line` and `first_position` at each location of `read_lines`."""
-    first = F.min(F.struct(F.col("position").alias("first_position"), F.col("line").alias("first_line")))
-    return lines.groupBy("location").agg(first.alias("first")).select("location", "first.*")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, held = [], 0
+            wanted = batch.select(["location", "file_type", "is_document", "start"]).to_pylist()
+            for row, file in enumerate(wanted):
+                for number, content in enumerate(_blocks(**file, block_bytes=block_bytes)):
+                    blocks.append((row, content, bool(number or file["start"])))
+                    if (held := held + len(content)) >= BLOCK_BYTES:
+                        yield _with_blocks(batch, blocks)
+                        blocks, held = [], 0
+            if blocks:
+                yield _with_blocks(batch, blocks)
+
+    columns = ranges.withColumns({"content": F.lit(b""), "continues": F.lit(False)}).schema.toNullable()
+    blocks = _dealt(ranges, "location", "start").mapInArrow(read, columns)
+    return blocks.withColumn("content", F.col("content").cast("string")).drop("location", "start", *_INSPECTED.names)
+
+
+def _with_blocks(batch: pa.RecordBatch, blocks: list[tuple[int, bytes, bool]]) -> pa.RecordBatch:
+    rows, contents, continues = map(pa.array, zip(*blocks))
+    return batch.take(rows).append_column("content", contents).append_column("continues", continues)
+
+
+def _open(location: str) -> BinaryIO:
+    storage, path = filesystem.storage_of(location)
+    is_compressed = location.endswith(_COMPRESSED)
+    return io.BufferedReader(storage.open_input_stream(path) if is_compressed else storage.open_input_file(path))
+
+
+def _head(stream: BinaryIO) -> tuple[bytes, int]:
+    """The first non-blank line, and the position after it."""
+    position = 0
+    for line in stream:
+        text, position = line if position else line.removeprefix(_BYTE_ORDER_MARK), position + len(line)
+        if text.strip():
+            return text, position
+    return b"", position
+
+
+def _whole_lines(stream: BinaryIO, size: int) -> bytes:
+    """The lines that begin within the next so many bytes."""
+    lines = stream.read(max(size, 0))
+    return lines + stream.readline() if lines and not lines.endswith(b"\n") else lines
+
+
+def _blocks(location: str, file_type: str, is_document: bool, start: int, block_bytes: int) -> Iterator[bytes]:
+    with _open(location) as stream:
+        first_line, position = _head(stream)
+        header = first_line if file_type == "csv" else b""
+        if is_document:
+            yield first_line + stream.read()
+            return
+        if start > position:
+            position = stream.seek(start - 1) + len(stream.readline())
+        yield (header if start else first_line) + _whole_lines(stream, start + block_bytes - position)
+        while location.endswith(_COMPRESSED) and (lines := _whole_lines(stream, block_bytes)):
+            yield header + lines

@@ -1,33 +1,45 @@
-"""Tables on plain folders whose writes can be repeated and interrupted.
+"""Tables that are ordinary Parquet at a fixed location, with writes that can be repeated and interrupted.
 
-Spark leaves a `_SUCCESS` file in a folder when a write has finished. Giving each write a folder of
-its own and reading only the finished ones is all it takes to make jobs restartable without a table
-format. A table has one writer at a time.
+Spark writes new files into a hidden folder. Only when it has finished are they renamed into place, so
+a failed job leaves the table as it was. The renames are noted first, and whoever next opens the table
+completes them after a stop. For a named batch the note stays, as the proof that it was taken.
+
+Files that a write replaces are not deleted. They go to `_retired/` beside the table, where nothing
+reads them again. A table has one writer at a time.
 """
 
 import dataclasses
+import json
+import posixpath
 import re
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import threading
+import time
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import filesystem
-from assaylake.operators.joins import known_keys
+from assaylake.operators.joins import splittable_join
 from assaylake.schemas import Schema, ddl
+from assaylake.sources import catalog
 
 _BASE = "base"
-_BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.+-]*")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_PENDING, _BUCKETS, _NOTES = "_pending", "_buckets", "_batches"
+_NEW, _DONE = f"{_NOTES}/new", f"{_NOTES}/done"
+_REPLACED, _STARTED = f"{_DONE}/{_BASE}", f"{_NOTES}/started"
 
-# Ledgers and keyed tables gain a folder with every micro-batch, and gather them after this many.
-COMPACT_AFTER_BATCHES = 64
+_renaming = threading.RLock()
 
 
 def check_batch_name(name: str) -> str:
-    """Refuse a name that could not be a folder of its own inside a table."""
+    """Refuse a name that could not be a file of its own inside a table."""
     if name == _BASE or not _BATCH_NAME.fullmatch(name):
         raise ValueError(f"{name!r} cannot name a run or batch: use letters, digits, '_', '.' and '-'")
     return name
@@ -55,223 +67,240 @@ def stream_layer(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d").parquet(path).selectExpr(*schema)
 
 
-def _writer(
-    rows: DataFrame, schema: Schema, partition_by: Sequence[str], sort_by: Sequence[str] = (), rebalance: bool = True
-) -> DataFrameWriter:
-    rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
-    if not partition_by:
-        return rows.write
-    if rebalance:
-        # This gathers a small partition into one file and splits a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    return rows.sortWithinPartitions(*partition_by, *sort_by).write.partitionBy(*partition_by)
+def is_on(column: str, dates: Iterable[date | None]) -> Column:
+    """Whether a date column has one of the values, null included. As literals they prune a scan."""
+    dates = set(dates)
+    spelled = ", ".join(f"DATE '{day}'" for day in sorted(dates - {None}))
+    listed = F.expr(f"{column} IS NOT NULL AND {column} IN ({spelled})") if spelled else F.lit(False)
+    return listed | F.isnull(column) if None in dates else listed
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that grows by named batches and can be replaced as a whole.
+    """A folder of files, with one subfolder per value of the date column `partition_by` if there is one.
 
-    Files lie under `<path>/v<number>/batch=<name>/[<partition>=<value>/...]`. `append` adds a batch
-    to the current version and `replace` starts the next one. Superseded versions stay where they
-    are, for readers that are still on them and for the storage's retention rules to expire.
+    A table with `bucket_by` is joined on those columns without being shuffled. It gets as many buckets
+    as the session has shuffle partitions at its first write.
 
-    `starts_from` adopts existing rows without copying them: they belong to the table until it is
-    first replaced, and are never written to.
+    `starts_from` adopts existing Parquet without copying it. Those files are never written to; their
+    rows move into the table when it is first rewritten.
+
+    A table that `feeds_job` lists each batch among its `new_batches` until the job has acknowledged it.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
     file_format: str = "parquet"
-    starts_from: Callable[[], DataFrame] | None = None
+    optional_columns: Schema = field(default_factory=dict)
+    starts_from: str | None = None
+    feeds_job: bool = False
+    on_change: Callable[[], None] = lambda: None
 
     def with_columns(self, schema: Schema) -> Self:
-        """The same table with further columns. Batches that were written without them read as null."""
+        """The same table with further columns. Files that were written without them read as null."""
         return dataclasses.replace(self, schema=self.schema | schema)
 
-    def version(self) -> int:
-        """How often the table has been replaced."""
-        return self._current()[0]
+    def with_optional_columns(self) -> Self:
+        """The same table with the columns that only some writes fill, which a rewrite has to carry along."""
+        return self.with_columns(self.optional_columns)
 
     def exists(self) -> bool:
         """Whether the table has adopted rows or a finished write."""
-        return self.starts_from is not None or bool(self._current()[1])
-
-    def batches(self) -> list[str]:
-        """The batches appended since the table was last replaced."""
-        return [name for name in self._current()[1] if name != _BASE]
+        return self.starts_from is not None or self._has(_NOTES)
+
+    def has_adopted_rows(self) -> bool:
+        """Whether some of the rows still lie outside the table's own folder."""
+        return self.starts_from is not None and not self._has(_REPLACED)
+
+    def dates(self) -> list[date | None]:
+        """The partitions in the table's own folder."""
+        return [self.date_of(folder) for folder in self._entries()]
+
+    def date_of(self, file: str) -> date | None:
+        """The partition of a file or folder, given relative to the table."""
+        value = file.partition("/")[0].partition("=")[2]
+        return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
+
+    def files(self, dates: Iterable[date | None] | None = None) -> dict[str, int]:
+        """The size of each of the table's own files, or of those in the given partitions."""
+        self._finish_renames()
+        if not self.partition_by:
+            return filesystem.sizes(self.spark, self.path, "[^_.]*")
+        folders = [f"{self.partition_by}=*"] if dates is None else map(self._folder_of, dates)
+        listings = (filesystem.sizes(self.spark, self.path, f"{folder}/[^_.]*") for folder in folders)
+        return {file: size for listing in listings for file, size in listing.items()}
+
+    def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
+        """The rows that the table holds now, or those of some partitions, for which no others are listed.
+
+        Later appends don't add to the returned frame, and it cannot be used once its files are replaced.
+        """
+        if dates is not None:
+            dates = set(dates)
+            rows = self.read_files(map(self._folder_of, dates.intersection(self.dates())))
+        elif not self._has(_NOTES):
+            rows = no_rows(self.spark, self.schema)
+        elif self.bucket_by:
+            rows = catalog.read_bucketed(self.spark, self.path, self.schema, self.bucket_by, self.buckets())
+        else:
+            rows = self.read_files([""])
+        if self.has_adopted_rows():
+            rows = rows.union(self.read_adopted())
+        return rows if dates is None else rows.where(is_on(self.partition_by, dates))
+
+    def read_adopted(self) -> DataFrame:
+        """The rows that still lie outside the table's own folder."""
+        if self.has_adopted_rows():
+            return read_layer(self.spark, self.starts_from, self.schema)
+        return no_rows(self.spark, self.schema)
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        paths = [filesystem.literal(f"{self.path}/{file}") for file in files]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        stored = self.spark.read.load(paths, self.file_format, ddl(self.schema), basePath=self.path)
+        return stored.selectExpr(*self.schema)
+
+    def matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys occur in a batch. If those are its `bucket_by`, only the batch is shuffled."""
+        wanted = batch.select(*keys).distinct()
+        if list(keys) == list(self.bucket_by):
+            return self.read().join(wanted.repartition(self.buckets(), *keys), list(keys), "left_semi")
+        return splittable_join(self.read(), wanted, keys, "left_semi")
+
+    def buckets(self) -> int:
+        """How many buckets the table has, or would get now."""
+        if self._has(_BUCKETS):
+            return int(filesystem.read_text(self.spark, f"{self.path}/{_BUCKETS}"))
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def has_taken(self, batch: str) -> bool:
-        """Whether a batch of this name was ever appended, even if the table was replaced since."""
-        return bool(filesystem.find(self.spark, self.path, f"v*/batch={check_batch_name(batch)}/_SUCCESS"))
+        """Whether a batch of this name was ever appended, whatever has become of its files since."""
+        return self._note_of(batch) is not None
 
     def has_absorbed(self, batch: str) -> bool:
-        """Whether the table was replaced after taking the batch, which can thus no longer be read alone."""
-        return self.has_taken(batch) and batch not in self.batches()
+        """Whether files of the batch were replaced, so that it can no longer be read alone."""
+        return not all(filesystem.exists(self.spark, f"{self.path}/{file}") for file in self.files_of(batch))
 
-    def read(self, without_batch: str | None = None) -> DataFrame:
-        """The rows that the table holds now. Later writes don't add to the returned frame."""
-        version, finished = self._current()
-        stored = self._scan(version, [name for name in finished if name != without_batch])
-        if self.starts_from is None or version > 0:
-            return stored
-        return stored.unionByName(self.starts_from(), allowMissingColumns=True)
+    def files_of(self, batch: str) -> list[str]:
+        """The files that a batch added."""
+        note = self._note_of(batch)
+        return self._read_note(note)["files"] if note else []
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows of one batch; none if it is unfinished or the table was replaced since."""
-        version, finished = self._current()
-        return self._scan(version, [batch] if batch in finished else [])
-
-    def append(self, rows: DataFrame, batch: str, rebalance: bool = True) -> None:
-        """Add rows under a name, so that nothing doubles when they are appended again.
-
-        They then take the place of the first ones, or are left out if those have gone into a
-        replacement of the table. Rows that are gathered by partition already need no `rebalance`.
-        """
+        """The rows of one batch; none if it is unfinished or absorbed."""
+        return self.read_files([] if self.has_absorbed(batch) else self.files_of(batch))
+
+    def batches(self, pattern: str) -> list[str]:
+        """The batches ever appended whose names match a wildcard pattern."""
+        self._finish_renames()
+        return [posixpath.basename(note) for note in filesystem.find(self.spark, self.path, f"{_NOTES}/*/{pattern}")]
+
+    def new_batches(self) -> list[str]:
+        """The batches that wait for the job that the table feeds, oldest first."""
+        self._finish_renames()
+        names = filesystem.find(self.spark, f"{self.path}/{_NEW}", "*")
+        return sorted(names, key=lambda name: self._read_note(f"{_NEW}/{name}")["time"])
+
+    def acknowledge(self, batch: str) -> None:
+        """Take a batch off the `new_batches`."""
+        filesystem.move_all(self.spark, self.path, [(f"{_NEW}/{batch}", f"{_DONE}/{batch}")])
+
+    def append(self, rows: DataFrame, batch: str | None = None, rebalance: bool = True) -> None:
+        """Add rows. Under the name of a batch that the table has taken before, nothing is added."""
+        if batch is None:
+            self._write(rows, _STARTED, rebalance=rebalance)
+        elif not self.has_taken(batch):
+            self._write(rows, f"{_NEW if self.feeds_job else _DONE}/{batch}", rebalance=rebalance)
+
+    def replace_batch(self, rows: DataFrame, batch: str) -> None:
+        """Add a few rows under a name, in place of those that were added under it before, unless they are absorbed."""
         if not self.has_absorbed(batch):
-            self._write(rows, self._folder(self.version(), batch), rebalance)
-
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Keep the table as a ledger: of the rows, one per key, append those whose key it lacks."""
-        if self.exists():
-            rows = rows.join(known_keys(self.read(), rows, keys), list(keys), "left_anti")
-        self.append(rows, uuid.uuid4().hex)
-        self.compact(COMPACT_AFTER_BATCHES)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows, which may derive from the table, its whole content.
-
-        Readers see the old content until the new one is complete.
-        """
-        self._write(rows, self._folder(self.version() + 1, _BASE))
-
-    def compact(self, min_batches: int = 1) -> None:
-        """Gather the small files that frequent appends leave, once there are that many batches."""
-        if len(self.batches()) >= min_batches:
-            self.replace(self.read())
-
-    def base_folder(self) -> str:
-        """The folder of the rows that the table was last replaced with."""
-        return self._folder(self.version(), _BASE)
-
-    def _current(self) -> tuple[int, list[str]]:
-        """The newest version with a finished write, and the names of those writes."""
-        for version in reversed(filesystem.find(self.spark, self.path, "v[0-9]*")):
-            markers = filesystem.find(self.spark, f"{self.path}/{version}", "batch=*/_SUCCESS")
-            if markers:
-                return int(version[1:]), [marker.split("/")[0].removeprefix("batch=") for marker in markers]
-        return 0, []
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
-
-    def _folder(self, version: int, batch: str) -> str:
-        return f"{self._version_folder(version)}/batch={batch}"
-
-    def _scan(self, version: int, batches: Sequence[str]) -> DataFrame:
-        if not batches:
-            return no_rows(self.spark, self.schema)
-        return (
-            self.spark.read.format(self.file_format)
-            .schema(ddl(self.schema | {"batch": "string"}))
-            .option("basePath", self._version_folder(version))
-            .load([filesystem.literal(self._folder(version, batch)) for batch in batches])
-            .selectExpr(*self.schema)
-        )
-
-    def _write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> None:
-        (
-            _writer(rows, self.schema, self.partition_by, self.sort_by, rebalance)
-            .format(self.file_format)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(folder)
-        )
-
-
-@dataclass(frozen=True)
-class Section:
-    """The rows in the folders `section=<name>` of a table, with just the columns that they use.
-
-    Datasets that are sections of one table are filled by one write. Their common input is computed
-    once without being cached, and a stop can never leave one of them without the other.
-    """
-
-    table: Table
-    name: str
-    schema: Schema
-
-    def read(self) -> DataFrame:
-        """The rows that the section holds now."""
-        return self._own(self.table.read())
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The section's rows in one batch of the table."""
-        return self._own(self.table.read_batch(batch))
+            note, earlier = f"{_DONE}/{batch}", self.files_of(batch)
+            self._write(rows, note, lambda _: [*earlier, note], rebalance=False)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the rows the section's whole content, carrying the other sections over as they are."""
-        others = self.table.read().where(F.col("section") != self.name)
-        self.table.replace(others.unionByName(rows.withColumn("section", F.lit(self.name)), allowMissingColumns=True))
-
-    def _own(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("section") == self.name).selectExpr(*self.schema)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, kept current by upserts.
-
-    `merge` reduces any rows of the table's schema to one per key, and must give the same answer
-    however its input was cut up or ordered. An upsert writes only the keys it was given and reads
-    merge them with the rest, so its cost follows the batch and not the table.
-    """
-
-    table: Table
-    merge: Callable[[DataFrame], DataFrame]
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self.table.read()
-        return self.merge(rows) if self.table.batches() else rows
-
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Insert new keys and update known ones. Upserting a batch again changes nothing."""
-        self.table.append(self.merge(rows), batch)
-        self.compact(COMPACT_AFTER_BATCHES)
-
-    def compact(self, min_batches: int = 1) -> None:
-        """Store the merged rows in place of the batches, once there are that many."""
-        if len(self.table.batches()) >= min_batches:
-            self.table.replace(self.read())
-
-
-@dataclass(frozen=True)
-class Mart:
-    """Plain Parquet with one folder per date, derived from other tables and refreshed by date."""
-
-    spark: SparkSession
-    path: str
-    schema: Schema
-    partition_by: str = "order_date"
-
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        if not filesystem.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        return read_layer(self.spark, self.path, self.schema)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in the rows and leave all others unwritten."""
-        self._overwrite(rows, "dynamic")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all dates, dropping those that no longer occur."""
-        self._overwrite(rows, "static")
-
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        writer = _writer(rows, self.schema, [self.partition_by])
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+        """Make the rows, which may derive from the table, its whole content."""
+        self._write(rows, _REPLACED, lambda _: self._entries())
+
+    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | None] = ()) -> None:
+        """Replace the partitions that occur in the rows, drop any others of `dates`, and leave the rest unwritten."""
+        dates = set(dates)
+        if self.has_adopted_rows():
+            dates.update(day for (day,) in rows.select(self.partition_by).distinct().collect())
+            self.replace(self.read().where(~is_on(self.partition_by, dates)).union(rows.select(*self.schema)))
+        else:
+            self._write(rows, _STARTED, lambda written: written | set(map(self._folder_of, dates)))
+
+    def replace_files(self, files: Iterable[str], rows: DataFrame) -> None:
+        """Put the rows, written as they are partitioned, in the place of some files."""
+        self._write(rows, _STARTED, lambda _: files, rebalance=False)
+
+    def _folder_of(self, day: date | None) -> str:
+        return f"{self.partition_by}={day or _NULL_PARTITION}"
+
+    def _has(self, name: str) -> bool:
+        self._finish_renames()
+        return filesystem.exists(self.spark, f"{self.path}/{name}")
+
+    def _entries(self) -> list[str]:
+        self._finish_renames()
+        return filesystem.find(self.spark, self.path, f"{self.partition_by}=*" if self.partition_by else "part-*")
+
+    def _note_of(self, batch: str) -> str | None:
+        return next(filter(self._has, (f"{state}/{check_batch_name(batch)}" for state in (_NEW, _DONE))), None)
+
+    def _read_note(self, note: str) -> dict:
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{note}"))
+
+    def _finish_renames(self) -> None:
+        with _renaming:
+            if not filesystem.exists(self.spark, f"{self.path}/{_PENDING}"):
+                return
+            filesystem.move_all(self.spark, self.path, self._read_note(_PENDING)["renames"])
+        self.on_change()
+
+    def _write(
+        self,
+        rows: DataFrame,
+        note: str,
+        replaced: Callable[[set[str]], Iterable[str]] = lambda _: (),
+        rebalance: bool = True,
+    ) -> None:
+        """Publish the rows, retiring whatever `replaced` names once it knows the partitions written."""
+        self._finish_renames()
+        with filesystem.working_folder(self.spark, f"{self.path}/_staging") as name:
+            staged, retired = f"_staging/{name}", f"../_retired/{posixpath.basename(self.path)}/{name}"
+            self._stage(rows, f"{self.path}/{staged}", rebalance)
+            files = filesystem.find(self.spark, f"{self.path}/{staged}", "*/part-*" if self.partition_by else "part-*")
+            entries, named = set(self._entries()), replaced(set(map(posixpath.dirname, files)))
+            old = {entry for entry in named if entry in entries or ("/" in entry and self._has(entry))}
+            # A partition that is new or replaced moves as one folder.
+            staying = {"", *entries} - old
+            new = {file if posixpath.dirname(file) in staying else posixpath.dirname(file) for file in files}
+            renames = [
+                *((entry, f"{retired}/{entry}") for entry in sorted(old)),
+                *((f"{staged}/{entry}", entry) for entry in sorted(new)),
+                (_PENDING, f"{staged}/{_PENDING}" if note not in old and self._has(note) else note),
+            ]
+            content = json.dumps({"time": time.time_ns(), "files": files, "renames": renames})
+            filesystem.write_text(self.spark, f"{self.path}/{_PENDING}", content)
+            self._finish_renames()
+
+    def _stage(self, rows: DataFrame, folder: str, rebalance: bool) -> None:
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()))
+        if self.bucket_by:
+            if not self._has(_BUCKETS):
+                filesystem.write_text(self.spark, f"{self.path}/{_BUCKETS}", str(self.buckets()))
+            catalog.write_bucketed(rows, folder, self.bucket_by, self.buckets())
+            return
+        if self.partition_by:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by) if rebalance else rows
+            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        rows.write.save(folder, self.file_format, partitionBy=self.partition_by)

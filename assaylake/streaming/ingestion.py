@@ -10,10 +10,12 @@ from assaylake.operators.arrivals import ingest_requests, route_arrivals
 from assaylake.operators.executions import dead_letters, decode_messages, single_deliveries, with_execution_name
 from assaylake.operators.lineage import check_load_date_mode, loadable
 from assaylake.plans.bronze import load_by_folder
-from assaylake.plans.chain import carry_batch
+from assaylake.plans.chain import carry_new_batches
 from assaylake.plans.ingestion import keep_ignored_arrivals
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
+from assaylake.sources.compaction import tidy
+from assaylake.sources.ledgers import append_unseen, unseen
 from assaylake.streaming.batches import start_batches
 from assaylake.workspace import cached
 
@@ -30,7 +32,7 @@ def stream_requests(lake: Lake, events: DataFrame, every: str | None = None) ->
             requests = with_execution_name(ingest_requests(arrivals)).select(*schemas.NAMED_REQUESTS).distinct()
             side_by_side(
                 lake.spark,
-                lambda: lake.ingest_requests.append_unseen(requests, ["execution_name"]),
+                lambda: append_unseen(lake.ingest_requests, requests, ["execution_name"]),
                 lambda: keep_ignored_arrivals(lake, arrivals),
             )
 
@@ -47,6 +49,7 @@ def stream_ledger(lake: Lake, queue: DataFrame, every: str | None = None) -> Str
                 lambda: lake.execution_deliveries.upsert(single_deliveries(messages), run.id),
                 lambda: lake.dead_letters.append(dead_letters(messages), run.id),
             )
+        tidy(lake.dead_letters)
 
     return start_batches(lake, "ledger", queue, tally, every)
 
@@ -61,8 +64,8 @@ def stream_to_bronze(
     """Land the order and product files that `watch_files` discovers, each by its folder and ending."""
     check_load_date_mode(load_date_mode, static_load_date)
 
-    def land(batch: DataFrame, run: Run) -> None:
-        load_by_folder(lake, batch, run, load_date_mode, static_load_date)
+    def land(listing: DataFrame, run: Run) -> None:
+        _land_new_files(lake, listing, run, load_date_mode, static_load_date)
 
     return start_batches(lake, "bronze", loadable(files), land, every)
 
@@ -80,8 +83,27 @@ def stream_through_lake(
     """
     check_load_date_mode(load_date_mode, static_load_date)
 
-    def carry(batch: DataFrame, run: Run) -> None:
-        load_by_folder(lake, batch, run, load_date_mode, static_load_date)
-        carry_batch(lake, run.id, run)
+    def carry(listing: DataFrame, run: Run) -> None:
+        if _land_new_files(lake, listing, run, load_date_mode, static_load_date):
+            carry_new_batches(lake, run)
+            silver = (lake.curated_orders, lake.rejected_orders, lake.rejected_products)
+            for table in (*lake.bronze_tables.values(), *silver, lake.audit_runs):
+                tidy(table, run.id)
 
     return start_batches(lake, "bronze", loadable(files), carry, every)
+
+
+def _land_new_files(lake: Lake, listing: DataFrame, run: Run, load_date_mode: str, static_date: date | None) -> bool:
+    """Land the listed files that no earlier run has claimed; return whether there were any.
+
+    The claim is stored first, so a replay lands the same files whatever has appeared since.
+    """
+    claims = lake.watched_files
+    if not claims.has_taken(run.id):
+        with cached(listing), cached(unseen(claims, listing, ["location"])) as new_files:
+            if new_files.isEmpty():
+                return False
+            claims.append(new_files, run.id)
+    load_by_folder(lake, loadable(claims.read_batch(run.id)), run, load_date_mode, static_date)
+    tidy(claims)
+    return True

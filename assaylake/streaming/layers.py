@@ -1,17 +1,17 @@
 """Silver and Gold tables kept current from streams."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake import schemas
 from assaylake.functions.times import month_start
 from assaylake.operators.marts import category_sales, publishable
-from assaylake.operators.products import product_deliveries
+from assaylake.operators.products import product_deliveries, quarantine_products
 from assaylake.plans.gold import on_dates, order_dates
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
-from assaylake.plans.silver import extend_silver, quarantine_new_products
+from assaylake.plans.silver import extend_silver
+from assaylake.sources.compaction import tidy
 from assaylake.streaming.batches import start_batches
 
 
@@ -20,7 +20,13 @@ def stream_to_silver(lake: Lake, orders: DataFrame, every: str | None = None) ->
 
     A streaming `dropDuplicates` would not do, because the duplicates have to reach the quarantine.
     """
-    return start_batches(lake, "silver", orders, lambda batch, run: extend_silver(lake, run, batch), every)
+
+    def curate(batch: DataFrame, run: Run) -> None:
+        extend_silver(lake, run, batch)
+        for table in (lake.curated_orders, lake.rejected_orders, lake.audit_runs):
+            tidy(table, run.id)
+
+    return start_batches(lake, "silver", orders, curate, every)
 
 
 def stream_latest_products(lake: Lake, products: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -30,8 +36,9 @@ def stream_latest_products(lake: Lake, products: DataFrame, every: str | None =
         side_by_side(
             lake.spark,
             lambda: lake.latest_products.upsert(product_deliveries(batch), run.id),
-            lambda: quarantine_new_products(lake, run, batch),
+            lambda: lake.rejected_products.append(quarantine_products(batch, run.id), run.id),
         )
+        tidy(lake.rejected_products, run.id)
 
     return start_batches(lake, "products", products, upsert, every)
 
@@ -47,8 +54,9 @@ def stream_category_mart(lake: Lake, curated: DataFrame, every: str | None = Non
         lake.streamed_sales.append(batch, run.id)
         dates = order_dates(batch)
         months = {day.replace(day=1) for day in dates}
-        touched = on_dates(lake.streamed_sales.read().where(F.col("order_month").isin(months)), dates)
+        touched = on_dates(lake.streamed_sales.read(months), dates)
         lake.category_sales.replace_partitions(category_sales(touched, run.id))
+        tidy(lake.streamed_sales, run.id)
 
     sales = publishable(curated).withColumn("order_month", month_start("order_date"))
     return start_batches(lake, "category_sales", sales.select(*schemas.STREAMED_SALES), refresh, every)

@@ -1,17 +1,20 @@
 """Continuous monitoring of order quality and of the time that analyses take."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake import schemas
 from assaylake.functions.times import MICROS_PER_SECOND
-from assaylake.operators.analysis import RESPONSE_DEADLINE_SECONDS, request_outcomes
+from assaylake.operators.analysis import RESPONSE_DEADLINE_SECONDS, request_outcomes, time_out
 from assaylake.operators.audit import ALERT_THRESHOLD, hourly_quality
 from assaylake.operators.joins import splittable_join
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
 from assaylake.session import temporarily_set
+from assaylake.sources.compaction import tidy
 from assaylake.streaming.batches import start_batches
 
 _REQUEST = ("request_id", "pipeline_run_id", "requested_at")
@@ -27,8 +30,9 @@ def stream_hourly_quality(
     are counted before the shuffle, so a few state stores do however many partitions the session has.
     """
 
-    def store(changed_hours: DataFrame, run: Run) -> None:
-        lake.quality_windows.upsert(changed_hours, run.id)
+    def store(changed_hours: DataFrame, _: Run) -> None:
+        # Even a replayed batch has to be computed, for the state's sake. Storing it again changes nothing.
+        lake.quality_windows.upsert(changed_hours)
 
     with temporarily_set(orders.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
         return start_batches(lake, "quality_windows", hourly_quality(orders, threshold), store, every, "update")
@@ -43,9 +47,10 @@ def stream_request_outcomes(
 ) -> StreamingQuery:
     """Match a stream of report requests to a stream of model responses.
 
-    A request is stored as `TIMED_OUT` until a response within its deadline has been seen, whichever
-    of the two arrives first and however late. A stream-stream outer join could only promise that up
-    to a watermark. Each batch looks at no more of the history than its own runs and span of time.
+    A request is stored as `WAITING` until a response within its deadline has been seen, whichever of
+    the two arrives first and however late; `current_outcomes` tells which have timed out. A
+    stream-stream outer join could only promise that up to a watermark. Each batch looks at no more of
+    the history than its own runs and span of time.
     """
 
     def match(batch: DataFrame, run: Run) -> None:
@@ -63,13 +68,28 @@ def stream_request_outcomes(
 
         new_requests = batch.where(F.isnotnull("request_id")).select(*_REQUEST)
         new_responses = batch.where(F.isnotnull("response_id")).select(*schemas.RESPONSE_TIMES)
-        asked = with_history(new_requests, lake.request_outcomes.table.read(without_batch=run.id), "requested_at")
-        answered = with_history(new_responses, lake.response_times.read(without_batch=run.id), "responded_at")
+        asked = with_history(new_requests, lake.request_outcomes.table.read(), "requested_at")
+        answered = with_history(new_responses, lake.response_times.read(), "responded_at")
         side_by_side(
             lake.spark,
             lambda: lake.request_outcomes.upsert(request_outcomes(asked, answered, deadline_seconds), run.id),
             lambda: lake.response_times.append(new_responses, run.id),
         )
+        tidy(lake.response_times)
 
     both = requests.select(*_REQUEST).unionByName(responses.select(*schemas.RESPONSE_TIMES), allowMissingColumns=True)
     return start_batches(lake, "request_outcomes", both, match, every)
+
+
+def current_outcomes(
+    lake: Lake, now: datetime | None = None, deadline_seconds: int = RESPONSE_DEADLINE_SECONDS
+) -> DataFrame:
+    """The stored outcomes, with `TIMED_OUT` for the requests whose deadline has passed unanswered.
+
+    Without `now`, the time is that of the latest request or response that the streams have brought.
+    """
+    outcomes, clock = lake.request_outcomes.read(), F.lit(now)
+    if now is None:
+        times = outcomes.select("requested_at").union(lake.response_times.read().select("responded_at"))
+        clock = F.timestamp_micros(F.lit(times.agg(F.unix_micros(F.max("requested_at"))).first()[0] or 0))
+    return time_out(outcomes, clock, deadline_seconds)

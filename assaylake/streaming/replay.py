@@ -5,16 +5,15 @@ caught up, so every wave after the first resumes it from its checkpoint.
 """
 
 import posixpath
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake import filesystem
+from assaylake.session import expose_library
 from assaylake.sources.raw_files import watch_files
 from assaylake.sources.tables import stream_layer
 from assaylake.workspace import fresh_folder
@@ -49,13 +48,13 @@ class RowFeed:
 
 
 def _as_file_path(key: Column) -> Column:
-    """An object key as a path that any file system takes and Spark does not hide.
+    """An object key as a path that a file system takes, which allows less than an object store does.
 
     Odd characters are percent-encoded. A name that is too long goes on in a subfolder after a comma.
-    Tildes mark the file, whose key may also be a folder of others, and each hidden or empty folder.
+    A tilde follows an empty name, `.` and `..`, and two follow the file, whose key may also be a folder.
     """
     encoded = F.replace(F.url_encode(key), F.lit("%2F"), F.lit("/"))
-    for pattern, replacement in (("[^/]{200}", "$0,/"), (r"(?<![^/])(?=[^/]*\z)", "~~"), ("(?<![^/])(?=[._/])", "~")):
+    for pattern, replacement in (("[^/]{200}", "$0,/"), (r"(?<![^/])\.{0,2}(?=/)", "$0~"), (r"\z", "~~")):
         encoded = F.regexp_replace(encoded, pattern, replacement)
     return encoded
 
@@ -80,10 +79,11 @@ class FileFeed:
 
     def deliver(self, wave: int) -> None:
         """Let the files of one wave appear."""
-        address = re.sub("^s3a:", "s3:", filesystem.uri(self._objects.sparkSession, self._folder))
+        expose_library(self._objects.sparkSession)
+        address = filesystem.portable(self._objects.sparkSession, self._folder)
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage, root = fs.FileSystem.from_uri(address)
+            storage, root = filesystem.storage_of(address)
             for batch in batches:
                 paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
                 for folder in set(map(posixpath.dirname, paths)):

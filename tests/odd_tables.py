@@ -149,6 +149,21 @@ def _queue_batch(draw: _Draw, batch_id: int) -> dict:
     return {"batch_id": batch_id, "received_at": draw.instant(date(2026, 4, 9), 9, 20000.5), "records": records}
 
 
+def _landing_queue_batch(draw: _Draw, batch_id: int) -> dict:
+    def message() -> dict:
+        key = draw.choice(list(ODD_FILES))
+        request = {
+            "source_file_path": f"s3://{draw.mostly(BUCKET, 'other')}/{key}",
+            "entity_type": draw.mostly("products" if "/products/" in key else "orders", "products", "Orders", None),
+            "file_type": draw.mostly(key.rpartition(".")[2], " json", "xml", None),
+            "pipeline_run_id": draw.key("run_", 3),
+        }
+        return {"message_id": draw.key("m", 9), "body": draw.mostly(json.dumps(request), "{")}
+
+    records = [message() for _ in range(draw.randrange(8))]
+    return {"batch_id": batch_id, "received_at": draw.instant(date(2026, 5, 1), 9, 60), "records": records}
+
+
 def _audit_document(draw: _Draw, key: str, run_id: str) -> dict:
     raw = draw.mostly(200, 0)
     valid = raw * draw.choice([80, 94, 95, 100]) // 100
@@ -212,4 +227,5 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "report_requests": [_report_request(draw, number) for number in range(150)],
         "analysis_responses": [_analysis_response(draw, number) for number in range(200)],
+        "landing_queue_batches": [_landing_queue_batch(draw, number) for number in range(60)],
     }

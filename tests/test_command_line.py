@@ -74,7 +74,6 @@ def test_files_are_landed_curated_published_refreshed_and_repaired(spark, lake,
     run(f"bronze --run-id two --source {landing}/late/p.csv --entity products --keep-extra-fields")
     run("compact")
     run("repair unknown-products misdated --run-id three --run-date 2026-03-04")
-    run("register --database shop")
 
     assert values_of(spark.table("shop.category_sales"), "order_date", "category", "pipeline_run_id") == [
         (date(2026, 2, 27), "Kitchen", "two"),
@@ -94,26 +93,31 @@ def test_files_are_landed_curated_published_refreshed_and_repaired(spark, lake,
 
 def test_queued_requests_are_loaded_once_and_a_rebuild_reconciles(lake, run, landing, tmp_path):
     def message(key: str, entity: str) -> dict:
-        request = dict(zip(schemas.INGEST_REQUEST, [f"s3://inbox/{key}", entity, "JSON", "load_1"]))
+        request = dict(zip(schemas.INGEST_REQUEST, [f"s3://landing/{key}", entity, "JSON", "load_1"]))
         return {"message_id": key, "body": json.dumps(request)}
 
     orders, products = FILES
     messages = [message(orders, "orders"), message(orders, "orders"), message(products, "products"), message("x", "?")]
     write_tables(tmp_path, {"queue_batches": [{"batch_id": 1, "received_at": instant(), "records": messages}]})
     for _ in range(2):
-        run(f"ingest --queue {tmp_path}/queue_batches.parquet --landing {landing} --bucket inbox")
+        run(f"ingest --queue {tmp_path}/queue_batches.parquet --buckets {tmp_path}")
     run("rebuild --run-id one")
 
     loads = values_of(lake.finished_executions.read(), "status", "rows_loaded")
     assert loads == [("LOADED", len(PRODUCTS)), ("LOADED", len(ORDERS)), ("MISSING_FILE", 0)]
     assert category_sales(lake) == FIRST_DAY_SALES
 
+    run("register --database queued")
+    assert lake.spark.table("queued.bronze_orders").count() == len(ORDERS)
+    run("rollback load_1 --run-id two")
+    assert lake.spark.table("queued.bronze_orders").isEmpty() and lake.spark.table("queued.fact_sales").isEmpty()
+
 
 def test_announced_files_reach_gold_in_one_call(lake, run, landing, tmp_path):
-    records = [{"s3": {"bucket": {"name": "inbox"}, "object": {"key": quote_plus(key)}}} for key in FILES]
+    records = [{"s3": {"bucket": {"name": "landing"}, "object": {"key": quote_plus(key)}}} for key in FILES]
     event = {"event_id": 1, "event_time": instant(), "payload": json.dumps({"Records": records})}
     write_tables(tmp_path, {"arrival_events": [event, event]})
-    run(f"all --run-id one --events {tmp_path}/arrival_events.parquet --landing {landing} --bucket inbox")
+    run(f"all --run-id one --events {tmp_path}/arrival_events.parquet --buckets {tmp_path}")
     assert category_sales(lake) == FIRST_DAY_SALES
 
 

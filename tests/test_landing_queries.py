@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from assaylake import schemas
-from assaylake.queries import gold, gold_sql, ingestion, streams
+from assaylake.queries import gold, gold_sql, ingestion, ingestion_sql, streams
 from assaylake.queries.shared_sql import ARRIVALS, CURATED, JUDGED, JUDGED_IN_RUNS, MASTER, MEASURES
 from tests import brute_force
 from tests.comparison import assert_same_rows, duckdb_over, rows_of, sql_rows
@@ -123,6 +123,53 @@ def test_each_execution_loads_its_file(spark, data_dir, loads):
     assert_same_rows(ingestion.arrivals_to_bronze(spark, data_dir), expected)
 
 
+def test_each_queued_request_loads_its_file_or_says_why_not(spark, data_dir, files):
+    contents = {f"s3://{file['bucket']}/{file['object_key']}": file["content"] for file in files}
+
+    def outcome(source_file_path: str, entity_type: str | None, file_type: str | None, **_) -> dict:
+        faults = {
+            "UNSUPPORTED_FILE_TYPE": str(file_type).lower() not in ("json", "csv"),
+            "MISSING_FILE": source_file_path not in contents,
+            "UNSUPPORTED_ENTITY": entity_type not in schemas.ENTITY_FIELDS,
+        }
+        status, records = next(filter(faults.get, faults), "LOADED"), []
+        if status == "LOADED":
+            records = brute_force.records_of(f"/{entity_type}/.{file_type}", contents[source_file_path])
+        ids = [next(iter(record.values())) for record in records]
+        dated = {"status": status, "load_date": brute_force.load_date_of(source_file_path)}
+        return dated | {"rows_loaded": len(ids), "rows_without_id": ids.count(None)}
+
+    admitted = ingestion_sql.QUEUE_TO_EXECUTIONS.replace("queue_batches", "landing_queue_batches")
+    executions = sql_rows(duckdb_over(data_dir), f"SELECT * EXCLUDE (received_at) FROM ({admitted})")
+    expected = [execution | outcome(**execution) for execution in executions]
+    assert len({row["status"] for row in expected}) >= 3
+    assert_same_rows(ingestion.queue_to_bronze(spark, data_dir), expected)
+
+
+def test_catalog_and_files_agree_after_a_load_a_refresh_and_a_rebuild(spark, odd_dir):
+    files, connection = stored_rows(odd_dir, "landing_files"), duckdb_over(odd_dir)
+    lineage = {"ingestion_timestamp": datetime(2026, 5, 14, tzinfo=UTC), "pipeline_run_id": "run_20260514_02"}
+    new_orders = arrow_table(schemas.BRONZE_ORDERS, brute_force.bronze_rows(files, "orders", **lineage))
+    connection.from_arrow(new_orders).create_view("new_orders")
+    states = rows_of(gold.lake_catalog_sync(spark, odd_dir))
+    assert len(states) == 33 and all(state["catalog_rows"] == state["file_rows"] > 0 for state in states)
+
+    for number, added in enumerate(("1 FROM new_orders WHERE false", "2 FROM new_orders", "1 FROM new_orders"), 1):
+        statement = f"""
+            WITH numbered_orders AS (SELECT *, 1 AS run_number FROM bronze_orders UNION ALL SELECT *, {added}),
+            {JUDGED_IN_RUNS}, {MASTER}, {CURATED}
+            SELECT (SELECT count(*) FROM judged) AS bronze_orders, (SELECT count(*) FROM curated) AS curated_orders,
+                (SELECT count(reason) FROM judged) AS rejected_orders, count(*) AS fact_sales,
+                count(DISTINCT order_date) AS dim_date, count(DISTINCT (order_date, category)) AS category_sales,
+                count(DISTINCT (order_date, product_id)) AS daily_product_sales, sum(quantity) AS units
+            FROM curated WHERE quantity IS NOT NULL
+        """
+        (expected,) = sql_rows(connection, statement)
+        own = {state["table_name"]: state for state in states if state["pipeline_run_id"].endswith(str(number))}
+        assert Counter(state["total_quantity"] for state in own.values()) == {None: 8, expected.pop("units"): 3}
+        assert {name: own[name]["catalog_rows"] for name in expected} == expected
+
+
 def test_the_whole_chain_publishes_what_was_announced(spark, data_dir, loads):
     connection = duckdb_over(data_dir)
     for entity, fields in schemas.ENTITY_FIELDS.items():

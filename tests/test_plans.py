@@ -8,17 +8,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake import Run, schemas
-from assaylake.operators.orders import silver_rows, validate_orders
-from assaylake.operators.products import product_master
-from assaylake.plans import gold
+from assaylake import Lake, Run, schemas
+from assaylake.operators.orders import validate_orders
+from assaylake.plans import chain, gold
 from assaylake.queries import sales
 from assaylake.queries.directory import all_queries
 from assaylake.queries.inputs import read_input
 from assaylake.session import session_with, temporarily_set
 from tests.comparison import values_of
-from tests.frames import curated, day, frame
+from tests.frames import curated, day, frame, order
 
 SALES_REPORTS = {name: query for name, query in all_queries().items() if query.__module__ == sales.__name__}
 
@@ -42,15 +42,46 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     assert "product_name" not in re.search("ReadSchema: .*", plan)[0]
 
 
-def test_curated_and_rejected_orders_come_from_one_scan_and_one_ranking(spark, sample_dir):
-    orders, products = (read_input(spark, sample_dir, name) for name in ("bronze_orders", "bronze_products"))
-    plan = plan_of(silver_rows(validate_orders(orders), product_master(products), "run"))
+def test_orders_are_judged_in_one_scan_and_one_ranking(spark, sample_dir):
+    plan = plan_of(validate_orders(read_input(spark, sample_dir, "bronze_orders")))
     assert plan.count("bronze_orders.parquet") == len(re.findall(r"\(\d+\) Window\n", plan)) == 1
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path):
+    thresholds = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    never_small = session_with(spark, dict.fromkeys(thresholds, -1))
+
+    def orders(numbers: range, date: int) -> DataFrame:
+        shared = order("", order_date=f"{day(date)} 10:00:00", load_date=day(date))
+        ids = {"order_id": F.md5(F.col("id").cast("string")), "product_id": F.md5(F.abs("id").cast("string"))}
+        columns = {name: F.lit(shared[name]) for name in shared} | ids
+        return never_small.range(numbers.start, numbers.stop).withColumns(columns)
+
+    def cost_after(history: int) -> int:
+        lake = Lake(never_small, str(tmp_path / str(history)))
+        lake.bronze_orders.append(orders(range(history), 1), "old")
+        chain.rebuild_from_bronze(lake, Run("old"))
+        lake.bronze_orders.append(orders(range(-200, 0), 2), "new")
+        dimension, before = lake.dim_product.files(), shuffled_bytes(spark)
+        chain.carry_new_batches(lake, Run("new"))
+        cost = shuffled_bytes(spark) - before
+        assert lake.fact_sales.read([day(2)]).count() == 200
+        assert lake.dim_product.files() == dimension
+        assert len(gold.sales_on(lake, [day(2)]).inputFiles()) == len(lake.curated_orders.files([day(2)]))
+        return cost
+
+    assert cost_after(10_000) < 1.1 * cost_after(1000)
+
+
 def test_silver_is_stored_so_that_a_refresh_can_skip_other_order_dates(spark, lake, odd_dir):
     lake.curated_orders.replace(read_input(spark, odd_dir, "silver_orders"))
-    files = list(Path(lake.silver).rglob("section=curated/load_date=*/*.parquet"))
+    files = list(Path(lake.silver).rglob("curated_orders/load_date=*/*.parquet"))
     stored_dates = [pq.ParquetFile(file).read()["order_date"].drop_null().to_pylist() for file in files]
     assert stored_dates and all(dates == sorted(dates) for dates in stored_dates)
     assert "In(order_date" in plan_of(gold.on_dates(lake.curated_orders.read(), [day(1), day(2)]))

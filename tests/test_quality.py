@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from assaylake import Run, schemas
 from assaylake.functions.measures import dq_score
-from assaylake.operators.narration import CLIENT_SETTING, model_narratives
+from assaylake.operators.narration import model_narratives, playbook_narratives
 from assaylake.operators.rules import Rule
 from assaylake.plans import chain, maintenance, silver
 from assaylake.plans.quality import raise_alerts, report_new_runs
 from assaylake.queries import quality, quality_sql
 from assaylake.queries.shared_sql import AUDITS, JUDGED, SCORE
-from assaylake.session import session_with
 from tests.comparison import assert_same_rows, duckdb_over, rows_of, sql_rows, values_of
 from tests.frames import frame, order
 
@@ -139,13 +138,23 @@ def test_only_runs_without_a_report_are_sent_to_the_model(spark, lake, tmp_path)
     assert [(tmp_path / run_id).read_text() for run_id in ("fine", "chatty")] == ["x", "xx"]
 
 
-def test_narratives_name_their_author(spark, odd_dir):
+def test_every_audited_run_gets_advice(spark, odd_dir):
     (runs,) = duckdb_over(odd_dir).execute(f"WITH {AUDITS} SELECT count(*) FROM audits").fetchone()
-    by_rules = rows_of(quality.analysis_narratives(spark, odd_dir))
-    assert [row["author"] for row in by_rules] == ["playbook"] * runs
-    assert all(row[name] for row in by_rules for name in schemas.ANALYSIS)
-
-    with_echoing_model = session_with(spark, {})
-    with_echoing_model.conf.set(CLIENT_SETTING, "builtins:str")
-    by_model = quality.analysis_narratives(with_echoing_model, odd_dir)
-    assert values_of(by_model, "author", "status") == [("model", "BAD_ENVELOPE")] * runs
+    advice = rows_of(quality.audit_playbook_advice(spark, odd_dir))
+    assert len(advice) == runs and all(row[name] for row in advice for name in schemas.ANALYSIS)
+
+
+def test_the_playbook_maps_reasons_to_causes_and_scores_to_priorities(spark):
+    cases = {
+        (9, 100.0, "NONE"): ("No order broke", "Low"),
+        (9, 95.0, "DUPLICATE_ORDER_ID"): ("delivered again", "Low"),
+        (9, 94.99, "INVALID_ORDER_DATE"): ("agreed format", "Medium"),
+        (9, 80.0, "NULL_QUANTITY"): ("left empty", "Medium"),
+        (9, 79.99, "INVALID_QUANTITY"): ("rules forbid", "High"),
+        (0, 0.0, "NONE"): ("No orders arrived", "High"),
+    }
+    names = ("pipeline_run_id", "raw_orders_count", "dq_score", "top_rejection_reason")
+    runs = frame(spark, schemas.AUDIT_DOCUMENT, [dict(zip(names, (str(at), *case))) for at, case in enumerate(cases)])
+    advice = values_of(playbook_narratives(runs), "pipeline_run_id", "root_cause", "priority")
+    for (_, cause, priority), (expected_cause, expected_priority) in zip(advice, cases.values(), strict=True):
+        assert expected_cause in cause and priority == expected_priority

@@ -2,19 +2,22 @@
 
 import gzip
 import json
+import os
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from assaylake import Lake, Run, schemas
-from assaylake.plans.bronze import BY_ENDING, load_bronze
+from assaylake.plans.bronze import BY_ENDING, load_bronze, unreadable_files
+from assaylake.plans.ingestion import load_admitted
 from assaylake.session import session_with
 from assaylake.sources import inferring
-from assaylake.sources.raw_files import open_files, read_bucket, read_files
+from assaylake.sources.raw_files import BLOCK_SETTING, inspect_files, list_files, read_blocks, watch_files
+from assaylake.streaming.ingestion import stream_to_bronze
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of, values_of
-from tests.frames import instant, json_lines, order, write_files
+from tests.frames import frame, instant, json_lines, order, write_files
 from tests.odd_files import ODD_FILES
 
 RUN = Run("run_1", date(2026, 5, 14), instant())
@@ -22,25 +25,76 @@ LINEAGE = {"ingestion_timestamp": RUN.started_at, "pipeline_run_id": RUN.id}
 ONE_ORDER = json_lines(schemas.ORDER_FIELDS, order("O1"))
 
 
-def _can_be_a_visible_file(key: str) -> bool:
-    return ":" not in key and all(name[:1] not in ("", ".", "_") for name in key.split("/"))
-
-
-@pytest.mark.parametrize("whole_file_bytes", [0, 400, 2**20], ids=["all large", "mixed", "all small"])
-def test_files_give_the_same_records_whole_or_line_by_line(spark, lake, tmp_path, whole_file_bytes):
-    files = {key: content for key, content in ODD_FILES.items() if _can_be_a_visible_file(key)}
-    files["raw/orders/[1]{a}*.json"] = ONE_ORDER
-    landed = read_bucket(spark, write_files(tmp_path / "a bucket", files), "bucket", whole_file_bytes)
-    load_bronze(landed, BY_ENDING, "orders", lake.bronze_orders, RUN)
-    objects = [{"object_key": key, "content": content} for key, content in files.items()]
-    assert_same_rows(lake.bronze_orders.read(), brute_force.bronze_rows(objects, "orders", **LINEAGE))
+def _can_be_a_file(key: str) -> bool:
+    is_also_a_folder = any(other.startswith(f"{key}/") for other in ODD_FILES)
+    return not (is_also_a_folder or {"", ".", ".."} & set(key.split("/")))
+
+
+@pytest.mark.parametrize("block_bytes", [23, 400, 2**20])
+def test_files_give_the_same_records_in_blocks_of_any_size(spark, tmp_path, block_bytes):
+    files = {key: content for key, content in ODD_FILES.items() if _can_be_a_file(key)}
+    files |= {f"raw/orders/{name}.json": ONE_ORDER for name in ("[1]{a}*", "_b", "_m/c", ".d", "e:f", "1/2/3/4/deep")}
+    files["raw/orders/array later.json"] = ONE_ORDER + "[\n" + ONE_ORDER
+    session = session_with(spark, {})
+    session.conf.set(BLOCK_SETTING, block_bytes)
+    bronze = Lake(session, str(tmp_path / "lake")).bronze_orders
+    load_bronze(list_files(session, write_files(tmp_path / "a bucket", files)), BY_ENDING, "orders", bronze, RUN)
+    objects = [{"object_key": f"a bucket/{key}", "content": content} for key, content in files.items()]
+    assert_same_rows(bronze.read(), brute_force.bronze_rows(objects, "orders", **LINEAGE))
+
+
+@pytest.mark.parametrize("block_bytes", [5, 2**20])
+def test_a_carriage_return_without_a_line_feed_ends_no_line(spark, tmp_path, block_bytes):
+    session = session_with(spark, {})
+    session.conf.set(BLOCK_SETTING, block_bytes)
+    bronze = Lake(session, str(tmp_path / "lake")).bronze_orders
+    source = write_files(tmp_path / "in", {"a.csv": "order_id,quantity\r\nA,1\r\nB,2\r"})
+    load_bronze(source, "csv", "orders", bronze, RUN)
+    assert values_of(bronze.read(), "order_id", "quantity") == [("A", 1), ("B", None)]
+
+
+def test_the_watcher_lands_names_that_spark_hides(spark, lake, tmp_path):
+    names = ["_b.json", "a.json", "_m/c.json", "d:e.json"]
+    folder = write_files(tmp_path / "in", {f"raw/orders/{name}": ONE_ORDER for name in names})
+    for _ in range(2):
+        stream_to_bronze(lake, watch_files(spark, folder)).awaitTermination()
+    assert values_of(lake.bronze_orders.read(), "source_file_name") == [name.split("/")[-1] for name in names]
+
+
+def test_a_damaged_file_is_recorded_and_stops_no_other(lake, tmp_path):
+    files = {"a.json": ONE_ORDER, "cut.json.gz": gzip.compress(ONE_ORDER.encode() * 999)[:-20]}
+    load_bronze(write_files(tmp_path / "in", files), "json", "orders", lake.bronze_orders, RUN)
+    assert values_of(lake.bronze_orders.read(), "source_file_name") == ["a.json"]
+    (unread,) = rows_of(unreadable_files(lake.bronze_orders).read())
+    assert unread["object_key"].endswith("cut.json.gz") and unread["fault"]
+
+
+@pytest.mark.parametrize("others", [0, 1001])
+def test_a_load_of_any_size_opens_exactly_the_requested_paths(spark, lake, tmp_path, others):
+    files = {"one/_a.json": ONE_ORDER, "two/_m/b.json": ONE_ORDER, "one/empty.json": "", "one/bad.gz": "no gzip"}
+    buckets = write_files(tmp_path / "buckets", files | {"../outside.json": ONE_ORDER})
+    # Opening a pipe without a writer would block for ever.
+    os.mkfifo(f"{buckets}/one/unrequested.json")
+    expected = dict(zip(files, [("LOADED", 1), ("LOADED", 1), ("LOADED", 0), ("UNREADABLE_FILE", 0)]))
+    elsewhere = (f"three/{number}.json" for number in range(others))
+    missing = ["one/../../outside.json", "one//_a.json", "two/_m", *elsewhere]
+    expected |= dict.fromkeys(missing, ("MISSING_FILE", 0))
+    request = "r", "orders", "json", instant()
+    executions = [dict(zip(schemas.EXECUTIONS, [key, f"s3://{key}", *request])) for key in expected]
+    lake.admitted_executions.append(frame(spark, schemas.EXECUTIONS, executions), "load")
+    load_admitted(lake, buckets)
+    outcomes = values_of(lake.finished_executions.read(), "execution_name", "status", "rows_loaded")
+    assert {key: (status, rows) for key, status, rows in outcomes} == expected
 
 
 def test_a_large_file_is_read_by_many_tasks_under_its_own_header(spark, tmp_path):
-    small_blocks = session_with(spark, {"spark.sql.files.maxPartitionBytes": 1000})
+    small_blocks = session_with(spark, {})
+    small_blocks.conf.set(BLOCK_SETTING, 1000)
+    small_blocks.conf.set("spark.sql.shuffle.partitions", 16)
     content = "\n" * 2500 + "quantity,order_id\r\n" + "".join(f"{number},O{number}\r\n" for number in range(900))
-    landed = read_files(small_blocks, write_files(tmp_path / "in", {"orders/big.csv": content}), whole_file_bytes=0)
-    assert open_files(landed).lines.select(F.spark_partition_id()).distinct().count() > 5
+    landed = list_files(small_blocks, write_files(tmp_path / "in", {"orders/big.csv": content}))
+    blocks = read_blocks(inspect_files(landed.withColumn("file_type", F.lit("csv"))))
+    assert blocks.select(F.spark_partition_id()).distinct().count() > 5
 
     bronze = Lake(small_blocks, str(tmp_path / "lake")).bronze_orders
     load_bronze(landed, "csv", "orders", bronze, RUN)

@@ -6,17 +6,17 @@ from contextlib import contextmanager
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from assaylake import Lake, Run, schemas
-from assaylake.plans import chain, gold, ingestion, maintenance, silver
+from assaylake.plans import chain, gold, ingestion, maintenance, rollback, silver
 from assaylake.queries import streams_sql
 from assaylake.queries.inputs import lake_with, read_input
 from assaylake.queries.silver_sql import BRONZE_TO_SILVER
 from assaylake.sources.raw_files import watch_files
+from assaylake.sources.tables import Table
 from assaylake.streaming import layers, monitoring
 from assaylake.streaming.ingestion import stream_ledger, stream_requests, stream_through_lake
-from assaylake.streaming.replay import RowFeed
+from assaylake.streaming.replay import RowFeed, replay
 from tests.comparison import assert_same_rows, duckdb_over, rows_of, sql_rows, values_of
 from tests.frames import curated, day, frame, instant, json_lines, order, product, stored_rows, write_files
 
@@ -41,20 +41,17 @@ PUBLISHED = (
 @contextmanager
 def stopped_at(table: str, once_written: bool = False) -> Iterator[None]:
     """Expect the job in the block to die just before, or just after, its write to the named table."""
+    write = Table._write
 
-    def stopping(write: Callable) -> Callable:
-        def write_or_stop(writer: DataFrameWriter, path: str) -> None:
-            is_fatal = f"/{table}/" in f"{path}/"
-            if once_written or not is_fatal:
-                write(writer, path)
-            if is_fatal:
-                raise InterruptedError("stopped by the test")
-
-        return write_or_stop
+    def write_or_stop(target: Table, *arguments, **options) -> None:
+        is_fatal = target.path.endswith(f"/{table}")
+        if once_written or not is_fatal:
+            write(target, *arguments, **options)
+        if is_fatal:
+            raise InterruptedError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(DataFrameWriter, "save", stopping(DataFrameWriter.save))
-        patch.setattr(DataFrameWriter, "parquet", stopping(DataFrameWriter.parquet))
+        patch.setattr(Table, "_write", write_or_stop)
         yield
 
 
@@ -119,7 +116,7 @@ def test_a_new_batch_survives_stops_and_its_replay_changes_no_table(spark, lake)
     chain.rebuild_from_bronze(lake, FIRST)
     files = landed(spark, late=[order("O2"), order("O4", product_id="P2")])
 
-    for table in ("orders", "audit_runs", "fact_sales"):
+    for table in ("seen_orders", "curated_orders", "audit_runs", "fact_sales"):
         with stopped_at(table):
             chain.carry_new_orders(lake, files, SECOND)
     chain.carry_new_orders(lake, files, SECOND)
@@ -137,14 +134,74 @@ def test_a_new_batch_survives_stops_and_its_replay_changes_no_table(spark, lake)
 
 
 def test_a_batch_reaches_gold_even_if_the_lake_was_compacted_while_it_lay_interrupted(spark, lake):
-    files = landed(spark, a=[order("O1"), order("O1")])
-    with stopped_at("orders"):
+    files = landed(spark, a=[order("O1")])
+    with stopped_at("curated_orders"):
         chain.carry_new_orders(lake, files, FIRST)
+    lake.bronze_orders.append(frame(spark, schemas.BRONZE_ORDERS, [order("O1", load_date=None)]), "other")
     maintenance.compact_layers(lake)
+    recorded = values_of(lake.compactions.read(), "files_before", "rows_before", "files_after", "rows_after")
+    assert recorded == [(2, 2, 1, 2)]
     chain.carry_new_orders(lake, files, FIRST)
     assert values_of(lake.fact_sales.read(), "order_id") == values_of(lake.rejected_orders.read(), "order_id") == ["O1"]
 
 
+def test_two_sources_of_one_run_both_reach_gold_and_share_an_audit(lake, tmp_path):
+    orders = {"a": [order("A")], "b": [order("B"), order("A")], "c": [order("C")]}
+    folder = write_files(tmp_path, {f"{name}.json": json_lines(schemas.ORDER_FIELDS, *orders[name]) for name in orders})
+    for name, run in (("a", FIRST), ("b", FIRST), ("c", SECOND)):
+        chain.carry_new_orders(lake, f"{folder}/{name}.json", run)
+    assert values_of(lake.fact_sales.read(), "order_id") == ["A", "B", "C"]
+    assert maintenance.reconcile_layers(lake) == []
+    for audits in (lake.audit_runs, lake.audit_documents):
+        assert values_of(audits.read(), "pipeline_run_id", "raw_orders_count") == [("first", 3), ("second", 1)]
+
+
+def test_an_id_that_only_adopted_bronze_holds_is_a_duplicate(spark, tmp_path):
+    frame(spark, schemas.BRONZE_ORDERS, [order("O1", quantity=0)]).write.parquet(str(tmp_path / "old"))
+    lake = Lake(spark, str(tmp_path / "lake"), existing={"bronze_orders": str(tmp_path / "old")})
+    chain.carry_new_orders(lake, landed(spark, a=[order("O1"), order("O2")]), FIRST)
+    assert values_of(lake.curated_orders.read(), "order_id") == ["O2"]
+    assert values_of(lake.rejected_orders.read(), "rejection_reason") == ["DUPLICATE_ORDER_ID"]
+
+
+def test_a_rollback_survives_stops_and_lets_its_orders_be_sent_again(spark, lake):
+    bad, later = {"pipeline_run_id": "bad"}, {"load_date": day(2)}
+    orders = [
+        order("blocks", quantity=0, **bad),
+        order("blocks", **later),
+        order("alone", order_date="2026-03-05 10:00:00", **bad),
+        order("untouched", order_date="2026-03-07 10:00:00", load_date=day(7)),
+        order(None, **bad),
+        order(" "),
+    ]
+    lake.bronze_orders.append(frame(spark, schemas.BRONZE_ORDERS, orders), "earlier")
+    chain.rebuild_from_bronze(lake, FIRST)
+    untouched = lake.curated_orders.files([day(7)])
+
+    job = partial(rollback.withdraw_runs, lake, frame(spark, schemas.RUN_ID, [bad]), SECOND)
+    with stopped_at("fact_sales"):
+        job()
+    job()
+    job()
+    published = values_of(lake.category_sales.read(), "order_date", "pipeline_run_id")
+    assert published == [(day(1), "second"), (day(7), "first")]
+    assert values_of(lake.dim_date.read(), "order_date") == sorted(lake.fact_sales.dates()) == [day(1), day(7)]
+    assert values_of(lake.rejected_orders.read(), "rejection_reason") == ["NULL_ORDER_ID"]
+    assert lake.curated_orders.files([day(7)]) == untouched
+
+    chain.carry_new_orders(lake, landed(spark, again=[order("alone"), order("blocks")]), Run("third"))
+    assert values_of(lake.fact_sales.read(), "order_id") == ["alone", "blocks", "untouched"]
+    assert maintenance.reconcile_layers(lake) == []
+
+
+def test_a_request_is_not_timed_out_before_its_deadline_has_passed(spark, lake):
+    asked = [{"request_id": at, "requested_at": instant(at), "pipeline_run_id": "run"} for at in (0, 1000)]
+    requests = RowFeed(frame(spark, schemas.REPORT_REQUESTS, asked), "requested_at", waves=1)
+    responses = RowFeed(frame(spark, schemas.RESPONSE_TIMES, []), "responded_at", waves=1)
+    replay(partial(monitoring.stream_request_outcomes, lake), requests, responses)
+    assert values_of(monitoring.current_outcomes(lake), "request_id", "status") == [(0, "TIMED_OUT"), (1000, "WAITING")]
+
+
 def test_replaying_an_old_silver_run_does_not_judge_it_against_later_ones(spark, lake):
     orders = frame(spark, schemas.BRONZE_ORDERS, [order("O1")])
     for run in (FIRST, SECOND, FIRST):
@@ -162,7 +219,7 @@ def test_a_dimension_merge_is_all_or_nothing_and_a_second_one_changes_nothing(sp
     with stopped_at("dim_product"):
         merge("Elm", 2)
     assert values_of(lake.dim_product.read(), "brand", "is_current") == [("Ash", True)]
-    with stopped_at("current_products"):
+    with stopped_at("dim_product_current"):
         merge("Elm", 2)
     merge("Elm", 3)
     history = values_of(lake.dim_product.read(), "brand", "effective_date", "is_current")
@@ -175,7 +232,7 @@ def test_a_stopped_repair_loses_no_order_and_gold_catches_up_afterwards(spark, l
     stored = [curated("O1"), copy, curated("O2", order_date=day(3))]
     lake.curated_orders.replace(frame(spark, schemas.CURATED_ORDERS, stored))
     gold.publish_gold(lake, FIRST)
-    with stopped_at("orders"):
+    with stopped_at("curated_orders"):
         maintenance.remove_repeated_orders(lake)
     assert_same_rows(lake.curated_orders.read(), stored)
 
@@ -237,13 +294,16 @@ def test_a_redelivered_batch_counts_once(spark, lake, odd_dir, table):
     feeds = (RowFeed(read_input(spark, odd_dir, name), time, waves=2) for name, time in inputs.items())
     stream_with_a_stop(partial(job, lake), table, *feeds)
     expected = sql_rows(duckdb_over(odd_dir), statement)
-    assert_same_rows(getattr(lake, table).read().select(*expected[0]), expected)
+    stored = getattr(lake, table).read()
+    if table == "request_outcomes":
+        stored = monitoring.current_outcomes(lake, now=instant(1e9))
+    assert_same_rows(stored.select(*expected[0]), expected)
 
 
 def test_streamed_silver_equals_a_full_run_despite_a_redelivered_batch(spark, data_dir):
     lake = lake_with(spark, data_dir, "bronze_products")
     feed = RowFeed(read_input(spark, data_dir, "bronze_orders"), "load_date", waves=2)
-    stream_with_a_stop(partial(layers.stream_to_silver, lake), "orders", feed)
+    stream_with_a_stop(partial(layers.stream_to_silver, lake), "curated_orders", feed)
 
     expected = sql_rows(duckdb_over(data_dir), f"SELECT * EXCLUDE (pipeline_run_id) FROM ({BRONZE_TO_SILVER})")
     assert_same_rows(lake.curated_orders.read().drop("pipeline_run_id"), expected)
@@ -256,11 +316,11 @@ def test_streamed_silver_equals_a_full_run_despite_a_redelivered_batch(spark, da
 def test_watched_files_pass_through_the_lake_once_despite_a_stop(spark, lake, tmp_path):
     def arrive(files: dict[str, str]) -> None:
         folder = write_files(tmp_path / "landing", files)
-        stream_through_lake(lake, watch_files(spark, folder, whole_file_bytes=250)).awaitTermination()
+        stream_through_lake(lake, watch_files(spark, folder)).awaitTermination()
 
     arrive({"raw/products/p.json": json_lines(schemas.PRODUCT_FIELDS, product("P1"), product("P2", brand=""))})
     assert lake.alerts.read().isEmpty()
-    with stopped_at("orders"):
+    with stopped_at("curated_orders"):
         arrive({"raw/orders/large.json": json_lines(schemas.ORDER_FIELDS, order("O1"), order("O2"))})
     arrive({"raw/orders/small.json": json_lines(schemas.ORDER_FIELDS, order("O2"))})
 

@@ -13,7 +13,7 @@ from assaylake.operators.joins import enrich_with_defaults
 from assaylake.operators.ranking import keep_first, mark_repeats
 from assaylake.operators.running import with_running
 from assaylake.session import session_with
-from assaylake.sources.tables import Mart
+from assaylake.sources.tables import Table
 from tests.comparison import assert_same_rows, rows_of, values_of
 from tests.frames import frame
 
@@ -78,7 +78,7 @@ def test_running_sums_of_a_hot_group_span_many_tasks(cluster):
 
 def test_a_hot_date_is_written_by_many_tasks_and_a_small_one_by_one(cluster, tmp_path):
     rows = numbers(cluster, id="id", order_date=f"date_from_unix_date(if({IS_HOT}, 0, int(id % 50)))")
-    mart = Mart(cluster, str(tmp_path), {"id": "bigint", "order_date": "date"})
+    mart = Table(cluster, str(tmp_path), {"id": "bigint", "order_date": "date"}, partition_by="order_date")
     mart.replace_partitions(rows.where(f"{IS_HOT} OR id < 1000"))
     assert len(list(tmp_path.glob("order_date=1970-01-01/*.parquet"))) > 3
     assert len(list(tmp_path.glob("order_date=1970-01-02/*.parquet"))) == 1

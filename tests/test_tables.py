@@ -1,18 +1,20 @@
 """Stored tables, run documents, the catalog and the shared scratch folder."""
 
-import dataclasses
+import json
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from assaylake import Lake, Run, workspace
+from assaylake import Lake, Run, filesystem, workspace
 from assaylake.operators.ranking import keep_last
-from assaylake.sources import catalog, tables
+from assaylake.sources import catalog, compaction
 from assaylake.sources.documents import RunDocuments
-from assaylake.sources.tables import KeyedTable, Mart, Table
+from assaylake.sources.ledgers import KeyedTable, append_unseen
+from assaylake.sources.tables import Table
 from tests.comparison import values_of
 from tests.frames import day, frame
 
@@ -27,7 +29,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "a table [1]"), SCHEMA, partition_by=["order_date"])
+    return Table(spark, str(tmp_path / "a table [1]"), SCHEMA, partition_by="order_date")
 
 
 def test_appending_a_batch_again_doubles_nothing_even_after_compaction(table, rows):
@@ -36,23 +38,68 @@ def test_appending_a_batch_again_doubles_nothing_even_after_compaction(table, ro
     table.append(rows(b=1), "second")
     table.append(rows(a=1), "first")
     assert values_of(table.read_batch("second"), "key") == ["b"]
-    table.compact()
+    compaction.compact(table)
     table.append(rows(b=1), "second")
     assert values_of(table.read(), "key") == ["a", "b"]
-    assert table.batches() == []
+    assert len(table.files()) == 1 and table.has_absorbed("second")
 
 
-@pytest.mark.parametrize("write", [Table.replace, partial(Table.append, batch="next")], ids=["replace", "append"])
+@pytest.mark.parametrize("write", [Table.replace, Table.replace_partitions, partial(Table.append, batch="next")])
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows, write):
     table.replace(rows(a=1))
     failing = rows(b=2, c=3).withColumn("key", F.when(F.col("key") == "c", F.raise_error("disk full")).otherwise("b"))
     with pytest.raises(Exception, match="disk full"):
-        write(dataclasses.replace(table, partition_by=()), failing)
+        write(table, failing)
     assert values_of(table.read(), "key") == ["a"]
     write(table, rows(b=2))
     assert "b" in values_of(table.read(), "key")
 
 
+def test_plain_spark_reads_a_table_at_its_path_after_any_writes(spark, table, rows):
+    table.replace(rows(a=1, b=2))
+    table.replace(rows(c=1))
+    table.append(rows(d=1, e=3), "more")
+    stored = spark.read.parquet(filesystem.literal(table.path))
+    assert values_of(stored, *SCHEMA) == [("c", day(1)), ("d", day(1)), ("e", day(3))]
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 3
+
+
+def test_a_task_that_fails_while_files_are_written_leaves_the_old_ones(table, rows):
+    table.replace(rows(a=1))
+    with pytest.raises(Exception, match="disk full"):
+        table.replace_files(table.files(), rows(b=2).withColumn("key", F.raise_error("disk full")))
+    assert values_of(table.read(), "key") == ["a"]
+
+
+@pytest.mark.parametrize("renames_done", [0, 1, 2, 3])
+def test_a_compaction_that_stops_between_renames_loses_and_doubles_nothing(table, rows, monkeypatch, renames_done):
+    table.append(rows(a=1), "first")
+    table.append(rows(b=1), "second")
+    move_all = filesystem.move_all
+
+    def move_some(spark, folder, renames):
+        move_all(spark, folder, renames[:renames_done])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "move_all", move_some)
+        compaction.compact(table)
+    assert values_of(table.read(), "key") == ["a", "b"] and len(table.files()) == 1
+
+
+def test_compaction_reaches_the_target_size_and_leaves_sound_partitions_unwritten(spark, table, rows):
+    table.append(rows(a=1))
+    for number in range(9):
+        keys = spark.range(2000).select(F.md5(F.expr(f"concat(id, '/{number}')")).alias("key"))
+        table.append(keys.withColumn("order_date", F.lit(None)))
+    untouched, target = table.files([day(1)]), sum(table.files([None]).values()) // 3
+    compaction.compact(table, target)
+    merged = table.files([None])
+    assert list(merged.values()) == pytest.approx([target] * 3, rel=0.1)
+    compaction.compact(table, target)
+    assert table.files() == untouched | merged and table.read().distinct().count() == 18_001
+
+
 def test_adopted_rows_are_never_written_to(spark, tmp_path, rows):
     rows(a=1).select("order_date").write.parquet(str(tmp_path / "old"))
     stored_files = sorted((tmp_path / "old").iterdir())
@@ -64,24 +111,33 @@ def test_adopted_rows_are_never_written_to(spark, tmp_path, rows):
     assert sorted((tmp_path / "old").iterdir()) == stored_files
 
 
-def test_a_ledger_keeps_the_first_entry_of_each_key_and_compacts_itself(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
+@pytest.mark.parametrize("layout", [{"partition_by": "order_date"}, {"bucket_by": ["key"]}])
+def test_a_ledger_keeps_the_first_entry_of_each_key(spark, tmp_path, rows, layout):
+    ledger = Table(spark, str(tmp_path / "a ledger [1]"), SCHEMA, **layout)
     for entries in (rows(a=1), rows(a=2, b=2), rows(b=3, c=3)):
-        table.append_unseen(entries, ["key"])
-    assert values_of(table.read(), *SCHEMA) == [("a", day(1)), ("b", day(2)), ("c", day(3))]
-    assert len(table.batches()) == 1
+        append_unseen(ledger, entries, ["key"])
+    assert values_of(ledger.read(), *SCHEMA) == [("a", day(1)), ("b", day(2)), ("c", day(3))]
+
+
+def test_a_ledgers_files_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "SURPLUS_FILES", 2)
+    ledger = Table(spark, str(tmp_path / "ledger"), {"id": "bigint"}, bucket_by=["id"])
+    for number in range(1, 8):
+        append_unseen(ledger, spark.range(100 * number), ["id"])
+        assert len(ledger.files()) < 3 * ledger.buckets()
+    assert values_of(ledger.read(), "id") == list(range(700))
 
 
 def test_an_older_upsert_never_overwrites_a_newer_one(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr(compaction, "SURPLUS_FILES", 1)
     latest = KeyedTable(table, partial(keep_last, keys=["key"], order_by=["order_date"]))
-    for number, delivery in enumerate((rows(a=5), rows(b=1), rows(a=2, b=3))):
+    for number, delivery in enumerate((rows(a=5), rows(b=1), rows(a=1), rows(a=2, b=3))):
         latest.upsert(delivery, f"load{number}")
     assert values_of(latest.read(), *SCHEMA) == [("a", day(5)), ("b", day(3))]
 
 
 def test_a_mart_refresh_leaves_other_dates_unwritten(spark, tmp_path, rows):
-    mart = Mart(spark, str(tmp_path / "mart"), SCHEMA)
+    mart = Table(spark, str(tmp_path / "mart"), SCHEMA, partition_by="order_date")
     mart.replace_partitions(rows(a=1, b=2))
     untouched = sorted((tmp_path / "mart" / f"order_date={day(1)}").iterdir())
     mart.replace_partitions(rows(c=2))
@@ -98,6 +154,8 @@ def test_a_runs_document_is_found_by_its_id_and_replaced_by_a_rerun(spark, tmp_p
         documents.write(frame(spark, schema, [dict(zip(schema, entry)) for entry in scores.items()]))
     assert values_of(documents.read(), *schema) == [("", 9.0), ("a/../b", 1.0), ("c", 7.0)]
     assert values_of(documents.read(["a/../b", "absent"]), "score") == [1.0]
+    assert len(list(tmp_path.iterdir())) == 3
+    assert json.loads((tmp_path / "c.json").read_text()) == {"pipeline_run_id": "c", "score": 7.0}
 
 
 def test_a_catalog_table_is_created_then_appended_to_and_other_errors_are_raised(spark, tmp_path, rows):
@@ -110,7 +168,7 @@ def test_a_catalog_table_is_created_then_appended_to_and_other_errors_are_raised
     assert values_of(catalog.read_table_if_exists(spark, "deliveries.facts"), "key") == ["a", "a", "b"]
 
 
-@pytest.mark.parametrize("run_id", ["", "..", "a/b", "_a", "a*", "base"])
+@pytest.mark.parametrize("run_id", ["", "..", "a/b", "_a", "a*", "a+b", "base"])
 def test_a_run_id_must_be_a_plain_folder_name(run_id):
     with pytest.raises(ValueError):
         Run(run_id)
