@@ -168,12 +168,14 @@ def _class_counts(text: Column) -> Column:
 
         def counts(rest: Column) -> Column:
             count = F.length(left) - F.length(rest)
-            return F.concat(F.array(count + spaces if classes[0] == "blank" else count), peeled(rest, classes[1:], spaces))
+            own = count + spaces if classes[0] == "blank" else count
+            return F.concat(F.array(own), peeled(rest, classes[1:], spaces))
 
         return let(F.regexp_replace(left, f"[{CHARACTER_CLASSES[classes[0]]}]+", ""), counts)
 
     unspaced = F.replace(text, F.lit(" "))
-    return let(unspaced, lambda left: peeled(left, list(CHARACTER_CLASSES), F.octet_length(text) - F.octet_length(left)))
+    names = list(CHARACTER_CLASSES)
+    return let(unspaced, lambda left: peeled(left, names, F.octet_length(text) - F.octet_length(left)))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -185,7 +187,8 @@ def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item has too, some of them twice. Items must sort by their key."""
 
     def equal_neighbours(ordered: Column) -> Column:
-        seconds = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda at: key(ordered[at - 1]) == key(ordered[at]))
+        places = F.sequence(F.lit(1), F.size(ordered) - 1)
+        seconds = F.filter(places, lambda at: key(ordered[at - 1]) == key(ordered[at]))
         pairs = F.flatten(F.transform(seconds, lambda at: F.array(ordered[at - 1], ordered[at])))
         return F.when(F.size(ordered) > 1, pairs).otherwise(F.array())
 
@@ -223,10 +226,11 @@ def _common_word_counts(words: Column, vocabulary: Sequence[str]) -> Column:
 
     def run_lengths(ordered: Column) -> Column:
         def entries(ends: Column) -> Column:
-            return F.transform(ends, lambda end, at: F.struct(ordered[end], end - F.coalesce(F.get(ends, at - 1), F.lit(-1))))
+            lengths = F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1)))
+            return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), lengths)
 
         marks = F.transform(ordered, lambda word, at: F.when(~word.eqNullSafe(F.get(ordered, at + 1)), at))
-        return F.map_from_entries(let(F.array_compact(marks), entries))
+        return let(F.array_compact(marks), entries)
 
     return let(F.sort_array(F.filter(words, lambda word: word.isin(list(vocabulary)))), run_lengths)
 

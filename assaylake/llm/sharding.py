@@ -57,7 +57,8 @@ def locate(key: Column, layout: Sequence[Shard]) -> Column:
     for depth in (1, 2, 3):
         children = constant(_children(leaves, depth), "array<array<struct<name: string, weight: double, node: int>>>")
         node = F.array_max(F.transform(children[node], draw))["node"]
-    return constant([leaf._asdict() for leaf in leaves], "array<struct<region: string, rack: string, shard: int>>")[node]
+    places = [leaf._asdict() for leaf in leaves]
+    return constant(places, "array<struct<region: string, rack: string, shard: int>>")[node]
 
 
 def _children(leaves: Sequence[Shard], depth: int) -> list[list[dict]]:
