@@ -36,9 +36,12 @@ def spare_name(rows: DataFrame, wanted: str) -> str:
 
 
 def attach(docs: DataFrame, results: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Join results with one row per `KEY` to the documents, adding their `result` column under the name."""
+    """Join results with one row per `KEY` to the documents, adding their `result` column under the name.
+
+    The join is by hash, so the texts are not sorted. A partition's results are far smaller than its texts.
+    """
     keyed = docs.select(F.struct("*").alias("row"), *key_columns())
-    joined = splittable_join(keyed, results.select(*KEY, "result"), KEY, how)
+    joined = splittable_join(keyed, results.select(*KEY, "result").hint("shuffle_hash"), KEY, how)
     return joined.select("row.*", F.col("result").alias(name))
 
 

@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -31,7 +32,6 @@ from assaylake.session import expose_library
 from assaylake.workspace import materialize_and_release
 
 _PLACE = (*KEY, "line_number")
-_IRREGULAR_BLANKS = rf"[{BLANKS}](?:[{BLANKS}]+|(?<!\x20))"
 
 # Variants are hashed as polynomials in an odd base modulo 2 ** 64, so that each takes constant time.
 _BASE = 0x9E3779B97F4A7C15
@@ -110,7 +110,8 @@ def _rewritten(lines: Column, first: Column, near: Column) -> Column:
 
 
 def _squeezed(line: Column) -> Column:
-    return F.trim(F.regexp_replace(line, _IRREGULAR_BLANKS, " "))
+    is_irregular = line.contains("  ") | line.rlike(r"[\x09-\x0D]")
+    return F.trim(F.when(is_irregular, F.regexp_replace(line, f"[{BLANKS}]+", " ")).otherwise(line))
 
 
 def _first_occurrences(docs: DataFrame, bound: EditBound) -> DataFrame:
@@ -140,13 +141,12 @@ def _anchors(line: Column, length: Column, bound: EditBound) -> Column:
         return F.pow(2, F.length(F.bin(F.floor(shorter / (edits + 1)))) - 1).cast("int")
 
     def stretches(width: Column) -> Column:
-        inner = (
-            F.xxhash64(F.lit(index), bound.edge(bound.edge(line, F.greatest(width * (index + 1) + shift, width)), -width))
+        numbered = [(0, bound.edge(line, width)), (edits, bound.edge(line, -width))] + [
+            (index, bound.edge(bound.edge(line, F.greatest(width * (index + 1) + shift, width)), -width))
             for index in range(1, edits)
             for shift in range(-edits, edits + 1)
-        )
-        ends = (F.xxhash64(F.lit(0), bound.edge(line, width)), F.xxhash64(F.lit(-1), bound.edge(line, -width)))
-        return F.array(*ends, *inner)
+        ]
+        return F.array(*(F.xxhash64(F.lit(index), stretch) for index, stretch in numbered))
 
     lengths = F.sequence(F.greatest(length - edits, F.lit(bound.min_length)), length)
     hashes = F.flatten(F.transform(F.array_distinct(F.transform(lengths, width_for)), stretches))
@@ -163,14 +163,14 @@ def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("numbers", lambda at: F.struct(at.alias("line_number"), _squeezed(lines[at]).alias("line")))
 
-    texts = docs.select(*key_columns(), "text").join(per_document, list(KEY))
+    texts = docs.select(*key_columns(), "text").join(per_document.hint("shuffle_hash"), list(KEY))
     lines = materialize_and_release(texts.select(*KEY, F.inline(let(F.split("text", "\n"), pick))))
     in_order = lines.distinct().orderBy(*_PLACE)
     return materialize_and_release(in_order.withColumn("order", F.monotonically_increasing_id()))
 
 
 def _near_repeats(suspects: DataFrame, bound: EditBound) -> DataFrame:
-    """The places of the suspects that are near an earlier one."""
+    """The places of the suspects that are near an earlier one. Colliding keys can spare a line but not remove one."""
 
     def emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _variant_batches(batches, bound)
@@ -180,14 +180,15 @@ def _near_repeats(suspects: DataFrame, bound: EditBound) -> DataFrame:
         return pa.array([within_edits(line, other, bound.max_edits) for line, other in pairs], pa.bool_())
 
     expose_library(suspects.sparkSession)
-    variants = suspects.select("order", "line").mapInArrow(emit_variants, "key bigint, order bigint, closed int, spare int")
+    lines = suspects.select("order", "line")
+    variants = lines.mapInArrow(emit_variants, "key bigint, order bigint, closed tinyint, spare tinyint, match bigint")
     # Holes are shared by both lines, so the other line may have closed up as many as this one has to spare.
-    earliest = (F.min(F.when(F.col("closed") <= spare, F.col("order"))) for spare in range(bound.max_edits + 1))
-    keys = variants.groupBy("key").agg(F.array(*earliest).alias("earliest"), F.max("order").alias("latest"))
-    shared = keys.where(F.col("earliest")[bound.max_edits] < F.col("latest"))
+    earliest = (
+        F.min(F.when(F.col("closed") <= spare, F.col("order"))).over(Window.partitionBy("key"))
+        for spare in range(bound.max_edits + 1)
+    )
     matches = (
-        splittable_join(variants, shared, ["key"], "inner")
-        .select("order", F.col("earliest")[F.col("spare")].alias("match"))
+        variants.select("order", F.least("match", F.array(*earliest)[F.col("spare").cast("int")]).alias("match"))
         .where(F.col("match") < F.col("order"))
         .groupBy("order")
         .agg(F.min("match").alias("match"))
@@ -199,24 +200,44 @@ def _near_repeats(suspects: DataFrame, bound: EditBound) -> DataFrame:
 
 def _variant_batches(batches: Iterator[pa.RecordBatch], bound: EditBound) -> Iterator[pa.RecordBatch]:
     keys, labels, held = [], [], 0
-
-    def gathered() -> pa.RecordBatch:
-        order, closed, spare = np.repeat(np.array(labels).T, [len(part) for part in keys], axis=1)
-        columns = [np.concatenate(keys).view(np.int64), order, closed.astype(np.int32), spare.astype(np.int32)]
-        return pa.record_batch(columns, ["key", "order", "closed", "spare"])
-
     for batch in batches:
         for order, line in zip(batch["order"].to_pylist(), batch["line"].to_pylist()):
             symbols = np.fromiter(map(xxh3_64_intdigest, map(str.encode, bound.symbols(line))), np.uint64)
             for part, closed, spare in neighbourhood(symbols, bound.max_edits):
                 keys.append(part)
                 labels.append((order, closed, spare))
-                held += len(part)
-                if held >= _KEYS_PER_BATCH:
-                    yield gathered()
+                if (held := held + len(part)) >= _KEYS_PER_BATCH:
+                    yield _joined_locally(keys, labels)
                     keys, labels, held = [], [], 0
     if held:
-        yield gathered()
+        yield _joined_locally(keys, labels)
+
+
+def _joined_locally(parts: list[np.ndarray], labels: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    """Join a batch's variants with each other first, so that a key which many lines share leaves it only a few times.
+
+    A line that finds a `match` here reports it under a key of its own. Of its variants it passes on
+    only those for which it is the earliest, since no other line would choose it for the rest.
+    """
+    keys = np.concatenate(parts).view(np.int64)
+    order, closed, spare = np.repeat(np.array(labels).T, [len(part) for part in parts], axis=1)
+    (key_of, distinct_keys), (line_of, lines) = pd.factorize(keys), pd.factorize(order)
+    earliest = np.full((max(closed.max(), spare.max()) + 1, len(distinct_keys)), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, (closed, key_of), order)
+    earliest, matches = np.minimum.accumulate(earliest), lines.copy()
+    np.minimum.at(matches, line_of, earliest[spare, key_of])
+
+    is_matched = matches < lines
+    passed_on = ~is_matched[line_of] | (order == earliest[closed, key_of])
+    reports = (0, is_matched.sum())
+    columns = {
+        "key": np.concatenate([keys[passed_on], lines[is_matched]]),
+        "order": np.concatenate([order[passed_on], lines[is_matched]]),
+        "closed": np.pad(closed[passed_on], reports).astype(np.int8),
+        "spare": np.pad(spare[passed_on], reports).astype(np.int8),
+        "match": pa.concat_arrays([pa.nulls(passed_on.sum(), pa.int64()), pa.array(matches[is_matched])]),
+    }
+    return pa.record_batch(columns)
 
 
 def neighbourhood(symbols: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, int, int]]:
