@@ -79,13 +79,15 @@ def place(rows: DataFrame, key: Column, layout: Sequence[Shard]) -> DataFrame:
 def number_slots(placed: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     """Add each row's `slot` in its shard, gapless from 0, in ascending order with nulls first.
 
-    Rows that tie get neighbouring slots. Shards are numbered in ranges of equal size, so neither a
-    large shard nor a frequent key ends up in one task.
+    Rows that tie follow a hash of all their columns, and repeated rows get neighbouring slots. Shards
+    are numbered in ranges of equal size, so neither a large shard nor a frequent key ends up in one task.
     """
-    order = {f"order_{index}": column for index, column in enumerate([*order_by, F.monotonically_increasing_id()])}
-    sort_keys = (column.alias(name) for name, column in order.items())
+    names = [f"order_{index}" for index in range(len(order_by))]
+    sort_keys = (column.alias(name) for column, name in zip(order_by, names))
     wrapped = placed.drop("slot").select(F.struct("*").alias("row"), "shard", *sort_keys)
-    numbered = with_running(wrapped, {"slot": F.lit(1)}, list(order), by=["shard"])
+    # The input partition spreads even identical rows, and a retried task finds the same one.
+    ties = {"tie": F.xxhash64(F.col("row").cast("string")), "origin": F.spark_partition_id()}
+    numbered = with_running(wrapped.withColumns(ties), {"slot": F.lit(1)}, [*names, *ties], by=["shard"])
     return numbered.select("row.*", (F.col("slot") - 1).alias("slot"))
 
 
