@@ -5,10 +5,13 @@ last return the columns that they were given, with `n_chars` following the text.
 docstrings say what becomes of nulls, ties and repeated rows; an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm import line_dedup, quality, queries, secret_scan, simhash
+from assaylake.session import build_session
 from assaylake.workspace import materialize
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline wherever `spark-submit` points."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training tokens.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
