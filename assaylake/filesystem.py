@@ -55,7 +55,7 @@ def _matches(spark: SparkSession, folder: str, pattern: str) -> tuple[list[str],
     if not (statuses := file_system.globStatus(located)):
         return [], []
     paths = _java_class(spark.sparkContext, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    joined = _java_class(spark.sparkContext, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+    joined = _java_class(spark.sparkContext, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
     return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in joined.split("\0")], statuses
 
 

@@ -12,8 +12,7 @@ from assaylake.plans.silver import extend_silver, rebuild_silver, take_in_produc
 
 def rebuild_from_bronze(lake: Lake, run: Run) -> None:
     """Replace Silver and Gold with what all of Bronze gives. The product history is merged, not reset."""
-    rebuild_silver(lake, run)
-    publish_gold(lake, run, drop_other_dates=True)
+    rebuild_silver(lake, run, then=lambda: publish_gold(lake, run, drop_other_dates=True))
 
 
 def run_all_layers(lake: Lake, events: DataFrame, landed: str | DataFrame, run: Run) -> None:

@@ -5,7 +5,7 @@ really written. Three narrow tables spare later batches a pass over the history:
 the product master, and the load dates under which each order date occurs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,15 +23,23 @@ from assaylake.sources.compaction import tidy
 from assaylake.workspace import cached, materialize
 
 
-def rebuild_silver(lake: Lake, run: Run, extra_rules: Sequence[Rule] = (), threshold: int = ALERT_THRESHOLD) -> None:
-    """Replace the Silver tables with what all of Bronze gives."""
+def rebuild_silver(
+    lake: Lake,
+    run: Run,
+    extra_rules: Sequence[Rule] = (),
+    threshold: int = ALERT_THRESHOLD,
+    then: Callable[[], None] = lambda: None,
+) -> None:
+    """Replace the Silver tables with what all of Bronze gives.
+
+    `then` runs beside the audit. The Bronze batches that were waiting count as carried once both are done.
+    """
     covered = [(table, batch) for table in lake.bronze_tables.values() for batch in table.new_batches()]
     products = lake.bronze_products.read()
 
     def replace_curated(validated: DataFrame) -> None:
         lake.product_master.replace(product_deliveries(products))
         lake.curated_orders.replace(curate_orders(validated, lake.product_master.table.read(), run.id))
-        lake.order_load_dates.replace(lake.curated_orders.read().select(*schemas.ORDER_LOAD_DATES))
 
     with cached(validate_orders(lake.bronze_orders.read(), extra_rules=extra_rules)) as validated:
         side_by_side(
@@ -41,10 +49,15 @@ def rebuild_silver(lake: Lake, run: Run, extra_rules: Sequence[Rule] = (), thres
             lambda: lake.seen_orders.replace(_first_seen(validated, None)),
             lambda: lake.rejected_products.replace(quarantine_products(products, run.id)),
         )
+    written = _outcomes(lake.curated_orders.read(), lake.rejected_orders.read())
+    side_by_side(
+        lake.spark,
+        lambda: record_audit(lake, audit_run(written, run), run, threshold),
+        lambda: lake.order_load_dates.replace(lake.curated_orders.read().select(*schemas.ORDER_LOAD_DATES)),
+        then,
+    )
     for table, batch in covered:
         table.acknowledge(batch)
-    written = _outcomes(lake.curated_orders.read(), lake.rejected_orders.read())
-    record_audit(lake, audit_run(written, run), run, threshold)
 
 
 def extend_silver(

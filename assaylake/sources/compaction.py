@@ -63,6 +63,6 @@ def _one_task_per_file(rows: DataFrame, table: Table, files_wanted: Mapping[date
     tasks = {str(day or ""): [first, count] for (day, count), first in zip(files_wanted.items(), firsts)}
     partition = F.concat_ws("", table.partition_by) if table.partition_by else F.lit("")
     own = F.from_json(F.lit(json.dumps(tasks)), "map<string, array<int>>")[partition]
-    # A row's position spreads identical rows too, and a retried task reads its files in the same order.
-    task = own[0] + F.pmod(F.hash(F.monotonically_increasing_id()), own[1])
+    # The input partition spreads even identical rows, and a retried task finds the same one.
+    task = own[0] + F.pmod(F.hash(F.spark_partition_id(), *rows.columns), own[1])
     return rows.withColumn("_task", task).repartitionById(sum(files_wanted.values()), "_task").drop("_task")

@@ -86,6 +86,7 @@ class Table:
     rows move into the table when it is first rewritten.
 
     A table that `feeds_job` lists each batch among its `new_batches` until the job has acknowledged it.
+    `on_change` is called after each write, and must be safe to call again.
     """
 
     spark: SparkSession
@@ -213,10 +214,13 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | None = None, rebalance: bool = True) -> None:
         """Add rows. Under the name of a batch that the table has taken before, nothing is added."""
-        if batch is None:
-            self._write(rows, _STARTED, rebalance=rebalance)
-        elif not self.has_taken(batch):
-            self._write(rows, f"{_NEW if self.feeds_job else _DONE}/{batch}", rebalance=rebalance)
+        is_replay = batch is not None and self.has_taken(batch)
+        if is_replay or self.has_adopted_rows():
+            # A stop may have cut this short, and adopted rows that it moves in must not absorb the batch.
+            self.on_change()
+        if not is_replay:
+            note = f"{_NEW if self.feeds_job else _DONE}/{batch}" if batch else _STARTED
+            self._write(rows, note, rebalance=rebalance)
 
     def replace_batch(self, rows: DataFrame, batch: str) -> None:
         """Add a few rows under a name, in place of those that were added under it before, unless they are absorbed."""

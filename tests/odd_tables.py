@@ -11,6 +11,7 @@ from urllib.parse import quote_plus
 
 from assaylake import schemas
 from assaylake.operators.scd import OPEN_END
+from tests.frames import order
 from tests.odd_files import ODD_FILES
 
 BUCKET = "landing.example"
@@ -86,6 +87,13 @@ def _bronze_order(draw: _Draw) -> dict:
     }
 
 
+def _sound_run() -> list[dict]:
+    """A last run that is just good enough to raise no alert, and repeats ids of the faulty ones."""
+    lineage = {"pipeline_run_id": "sound", "load_date": date(2026, 4, 12)}
+    ids = ["O0", "O1", *(f"S{number}" for number in range(38))]
+    return [order(key, order_date=f"2026-03-{at % 20 + 1:02d} 10:00:00", **lineage) for at, key in enumerate(ids)]
+
+
 def _bronze_product(draw: _Draw) -> dict:
     fields = draw.attributes() | {"product_id": draw.mostly(draw.key("P", 80), "p1 ", *_ODD_TEXT)}
     return draw.lineage() | {name: draw.mostly(value, value, *_BLANKS) for name, value in fields.items()}
@@ -216,7 +224,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "arrival_events": with_copies([_arrival_event(draw, number) for number in range(150)]),
         "queue_batches": [_queue_batch(draw, number) for number in range(60)],
-        "bronze_orders": with_copies([_bronze_order(draw) for _ in range(900)]),
+        "bronze_orders": with_copies([_bronze_order(draw) for _ in range(900)]) + _sound_run(),
         "bronze_products": with_copies([_bronze_product(draw) for _ in range(250)]),
         "silver_orders": with_copies([_silver_order(draw) for _ in range(700)]),
         "dim_product": with_copies([_product_version(draw) for _ in range(110)]),
