@@ -29,7 +29,8 @@ def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column,
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(arrays[0]):
-                yield function(*(array[rows] for array in arrays))
+                # Some of Arrow's kernels misread strings that don't start at their buffer's beginning.
+                yield function(*(pa.concat_arrays([array[rows]]) for array in arrays))
 
     expose_library(SparkSession.active())
     apply.__name__ = getattr(function, "__name__", apply.__name__)

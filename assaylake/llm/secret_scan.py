@@ -95,8 +95,9 @@ def _may_hold_candidates(texts: pa.Array) -> pa.Array:
 
 
 def _find_candidates(texts: pa.Array) -> pa.Array:
-    suspects = pc.if_else(_may_hold_candidates(texts), texts, None).to_pylist()
-    return pa.array([list(_candidates(text)) if text else [] for text in suspects], _CANDIDATES)
+    screened = zip(texts, _may_hold_candidates(texts).to_pylist())
+    found = [list(_candidates(text.as_py())) if is_suspect else [] for text, is_suspect in screened]
+    return pa.array(found, _CANDIDATES)
 
 
 def _findings(docs: DataFrame, repository: Column, owner: Column, thresholds: Thresholds) -> DataFrame:
