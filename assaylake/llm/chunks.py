@@ -11,6 +11,7 @@ jobs map into memory. Spark measures, slices and hashes those without unpacking
 import os
 import string
 from abc import ABC, abstractmethod
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from assaylake.llm.batches import binary_array, concatenate_runs, flat_bytes, ma
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_CHUNKS = 2**19
 _LONGEST_CACHED_CHUNK = 48
 
 
@@ -60,9 +60,10 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkEncoder(ABC):
-    """A tokenizer that remembers a bounded number of chunks. What it remembers never changes a result."""
+    """A tokenizer that remembers so many chunks, at about 140 bytes each. That never changes a result."""
 
-    def __init__(self) -> None:
+    def __init__(self, cached_chunks: int = 2**19) -> None:
+        self._cached_chunks = cached_chunks
         self._known: dict[bytes, bytes] = {}
 
     @abstractmethod
@@ -75,8 +76,9 @@ class ChunkEncoder(ABC):
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
         unseen = [index for index, known in enumerate(ids) if known is None]
-        if len(self._known) > _CACHED_CHUNKS:
-            self._known.clear()
+        if len(self._known) > self._cached_chunks:
+            # Common chunks turn up early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), self._cached_chunks // 2))
         for index, encoded in zip(unseen, self.encode_unseen([distinct[index] for index in unseen])):
             ids[index] = encoded
             if len(distinct[index]) <= _LONGEST_CACHED_CHUNK:

@@ -68,7 +68,7 @@ class ByteLevelTokenizer(ChunkEncoder):
         plain_split = split.get("type") == "ByteLevel" and split.get("use_regex", True)
         if settings["normalizer"] or not plain_split or split["add_prefix_space"]:
             raise ValueError("the tokenizer must split at byte level, without a normalizer or a prefix space")
-        super().__init__()
+        super().__init__(cached_chunks=2**20)
         self._definition = definition
 
     @cached_property
@@ -140,7 +140,8 @@ def pack(pieces: DataFrame, keys: Sequence[str], limits: Limits, pool_pieces: in
     """
     number = spare_name(pieces, "_piece")
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id()))
-    sizes = stored.select(F.col(number).alias("piece"), F.xxhash64(*keys, "start").alias("draw"), "length", "loss_tokens")
+    draw = F.xxhash64(*keys, "start").alias("draw")
+    sizes = stored.select(F.col(number).alias("piece"), draw, "length", "loss_tokens")
     dealt = with_running(sizes, {"place": F.lit(1)}, ["draw", "length", "loss_tokens", "piece"]).select(
         F.expr(f"(place - 1) div {pool_pieces}").alias("pool"), "place", "piece", "length", "loss_tokens"
     )
