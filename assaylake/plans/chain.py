@@ -1,18 +1,23 @@
 """All layers in one go."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from assaylake.plans import silver
 from assaylake.plans.bronze import BY_ENDING, load_bronze
 from assaylake.plans.gold import publish_gold, refresh_gold
 from assaylake.plans.ingestion import admit_announced, load_admitted
 from assaylake.plans.lake import Lake
-from assaylake.plans.run import Run
-from assaylake.plans.silver import extend_silver, rebuild_silver, take_in_products
+from assaylake.plans.run import Run, side_by_side
 
 
 def rebuild_from_bronze(lake: Lake, run: Run) -> None:
     """Replace Silver and Gold with what all of Bronze gives. The product history is merged, not reset."""
-    rebuild_silver(lake, run, then=lambda: publish_gold(lake, run, drop_other_dates=True))
+    with silver.covering_new_batches(lake):
+        silver.replace_silver_tables(lake, run)
+        publish = partial(publish_gold, lake, run, drop_other_dates=True)
+        side_by_side(lake.spark, partial(silver.audit_all_orders, lake, run), publish)
 
 
 def run_all_layers(lake: Lake, events: DataFrame, landed: str | DataFrame, run: Run) -> None:
@@ -30,7 +35,7 @@ def carry_new_orders(lake: Lake, source: str | DataFrame, run: Run) -> None:
 
 def carry_new_batches(lake: Lake, run: Run) -> None:
     """Take every Bronze batch that has not reached Gold there, oldest first, under the run that loaded it."""
-    take_in_products(lake, run)
+    silver.take_in_products(lake, run)
     bronze = lake.bronze_orders
     for batch in bronze.new_batches():
         if bronze.has_absorbed(batch) or lake.curated_orders.has_absorbed(batch):
@@ -40,6 +45,7 @@ def carry_new_batches(lake: Lake, run: Run) -> None:
         # Products alone are not audited, since a score over no orders would be a false alarm.
         if bronze.files_of(batch) or not lake.bronze_products.has_taken(batch):
             loader = run.that_loaded(batch)
-            extend_silver(lake, loader, bronze.read_batch(batch), batch=batch)
-            refresh_gold(lake, loader, lake.curated_orders.read_batch(batch))
+            silver.add_batch(lake, loader, batch, bronze.read_batch(batch))
+            refresh = partial(refresh_gold, lake, loader, lake.curated_orders.read_batch(batch))
+            side_by_side(lake.spark, partial(silver.audit_batch, lake, loader, batch), refresh)
         bronze.acknowledge(batch)

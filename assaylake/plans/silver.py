@@ -5,7 +5,8 @@ really written. Three narrow tables spare later batches a pass over the history:
 the product master, and the load dates under which each order date occurs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,23 +24,34 @@ from assaylake.sources.compaction import tidy
 from assaylake.workspace import cached, materialize
 
 
-def rebuild_silver(
-    lake: Lake,
-    run: Run,
-    extra_rules: Sequence[Rule] = (),
-    threshold: int = ALERT_THRESHOLD,
-    then: Callable[[], None] = lambda: None,
-) -> None:
-    """Replace the Silver tables with what all of Bronze gives.
+def rebuild_silver(lake: Lake, run: Run, extra_rules: Sequence[Rule] = (), threshold: int = ALERT_THRESHOLD) -> None:
+    """Replace the Silver tables with what all of Bronze gives, and audit the run."""
+    with covering_new_batches(lake):
+        replace_silver_tables(lake, run, extra_rules)
+        audit_all_orders(lake, run, threshold)
 
-    `then` runs beside the audit. The Bronze batches that were waiting count as carried once both are done.
-    """
-    covered = [(table, batch) for table in lake.bronze_tables.values() for batch in table.new_batches()]
+
+@contextmanager
+def covering_new_batches(lake: Lake) -> Iterator[None]:
+    """Count the Bronze batches that are waiting now as carried, once the rebuild in the block has succeeded."""
+    waiting = [(table, batch) for table in lake.bronze_tables.values() for batch in table.new_batches()]
+    yield
+    for table, batch in waiting:
+        table.acknowledge(batch)
+
+
+def replace_silver_tables(lake: Lake, run: Run, extra_rules: Sequence[Rule] = ()) -> None:
+    """Write the curated orders, both quarantines and the three lookup tables anew from all of Bronze."""
     products = lake.bronze_products.read()
 
     def replace_curated(validated: DataFrame) -> None:
         lake.product_master.replace(product_deliveries(products))
-        lake.curated_orders.replace(curate_orders(validated, lake.product_master.table.read(), run.id))
+        curated = curate_orders(validated, lake.product_master.table.read(), run.id)
+        side_by_side(
+            lake.spark,
+            lambda: lake.curated_orders.replace(curated),
+            lambda: lake.order_load_dates.replace(curated.select(*schemas.ORDER_LOAD_DATES)),
+        )
 
     with cached(validate_orders(lake.bronze_orders.read(), extra_rules=extra_rules)) as validated:
         side_by_side(
@@ -49,58 +61,60 @@ def rebuild_silver(
             lambda: lake.seen_orders.replace(_first_seen(validated, None)),
             lambda: lake.rejected_products.replace(quarantine_products(products, run.id)),
         )
+
+
+def audit_all_orders(lake: Lake, run: Run, threshold: int = ALERT_THRESHOLD) -> None:
+    """Record the audit of a run that wrote all of Silver."""
     written = _outcomes(lake.curated_orders.read(), lake.rejected_orders.read())
-    side_by_side(
-        lake.spark,
-        lambda: record_audit(lake, audit_run(written, run), run, threshold),
-        lambda: lake.order_load_dates.replace(lake.curated_orders.read().select(*schemas.ORDER_LOAD_DATES)),
-        then,
-    )
-    for table, batch in covered:
-        table.acknowledge(batch)
+    record_audit(lake, audit_run(written, run), run, threshold)
 
 
 def extend_silver(
-    lake: Lake,
-    run: Run,
-    new_orders: DataFrame,
-    extra_rules: Sequence[Rule] = (),
-    threshold: int = ALERT_THRESHOLD,
-    batch: str | None = None,
+    lake: Lake, run: Run, new_orders: DataFrame, extra_rules: Sequence[Rule] = (), threshold: int = ALERT_THRESHOLD
 ) -> None:
-    """Add new Bronze orders to Silver as a batch, by default named after the run, leaving stored rows untouched.
+    """Add new Bronze orders to Silver as a batch named after the run, and audit it."""
+    take_in_products(lake, run)
+    add_batch(lake, run, run.id, new_orders, extra_rules)
+    audit_batch(lake, run, run.id, threshold)
+
+
+def add_batch(lake: Lake, run: Run, batch: str, new_orders: DataFrame, extra_rules: Sequence[Rule] = ()) -> None:
+    """Append a batch's curated and rejected orders, leaving stored rows untouched.
 
     An order id that the lake has seen, even on a rejected row, is a duplicate. Ids are recorded first,
     with the batch that brought them, so a replay judges as the first attempt did whatever came since.
-    The audit covers all batches of the run.
     """
-    batch, stored = batch or run.id, (lake.curated_orders, lake.rejected_orders)
-    take_in_products(lake, run)
-    if not all(table.has_taken(batch) for table in stored):
-        # Storing the lookups shows the planner their size, so the orders need no shuffle to meet them.
-        known_ids, master = side_by_side(
+    if lake.curated_orders.has_taken(batch) and lake.rejected_orders.has_taken(batch):
+        return
+    # Storing the lookups shows the planner their size, so the orders need no shuffle to meet them.
+    known_ids, master = side_by_side(
+        lake.spark,
+        lambda: materialize(_seen_before(lake, new_orders, batch)),
+        lambda: materialize(lake.product_master.lookup(new_orders)),
+    )
+    with cached(validate_orders(new_orders, known_ids, extra_rules)) as validated:
+        curated = curate_orders(validated, master, run.id)
+        side_by_side(
             lake.spark,
-            lambda: materialize(_seen_before(lake, new_orders, batch)),
-            lambda: materialize(lake.product_master.lookup(new_orders)),
+            lambda: lake.seen_orders.append(_first_seen(validated, batch), batch),
+            lambda: note_load_dates(lake, curated),
         )
-        with cached(validate_orders(new_orders, known_ids, extra_rules)) as validated:
-            curated = curate_orders(validated, master, run.id)
-            side_by_side(
-                lake.spark,
-                lambda: lake.seen_orders.append(_first_seen(validated, batch), batch),
-                lambda: note_load_dates(lake, curated),
-            )
-            side_by_side(
-                lake.spark,
-                lambda: lake.curated_orders.append(curated, batch),
-                lambda: lake.rejected_orders.append(quarantine_orders(validated, run.id), batch),
-                lambda: tidy(lake.seen_orders),
-            )
+        side_by_side(
+            lake.spark,
+            lambda: lake.curated_orders.append(curated, batch),
+            lambda: lake.rejected_orders.append(quarantine_orders(validated, run.id), batch),
+            lambda: tidy(lake.seen_orders),
+        )
+
+
+def audit_batch(lake: Lake, run: Run, batch: str, threshold: int = ALERT_THRESHOLD) -> None:
+    """Record the audit of a run after one of its batches. It covers those from the run's other sources too."""
     if batch == run.id and lake.audit_runs.has_taken(run.id):
         return
     batches = [batch] if batch == run.id else lake.curated_orders.batches(run.batch("*"))
-    if not any(table.has_absorbed(name) for table in stored for name in batches):
-        written = _outcomes(*(table.read_files(table.files_of(name)) for table in stored for name in batches))
+    parts = [(table, name) for table in (lake.curated_orders, lake.rejected_orders) for name in batches]
+    if not any(table.has_absorbed(name) for table, name in parts):
+        written = _outcomes(*(table.read_batch(name) for table, name in parts))
         record_audit(lake, audit_run(written, run), run, threshold)
 
 
