@@ -76,7 +76,8 @@ def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path):
         assert len(gold.sales_on(lake, [day(2)]).inputFiles()) == len(lake.curated_orders.files([day(2)]))
         return cost
 
-    assert cost_after(10_000) < 1.1 * cost_after(1000)
+    # Adaptive execution cancels a varying few of the batch's own stages. A shuffled id would take 16 bytes at least.
+    assert (cost_after(51_000) - cost_after(1000)) / 50_000 < 1
 
 
 def test_silver_is_stored_so_that_a_refresh_can_skip_other_order_dates(spark, lake, odd_dir):
