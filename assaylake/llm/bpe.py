@@ -5,8 +5,7 @@ its own, repeated or not. Only the vocabulary is broadcast, and its size is that
 """
 
 import base64
-import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from pathlib import Path
 
@@ -16,56 +15,49 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
-from assaylake.llm.batches import concatenate_runs, flat_bytes, map_texts
+from assaylake.llm.batches import binary_array, concatenate_runs, flat_bytes, map_texts
 from assaylake.llm.chunks import ID_TYPE, SPLIT_PATTERN, ChunkEncoder
 
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
-_NO_RANK = 2**32
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
+# The id of a position at which no part starts, and the rank of two parts that cannot merge.
+_NONE = 2**31 - 1
 
+PairRanks = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-def merge_bytes(pre_token: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of a pre-token: merge the neighbouring parts of least rank, leftmost first, while any have one.
 
-    Leaf `p` of the tree holds `rank * size + p` for the pair that starts at byte `p`, so the minimum
-    at the root names the next merge. A merge changes three leaves, which makes the cost O(n log n).
+def merge_parts(ids: np.ndarray, rank_of: PairRanks) -> None:
+    """In each row of byte ids, merge the neighbouring parts of least rank, leftmost first, while any have one.
+
+    Every row has a segment tree, whose leaf `p` holds `rank * width + p` for the pair that starts at
+    byte `p`, so the minimum at the root names the next merge. A merge changes three leaves, which
+    makes a row cost O(n log n). All rows take their steps together. The width is a power of two, and
+    each row ends in `_NONE`, which is also left where a part was absorbed.
     """
-    if pre_token in ranks:
-        return [ranks[pre_token]]
-    size, rank_of = len(pre_token), ranks.get
-    no_pair = _NO_RANK * size
-    tree = [no_pair] * (2 * size)
-    tree[size:-1] = [rank_of(pre_token[start : start + 2], _NO_RANK) * size + start for start in range(size - 1)]
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(position: int, least: int) -> None:
-        node = size + position
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
-    while tree[1] < no_pair:
-        start = tree[1] % size
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        update(absorbed, no_pair)
-        if start:
-            update(preceding[start], rank_of(pre_token[preceding[start] : end], _NO_RANK) * size + preceding[start])
-        if end < size:
-            preceding[end] = start
-            update(start, rank_of(pre_token[start : following[end]], _NO_RANK) * size + start)
-        else:
-            update(start, no_pair)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[pre_token[start : following[start]]])
-        start = following[start]
-    return ids
+    rows, width = np.arange(len(ids)), ids.shape[1]
+    positions, levels = np.arange(width), np.arange(width.bit_length())[:, None]
+    following, preceding = (np.tile(np.roll(positions, shift), (len(ids), 1)) for shift in (-1, 1))
+
+    trees = np.empty((len(ids), 2 * width), np.int64)
+    trees[:, width:] = rank_of(ids, np.roll(ids, -1, axis=1)) * width + positions
+    for first in width >> levels[1:, 0]:
+        children = trees[:, 2 * first : 4 * first]
+        trees[:, first : 2 * first] = np.minimum(children[:, ::2], children[:, 1::2])
+
+    def update(position: np.ndarray, rank: np.ndarray | int) -> None:
+        path = rows * (2 * width) + ((width + position) >> levels)
+        leaf_and_siblings = np.vstack([rank * width + position, trees.take(path[:-1] ^ 1)])
+        trees.put(path, np.minimum.accumulate(leaf_and_siblings))
+
+    while len(rows := rows[trees[rows, 1] < _NONE * width]):
+        merged, start = np.divmod(trees[rows, 1], width)
+        before, absorbed = preceding[rows, start], following[rows, start]
+        after = following[rows, absorbed]
+        ids[rows, start], ids[rows, absorbed] = merged, _NONE
+        following[rows, start], preceding[rows, after] = after, start
+        update(absorbed, _NONE)
+        update(before, rank_of(ids[rows, before], merged))
+        update(start, rank_of(merged, ids[rows, after]))
 
 
 class Vocabulary(ChunkEncoder):
@@ -76,15 +68,43 @@ class Vocabulary(ChunkEncoder):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         super().__init__()
         self.ranks = dict(ranks)
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        splits = ((token[:at], token[at:], rank) for token, rank in ranks.items() for at in range(1, len(token)))
+        pairs = (
+            (ranks[left] << 32 | ranks[right], rank) for left, right, rank in splits if left in ranks and right in ranks
+        )
+        self._pairs, self._pair_ranks = np.array([*sorted(pairs), (_NONE << 32 | _NONE, _NONE)]).T.copy()
 
     def encode_unseen(self, chunks: list[bytes]) -> list[bytes]:
-        return [self._encode_chunk(chunk) for chunk in chunks]
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids: list[int] = []
-        for pre_token in _PRE_TOKEN.findall(chunk.decode(errors="replace")):
-            ids += merge_bytes(pre_token.encode(), self.ranks)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        split = [_PRE_TOKEN.findall(chunk.decode(errors="replace")) for chunk in chunks]
+        ids = self.encode_pre_tokens([pre_token.encode() for own in split for pre_token in own])
+        return concatenate_runs(ids, np.cumsum([0, *map(len, split)])).to_numpy(zero_copy_only=False).tolist()
+
+    def encode_pre_tokens(self, pre_tokens: list[bytes]) -> pa.Array:
+        """The packed ids of each pre-token. One that has a rank as a whole is that token."""
+        data, offsets = flat_bytes(pa.array(pre_tokens, pa.binary()))
+        ids, starts, lengths = self._byte_ids[data], offsets[:-1], np.diff(offsets)
+        whole = np.array([self.ranks.get(pre_token, _NONE) for pre_token in pre_tokens], np.int64)
+        ids[np.repeat(whole != _NONE, lengths)] = _NONE
+        ids[starts[whole != _NONE]] = whole[whole != _NONE]
+
+        widths = 1 << np.frexp(lengths)[1]
+        for width in np.unique(widths).tolist():
+            own = widths == width
+            is_filled = np.arange(width) < lengths[own, None]
+            places = (starts[own, None] + np.arange(width))[is_filled]
+            padded = np.full(is_filled.shape, _NONE)
+            padded[is_filled] = ids[places]
+            merge_parts(padded, self._rank_of)
+            ids[places] = padded[is_filled]
+
+        parts = np.flatnonzero(ids != _NONE)
+        return binary_array(ids[parts].astype(ID_TYPE), np.searchsorted(parts, offsets) * ID_TYPE.itemsize)
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NONE)
 
     @cached_property
     def _tokens(self) -> pa.Array:

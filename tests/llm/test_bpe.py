@@ -50,7 +50,8 @@ def test_the_least_rank_merges_first_and_ties_go_left(seed):
     while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         _, at = min(pairs)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    assert bpe.merge_bytes(text, ranks) == [ranks[part] for part in parts]
+    encoded = bpe.Vocabulary(ranks).encode_pre_tokens([text, *tokens]).to_pylist()
+    assert encoded == [packed([ranks[part] for part in parts]), *(packed([ranks[token]]) for token in tokens)]
 
 
 def test_ids_can_be_had_as_arrays_and_unknown_ones_decode_to_a_replacement(spark, vocabulary):
