@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from assaylake.llm.documents import BLANKS, spare_name, text_or_empty, with_fields
 from assaylake.llm.expressions import constant, let
+from assaylake.workspace import materialize
 
 # A character belongs to the first class that matches it, or to one more class for all the rest.
 CHARACTER_CLASSES = {
@@ -30,6 +31,8 @@ CHARACTER_CLASSES = {
 }
 MAX_LANGUAGES = 1024
 
+# A document's weight in a reference, and how many words it needs for its word shares to get all of it.
+_FULL_WEIGHT, _FULL_WEIGHT_WORDS = 2**24, 100
 _REFERENCES = "array<struct<lang: string, classes: array<double>, words: array<string>, word_shares: array<double>>>"
 
 
@@ -61,18 +64,26 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_words: int = 100
     """A reference for each `lang` that has at least `min_words` words, from all its documents.
 
     The documents may be trusted prose or the unfiltered corpus itself. A class's share is the median
-    over the documents, to three decimals, which a minority of junk hardly moves. Word shares are
-    pooled, and equally common words are taken in their sort order. Rows without a language or a word
-    are left out, and repeated rows count each time.
+    over the documents, to three decimals, and a word's share the mean, so that neither a minority of
+    junk nor one huge text moves them much. Equally common words are taken in their sort order. Rows
+    without a language or a word are left out, and a flood of copies counts as one document.
     """
-    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(f"[^{BLANKS}]"))
+    labelled = _weighted(docs.select("lang", "text")).where(F.isnotnull("lang") & F.col("text").rlike(f"[^{BLANKS}]"))
     classes = range(len(CHARACTER_CLASSES) + 1)
     shares = with_fields(labelled, F.struct(let(_class_counts(F.col("text")), _shares).alias("shares")))
-    medians = F.array(*(F.median(F.round(F.col("shares")[index], 3)) for index in classes))
+    medians = F.array(*(F.percentile(F.round(F.col("shares")[index], 3), 0.5, F.col("weight")) for index in classes))
     by_class = shares.groupBy("lang").agg(medians.alias("classes"))
 
-    counts = labelled.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
+    # A plain `explode` would make Catalyst split each text a second time, to filter out the empty ones.
+    counts = (
+        labelled.select("lang", "weight", _words(F.col("text")).alias("words"))
+        .select("lang", "words", F.expr(f"weight div greatest(size(words), {_FULL_WEIGHT_WORDS})").alias("weight"))
+        .select("lang", "weight", F.explode_outer("words").alias("word"))
+        .groupBy("lang", "word")
+        .agg(F.sum("weight").alias("count"), F.count("*").alias("occurrences"))
+    )
+    sums = counts.groupBy("lang").agg(F.sum("count").alias("total"), F.sum("occurrences").alias("occurrences"))
+    totals = sums.where((F.col("occurrences") >= min_words) & (F.col("total") > 0))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = counts.withColumn("place", place).where(F.col("place") <= common_words)
     by_word = commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("common"))
@@ -89,6 +100,17 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_words: int = 100
     return references
 
 
+def _weighted(docs: DataFrame) -> DataFrame:
+    """Add a whole-numbered `weight`, which the copies of a text share if they are over a thousandth of all rows.
+
+    There are at most a thousand such texts, so their hashes can be broadcast.
+    """
+    hashed = docs.withColumn("hash", F.xxhash64("text"))
+    floods = materialize(hashed.groupBy("hash").count().where(F.col("count") > max(docs.count() / 1000, 1)))
+    weight = F.greatest(F.expr(f"{_FULL_WEIGHT} div coalesce(count, 1)"), F.lit(1))
+    return hashed.join(F.broadcast(floods), "hash", "left").select(*docs.columns, weight.alias("weight"))
+
+
 def judge(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
     """Add each document's measures and whether it is `kept`.
 

@@ -90,6 +90,13 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
     assert [reference.words for reference in references] == [["ka", "lo", "mi", "ta"], ["ach", "ein", "ost", "ür"]]
 
 
+def test_neither_a_huge_junk_text_nor_a_flood_of_copies_spoils_a_reference(spark):
+    junk = ["spam " * 200_000, *["BUY!!! NOW!!! " * 60] * 50]
+    docs = corpus(spark, numbered([*(prose(seed, words=300) for seed in range(30)), *junk]))
+    judged = quality.judge(docs, quality.fit_references(docs))
+    assert values_of(judged.where("kept"), "doc_id") == list(range(30))
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     judged = quality.judge(corpus(spark, numbered([prose(1).upper(), "short"])), [])
     assert values_of(judged, "doc_id", "kept", "nearest_lang") == [(0, True, None), (1, False, None)]
