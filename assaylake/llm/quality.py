@@ -61,7 +61,7 @@ class Rules(NamedTuple):
 
 
 def fit_references(docs: DataFrame, common_words: int = 16, min_words: int = 1000) -> list[Reference]:
-    """A reference for each `lang` that has at least `min_words` words, from all its documents.
+    """A reference for each `lang` that has `min_words` words, going by its blanks, from all its documents.
 
     The documents may be trusted prose or the unfiltered corpus itself. A class's share is the median
     over the documents, to three decimals, and a word's share the mean, so that neither a minority of
@@ -70,9 +70,14 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_words: int = 100
     """
     labelled = _weighted(docs.select("lang", "text")).where(F.isnotnull("lang") & F.col("text").rlike(f"[^{BLANKS}]"))
     classes = range(len(CHARACTER_CLASSES) + 1)
-    shares = with_fields(labelled, F.struct(let(_class_counts(F.col("text")), _shares).alias("shares")))
+    blanks = list(CHARACTER_CLASSES).index("blank")
+
+    def measures(counted: Column) -> Column:
+        return F.struct(_shares(counted).alias("shares"), (counted[blanks] + 1).alias("words"))
+
+    shares = with_fields(labelled, let(_class_counts(F.col("text")), measures))
     medians = F.array(*(F.percentile(F.round(F.col("shares")[index], 3), 0.5, F.col("weight")) for index in classes))
-    by_class = shares.groupBy("lang").agg(medians.alias("classes"))
+    by_class = shares.groupBy("lang").agg(medians.alias("classes"), F.sum("words").alias("words"))
 
     # A plain `explode` would make Catalyst split each text a second time, to filter out the empty ones.
     counts = (
@@ -80,15 +85,15 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_words: int = 100
         .select("lang", "words", F.expr(f"weight div greatest(size(words), {_FULL_WEIGHT_WORDS})").alias("weight"))
         .select("lang", "weight", F.explode_outer("words").alias("word"))
         .groupBy("lang", "word")
-        .agg(F.sum("weight").alias("count"), F.count("*").alias("occurrences"))
+        .agg(F.sum("weight").alias("count"))
     )
-    sums = counts.groupBy("lang").agg(F.sum("count").alias("total"), F.sum("occurrences").alias("occurrences"))
-    totals = sums.where((F.col("occurrences") >= min_words) & (F.col("total") > 0))
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") > 0)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = counts.withColumn("place", place).where(F.col("place") <= common_words)
     by_word = commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("common"))
 
-    languages = totals.join(by_word, "lang").join(by_class, "lang").orderBy("lang").take(MAX_LANGUAGES + 1)
+    described = totals.join(by_word, "lang").join(by_class.where(F.col("words") >= min_words), "lang")
+    languages = described.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values that would each need a reference")
     references = []
