@@ -9,8 +9,8 @@ Vectors are integers, so scores and ties are exact. Boxes prune well in few dime
 search degrades to a blocked scan of the leaves and stays exact.
 """
 
-import heapq
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,54 +24,113 @@ from assaylake.workspace import materialize
 SHARD_ROWS = 8192
 BLOCK_ROWS = 4096
 LEAF_ROWS = 256
+NO_FLOOR = 1 - 2**63
 
+# The bound of a box that is not on a query's frontier, and the number of no point.
+_CLOSED, _VACANT = -(2**63), 2**63 - 1
 _HIT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
+class Hits(NamedTuple):
+    """Parallel arrays: the row of a query, a point and its score for that query."""
+
+    rows: np.ndarray
+    points: np.ndarray
+    scores: np.ndarray
+
+
+class _Leaders:
+    """Each query's k best points so far, best first. A vacancy scores the query's floor and loses every tie."""
+
+    def __init__(self, floors: np.ndarray, k: int) -> None:
+        self.scores = np.repeat(floors[:, None], k, axis=1)
+        self.points = np.full(self.scores.shape, _VACANT)
+
+    def would_admit(self, rows: np.ndarray, points: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        kth = self.scores[rows, -1]
+        return (scores > kth) | ((scores == kth) & (points < self.points[rows, -1]))
+
+    def admit(self, found: list[Hits]) -> None:
+        gaining, k = np.unique(np.concatenate([hits.rows for hits in found])), self.scores.shape[1]
+        held = Hits(np.repeat(gaining, k), self.points[gaining].ravel(), self.scores[gaining].ravel())
+        rows, points, scores = map(np.concatenate, zip(held, *found))
+        order = np.lexsort((points, -scores, rows))
+        best = order[np.searchsorted(rows[order], gaining)[:, None] + np.arange(k)]
+        self.points[gaining], self.scores[gaining] = points[best], scores[best]
+
+
 class KdTree:
-    """Points split at the median of their widest axis, each node with the tight box around its own."""
+    """Points split at the median of their widest axis, each node with the tight box around its own.
+
+    Inside the tree, points are numbered in the order of their ids, which must be distinct.
+    """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_rows: int = LEAF_ROWS) -> None:
         self.leaves_read = 0
+        self._ids, points = np.sort(ids), points[np.argsort(ids)]
         self._first_child: dict[int, int] = {}
         self._leaves: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self._least_ids: list[int] = []
         nodes, boxes = [np.arange(len(ids))], []
         for node, members in enumerate(nodes):
             own = points[members]
             lower, upper = own.min(axis=0), own.max(axis=0)
             boxes.append(np.concatenate([lower, upper]))
-            self._least_ids.append(int(ids[members].min()))
             if len(members) <= leaf_rows:
-                self._leaves[node] = ids[members], own
+                self._leaves[node] = members, own
             else:
                 self._first_child[node] = len(nodes)
-                nodes += np.array_split(members[np.lexsort((ids[members], own[:, (upper - lower).argmax()]))], 2)
+                nodes += np.array_split(members[np.lexsort((members, own[:, (upper - lower).argmax()]))], 2)
         self._boxes = np.array(boxes)
+        self._least_points = np.array([members.min() for members in nodes])
+
+    def search(
+        self, queries: np.ndarray, k: int, floors: np.ndarray | int = NO_FLOOR, skipped_ids: np.ndarray | None = None
+    ) -> Hits:
+        """The ids of each query's k best points that reach its floor, by query and then best first.
 
-    def search(self, query: np.ndarray, k: int, floor: int | None, skipped_id: int | None) -> list[tuple[int, int]]:
-        """The (id, score) of the k best points that reach the floor, visiting the most promising box first."""
+        Every query has its own frontier of boxes, opens the most promising one next and stops when that
+        cannot beat its kth hit. All take their steps together, so those at one node share a matrix product.
+        """
+        queries = queries.astype(self._exact_type(queries))
         # A box's best score takes its lower corner where the query is negative and its upper one elsewhere.
-        signed = np.concatenate([np.minimum(query, 0), np.maximum(query, 0)])
-        # Hits and boxes are ranked by (distance, id), where distance is the negated score.
-        kth = (math.inf if floor is None else -floor, math.inf)
-        best: list[tuple[int, int]] = []
-        boxes = [(-int(self._boxes[0] @ signed), self._least_ids[0], 0)]
-        while boxes and boxes[0][:2] < kth:
-            node = heapq.heappop(boxes)[2]
-            if node in self._leaves:
-                self.leaves_read += 1
-                ids, points = self._leaves[node]
-                distances = -(points @ query)
-                if len(near := np.flatnonzero(distances <= kth[0])):
-                    hits = zip(distances[near].tolist(), ids[near].tolist())
-                    best = sorted([*best, *(hit for hit in hits if hit[1] != skipped_id)])[:k]
-                    kth = best[-1] if len(best) == k else kth
-            else:
-                first = self._first_child[node]
-                for child, bound in enumerate((self._boxes[first : first + 2] @ signed).tolist(), first):
-                    heapq.heappush(boxes, (-bound, self._least_ids[child], child))
-        return [(point_id, -distance) for distance, point_id in best]
+        signed = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
+        leaders = _Leaders(np.broadcast_to(floors, len(queries)), min(k, len(self._ids)))
+        frontier = np.full((len(queries), len(self._boxes)), _CLOSED)
+        frontier[:, 0] = signed @ self._boxes[0]
+
+        def read_leaf(node: int, visitors: np.ndarray) -> Hits:
+            self.leaves_read += len(visitors)
+            members, points = self._leaves[node]
+            scores = (queries[visitors] @ points.T).astype(np.int64)
+            at, column = np.divmod(np.flatnonzero(scores >= leaders.scores[visitors, -1:]), len(members))
+            if skipped_ids is not None:
+                is_other = self._ids[members[column]] != skipped_ids[visitors[at]]
+                at, column = at[is_other], column[is_other]
+            return Hits(visitors[at], members[column], scores[at, column])
+
+        rows, tie_order = np.arange(len(queries)), np.argsort(self._least_points)
+        while len(rows):
+            nodes = tie_order[frontier[rows].take(tie_order, axis=1).argmax(axis=1)]
+            promising = leaders.would_admit(rows, self._least_points[nodes], frontier[rows, nodes])
+            rows, nodes, found = rows[promising], nodes[promising], []
+            frontier[rows, nodes] = _CLOSED
+            for node in np.unique(nodes).tolist():
+                visitors = rows[nodes == node]
+                if node in self._leaves:
+                    found.append(read_leaf(node, visitors))
+                else:
+                    children = slice(self._first_child[node], self._first_child[node] + 2)
+                    frontier[visitors, children] = signed[visitors] @ self._boxes[children].T
+            if found:
+                leaders.admit(found)
+
+        filled = leaders.points != _VACANT
+        return Hits(np.nonzero(filled)[0], self._ids[leaders.points[filled]], leaders.scores[filled])
+
+    def _exact_type(self, queries: np.ndarray) -> type:
+        """Doubles, which multiply many times faster, if no score or bound can outgrow their 53 exact bits."""
+        largest = int(np.abs(queries).max(initial=0)) * int(np.abs(self._boxes).max()) * queries.shape[1]
+        return np.float64 if largest < 2**53 else np.int64
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -147,10 +206,6 @@ def _search_shard(points: pa.Table, block: pa.Table, k: int, skip_own_id: bool)
         return _HIT.empty_table()
     width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (points, block)))
     tree = KdTree(points["vec_id"].to_numpy(), _matrix(points["vector"], width))
-    queries = zip(block["query_id"].to_pylist(), _matrix(block["vector"], width), block["floor"].to_pylist())
-    hits = [
-        (query_id, *hit)
-        for query_id, query, floor in queries
-        for hit in tree.search(query, k, floor, query_id if skip_own_id else None)
-    ]
-    return pa.Table.from_struct_array(pa.array(hits, pa.struct(_HIT)))
+    query_ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(NO_FLOOR).to_numpy()
+    hits = tree.search(_matrix(block["vector"], width), k, floors, query_ids if skip_own_id else None)
+    return pa.table([query_ids[hits.rows], hits.points, hits.scores], schema=_HIT)

@@ -60,9 +60,30 @@ def test_boxes_and_a_floor_spare_most_leaves():
     draw = np.random.default_rng(1)
     points = draw.integers(-50, 50, (8192, 3))
     tree = search.KdTree(np.arange(8192), points, leaf_rows=16)
-    for query in draw.integers(-9, 9, (50, 3)):
-        expected = np.lexsort((np.arange(8192), -(points @ query)))[:5].tolist()
-        assert [point for point, _ in tree.search(query, 5, None, None)] == expected
+    asked = draw.integers(-9, 9, (50, 3))
+    expected = [np.lexsort((np.arange(8192), -(points @ query)))[:5].tolist() for query in asked]
+    assert tree.search(asked, 5).points.reshape(50, 5).tolist() == expected
     read = tree.leaves_read
     assert read < 50 * 512 / 20
-    assert tree.search(np.array([1, 1, 1]), 5, 150, None) == [] and tree.leaves_read == read
+    assert not len(tree.search(np.array([[1, 1, 1]]), 5, floors=150).points) and tree.leaves_read == read
+
+
+def test_among_equal_points_only_the_leaf_with_the_least_ids_is_read():
+    tree = search.KdTree(np.arange(4096)[::-1], np.ones((4096, 8), np.int64), leaf_rows=16)
+    assert tree.search(np.ones((1, 8), np.int64), 3).points.tolist() == [0, 1, 2] and tree.leaves_read == 1
+
+
+@pytest.mark.parametrize("centre", [0, 2**29])
+@pytest.mark.parametrize("seed", range(10))
+def test_queries_that_walk_together_keep_their_own_floors_and_exact_scores(seed, centre):
+    draw = np.random.default_rng(seed)
+    ids, points = draw.permutation(300) - 150, centre + draw.integers(-2, 3, (300, 4))
+    scores, k = points[:40] @ points.T, int(draw.choice([1, 5, 400]))
+    floors = scores[np.arange(40), draw.integers(0, 300, 40)]
+
+    def best(row: int) -> list[tuple]:
+        ranked = sorted(zip(-scores[row], ids))
+        return [(row, other, -cost) for cost, other in ranked if other != ids[row] and -cost >= floors[row]][:k]
+
+    found = search.KdTree(ids, points, leaf_rows=7).search(points[:40], k, floors, ids[:40])
+    assert list(zip(*found)) == [hit for row in range(40) for hit in best(row)]
