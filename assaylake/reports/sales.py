@@ -24,22 +24,50 @@ def daily_totals(sales: DataFrame) -> DataFrame:
 
 
 def star_summary(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Sales by year, quarter, current category and brand, with subtotals; `level` counts the columns in use."""
+    """Sales by year, quarter, current category and brand, with subtotals; `level` counts the columns in use.
+
+    A rollup of the facts would copy each one for every level and distinct count. Instead an order or
+    customer is counted in the first cell that it has in each group, and only the cells are rolled up.
+    """
     current = scd.latest_current_versions(dim_product, "product_id", _TRACKED)
-    facts = with_date_parts(fact_sales(sales))
+    facts = enrich_with_defaults(with_date_parts(fact_sales(sales)), current, ["product_id"], ["category", "brand"])
     hierarchy = ["year", "quarter", "category", "brand"]
+    is_order = F.col("role") == 0
+    sums = [F.sum(F.when(is_order, F.col(name))).alias(name) for name in ("quantity", "order_amount")]
+    cells = (
+        facts.select("*", F.posexplode(F.array("order_id", "customer_id")).alias("role", "id"))
+        .groupBy("role", "id", *hierarchy)
+        .agg(*sums)
+        .withColumn("first_from", _first_from_level(["role", "id"], hierarchy))
+        .groupBy("role", "first_from", *hierarchy)
+        .agg(*sums, F.count("id").alias("ids"))
+    )
+    level = len(hierarchy) - F.bit_count(F.grouping_id())
+
+    def distinct_ids(has_role: Column) -> Column:
+        counted = (has_role & (F.col("first_from") <= depth) for depth in range(len(hierarchy) + 1))
+        return F.array(*(F.sum(F.when(is_first, F.col("ids")).otherwise(0)) for is_first in counted))[level]
+
     return (
-        enrich_with_defaults(facts, current, ["product_id"], ["category", "brand"])
-        .rollup(*hierarchy)
+        cells.rollup(*hierarchy)
         .agg(
-            (len(hierarchy) - F.bit_count(F.grouping_id())).alias("level"),
-            *sales_measures(),
-            F.count_distinct("customer_id").alias("customers"),
+            level.alias("level"),
+            distinct_ids(is_order).alias("total_orders"),
+            F.sum("quantity").alias("total_quantity"),
+            total_sales(),
+            distinct_ids(~is_order).alias("customers"),
         )
         .select("level", *hierarchy, *schemas.SALES_MEASURES, "customers")
     )
 
 
+def _first_from_level(keys: list[str], hierarchy: list[str]) -> Column:
+    """The coarsest level at which a key's row is its first in the group. A key has one row per cell, hot or not."""
+    own_cells = Window.partitionBy(*keys).orderBy(*hierarchy)
+    changes = (F.when(~F.lag(name).over(own_cells).eqNullSafe(F.col(name)), at) for at, name in enumerate(hierarchy, 1))
+    return F.coalesce(F.when(F.row_number().over(own_cells) == 1, 0), *changes)
+
+
 def monthly_sales_as_classified_then(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Monthly sales under the category and brand that each product had on the day of the order."""
     facts = fact_sales(sales)
