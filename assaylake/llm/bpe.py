@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, with a segment tree choosing each merge.
 
-Both are column functions: they run where the text is read, shuffle nothing, and treat every row on
+All are column functions: they run where the text is read, shuffle nothing, and treat every row on
 its own, repeated or not. Only the vocabulary is broadcast, and its size is that of its file.
 """
 
@@ -149,3 +149,16 @@ def decode(packed_ids: Column, vocabulary: Broadcast[Vocabulary]) -> Column:
         return vocabulary.value.decode_ids(values)
 
     return map_texts(bpe_decode, "binary", packed_ids)
+
+
+def round_trip(text: Column, vocabulary: Broadcast[Vocabulary]) -> Column:
+    """A struct of the `ids` that `encode` gives and the bytes `decoded` from them, to verify a vocabulary.
+
+    One Python worker takes both steps, where `encode` followed by `decode` needs two for each task.
+    """
+
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.value.encode_texts(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.value.decode_ids(ids)], ["ids", "decoded"])
+
+    return map_texts(bpe_round_trip, "struct<ids: binary, decoded: binary>", text)

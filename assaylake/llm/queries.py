@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylake.llm import bpe, language_id, line_dedup, packing, quality, search, secret_scan, sharding, simhash
 from assaylake.llm.chunks import ID_TYPE, vocabulary_path
-from assaylake.llm.documents import text_or_empty
+from assaylake.llm.documents import text_or_empty, with_fields
 from assaylake.workspace import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -85,12 +85,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token count of every document, with digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.load_vocabulary(spark, vocabulary_path(RANK_FILE))
-    encoded = read_documents(spark, data_dir).select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select(
+    return with_fields(read_documents(spark, data_dir), bpe.round_trip(F.col("text"), vocabulary)).select(
         "doc_id",
         F.expr(f"octet_length(ids) div {ID_TYPE.itemsize}").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
