@@ -35,6 +35,17 @@ def spare_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a stored table over all cores if it has so few row groups that three in four of them would idle.
+
+    Work on whole texts costs far more than this shuffle. Finding out reads no column.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if 4 * len(stored.inputFiles()) > cores or 4 * stored.select(F.spark_partition_id()).distinct().count() > cores:
+        return stored
+    return stored.repartition(cores)
+
+
 def attach(docs: DataFrame, results: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Join results with one row per `KEY` to the documents, adding their `result` column under the name.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylake.llm import bpe, language_id, line_dedup, packing, quality, search, secret_scan, sharding, simhash
 from assaylake.llm.chunks import ID_TYPE, vocabulary_path
-from assaylake.llm.documents import text_or_empty, with_fields
+from assaylake.llm.documents import spread, text_or_empty, with_fields
 from assaylake.workspace import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -21,7 +21,7 @@ SHARDS = 8
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
 def document_pieces(docs: DataFrame) -> DataFrame:
