@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Tokenizer
 
-from assaylake.llm.batches import map_texts
+from assaylake.llm.batches import binary_array, flat_bytes, map_texts
 from assaylake.llm.chunks import ID_TYPE, ChunkEncoder
 from assaylake.llm.documents import spare_name
 from assaylake.operators.running import with_running
@@ -32,6 +32,7 @@ from assaylake.workspace import materialize
 
 POOL_PIECES = 8192
 
+_CHUNKS_PER_CALL = 256
 _PIECE = pa.struct(
     {
         "start": pa.int64(),
@@ -68,8 +69,13 @@ class ByteLevelTokenizer(ChunkEncoder):
         plain_split = split.get("type") == "ByteLevel" and split.get("use_regex", True)
         if settings["normalizer"] or not plain_split or split["add_prefix_space"]:
             raise ValueError("the tokenizer must split at byte level, without a normalizer or a prefix space")
+        if not all(token["special"] for token in settings["added_tokens"]):
+            raise ValueError("the tokenizer's added tokens must all be special, since others could span pre-tokens")
         super().__init__(cached_chunks=2**20)
         self._definition = definition
+        ids = settings["model"]["vocab"]
+        self._token_sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        self._token_sizes[list(ids.values())] = list(map(len, ids))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -80,9 +86,17 @@ class ByteLevelTokenizer(ChunkEncoder):
         return tokenizer
 
     def encode_unseen(self, chunks: list[bytes]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        id_lists = (encode(chunk.decode(errors="replace"), add_special_tokens=False).ids for chunk in chunks)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in id_lists]
+        texts, ids = [chunk.decode(errors="replace") for chunk in chunks], []
+        for start in range(0, len(texts), _CHUNKS_PER_CALL):
+            portion = texts[start : start + _CHUNKS_PER_CALL]
+            ids += self._tokenizer.encode_batch_fast([portion], is_pretokenized=True, add_special_tokens=False)[0].ids
+        # The ids come end to end, and the bytes that they spell tell where each chunk's begin.
+        packed, (_, offsets) = np.array(ids, ID_TYPE), flat_bytes(pa.array(texts, pa.string()))
+        spelled = np.append(0, self._token_sizes[packed].cumsum())
+        if spelled[-1] != offsets[-1]:
+            raise ValueError("the tokenizer's tokens must spell a text byte for byte")
+        bounds = np.searchsorted(spelled, offsets) * ID_TYPE.itemsize
+        return binary_array(packed, bounds).to_numpy(zero_copy_only=False).tolist()
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast[ByteLevelTokenizer]:
