@@ -19,9 +19,14 @@ INSTRUCTION_LIMITS = packing.Limits(tokens=1024, segments=8, loss_tokens=768)
 SHARDS = 8
 
 
+def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as it lies: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
-    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """The corpus in enough partitions to keep the cores busy."""
+    return spread(stored_documents(spark, data_dir))
 
 
 def document_pieces(docs: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, and its shard once a ninth has joined as a new region."""
     size, checksum = F.octet_length(text_or_empty()).cast("bigint") + 1, F.crc32(text_or_empty())
     manifest = materialize(
-        read_documents(spark, data_dir).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+        stored_documents(spark, data_dir).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
     )
     key = F.col("doc_id")
     placed = sharding.place(manifest, key, sharding.regular_layout(SHARDS))
@@ -146,8 +151,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures and verdict of every document, against references from the corpus itself."""
-    docs = read_documents(spark, data_dir)
+    docs = stored_documents(spark, data_dir)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.judge(docs, quality.fit_references(docs)).select(
+    return quality.judge(docs, quality.fit_references(spread(docs))).select(
         "doc_id", *counts, "base_failed", "kept", "nearest_lang", "class_distance", "word_distance"
     )
