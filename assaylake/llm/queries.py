@@ -101,8 +101,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document, taking each document for a repository and its source for the owner.
 
-    `spans` lists the matches of the base patterns as `kind:start:end`, and adds a `live` or `shared`
-    span for every value whose ownership speaks for a real credential.
+    `spans` lists the whole matches of the base patterns as `kind:start:end`, and adds a `live` or
+    `shared` span for every value whose ownership speaks for a real credential.
     """
     base_kinds = [detector.kind for detector in secret_scan.BASE_DETECTORS]
     kinds = [*base_kinds, "live", "shared"]
@@ -110,8 +110,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def spans_by(field: str, labels: list[str]) -> Column:
         def span(finding: Column) -> Column:
             order = F.array_position(F.lit(kinds), finding[field])
-            text = F.concat_ws(":", finding[field], finding["start"], finding["end"])
-            return F.struct(finding["start"].alias("start"), order.alias("order"), text.alias("text"))
+            start = finding["match_start" if field == "kind" else "start"]
+            text = F.concat_ws(":", finding[field], start, finding["end"])
+            return F.struct(start.alias("start"), order.alias("order"), text.alias("text"))
 
         return F.array_distinct(F.transform(F.filter("secrets", lambda finding: finding[field].isin(labels)), span))
 
