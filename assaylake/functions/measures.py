@@ -19,13 +19,14 @@ def total_sales() -> Column:
     return money(F.sum("order_amount")).alias("total_sales")
 
 
-def sales_measures() -> list[Column]:
+def sales_measures(unique_ids: bool = False) -> list[Column]:
     """Distinct orders, units and sales of a group.
 
     Spark shuffles a distinct count by group and order id first, so a hot group is spread over all
-    tasks and only partial totals meet in one.
+    tasks and only partial totals meet in one. Orders known to have `unique_ids`, none null, are spared that shuffle.
     """
-    return [total_orders(), F.sum("quantity").alias("total_quantity"), total_sales()]
+    orders = F.count("*").alias("total_orders") if unique_ids else total_orders()
+    return [orders, F.sum("quantity").alias("total_quantity"), total_sales()]
 
 
 def dq_score(good_rows: Column, all_rows: Column) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.operators.layout import Grid
+
 UNKNOWN = "UNKNOWN"
 
 
@@ -34,7 +36,17 @@ def known_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def enrich_with_defaults(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], attributes: Sequence[str], default: str = UNKNOWN
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    attributes: Sequence[str],
+    default: str = UNKNOWN,
+    grid: Grid | None = None,
 ) -> DataFrame:
-    """Add text attributes from a lookup with one row per key. A row without a match gets the default."""
-    return splittable_join(rows, lookup.select(*keys, *attributes), keys).fillna(default, list(attributes))
+    """Add text attributes from a lookup with one row per key. A row without a match gets the default.
+
+    With a `grid` for these keys, the join runs in its tasks.
+    """
+    lookup = lookup.select(*keys, *attributes)
+    joined = grid.join(rows, lookup) if grid else splittable_join(rows, lookup, keys)
+    return joined.fillna(default, list(attributes))

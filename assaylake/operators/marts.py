@@ -3,32 +3,37 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
 from assaylake.functions.measures import sales_measures
 from assaylake.operators.ranking import keep_last
-from assaylake.operators.rules import require_complete
+from assaylake.operators.rules import is_complete
+
+
+def is_sale() -> Column:
+    """Whether a curated order is complete enough to add up, in any status."""
+    return is_complete(["order_id", "order_date", "quantity", "unit_price", "order_amount"])
 
 
 def publishable(curated: DataFrame) -> DataFrame:
-    """The curated orders that count as sales: those complete enough to add up, in any status."""
-    return require_complete(curated, ["order_id", "order_date", "quantity", "unit_price", "order_amount"])
+    """The curated orders that count as sales."""
+    return curated.where(is_sale())
 
 
-def _stamped_totals(sales: DataFrame, grain: list[str], run_id: str) -> DataFrame:
-    return sales.groupBy(*grain).agg(*sales_measures()).withColumn("pipeline_run_id", F.lit(run_id))
+def _stamped_totals(sales: DataFrame, grain: list[str], run_id: str, unique_ids: bool) -> DataFrame:
+    return sales.groupBy(*grain).agg(*sales_measures(unique_ids)).withColumn("pipeline_run_id", F.lit(run_id))
 
 
-def daily_product_sales(sales: DataFrame, run_id: str) -> DataFrame:
+def daily_product_sales(sales: DataFrame, run_id: str, unique_ids: bool = False) -> DataFrame:
     """Orders, units and sales per day and product, under each name and category it was sold with."""
-    return _stamped_totals(sales, ["order_date", "product_id", "product_name", "category"], run_id)
+    return _stamped_totals(sales, ["order_date", "product_id", "product_name", "category"], run_id, unique_ids)
 
 
-def category_sales(sales: DataFrame, run_id: str) -> DataFrame:
+def category_sales(sales: DataFrame, run_id: str, unique_ids: bool = False) -> DataFrame:
     """Orders, units and sales per day and category; from the orders, as distinct counts don't add up."""
-    return _stamped_totals(sales, ["order_date", "category"], run_id)
+    return _stamped_totals(sales, ["order_date", "category"], run_id, unique_ids)
 
 
 def fact_sales(sales: DataFrame) -> DataFrame:

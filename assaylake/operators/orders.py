@@ -9,6 +9,7 @@ from assaylake import schemas
 from assaylake.functions.text import folded
 from assaylake.functions.times import parse_timestamp, utc_date
 from assaylake.operators.joins import enrich_with_defaults, splittable_join
+from assaylake.operators.layout import Grid
 from assaylake.operators.ranking import mark_repeats
 from assaylake.operators.rules import ARRIVAL_ORDER, Rule, accepted, apply_rules, blank_to_null, quarantine
 
@@ -69,7 +70,17 @@ def order_amount() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
-def curate_orders(validated: DataFrame, master: DataFrame, run_id: str) -> DataFrame:
+def enrichment_grid(orders: DataFrame, master: DataFrame) -> Grid | None:
+    """Tasks of bounded size in which many orders meet their products and end up gathered by load date."""
+    return Grid.fit(orders, master, "load_date", ["product_id"])
+
+
+def accepted_dates(validated: DataFrame) -> DataFrame:
+    """The order date and load date that each accepted order will have once it is curated."""
+    return accepted(validated).select(utc_date("order_timestamp").alias("order_date"), "load_date")
+
+
+def curate_orders(validated: DataFrame, master: DataFrame, run_id: str, grid: Grid | None = None) -> DataFrame:
     """The accepted orders with their product's attributes, `UNKNOWN` if the master lacks the product.
 
     A quantity too large for 32 bits becomes null, which keeps the order out of Gold, but the order
@@ -82,9 +93,9 @@ def curate_orders(validated: DataFrame, master: DataFrame, run_id: str) -> DataF
         "order_status": folded("order_status"),
         "pipeline_run_id": F.lit(run_id),
     }
-    orders = accepted(validated).withColumns(derived)
-    enriched = enrich_with_defaults(orders, master, ["product_id"], schemas.PRODUCT_ATTRIBUTES)
-    return enriched.select(*schemas.CURATED_ORDERS)
+    orders = accepted(validated).select(*schemas.PARSED_ORDER, "order_status", "load_date")
+    enriched = enrich_with_defaults(orders, master, ["product_id"], schemas.PRODUCT_ATTRIBUTES, grid=grid)
+    return enriched.withColumns(derived).select(*schemas.CURATED_ORDERS)
 
 
 def quarantine_orders(validated: DataFrame, run_id: str) -> DataFrame:

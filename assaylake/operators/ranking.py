@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-_PROBE_FRACTION = 0.01
+from assaylake.operators.layout import PROBE_FRACTION, has_hash, is_large, tasks_for
+from assaylake.operators.sieve import Sieve
+
 _MIN_PROBE_HITS = 20
 # A key is hot if it alone would add more than a quarter to the rows of an average task.
 _HOT_KEYS_PER_TASK = 4
@@ -16,6 +18,14 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def repeated_keys(rows: DataFrame, key: str, size: float) -> DataFrame:
+    """The values that occur more than once in about `size` rows, for a key that is nearly unique.
+
+    Counting such values before the shuffle would take much memory and save nothing.
+    """
+    return duplicate_keys(rows.select(key).repartition(tasks_for(rows.sparkSession, size), key), [key]).select(key)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The least row per key by `order_by`, then by the other columns in frame order, nulls first.
 
@@ -47,23 +57,38 @@ def mark_repeats(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
     Ordinary keys are ranked in one shuffle. Hot keys, which would overload the task that gets them,
     are ranked in two salted steps. Both ways give the same answer, so the estimate of which keys are
     hot decides the cost and never the result.
+
+    Of a large table only the keys are shuffled at first. Rows whose key certainly occurs once need no
+    ranking and stay where they are.
     """
     order = total_order(rows, [key], order_by)
-    hot_keys = _probe_hot_keys(rows, key, order[0])
+    size, hot_keys = _probe_keys(rows, key, order[0])
+    if not is_large(size):
+        return _rank(rows, key, order, hot_keys)
+
+    is_hot = has_hash([key], (hot.hash for hot in hot_keys))
+    repeated = repeated_keys(rows.where(~is_hot), key, size).union(rows.where(is_hot).select(key).distinct())
+    doubtful, single = Sieve(repeated, key).split(rows, key)
+    ranked = _rank(doubtful, key, order, hot_keys, tasks_for(rows.sparkSession, size))
+    return single.withColumn("is_repeat", F.lit(False)).unionByName(ranked)
+
+
+def _rank(rows: DataFrame, key: str, order: Sequence[str], hot_keys: list[Row], tasks: int | None = None) -> DataFrame:
+    def dealt(part: DataFrame, *group: str) -> DataFrame:
+        return part.repartition(tasks, *group) if tasks else part
+
     if not hot_keys:
-        return rows.withColumn("is_repeat", _follows_first([key], order))
+        return dealt(rows, key).withColumn("is_repeat", _follows_first([key], order))
 
     # A hot key's first row is no later than one that the probe saw. Its later rows are repeats
     # wherever they go, so the scan for the salted steps skips all but the earliest partitions.
-    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{hot.hash}L' for hot in hot_keys)})")
+    is_hot = has_hash([key], (hot.hash for hot in hot_keys))
     is_early = F.isnull(order[0])
     if sightings := [hot.earliest for hot in hot_keys if hot.earliest is not None]:
         is_early |= F.col(order[0]) <= max(sightings)
-    others = (
-        rows.where(~(is_hot & is_early))
-        .withColumn("_salt", F.when(is_hot, F.xxhash64(F.spark_partition_id(), *order)))
-        .withColumn("is_repeat", is_hot | _follows_first([key, "_salt"], order))
-    )
+    salt = F.when(is_hot, F.xxhash64(F.spark_partition_id(), *order))
+    salted = dealt(rows.where(~(is_hot & is_early)).withColumn("_salt", salt), key, "_salt")
+    others = salted.withColumn("is_repeat", is_hot | _follows_first([key, "_salt"], order))
     return others.drop("_salt").unionByName(_mark_salted(rows.where(is_hot & is_early), key, order))
 
 
@@ -85,14 +110,15 @@ def _mark_salted(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return locally_ranked.withColumn("is_repeat", is_repeat).drop("_salt", "_lost")
 
 
-def _probe_hot_keys(rows: DataFrame, key: str, time: str) -> list[Row]:
-    """The `hash` of each key that is hot in a sample, and the `earliest` time at which it was seen there.
+def _probe_keys(rows: DataFrame, key: str, time: str) -> tuple[float, list[Row]]:
+    """From a sample: the number of rows, and each hot key's `hash` with the `earliest` time at which it was seen.
 
     By the meaning of hot there are at most four such keys per shuffle task, however large the table.
     """
     most = _HOT_KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = rows.select(F.xxhash64(key).alias("hash"), time).sample(_PROBE_FRACTION, seed=0)
+    probe = rows.select(F.xxhash64(key).alias("hash"), time).sample(PROBE_FRACTION, seed=0)
     tallies = probe.rollup("hash").agg(F.count("*").alias("hits"), F.min(time).alias("earliest"))
     frequent = tallies.where(F.col("hits") >= _MIN_PROBE_HITS).orderBy(F.desc("hits")).take(most + 1)
     # The rollup's grand total has no hash and the most hits.
-    return [tally for tally in frequent if tally.hash is not None and tally.hits * most > frequent[0].hits]
+    hits = frequent[0].hits if frequent else 0
+    return hits / PROBE_FRACTION, [tally for tally in frequent if tally.hash is not None and tally.hits * most > hits]

@@ -26,9 +26,14 @@ def blank_to_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: unless_blank(name) for name in columns})
 
 
+def is_complete(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def require_complete(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop rows with a null in any of the columns. Unlike `dropna`, this keeps NaN."""
-    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+    return rows.where(is_complete(columns))
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

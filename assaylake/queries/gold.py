@@ -12,7 +12,7 @@ from assaylake import schemas
 from assaylake.functions.measures import sales_measures
 from assaylake.operators import marts, scd
 from assaylake.operators.audit import dq_alerts
-from assaylake.operators.orders import curate_orders, validate_orders
+from assaylake.operators.orders import curate_orders, enrichment_grid, validate_orders
 from assaylake.operators.products import daily_product_states, product_master
 from assaylake.plans import chain, gold, maintenance, quality, rollback
 from assaylake.plans.run import side_by_side
@@ -35,11 +35,11 @@ def _unused_database() -> str:
 
 
 def clean_daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each product sold each day, straight from Bronze: a preview of Gold that writes nothing."""
-    run = daily_run()
-    validated = validate_orders(read_input(spark, data_dir, "bronze_orders"))
-    curated = curate_orders(validated, product_master(read_input(spark, data_dir, "bronze_products")), run.id)
-    return marts.daily_product_sales(marts.publishable(curated), run.id)
+    """What each product sold each day, straight from Bronze: a preview of Gold that writes no table."""
+    run, orders = daily_run(), read_input(spark, data_dir, "bronze_orders")
+    master = product_master(read_input(spark, data_dir, "bronze_products"))
+    curated = curate_orders(validate_orders(orders), master, run.id, enrichment_grid(orders, master))
+    return marts.daily_product_sales(marts.publishable(curated), run.id, unique_ids=True)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
