@@ -16,7 +16,8 @@ def rebuild_from_bronze(lake: Lake, run: Run) -> None:
     """Replace Silver and Gold with what all of Bronze gives. The product history is merged, not reset."""
     with silver.covering_new_batches(lake):
         silver.replace_silver_tables(lake, run)
-        publish = partial(publish_gold, lake, run, drop_other_dates=True)
+        # Validation has just accepted at most one delivery of each id.
+        publish = partial(publish_gold, lake, run, drop_other_dates=True, unique_ids=True)
         side_by_side(lake.spark, partial(silver.audit_all_orders, lake, run), publish)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from assaylake import schemas
 from assaylake.operators import marts, scd
+from assaylake.operators.layout import aggregate_by_day, gather_stored, is_large
+from assaylake.operators.ranking import repeated_keys
 from assaylake.plans.lake import Lake
 from assaylake.plans.run import Run, side_by_side
 from assaylake.sources.tables import Table, is_on
@@ -15,11 +17,14 @@ from assaylake.sources.tables import Table, is_on
 _TRACKED = list(schemas.PRODUCT_ATTRIBUTES)
 
 
-def publish_gold(lake: Lake, run: Run, drop_other_dates: bool = False) -> None:
-    """Publish all of Silver. Dates that Silver lacks are left as they are unless `drop_other_dates`."""
+def publish_gold(lake: Lake, run: Run, drop_other_dates: bool = False, unique_ids: bool = False) -> None:
+    """Publish all of Silver. Dates that Silver lacks are left as they are unless `drop_other_dates`.
+
+    `unique_ids` promises that Silver holds no order twice, which makes counting orders cheaper.
+    """
     sales = _stored_sales(lake)
     store = Table.replace if drop_other_dates else Table.replace_partitions
-    _publish(lake, run, sales, store, partial(merge_ordered_products, lake, sales, run.date))
+    _publish(lake, run, sales, store, partial(merge_ordered_products, lake, sales, run.date), unique_ids)
 
 
 def refresh_gold(lake: Lake, run: Run, new_orders: DataFrame) -> None:
@@ -80,25 +85,33 @@ def _publish(
     lake: Lake,
     run: Run,
     sales: DataFrame,
-    store: Callable[[Table, DataFrame], None],
+    store: Callable[..., None],
     merge_products: Callable[[], None],
+    unique_ids: bool = False,
 ) -> None:
     """Each write scans just its own columns of Silver, which is cheaper than caching all of them."""
+    size = sales.count()
+    if not unique_ids and is_large(size):
+        # One shuffle of the ids alone costs less than carrying them through both marts.
+        unique_ids = repeated_keys(sales, "order_id", size).count() == 0
+
+    def publish_product_sales() -> None:
+        totals = partial(marts.daily_product_sales, run_id=run.id, unique_ids=unique_ids)
+        gathered = aggregate_by_day(sales, size, "order_date", "product_id", totals)
+        store(lake.daily_product_sales, gathered, rebalance=False)
+
+    def publish_facts() -> None:
+        facts = gather_stored(sales.select(*schemas.FACT_SALES, "load_date"), "order_date", stored_by=["load_date"])
+        store(lake.fact_sales, marts.fact_sales(facts), rebalance=False)
 
     def publish_categories_and_dates() -> None:
-        store(lake.category_sales, marts.category_sales(sales, run.id))
+        store(lake.category_sales, marts.category_sales(sales, run.id, unique_ids))
         # The smallest mart has the same dates as the fact, and its folders name them.
         dates = sorted(lake.category_sales.dates())
         if not lake.dim_date.exists() or order_dates(lake.dim_date.read()) != dates:
             lake.dim_date.replace(marts.calendar(lake.spark, dates))
 
-    side_by_side(
-        lake.spark,
-        partial(store, lake.daily_product_sales, marts.daily_product_sales(sales, run.id)),
-        partial(store, lake.fact_sales, marts.fact_sales(sales)),
-        publish_categories_and_dates,
-        merge_products,
-    )
+    side_by_side(lake.spark, publish_product_sales, publish_facts, publish_categories_and_dates, merge_products)
 
 
 def merge_ordered_products(lake: Lake, sales: DataFrame, as_of: date) -> None:

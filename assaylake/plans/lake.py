@@ -99,7 +99,9 @@ class Lake:
         self.bronze_tables = {"orders": self.bronze_orders, "products": self.bronze_products}
 
         # Sorting by order date lets a refresh of a few dates skip the row groups of all others.
-        self.curated_orders = by_load_date(silver, "curated_orders", schemas.CURATED_ORDERS, sort_by=["order_date"])
+        # Orders of one product side by side compress well, in the files and in Gold's shuffle.
+        sales_order = ["order_date", "product_id"]
+        self.curated_orders = by_load_date(silver, "curated_orders", schemas.CURATED_ORDERS, sort_by=sales_order)
         self.rejected_orders = by_load_date(silver, "rejected_orders", schemas.REJECTED_ORDERS)
         self.rejected_products = by_load_date(silver, "rejected_products", schemas.REJECTED_PRODUCTS)
         self.recovered_orders = table(silver, "recovered_orders", schemas.RECOVERED_ORDERS, partition_by="load_date")

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from assaylake import schemas
 from assaylake.operators.audit import ALERT_THRESHOLD
-from assaylake.operators.orders import curate_orders, quarantine_orders, validate_orders
+from assaylake.operators.orders import (
+    accepted_dates,
+    curate_orders,
+    enrichment_grid,
+    quarantine_orders,
+    validate_orders,
+)
 from assaylake.operators.products import product_deliveries, quarantine_products
 from assaylake.operators.rules import Rule
 from assaylake.plans.lake import Lake
@@ -42,18 +48,19 @@ def covering_new_batches(lake: Lake) -> Iterator[None]:
 
 def replace_silver_tables(lake: Lake, run: Run, extra_rules: Sequence[Rule] = ()) -> None:
     """Write the curated orders, both quarantines and the three lookup tables anew from all of Bronze."""
-    products = lake.bronze_products.read()
+    orders, products = lake.bronze_orders.read(), lake.bronze_products.read()
 
     def replace_curated(validated: DataFrame) -> None:
         lake.product_master.replace(product_deliveries(products))
-        curated = curate_orders(validated, lake.product_master.table.read(), run.id)
+        master = lake.product_master.table.read()
+        grid = enrichment_grid(orders, master)
         side_by_side(
             lake.spark,
-            lambda: lake.curated_orders.replace(curated),
-            lambda: lake.order_load_dates.replace(curated.select(*schemas.ORDER_LOAD_DATES)),
+            lambda: lake.curated_orders.replace(curate_orders(validated, master, run.id, grid), rebalance=not grid),
+            lambda: lake.order_load_dates.replace(accepted_dates(validated)),
         )
 
-    with cached(validate_orders(lake.bronze_orders.read(), extra_rules=extra_rules)) as validated:
+    with cached(validate_orders(orders, extra_rules=extra_rules)) as validated:
         side_by_side(
             lake.spark,
             lambda: replace_curated(validated),
@@ -93,15 +100,16 @@ def add_batch(lake: Lake, run: Run, batch: str, new_orders: DataFrame, extra_rul
         lambda: materialize(lake.product_master.lookup(new_orders)),
     )
     with cached(validate_orders(new_orders, known_ids, extra_rules)) as validated:
-        curated = curate_orders(validated, master, run.id)
+        grid = enrichment_grid(new_orders, master)
+        curated = curate_orders(validated, master, run.id, grid)
         side_by_side(
             lake.spark,
             lambda: lake.seen_orders.append(_first_seen(validated, batch), batch),
-            lambda: note_load_dates(lake, curated),
+            lambda: note_load_dates(lake, accepted_dates(validated)),
         )
         side_by_side(
             lake.spark,
-            lambda: lake.curated_orders.append(curated, batch),
+            lambda: lake.curated_orders.append(curated, batch, rebalance=not grid),
             lambda: lake.rejected_orders.append(quarantine_orders(validated, run.id), batch),
             lambda: tidy(lake.seen_orders),
         )

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from assaylake import filesystem
 from assaylake.schemas import Schema, ddl
 
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 
 def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
@@ -86,7 +88,7 @@ def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], buckets: i
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
     taken_literally = {"path": filesystem.absolute(rows.sparkSession, folder), "__globPaths__": False}
     with _passing_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", **taken_literally)
+        writer.saveAsTable(name, "parquet", **taken_literally, **PARQUET_OPTIONS)
 
 
 def read_bucketed(spark: SparkSession, folder: str, schema: Schema, keys: Sequence[str], buckets: int) -> DataFrame:

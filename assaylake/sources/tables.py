@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from assaylake import filesystem
 from assaylake.operators.joins import splittable_join
+from assaylake.operators.layout import gather_stored
 from assaylake.schemas import Schema, ddl
 from assaylake.sources import catalog
 
@@ -87,6 +88,8 @@ class Table:
 
     A table that `feeds_job` lists each batch among its `new_batches` until the job has acknowledged it.
     `on_change` is called after each write, and must be safe to call again.
+
+    A write shuffles its rows by `partition_by`, unless `rebalance=False` says that they are gathered already.
     """
 
     spark: SparkSession
@@ -228,18 +231,20 @@ class Table:
             note, earlier = f"{_DONE}/{batch}", self.files_of(batch)
             self._write(rows, note, lambda _: [*earlier, note], rebalance=False)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make the rows, which may derive from the table, its whole content."""
-        self._write(rows, _REPLACED, lambda _: self._entries())
+        self._write(rows, _REPLACED, lambda _: self._entries(), rebalance)
 
-    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | None] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | None] = (), rebalance: bool = True) -> None:
         """Replace the partitions that occur in the rows, drop any others of `dates`, and leave the rest unwritten."""
         dates = set(dates)
         if self.has_adopted_rows():
             dates.update(day for (day,) in rows.select(self.partition_by).distinct().collect())
-            self.replace(self.read().where(~is_on(self.partition_by, dates)).union(rows.select(*self.schema)))
+            others = self.read().where(~is_on(self.partition_by, dates))
+            others = others if rebalance else gather_stored(others, self.partition_by)
+            self.replace(others.union(rows.select(*self.schema)), rebalance)
         else:
-            self._write(rows, _STARTED, lambda written: written | set(map(self._folder_of, dates)))
+            self._write(rows, _STARTED, lambda written: written | set(map(self._folder_of, dates)), rebalance)
 
     def replace_files(self, files: Iterable[str], rows: DataFrame) -> None:
         """Put the rows, written as they are partitioned, in the place of some files."""
@@ -307,4 +312,5 @@ class Table:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by) if rebalance else rows
             rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
-        rows.write.save(folder, self.file_format, partitionBy=self.partition_by)
+        options = catalog.PARQUET_OPTIONS if self.file_format == "parquet" else {}
+        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **options)
