@@ -149,7 +149,7 @@ class Lake:
         if table.has_adopted_rows():
             # Outside readers see only the table's own folder. The rewrite registers it in turn.
             whole = table.with_optional_columns()
-            whole.replace(whole.read())
+            whole.copy_in(whole.read())
         else:
             filesystem.make_folder(self.spark, table.path)
             catalog.register(self.spark, f"{database}.{name}", table.path, table.schema, table.partition_by)

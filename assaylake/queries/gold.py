@@ -153,7 +153,7 @@ def lake_catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with(spark, data_dir, database=database)
     starting_tables = ("bronze_orders", "bronze_products", "dim_product")
     side_by_side(
-        spark, *(partial(lake.published[name].replace, read_input(spark, data_dir, name)) for name in starting_tables)
+        spark, *(partial(lake.published[name].copy_in, read_input(spark, data_dir, name)) for name in starting_tables)
     )
     rebuild = partial(chain.rebuild_from_bronze, lake)
     refresh = partial(chain.carry_new_orders, lake, read_input(spark, data_dir, "landing_files"))

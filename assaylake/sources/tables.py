@@ -235,6 +235,10 @@ class Table:
         """Make the rows, which may derive from the table, its whole content."""
         self._write(rows, _REPLACED, lambda _: self._entries(), rebalance)
 
+    def copy_in(self, stored: DataFrame) -> None:
+        """Like `replace`, for rows straight from files. Dates that lie together there are not shuffled."""
+        self.replace(gather_stored(stored, self.partition_by) if self.partition_by else stored, rebalance=False)
+
     def replace_partitions(self, rows: DataFrame, dates: Iterable[date | None] = (), rebalance: bool = True) -> None:
         """Replace the partitions that occur in the rows, drop any others of `dates`, and leave the rest unwritten."""
         dates = set(dates)
