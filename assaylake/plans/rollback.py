@@ -1,14 +1,18 @@
 """Withdrawing bad ingest runs from every layer."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import is_blank
 from assaylake.operators.joins import splittable_join
-from assaylake.operators.marts import publishable
+from assaylake.operators.layout import gather_stored
+from assaylake.operators.marts import is_sale
 from assaylake.operators.orders import curate_orders, quarantine_orders, validate_orders
 from assaylake.operators.ranking import keep_first
 from assaylake.operators.rules import ARRIVAL_ORDER
+from assaylake.operators.sieve import Sieve
 from assaylake.plans.chain import carry_new_batches
 from assaylake.plans.gold import load_dates
 from assaylake.plans.lake import Lake
@@ -29,23 +33,37 @@ def withdraw_runs(lake: Lake, ingest_runs: DataFrame, run: Run) -> None:
     duplicate may now be accepted. Only the partitions that hold such an id are rewritten, and in Gold
     only the dates that lost or gained a sale. Products stay. Bronze is changed last, because a
     restart finds everything else from it.
+
+    Sieves keep most orders out of the joins: whole rows are shuffled for ids that have another delivery.
     """
     carry_new_batches(lake, run)
     ingest_runs, bronze = materialize(ingest_runs.select(*_RUN).distinct()), lake.bronze_orders.read()
     withdrawn = materialize(splittable_join(bronze, ingest_runs, _RUN, "left_semi").select("order_id", "load_date"))
     if not (bronze_dates := load_dates(withdrawn)):
         return
-    affected = materialize(_sharing_an_id(bronze, withdrawn, "left_semi"))
-    remaining = splittable_join(affected, ingest_runs, _RUN, "left_anti").select(*bronze.columns)
-    judged = materialize(validate_orders(remaining))
+    sieve = Sieve(withdrawn, _scope())
+    others = splittable_join(sieve.passing(bronze, _scope()), ingest_runs, _RUN, "left_anti")
+    remaining = materialize(_sharing_an_id(others, withdrawn, "left_semi").select(*bronze.columns))
+    judged, contested, affected_dates = side_by_side(
+        lake.spark,
+        lambda: materialize(validate_orders(remaining)),
+        lambda: Sieve(remaining, _scope()),
+        lambda: bronze_dates | load_dates(remaining),
+    )
 
     accepted = curate_orders(judged, lake.product_master.lookup(judged), run.id)
-    stored = _sharing_an_id(lake.curated_orders.read(load_dates(affected)), withdrawn, "left_semi")
+    curated = sieve.passing(lake.curated_orders.read(affected_dates), _scope())
     # A stored order stands if its own delivery does, which an equal copy from another run is not.
-    first_stays = splittable_join(keep_first(affected, ["order_id"], ARRIVAL_ORDER), ingest_runs, _RUN, "left_anti")
-    agreeing = stored.select("order_id", *_DELIVERED).intersect(accepted.select("order_id", *_DELIVERED))
+    firsts = keep_first(contested.passing(bronze, _scope()), ["order_id"], ARRIVAL_ORDER)
+    first_stays = splittable_join(firsts, ingest_runs, _RUN, "left_anti")
+    rivals = contested.passing(curated, _scope())
+    agreeing = rivals.select("order_id", *_DELIVERED).intersect(accepted.select("order_id", *_DELIVERED))
     standing = materialize(agreeing.join(first_stays, "order_id", "left_semi").select("order_id"))
-    lost, gained = (materialize(rows.join(standing, "order_id", "left_anti")) for rows in (stored, accepted))
+    stored = _sharing_an_id(_dated(curated), withdrawn, "left_semi")
+    lost, gained = side_by_side(
+        lake.spark, *(partial(materialize, rows.join(standing, "order_id", "left_anti")) for rows in (stored, accepted))
+    )
+    changed = lost.unionByName(_dated(gained))
 
     def forget_vanished_ids() -> None:
         vanished = withdrawn.select("order_id").subtract(judged.select("order_id"))
@@ -53,26 +71,45 @@ def withdraw_runs(lake: Lake, ingest_runs: DataFrame, run: Run) -> None:
 
     side_by_side(
         lake.spark,
-        lambda: note_stale_dates(lake, publishable(lost.unionByName(gained))),
+        lambda: note_stale_dates(lake, changed),
         lambda: note_load_dates(lake, gained),
     )
     side_by_side(
         lake.spark,
-        lambda: _exchange(lake.curated_orders, lost, gained, load_dates(lost.unionByName(gained))),
-        lambda: _exchange(lake.rejected_orders, withdrawn, quarantine_orders(judged, run.id), load_dates(affected)),
+        lambda: _exchange(lake.curated_orders, sieve, lost, gained, load_dates(changed)),
+        lambda: _exchange(lake.rejected_orders, sieve, withdrawn, quarantine_orders(judged, run.id), affected_dates),
         *([forget_vanished_ids] if lake.seen_orders.exists() else []),
     )
     refresh_stale_dates(lake, run)
     whole = lake.bronze_orders.with_optional_columns()
-    whole.replace_partitions(splittable_join(whole.read(bronze_dates), ingest_runs, _RUN, "left_anti"), bronze_dates)
+    doubtful, sound = Sieve(ingest_runs, *_RUN).split(whole.read(bronze_dates), *_RUN)
+    _rewrite(whole, sound, splittable_join(doubtful, ingest_runs, _RUN, "left_anti"), bronze_dates)
 
 
-def _sharing_an_id(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on the order id. All rows of one load date that lack an id count as sharing one."""
+def _scope() -> Column:
+    """The order id. All rows of one load date that lack an id count as sharing one."""
     unknown = F.concat_ws(" ", F.lit("on"), "load_date")
-    scope = F.when(is_blank("order_id"), unknown).otherwise(F.concat(F.lit("id "), "order_id")).alias("_scope")
+    return F.when(is_blank("order_id"), unknown).otherwise(F.concat(F.lit("id "), "order_id"))
+
+
+def _dated(curated: DataFrame) -> DataFrame:
+    """The orders' ids and load dates, with the order date of those that count as sales."""
+    return curated.select("order_id", "load_date", F.when(is_sale(), F.col("order_date")).alias("order_date"))
+
+
+def _sharing_an_id(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the `_scope`."""
+    scope = _scope().alias("_scope")
     return splittable_join(rows.select("*", scope), others.select(scope).distinct(), ["_scope"], how).drop("_scope")
 
 
-def _exchange(table: Table, leaving: DataFrame, arriving: DataFrame, dates: set) -> None:
-    table.replace_partitions(_sharing_an_id(table.read(dates), leaving, "left_anti").unionByName(arriving), dates)
+def _exchange(table: Table, sieve: Sieve, leaving: DataFrame, arriving: DataFrame, dates: set) -> None:
+    doubtful, others = sieve.split(table.read(dates), _scope())
+    # Nearly all of these leave, so the few that stay are sought by their ids first.
+    spared = Sieve(_sharing_an_id(doubtful.select("order_id", "load_date"), leaving, "left_anti"), _scope())
+    staying = _sharing_an_id(spared.passing(doubtful, _scope()), spared.passing(leaving, _scope()), "left_anti")
+    _rewrite(table, others, staying.unionByName(arriving), dates)
+
+
+def _rewrite(table: Table, stored: DataFrame, added: DataFrame, dates: set) -> None:
+    table.replace_partitions(gather_stored(stored, table.partition_by, added=added), dates, rebalance=False)
