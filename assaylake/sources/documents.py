@@ -1,23 +1,30 @@
 """One JSON file per run, at a path that follows from the run's id."""
 
 import hashlib
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import filesystem
+from assaylake.functions.text import has_content
 from assaylake.schemas import Schema, ddl
 from assaylake.session import expose_library
 from assaylake.sources.tables import no_rows
+from assaylake.workspace import materialize
 
 # What would leave the folder, hide the file or trip a file system.
 _UNSAFE = re.compile(r"[\x00-\x1f\x7f%/:\\~]|\A[._]")
 _LONGEST_NAME_BYTES = 200
+_FILES_PER_BATCH = 1_000
+_FILES_PER_TASK = 50_000
 
 
 def file_name(run_id: str) -> str:
@@ -28,6 +35,16 @@ def file_name(run_id: str) -> str:
     return f"{name}.json"
 
 
+def _names_in(folder: str) -> Iterator[str]:
+    """The files of a folder. Arrow examines and holds all entries at once, which a mounted folder can spare."""
+    storage, root = filesystem.storage_of(folder)
+    if isinstance(storage, fs.LocalFileSystem):
+        with os.scandir(root) as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
+    else:
+        yield from (entry.base_name for entry in storage.get_file_info(fs.FileSelector(root)) if entry.is_file)
+
+
 @dataclass(frozen=True)
 class RunDocuments:
     """JSON documents keyed by `pipeline_run_id`, which other tools can fetch without a search."""
@@ -62,6 +79,40 @@ class RunDocuments:
 
     def read(self, run_ids: Iterable[str] | None = None) -> DataFrame:
         """The documents of the given runs, for which only their own files are opened, or of all runs."""
-        paths = [self.path] if run_ids is None else {f"{self.path}/{file_name(run_id)}" for run_id in run_ids}
+        if run_ids is None:
+            return self._read_all() if filesystem.exists(self.spark, self.path) else no_rows(self.spark, self.schema)
+        paths = {f"{self.path}/{file_name(run_id)}" for run_id in run_ids}
         stored = [filesystem.literal(path) for path in paths if filesystem.exists(self.spark, path)]
         return self.spark.read.json(stored, ddl(self.schema)) if stored else no_rows(self.spark, self.schema)
+
+    def _read_all(self) -> DataFrame:
+        """The documents that are there now, listed by one task and opened by many.
+
+        Spark's reader would hold every file's status in the application and start a task per few dozen files.
+        """
+        folder = filesystem.portable(self.spark, self.path)
+
+        def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            visible = (name for name in _names_in(folder) if not name.startswith((".", "_")))
+            while some := list(islice(visible, _FILES_PER_BATCH)):
+                yield pa.record_batch({"names": [some]})
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = filesystem.storage_of(folder)
+
+            def content_of(name: str) -> bytes:
+                with storage.open_input_file(f"{root}/{name}") as file:
+                    return file.read()
+
+            for batch in batches:
+                for some in batch["names"]:
+                    yield pa.record_batch({"content": list(map(content_of, some.as_py()))})
+
+        expose_library(self.spark)
+        names = materialize(self.spark.range(1, numPartitions=1).mapInArrow(list_names, "names array<string>"))
+        lists, cores = names.count(), self.spark.sparkContext.defaultParallelism
+        tasks = max(min(lists, cores), lists * _FILES_PER_BATCH // _FILES_PER_TASK, 1)
+        contents = names.repartition(tasks).mapInArrow(fetch, "content binary")
+        lines = contents.select(F.explode(F.split(F.col("content").cast("string"), "[\r\n]")).alias("line"))
+        parsed = lines.where(has_content(F.col("line"))).select(F.from_json("line", ddl(self.schema)).alias("document"))
+        return parsed.select("document.*")

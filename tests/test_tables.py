@@ -158,6 +158,15 @@ def test_a_runs_document_is_found_by_its_id_and_replaced_by_a_rerun(spark, tmp_p
     assert json.loads((tmp_path / "c.json").read_text()) == {"pipeline_run_id": "c", "score": 7.0}
 
 
+def test_many_documents_are_read_by_a_few_tasks_and_drafts_by_none(spark, tmp_path):
+    runs = sorted(f"run é {number}" for number in range(2500))
+    for name in (*runs, ".draft", "_note"):
+        (tmp_path / f"{name}.json").write_text(json.dumps({"pipeline_run_id": name}))
+    stored = RunDocuments(spark, str(tmp_path), {"pipeline_run_id": "string"}).read()
+    assert values_of(stored, "pipeline_run_id") == runs
+    assert 1 < stored.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_a_catalog_table_is_created_then_appended_to_and_other_errors_are_raised(spark, tmp_path, rows):
     catalog.create_database(spark, "deliveries", str(tmp_path))
     assert catalog.read_table_if_exists(spark, "deliveries.facts") is None
